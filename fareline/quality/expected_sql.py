@@ -1,0 +1,66 @@
+"""The results of the quality checks, in DuckDB's SQL."""
+
+from fareline.plans.ingest.expected_sql import checked_lines
+from fareline.plans.star.expected_sql import STAGED_TRIPS, TRIP_FACT
+
+_TRIP_KEY = "service_type, vendor_id, pickup_datetime, pickup_location_id"
+_LOCATIONS = ("pickup_location_id", "dropoff_location_id")
+
+_FACT_VIOLATIONS = [
+    *(("not_null", name, f"{name} IS NULL") for name in "trip_id vendor_id service_type pickup_datetime total_amount".split()),
+    *(("relationships", name, f"{name} NOT IN (SELECT locationid FROM taxi_zones) AND {name} NOTNULL") for name in _LOCATIONS),
+    ("unique", "trip_id", "true GROUP BY trip_id HAVING count(*) > 1"),
+    ("accepted_values", "service_type", "service_type NOT IN ('Green', 'Yellow')"),
+]
+
+FACT_TEST_RESULTS = f"WITH fact AS MATERIALIZED ({TRIP_FACT}) " + " UNION ALL ".join(
+    f"""SELECT '{test}' AS test_name, '{name}' AS column_name, count(*) AS violations, count(*) = 0 AS passed
+    FROM (SELECT 1 FROM fact WHERE {condition})"""
+    for test, name, condition in _FACT_VIOLATIONS
+)
+
+FAILING_TRIP_ROWS = " UNION ALL ".join(
+    f"""SELECT '{check}' AS check_name, '{name}' AS column_name, {"NULL" if check == "not_null" else name}::DOUBLE AS bad_value,
+        taxi_type, extracted_at, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id
+    FROM trip_extracts WHERE {name} {condition}"""
+    for check, name, condition in [
+        ("not_null", "pickup_datetime", "IS NULL"),
+        ("not_null", "total_amount", "IS NULL"),
+        ("non_negative", "trip_distance", "< 0"),
+        ("non_negative", "fare_amount", "< 0"),
+        ("positive", "passenger_count", "<= 0"),
+    ]
+)
+
+DUPLICATE_TRIP_KEYS = f"SELECT {_TRIP_KEY}, count(*) AS n_rows FROM ({STAGED_TRIPS}) GROUP BY ALL HAVING n_rows > 1"
+
+SHARED_ROW_IDS = """
+SELECT md5(concat(vendorid, date_trunc('second', tpep_pickup_datetime), date_trunc('second', tpep_dropoff_datetime),
+        pulocationid, dolocationid)) AS unique_row_id,
+    count(*) AS n_rows,
+    count(DISTINCT (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid)) AS n_variants,
+    count(DISTINCT file_month) AS n_files
+FROM yellow_tripdata GROUP BY 1 HAVING n_rows > 1"""
+
+UNACCEPTED_PAYMENT_TYPES = f"""
+SELECT payment_type, count(*) AS n_rows FROM ({TRIP_FACT}) WHERE payment_type NOT BETWEEN 1 AND 5 GROUP BY 1"""
+
+ZONE_ORPHANS = f"WITH fact AS MATERIALIZED ({TRIP_FACT}) " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, {name} AS missing_location_id, {_TRIP_KEY}
+    FROM fact ANTI JOIN taxi_zones ON locationid = {name} WHERE {name} IS NOT NULL"""
+    for name in _LOCATIONS
+)
+
+SOURCE_FRESHNESS = """
+SELECT *, epoch(TIMESTAMP '2025-12-02 12:00:00' - newest_pickup) / 3600 AS age_hours,
+    CASE WHEN age_hours <= 24 THEN 'pass' WHEN age_hours <= 48 THEN 'warn' ELSE 'error' END AS status
+FROM (VALUES
+    ('yellow_tripdata', (SELECT max(tpep_pickup_datetime) FROM yellow_tripdata)),
+    ('green_tripdata', (SELECT max(lpep_pickup_datetime) FROM green_tripdata)),
+    ('fhv_tripdata', (SELECT max(pickup_datetime) FROM fhv_tripdata))) sources(source_name, newest_pickup)"""
+
+REFUSED_CSV_LINES = " UNION ALL ".join(
+    f"""SELECT file_name, line_no, reason, column_name, line_text
+    FROM ({checked_lines(service, strict=True)}) WHERE reason IS NOT NULL"""
+    for service in ("yellow", "green")
+)
