@@ -6,10 +6,13 @@ import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 INTEGER_PATTERN = r"^-?\d++\z"
-DECIMAL_PATTERN = r"^-?(?:\d++\.?\d*+|\.\d++)\z"
+# A double holds 308 digits before the point; beyond that a cast would give infinity.
+DECIMAL_PATTERN = r"^-?(?:\d{1,308}+(?:\.\d*+)?|\.\d++)\z"
+
+_MOST_DECIMAL_PLACES = 340
 
 
 def finite(number: Column) -> Column:
@@ -33,22 +36,9 @@ def parse_number(text: Column, number_type: NumericType) -> Column:
     A bare cast is too forgiving for a typed load: it also takes ``NaN``, ``1e3``, ``7d`` and padded text.
     """
     pattern = INTEGER_PATTERN if isinstance(number_type, IntegralType) else DECIMAL_PATTERN
-    number = text.try_cast(number_type)
-    if isinstance(number_type, DoubleType):
-        number = F.when(F.octet_length(text) <= sys.float_info.max_10_exp, number).otherwise(finite(number))
-    return F.when(text.rlike(pattern), number)
+    return F.when(text.rlike(pattern), text.try_cast(number_type))
 
 
 def plain_decimal(number: Column) -> Column:
-    """A double as its shortest text without an exponent: ``7``, ``0.5``, ``10000000``."""
-    text = F.abs(number).cast("string")
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
-    places_before_point = F.substring_index(text, "E", -1).try_cast("int") + 1
-    unsigned = (
-        F.when(text.endswith(".0"), F.substring_index(text, ".", 1))
-        .when(~text.contains("E"), text)
-        .when(places_before_point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -places_before_point), digits))
-        .when(places_before_point >= F.length(digits), F.rpad(digits, places_before_point, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), places_before_point + 1, 0))
-    )
-    return F.concat(F.when(number < 0, "-").otherwise(""), unsigned)
+    """A double as its shortest text without an exponent: ``7``, ``0.5``, ``10000000``. Negative zero is ``0``."""
+    return F.call_function("format_number", number + 0.0, F.lit("0." + "#" * _MOST_DECIMAL_PLACES))

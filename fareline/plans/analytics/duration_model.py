@@ -1,56 +1,87 @@
 """Predicting a trip's duration from its distance, its zones and its pickup time.
 
-The model is a linear regression on the logarithm of the duration, so each hour, weekday and zone scales
-the time that the distance takes. It is fitted in one pass over the training trips.
+The logarithm of the duration is a line in that of the distance, plus one offset each for the distance band,
+the hour and the two zones. So an hour or a zone scales the time that a distance takes. All of it follows from
+a few sums per level, which one aggregate over the training trips collects, and the model is a small table.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.times import date_of, seconds_between
+from fareline.operators.joins import join_lookup
 
 SHORTEST_MINUTES, LONGEST_MINUTES = 1.0, 180.0
 LONGEST_MILES = 100
-_CATEGORY_SLOTS = 1024
+
+# An offset is estimated as if its level had this many more trips that lie on the line, which tames rare levels.
+_PRIOR_TRIPS = 20
+_LINE = "line"
 
 
 def plausible_trips(yellow: DataFrame) -> DataFrame:
     """The model's inputs and the ``actual_minutes`` of the trips with a plausible distance and duration."""
     pickup, distance = F.col("tpep_pickup_datetime"), F.col("trip_distance")
     minutes = seconds_between(pickup, F.col("tpep_dropoff_datetime")) / 60
-    plausible = yellow.where((distance > 0) & (distance < LONGEST_MILES) & minutes.between(SHORTEST_MINUTES, LONGEST_MINUTES))
-    return plausible.select(
+    plausible = (distance > 0) & (distance < LONGEST_MILES) & minutes.between(SHORTEST_MINUTES, LONGEST_MINUTES)
+    return yellow.where(plausible).select(
         pickup.alias("pickup_datetime"), "pulocationid", "dolocationid", distance, minutes.alias("actual_minutes")
     )
 
 
-def train(trips: DataFrame, model_path: str) -> None:
-    """Fit the model to plausible trips and store it in the new folder ``model_path``."""
-    regression = LinearRegression(labelCol="log_minutes", solver="normal", regParam=1e-3)
-    regression.fit(_with_features(trips).withColumn("log_minutes", F.log("actual_minutes"))).save(model_path)
+def train(trips: DataFrame) -> DataFrame:
+    """The model of some plausible trips: an ``offset`` and a ``slope`` per ``feature`` and ``level``."""
+    features = _features()
+    points = trips.withColumns({"x": _log_distance(), "y": F.log("actual_minutes")})
+    terms = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
+    sums = (
+        points.select("x", "y", F.posexplode(F.array(*features.values())).alias("feature_no", "level"))
+        .groupBy("feature_no", "level")
+        .agg(*(F.sum(F.expr(term)).cast("double").alias(name) for name, term in terms.items()))
+    )
+
+    # The levels of any one feature cover every trip once, so their sums add up to those of the least-squares line.
+    n, x, y, xx, xy = (F.sum(name).over(Window.partitionBy("feature_no")) for name in terms)
+    slope = F.when(xx / n - (x / n) ** 2 > 1e-9, (n * xy - x * y) / (n * xx - x * x)).otherwise(0.0)
+    intercept = (y - slope * x) / n
+    residual = (F.col("y") - intercept * F.col("n") - slope * F.col("x")) / (F.col("n") + _PRIOR_TRIPS)
 
+    feature = F.lit(list(features))[F.col("feature_no")]
+    return sums.select(
+        feature.alias("feature"),
+        "level",
+        F.when(feature == _LINE, intercept).otherwise(residual).alias("offset"),
+        F.when(feature == _LINE, slope).otherwise(0.0).alias("slope"),
+    )
 
-def predict(trips: DataFrame, model_path: str) -> DataFrame:
-    """Add the ``predicted_minutes`` of the stored model, held to the plausible range."""
-    scored = LinearRegressionModel.load(model_path).transform(_with_features(trips))
-    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(SHORTEST_MINUTES)), F.lit(LONGEST_MINUTES))
+
+def predict(trips: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_minutes``, held to the plausible range. A model of no trips predicts no row."""
+    scored = trips.withColumn("_log_minutes", F.lit(0.0))
+    for feature, level in _features().items():
+        terms = model.where(F.col("feature") == feature).select("level", "offset", "slope")
+        joined = join_lookup(scored.withColumn("level", level), terms, "level", "inner" if feature == _LINE else "left")
+        term = F.coalesce(F.col("offset") + F.col("slope") * _log_distance(), F.lit(0.0))
+        scored = joined.withColumn("_log_minutes", F.col("_log_minutes") + term).drop(*terms.columns)
+    minutes = F.least(F.greatest(F.exp("_log_minutes"), F.lit(SHORTEST_MINUTES)), F.lit(LONGEST_MINUTES))
     return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    hour, weekday = F.hour("pickup_datetime"), F.weekday(date_of(F.col("pickup_datetime")))
-    categories = {
+def _log_distance() -> Column:
+    return F.log1p("trip_distance")
+
+
+def _features() -> dict[str, Column]:
+    """Each feature's level for a trip. The line has one level, which all trips share."""
+    pickup = F.col("pickup_datetime")
+    on_weekend = (F.weekday(date_of(pickup)) >= 5).cast("int")
+    levels = {
+        _LINE: F.lit(0),
+        "distance_band": F.floor(5 * _log_distance()),
+        "hour": F.hour(pickup) + 24 * on_weekend,
         "origin": F.col("pulocationid"),
         "destination": F.col("dolocationid"),
-        "weekday": weekday,
-        "workday_hour": F.when(weekday < 5, hour),
-        "weekend_hour": F.when(weekday >= 5, hour),
     }
-    curve = {f"distance_{power}": F.log1p("trip_distance") ** power for power in (1, 2, 3)}
-    described = trips.withColumns({**curve, **{name: value.cast("string") for name, value in categories.items()}})
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="categories", numFeatures=_CATEGORY_SLOTS)
-    return VectorAssembler(inputCols=[*curve, "categories"], outputCol="features").transform(hasher.transform(described))
+    return {feature: level.cast("bigint") for feature, level in levels.items()}

@@ -19,7 +19,7 @@ from fareline.operators.unions import union_all
 from fareline.plans.analytics import duration_model
 from fareline.sources.csv_files import read_lookup
 from fareline.sources.datasets import read_table
-from fareline.storage import scratch_folder
+from fareline.warehouse import Warehouse
 
 PICKUP_TIMES = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime", "fhv": "pickup_datetime"}
 
@@ -149,12 +149,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str, split: Moment = "202
     """Train the duration model on the yellow trips before ``split``, and predict the later ones."""
     trips = duration_model.plausible_trips(_trips(spark, data_dir, "yellow"))
     is_earlier = in_interval(F.col("pickup_datetime"), "0001-01-01", split)
-    earlier, later = trips.where(is_earlier), trips.where(~is_earlier)
-    if earlier.isEmpty():
-        return earlier.withColumn("predicted_minutes", F.lit(None).cast("double"))
-    model_path = f"{scratch_folder(spark, 'models')}/duration"
-    duration_model.train(earlier, model_path)
-    return duration_model.predict(later, model_path)
+    model = Warehouse.scratch(spark).store("duration_model", duration_model.train(trips.where(is_earlier)))
+    return duration_model.predict(trips.where(~is_earlier), model)
 
 
 def _trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:

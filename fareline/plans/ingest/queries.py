@@ -19,7 +19,7 @@ from fareline.operators.unions import union_all
 from fareline.plans.ingest import paged_rides, products, trip_layouts
 from fareline.plans.ingest.csv_layouts import TIME_PREFIXES, TOLERANT
 from fareline.plans.ingest.csv_loads import TripLoad, rows_by_file_prefix
-from fareline.sources.csv_files import fields_of_lines, headers_of_lines
+from fareline.sources.csv_files import headers_of_lines
 from fareline.sources.datasets import expose_table, read_table, table_path
 from fareline.sources.paged_api import StoredPages, read_pages
 from fareline.storage import materialize, scratch_folder
@@ -79,7 +79,7 @@ def rows_by_source_file(spark: SparkSession, data_dir: str, prefixes: Sequence[s
 
     def loaded(service: str) -> DataFrame:
         load = TripLoad(warehouse, service, TOLERANT)
-        load.merge(fields_of_lines(lines.where(F.col("file_name").startswith(f"{service}_tripdata_"))))
+        load.from_lines(lines)
         return load.target.read().select("filename")
 
     tables = side_by_side(spark, *(partial(loaded, service) for service in TIME_PREFIXES))

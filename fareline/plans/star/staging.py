@@ -52,7 +52,15 @@ def _unchanged(*names: str) -> dict[str, str]:
 
 def _amounts(*names: str) -> dict[str, Converted]:
     """Money and distance keep three decimal places, rounded half up."""
-    return {name: Converted(name, f"try_cast({name} AS DECIMAL(18, 3))") for name in names}
+
+    def sql(name: str) -> str:
+        # Spark casts a double by way of its text. Most amounts are whole thousandths, and can be spared that.
+        thousandths = f"rint({name} * 1000)"
+        return f"""CASE WHEN abs({name}) < 1e6 AND {thousandths} / 1000 = {name}
+            THEN CAST(CAST({thousandths} AS INT) * 0.001 AS DECIMAL(18, 3))
+            ELSE try_cast({name} AS DECIMAL(18, 3)) END"""
+
+    return {name: Converted(name, sql(name)) for name in names}
 
 
 def _code(name: str) -> Converted:

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.hashing import row_hash_hex
-from fareline.operators.csv_records import typed_records
+from fareline.operators.csv_records import records_of_lines, typed_records
 from fareline.operators.unions import union_all
 from fareline.plans.ingest.csv_layouts import STRICT, TIME_PREFIXES, trip_identity
-from fareline.sources.csv_files import fields_of_lines
 
 
 def refused_lines(lines: DataFrame) -> DataFrame:
     """Of numbered CSV lines, those of yellow and green files that a strict load refuses, with the reason."""
 
     def checked(service: str) -> DataFrame:
-        own = lines.where(F.col("file_name").startswith(f"{service}_tripdata_"))
-        records = typed_records(fields_of_lines(own), STRICT.layout(service))
+        own, layout = lines.where(F.col("file_name").startswith(f"{service}_tripdata_")), STRICT.layout(service)
+        records = typed_records(records_of_lines(own, layout), layout)
         return records.select("file_name", "line_no", "reason", "column_name", "line_text")
 
     return union_all(map(checked, TIME_PREFIXES)).where("reason IS NOT NULL")
@@ -29,15 +28,11 @@ def shared_row_ids(raw: DataFrame, service: str) -> DataFrame:
     One variant means a repeated trip. More mean different trips whose fields run together alike.
     """
     identity = trip_identity(service)
-    hashed = raw.withColumn("unique_row_id", row_hash_hex([raw.schema[name] for name in identity]))
-    # Both sets stay small however many rows share a hash: one entry per month, and per way of cutting its text.
-    shared = hashed.groupBy("unique_row_id", *identity, "file_month").count().repartition("unique_row_id")
-    return (
-        shared.groupBy("unique_row_id")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.size(F.collect_set(F.struct(*identity))).cast("bigint").alias("n_variants"),
-            F.count_distinct("file_month").alias("n_files"),
-        )
-        .where("n_rows > 1")
+    # Counting first leaves few rows per hash, however often a trip repeats: one per month and way of cutting the text.
+    counted = raw.groupBy(*identity, "file_month").count()
+    hashed = counted.withColumn("unique_row_id", row_hash_hex([raw.schema[name] for name in identity]))
+    shared = hashed.withColumn("n_rows", F.sum("count").over(Window.partitionBy("unique_row_id"))).where("n_rows > 1")
+    return shared.groupBy("unique_row_id", "n_rows").agg(
+        F.size(F.collect_set(F.struct(*identity))).cast("bigint").alias("n_variants"),
+        F.size(F.collect_set("file_month")).cast("bigint").alias("n_files"),
     )

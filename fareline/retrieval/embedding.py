@@ -1,81 +1,102 @@
-"""Turning texts into vectors of length 1."""
+"""Turning texts into vectors of length 1. Models run on the executors, on Arrow batches of texts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.text import LETTER_OR_DIGIT, words
-from fareline.operators.frames import spread, with_costly_column
+from fareline.functions.text import LETTER_OR_DIGIT
+from fareline.operators.frames import ship_with_tasks, spread
 
+ship_with_tasks(__name__)
 
-class EmbeddingModel(Protocol):
-    """Maps a text to a vector of ``dimensions`` values, whatever other texts there are."""
+# Maps texts to the rows of a matrix. A text's vector must not depend on the other texts.
+Encoder = Callable[[list[str]], np.ndarray]
 
-    dimensions: int
-
-    def transform(self, texts: DataFrame) -> DataFrame:
-        """Add the ``embedding`` of each row's ``text``."""
+_TEXTS_AT_ONCE = 256
+# From here on come the Han, kana and Hangul characters, each of which carries as much as a short word.
+_FIRST_WORD_CHARACTER = 0x2E80
+# Single words mostly tell the language; pairs of words tell the passage.
+_WORD_WEIGHT, _PAIR_WEIGHT = 0.5, 1.0
 
 
 @dataclass(frozen=True)
-class HashedWords:
-    """The default model, which needs no training and no service: a text's words and word pairs, hashed.
-
-    The cosine of two vectors estimates the overlap of the two sets, with noise of 1 / sqrt(dimensions).
-    """
-
-    dimensions: int = 1024
-
-    def transform(self, texts: DataFrame) -> DataFrame:
-        paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(texts.withColumn("_words", words(F.col("text"))))
-        terms = paired.withColumn("_terms", F.array_union("_words", "_pairs"))
-        counted = HashingTF(numFeatures=self.dimensions, inputCol="_terms", outputCol="_counts").transform(terms)
-
-        # Long texts fill every slot. Taking off the mean keeps them from all pointing the same way.
-        mean = F.col("_mean")
-        slots = counted.withColumns({"_counts": vector_to_array(F.col("_counts")), "_mean": F.size("_terms") / self.dimensions})
-        squares = F.aggregate("_counts", F.lit(0.0), lambda total, count: total + count * count)
-        slots = with_costly_column(slots, "_length", F.sqrt(squares - mean * mean * self.dimensions))
-        embedding = F.transform("_counts", lambda count: ((count - mean) / F.col("_length")).cast("float"))
-        return slots.select(*texts.columns, embedding.alias("embedding"))
+class EmbeddingModel:
+    """A model with vectors of ``dimensions`` values. ``load`` is called once per task and returns its encoder."""
 
+    load: Callable[[], Encoder]
+    dimensions: int
 
-@dataclass(frozen=True)
-class PythonModel:
-    """A caller's model. ``load`` is called once per task, and returns a function from texts to a matrix."""
 
-    load: Callable[[], Callable[[list[str]], np.ndarray]]
-    dimensions: int
+def hashed_words_model(dimensions: int = 1024) -> EmbeddingModel:
+    """A model that needs no training and no service: a text's distinct words and word pairs, hashed with a sign.
 
-    def transform(self, texts: DataFrame) -> DataFrame:
-        load, dimensions = self.load, self.dimensions
+    The cosine of two vectors estimates how far their texts overlap, with noise of 1 / sqrt(dimensions).
+    """
 
-        @F.pandas_udf("array<float>")
-        def embedding(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encode = load()
-            for batch in batches:
-                vectors = np.asarray(encode(batch.tolist()), np.float64).reshape(len(batch), dimensions)
-                lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-                if not (np.isfinite(lengths) & (lengths > 0)).all():
-                    raise ValueError("the model returned a vector that is zero or not finite")
-                yield pd.Series(list((vectors / lengths).astype(np.float32)))
+    def encode(texts: list[str]) -> np.ndarray:
+        return np.array([_hashed_words(text, dimensions) for text in texts])
 
-        return texts.withColumn("embedding", embedding("text"))
+    return EmbeddingModel(lambda: encode, dimensions)
 
 
-DEFAULT_MODEL = HashedWords()
+DEFAULT_MODEL = hashed_words_model()
 
 
 def embed(texts: DataFrame, id_column: str, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:
     """The id and ``embedding`` of each whole ``text`` that holds a letter or a digit."""
-    readable = spread(texts, id_column).where(F.col("text").rlike(LETTER_OR_DIGIT))
-    return model.transform(readable.select(id_column, "text")).select(id_column, "embedding")
+
+    def embed_pieces(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = model.load()
+        for piece in pieces:
+            for start in range(0, len(piece), _TEXTS_AT_ONCE):
+                some = piece.slice(start, _TEXTS_AT_ONCE)
+                vectors = np.reshape(encode(some["text"].to_pylist()), (len(some), model.dimensions))
+                yield some.drop_columns("text").append_column("embedding", _unit_lists(vectors))
+
+    readable = spread(texts.select(id_column, "text"), id_column).where(F.col("text").rlike(LETTER_OR_DIGIT))
+    return readable.mapInArrow(embed_pieces, f"{texts.select(id_column).schema.toDDL()}, embedding ARRAY<FLOAT>")
+
+
+def _unit_lists(vectors: np.ndarray) -> pa.Array:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    if not (np.isfinite(lengths) & (lengths > 0)).all():
+        raise ValueError("the model returned a vector that is zero or not finite")
+    values = (vectors / lengths).astype(np.float32).ravel()
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1], values)
+
+
+def _hashed_words(text: str, dimensions: int) -> np.ndarray:
+    words = _word_hashes(text)
+    pairs = _scramble(words[:-1] * np.uint64(3) + words[1:])
+    vector = np.zeros(dimensions)
+    for hashes, weight in ((words, _WORD_WEIGHT), (pairs, _PAIR_WEIGHT)):
+        hashes = np.sort(hashes.view(np.int64))
+        distinct = hashes[np.diff(hashes, prepend=0) != 0]
+        vector += np.bincount(distinct % dimensions, np.copysign(weight, distinct), dimensions)
+    # The signs of a very short text can cancel out.
+    return vector if vector.any() else np.eye(1, dimensions)[0]
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    """A hash for each run of letters and digits, in order, ignoring case."""
+    characters = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+    places = np.flatnonzero(np.char.isalnum(characters.view("U1")))
+    letters = characters[places].astype(np.int64)
+    opens_word = (np.diff(places, prepend=-2) > 1) | (letters >= _FIRST_WORD_CHARACTER)
+    starts = np.flatnonzero(opens_word)
+    place_in_word = np.arange(len(letters)) - starts[np.cumsum(opens_word) - 1]
+    return _scramble(np.add.reduceat(_scramble((place_in_word << 21 | letters).view(np.uint64)), starts))
+
+
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    """Multiply by the golden ratio of 2^64 and fold the high bits down, twice, so that all bits depend on all."""
+    for _ in range(2):
+        numbers = numbers * np.uint64(0x9E3779B97F4A7C15)
+        numbers ^= numbers >> np.uint64(32)
+    return numbers

@@ -8,19 +8,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.frames import literal_rows
+from fareline.operators.frames import cached, literal_rows, ship_with_tasks
 from fareline.operators.nearest import CellChooser, nearest, unit_vectors
-from fareline.storage import materialize
 from fareline.warehouse import Table, Warehouse
 
+ship_with_tasks(__name__)
+
 # This bounds the matrix of centres that tasks receive. A larger store has larger cells.
 MAX_CELLS = 1024
+
 _TRAINING_VECTORS_PER_CELL = 32
+_TRAINING_STEPS = 2
+_TRAINING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,9 @@ class VectorIndex:
     def build(self, store: DataFrame) -> VectorIndex:
         """Create or replace the index of all usable (vec_id, embedding) rows."""
         dimensions = self.dimensions
-        store = store.select("vec_id", "embedding").where(F.size("embedding") == dimensions)
-        centres = self._train(store)
+        size, store = store.count(), store.select("vec_id", "embedding").where(F.size("embedding") == dimensions)
+        cell_count = min(math.ceil(4 * math.sqrt(size)), MAX_CELLS)
+        centres = _train_centres(_sample(store, cell_count * _TRAINING_VECTORS_PER_CELL, size), cell_count, dimensions)
 
         def assign(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces:
@@ -76,31 +79,49 @@ class VectorIndex:
             np.put_along_axis(chosen, numbers[closest], True, axis=1)
             return chosen
 
-        members = self.members.read().where(F.col("cell").isin(self._visited(questions, choose_cells)))
+        members = self.members.read().where(F.col("cell").isin(_visited(questions, choose_cells, self.dimensions)))
         return nearest(questions, members, k, self.dimensions, choose_cells)
 
-    def _visited(self, questions: DataFrame, choose_cells: CellChooser) -> list[int]:
-        dimensions = self.dimensions
 
-        def visits(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in pieces:
-                chosen = choose_cells(unit_vectors(piece, dimensions)[1])
-                yield pa.record_batch({"cell": np.flatnonzero(chosen.any(axis=0))})
-
-        asked = questions.select("embedding").where(F.size("embedding") == dimensions)
-        return [row.cell for row in asked.mapInArrow(visits, "cell BIGINT").distinct().collect()]
-
-    def _train(self, store: DataFrame) -> np.ndarray:
-        """Unit centres from k-means on a sample that is chosen and ordered by id, and so is always the same."""
-        size, lot = store.count(), F.pmod(F.xxhash64("vec_id"), F.lit(1 << 48)) / (1 << 48)
-        cell_count = min(max(math.ceil(4 * math.sqrt(size)), 2), MAX_CELLS)
-        length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
-        sample = store.where(lot * size < cell_count * _TRAINING_VECTORS_PER_CELL).withColumn("length", length)
-        usable = sample.where((F.col("length") > 0) & (F.col("length") < math.inf))
-        features = array_to_vector(F.transform("embedding", lambda value: value / F.col("length"))).alias("features")
-        training = materialize(usable.select("vec_id", features), "training")
-        if training.isEmpty():
-            return np.eye(1, self.dimensions)
-        training = training.repartition(8, "vec_id").sortWithinPartitions("vec_id")
-        centres = np.array(KMeans(k=cell_count, initMode="random", maxIter=5, seed=0).fit(training).clusterCenters())
-        return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
+def _visited(questions: DataFrame, choose_cells: CellChooser, dimensions: int) -> list[int]:
+    """The cells that any question visits."""
+
+    def visits(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces:
+            chosen = choose_cells(unit_vectors(piece, dimensions)[1])
+            yield pa.record_batch({"cell": np.flatnonzero(chosen.any(axis=0))})
+
+    asked = questions.select("embedding").where(F.size("embedding") == dimensions)
+    return [row.cell for row in asked.mapInArrow(visits, "cell BIGINT").distinct().collect()]
+
+
+def _sample(store: DataFrame, wanted: int, size: int) -> DataFrame:
+    """About ``wanted`` distinct vectors of a store of ``size``, drawn by id, so that they are always the same."""
+    drawn = store.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(size, 1))) < wanted)
+    return drawn.select(F.xxhash64("embedding").alias("lot"), "embedding").dropDuplicates(["lot"])
+
+
+def _train_centres(sample: DataFrame, cell_count: int, dimensions: int) -> np.ndarray:
+    """Unit centres by spherical k-means. The sample is laid out in a fixed order, so that the sums repeat exactly."""
+    with cached(sample.repartition(_TRAINING_TASKS, "lot").sortWithinPartitions("lot")) as training:
+        centres = unit_vectors(training.orderBy("lot").limit(cell_count).toArrow(), dimensions)[1]
+        if not len(centres):
+            return np.eye(1, dimensions)
+        for _ in range(_TRAINING_STEPS):
+            sums = _cell_sums(training, centres)
+            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+            centres = np.divide(sums, lengths, out=centres, where=lengths > 0)
+    return centres
+
+
+def _cell_sums(training: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the sum of the unit vectors that are nearest to it. Each task returns one matrix."""
+
+    def add_up(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(centres)
+        for piece in pieces:
+            vectors = unit_vectors(piece, centres.shape[1])[1]
+            np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    return sum(np.frombuffer(row.sums).reshape(centres.shape) for row in training.mapInArrow(add_up, "sums BINARY").collect())

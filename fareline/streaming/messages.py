@@ -69,17 +69,13 @@ class MessageFormat:
         """The decoded messages that have a valid event time."""
         return self.decode(messages).where(F.col("event_time").isNotNull())
 
-    def with_fault(self, messages: DataFrame) -> DataFrame:
-        """Add the ``reason`` why a message lacks exactly these keys: malformed, missing_key, extra_key or null."""
-        parsed = with_json(messages, "_object", F.col("payload"), "STRUCT<>")
-        keyed = with_costly_column(parsed, "_keys", F.json_object_keys("payload"))
-        declared = F.lit(list(self.keys))
-        reason = (
-            F.when(F.col("_object").isNull(), "malformed")
-            .when(F.size(F.array_except(declared, "_keys")) > 0, "missing_key")
-            .when(F.size(F.array_except("_keys", declared)) > 0, "extra_key")
-        )
-        return keyed.select(*messages.columns, reason.alias("reason"))
+    def validate(self, messages: DataFrame) -> DataFrame:
+        """Decode, adding the ``reason`` why a message lacks exactly these keys: malformed, missing_key or extra_key."""
+        keyed = with_costly_column(self.decode(messages), "_keys", F.json_object_keys("payload"))
+        has_all = reduce(and_, (F.array_contains("_keys", key) for key in self.keys))
+        has_more = (F.size("_keys") > len(self.keys)) & (F.size(F.array_distinct("_keys")) > len(self.keys))
+        reason = F.when(~F.col("is_object"), "malformed").when(~has_all, "missing_key").when(has_more, "extra_key")
+        return keyed.withColumn("reason", reason).drop("_keys")
 
 
 YELLOW_RIDE = MessageFormat(("tpep_pickup_datetime",), times_as_millis=True, amounts=("trip_distance", "total_amount"))

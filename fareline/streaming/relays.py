@@ -48,8 +48,7 @@ def validate_rides(consumer: Consumer, sound: Sink, quarantine: Sink, stop_at_fa
 
     With ``stop_at_fault`` the job stores the messages up to the first unsound one, and then fails.
     """
-    rides = YELLOW_RIDE.decode(YELLOW_RIDE.with_fault(consumer.messages()))
-    return _sort_out(consumer, rides, sound, quarantine, stop_at_fault)
+    return _sort_out(consumer, YELLOW_RIDE.validate(consumer.messages()), sound, quarantine, stop_at_fault)
 
 
 def count_long_trips(consumer: Consumer, totals: SnapshotTable, above_miles: float = 5) -> StreamingQuery:

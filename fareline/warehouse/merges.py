@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,35 @@ from pyspark.sql import functions as F
 from fareline.functions.names import column
 from fareline.functions.times import Moment, as_datetime, in_interval
 from fareline.operators.dedup import keep_first
-from fareline.operators.joins import with_keys, without_keys
-from fareline.warehouse.table import Table
+from fareline.operators.joins import join_lookup, with_keys, without_keys
+from fareline.storage import materialize
+from fareline.warehouse.table import PartitionValue, Table
+
+
+def insert_new(
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    source: str | None = None,
+    partitions: Collection[PartitionValue] | None = None,
+) -> DataFrame:
+    """Append the rows whose ``key`` the table lacks, and return them. Rows that share a new key all go in.
+
+    If the text column ``source`` says which file each row came from, the effect is that of merging the files
+    one by one in name order. ``partitions`` narrows the search for stored keys to those that can hold them.
+    """
+    # Stored keys claim with empty text, which comes before the claim of every source.
+    claim = F.concat(F.lit("+"), column(source)) if source else F.lit("+")
+    claims = rows.select(column(key), claim.alias("_claim"))
+    if table.exists():
+        claims = claims.unionByName(table.recover().read(partitions).select(column(key), F.lit("").alias("_claim")))
+
+    # Only keys are shuffled. Those with rival claims are normally few, so the rows pass through a broadcast join.
+    ranges = claims.groupBy(column(key)).agg(F.min("_claim").alias("_first"), F.max("_claim").alias("_last"))
+    contested = materialize(ranges.where("_first != _last").drop("_last"), "contested")
+    new = join_lookup(rows, contested, key).where(F.coalesce("_first", claim) == claim).select(*map(column, rows.columns))
+    table.append(new)
+    return new
 
 
 def delete_insert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
