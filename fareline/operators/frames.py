@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 MIB = 1 << 20
 _ROW_GROUP_BYTES = 128 * MIB
+_TINY_INPUT_BYTES = 4 * MIB
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,16 +32,33 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of all that ``rows`` are computed from; very large if the planner cannot tell."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).computeStats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of an input that has too few row groups to keep them busy.
 
     For use before work that costs far more per row than a shuffle. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = max(len(rows.inputFiles()), estimated_bytes(rows) // _ROW_GROUP_BYTES)
+    pieces = max(len(rows.inputFiles()), input_bytes(rows) // _ROW_GROUP_BYTES)
     return rows.repartition(cores, *keys) if pieces < cores else rows
 
 
+def gather(rows: DataFrame, partition: Column) -> DataFrame:
+    """Bring each partition's rows together before a partitioned write, so that it gets few files.
+
+    Adaptive execution shares a hot partition between tasks. It would also leave all the files of a tiny
+    input to a single task, so such an input is dealt out to the cores instead.
+    """
+    if input_bytes(rows) <= _TINY_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
+    return rows.hint("rebalance", partition)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so a lost executor's share is recomputed."""

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.numbers import floor_divide
-from fareline.functions.times import epoch_millis, from_epoch_millis
+from fareline.functions.times import epoch_millis, from_epoch_millis, seconds_between
 from fareline.operators.joins import join_lookup
 
 _WINDOWS_PER_BLOCK = 1 << 14
+_OFFSETS_PER_BLOCK = 1 << 20
 _MILLISECOND = timedelta(milliseconds=1)
 
 
@@ -63,3 +64,16 @@ def drop_late(events: DataFrame, closings: DataFrame) -> DataFrame:
     """The assigned events that arrived while their window was open."""
     on_time = F.col("closing_offset").isNull() | (F.col("msg_offset") <= F.col("closing_offset"))
     return join_lookup(events, closings, "window_no").where(on_time).drop("closing_offset")
+
+
+def with_lag(events: DataFrame, time: str) -> DataFrame:
+    """Add ``lag_seconds``: how far each event lies behind the newest one up to its ``msg_offset``.
+
+    Offsets are unique, so blocks of them are of bounded size. Only one row per block passes through a single task.
+    """
+    blocks = events.withColumn("block", floor_divide(F.col("msg_offset"), _OFFSETS_PER_BLOCK))
+    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.groupBy("block").agg(F.max(F.max(time)).over(earlier_blocks).alias("carried"))
+    running = blocks.withColumn("newest", F.max(time).over(Window.partitionBy("block").orderBy("msg_offset")))
+    lag = seconds_between(F.col(time), F.greatest("newest", "carried"))
+    return running.join(carried, "block").select(*events.columns, lag.alias("lag_seconds"))

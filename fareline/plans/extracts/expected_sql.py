@@ -6,6 +6,18 @@ UPSERTED_EXTRACTS = f"FROM trip_extracts landed QUALIFY row_number() OVER ({_SAM
 
 LATEST_EXTRACTS = f"FROM trip_extracts QUALIFY extracted_at = max(extracted_at) OVER ({_SAME_TRIP})"
 
+CHANGES_BY_RUN = f"""
+WITH trips AS (
+    SELECT extracted_at, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, fare_amount,
+        row(*COLUMNS(* EXCLUDE (extracted_at))) AS trip
+    FROM trip_extracts landed QUALIFY row_number() OVER ({_SAME_TRIP}, extracted_at ORDER BY landed) = 1)
+SELECT extracted_at, count(*) FILTER (run_no = 1) AS new_trips,
+    count(*) FILTER (run_no > 1 AND trip IS DISTINCT FROM earlier) AS changed_trips,
+    count(*) FILTER (run_no > 1 AND trip IS NOT DISTINCT FROM earlier) AS unchanged_trips
+FROM (SELECT *, row_number() OVER runs AS run_no, lag(trip) OVER runs AS earlier
+    FROM trips WINDOW runs AS ({_SAME_TRIP} ORDER BY extracted_at))
+GROUP BY 1"""
+
 STAGED_INTERVAL = f"""
 SELECT pickup_datetime, dropoff_datetime, taxi_type, vendor_id, ratecode_id, store_and_fwd_flag,
     pu_location_id AS pickup_location_id, do_location_id AS dropoff_location_id, passenger_count, trip_distance,

@@ -15,10 +15,12 @@ from fareline.operators.unions import union_all
 from fareline.plans.extracts.landing import BY_PICKUP_MONTH, ingest_months, landing_table, scan_month_range
 from fareline.plans.ingest.lookups import payment_checks
 from fareline.quality.checks import Check, CustomSql, non_negative, not_null, run_checks
-from fareline.quality.runs import CheckedRun, record_run
+from fareline.quality.runs import CheckedRun, evaluated, record_run
 from fareline.warehouse import DatePartition, Table, Warehouse
 from fareline.warehouse.merges import replace_interval
 
+PAYMENTS, STAGED, REPORT = "payment_lookup", "staged_trips", "trips_report"
+
 # The service is no part of the key: a trip that was extracted under both services is still one trip.
 EXTRACT_KEY = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "fare_amount")
 
@@ -35,12 +37,12 @@ _TRIPS_LACKING_PICKUP = """
 
 def staged_table(warehouse: Warehouse) -> Table:
     """One row per trip, from its newest extraction."""
-    return warehouse.table("staged_trips", BY_PICKUP_MONTH)
+    return warehouse.table(STAGED, BY_PICKUP_MONTH)
 
 
 def report_table(warehouse: Warehouse) -> Table:
     """The daily report."""
-    return warehouse.table("trips_report", DatePartition("trip_month", "trip_date", "month"))
+    return warehouse.table(REPORT, DatePartition("trip_month", "trip_date", "month"))
 
 
 def newest_extractions(landed: DataFrame, payments: DataFrame) -> DataFrame:
@@ -88,31 +90,41 @@ def declared_checks(start: Moment, end: Moment) -> dict[str, list[Check]]:
     """The checks of the job's tables, by table name."""
     interval = {"start": str(as_datetime(start)), "end": str(as_datetime(end))}
     return {
-        "payment_lookup": payment_checks(),
-        "staged_trips": [
+        PAYMENTS: payment_checks(),
+        STAGED: [
             not_null("pickup_datetime"),
             not_null("taxi_type"),
             non_negative("trip_distance"),
             CustomSql("pickup_datetime", _TRIPS_LACKING_PICKUP, expected=0, parameters=interval),
         ],
-        "trips_report": [non_negative("trip_count")],
+        REPORT: [non_negative("trip_count")],
     }
 
 
-def check_tables(warehouse: Warehouse, start: Moment, end: Moment) -> CheckedRun:
-    """Run the declared checks on the tables as they are stored. The run's output is the report."""
-    checks = declared_checks(start, end)
-    results = union_all(run_checks(name, warehouse.table(name).scan(), checks[name]) for name in checks)
-    return record_run(warehouse, "interval_report", results, report_table(warehouse).read())
+def check_tables(
+    warehouse: Warehouse, start: Moment, end: Moment, names: Iterable[str] = (PAYMENTS, STAGED, REPORT)
+) -> CheckedRun:
+    """Run the declared checks on tables as they are stored, without loading any. The run's output is the report."""
+    results = union_all(_check_table(warehouse, name, start, end) for name in names)
+    return record_run(warehouse, "interval_checks", results, report_table(warehouse).read())
 
 
 def process_interval(
-    warehouse: Warehouse, landed: DataFrame, payments: DataFrame, start: Moment, end: Moment, full_refresh: bool = False
+    warehouse: Warehouse,
+    landed: DataFrame,
+    payments: DataFrame,
+    start: Moment,
+    end: Moment,
+    full_refresh: bool = False,
 ) -> CheckedRun:
-    """Store the payment lookup, stage and report an interval of landed trips, and check all three tables."""
-    stage_interval(warehouse, landed, warehouse.store("payment_lookup", payments), start, end, full_refresh)
-    report_days(warehouse, start, end, full_refresh)
-    return check_tables(warehouse, start, end)
+    """Store the payment lookup, then stage and report an interval of landed trips, checking each table in turn."""
+    stored_payments = warehouse.store(PAYMENTS, payments)
+    results = [evaluated(_check_table(warehouse, PAYMENTS, start, end))]
+    stage_interval(warehouse, landed, stored_payments, start, end, full_refresh)
+    results.append(evaluated(_check_table(warehouse, STAGED, start, end)))
+    report = report_days(warehouse, start, end, full_refresh)
+    results.append(_check_table(warehouse, REPORT, start, end))
+    return record_run(warehouse, "interval_report", union_all(results), report)
 
 
 def run_interval(
@@ -135,6 +147,10 @@ def run_interval(
     return process_interval(warehouse, landed, payments, start, end, full_refresh)
 
 
+def _check_table(warehouse: Warehouse, name: str, start: Moment, end: Moment) -> DataFrame:
+    return run_checks(name, warehouse.table(name).scan(), declared_checks(start, end)[name])
+
+
 def _load(table: Table, rows: DataFrame, start: Moment, end: Moment, full_refresh: bool) -> DataFrame:
     if full_refresh:
         return table.replace(rows).read()

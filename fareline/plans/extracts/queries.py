@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareline.functions.times import Moment
 from fareline.plans.extracts import intervals
 from fareline.plans.extracts.landing import BY_PICKUP_MONTH
-from fareline.plans.extracts.reloads import Merge, apply_runs
+from fareline.plans.extracts.reloads import Merge, apply_runs, changes_by_run
 from fareline.sources.datasets import read_table
 from fareline.warehouse import DatePartition, Warehouse
 from fareline.warehouse.merges import delete_insert, replace_interval, upsert
@@ -24,10 +24,11 @@ def stage_trip_interval(spark: SparkSession, data_dir: str, start: Moment = STAR
 
 
 def daily_trips_report(spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = END) -> DataFrame:
-    """The stored daily report after one interval."""
+    """The stored and checked daily report after one interval."""
     warehouse = Warehouse.scratch(spark)
     intervals.stage_interval(warehouse, *_inputs(spark, data_dir), start, end)
-    return intervals.report_days(warehouse, start, end)
+    intervals.report_days(warehouse, start, end)
+    return intervals.check_tables(warehouse, start, end, [intervals.REPORT]).output
 
 
 def run_interval_checks(spark: SparkSession, data_dir: str, start: Moment = START, end: Moment = END) -> DataFrame:
@@ -45,6 +46,11 @@ def delete_insert_extracts(spark: SparkSession, data_dir: str, keys: Sequence[st
     return _merged_runs(spark, data_dir, keys, delete_insert)
 
 
+def extraction_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each extraction run brought: its new, changed and unchanged trips."""
+    return changes_by_run(read_table(spark, data_dir, "trip_extracts"), intervals.EXTRACT_KEY)
+
+
 def replace_time_interval(
     spark: SparkSession,
     data_dir: str,

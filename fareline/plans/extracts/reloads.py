@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.times import wall_clock
+from fareline.operators.dedup import keep_first
 from fareline.operators.joins import with_keys
 from fareline.warehouse import Table
 
@@ -30,3 +31,16 @@ def apply_runs(table: Table, extracts: DataFrame, keys: Sequence[str], merge: Me
     for batch in batches:
         merge(table, batch, keys)
     return table.ensure(extracts)
+
+
+def changes_by_run(extracts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each ``extracted_at``: how many of its trips an upsert would insert, change, or leave as they were."""
+    values = F.struct(*(name for name in extracts.columns if name not in (*keys, "extracted_at")))
+    earlier = F.lag(values).over(Window.partitionBy(*keys).orderBy("extracted_at"))
+    # With one row per trip and run, no window holds more rows than there are runs.
+    compared = keep_first(extracts, [*keys, "extracted_at"]).select("extracted_at", (values == earlier).alias("same"))
+    return compared.groupBy("extracted_at").agg(
+        F.count_if(F.col("same").isNull()).alias("new_trips"),
+        F.count_if(~F.col("same")).alias("changed_trips"),
+        F.count_if("same").alias("unchanged_trips"),
+    )

@@ -87,6 +87,10 @@ GROUP BY file_name, column_no"""
 
 INFERRED_CSV_SCHEMAS = f"SELECT * EXCLUDE (data_lines) FROM ({CSV_COLUMN_PROFILES})"
 
+CSV_FILE_SIZES = """
+SELECT file_name, count(*) AS line_count, (sum(strlen(line_text)) + count(*))::BIGINT AS byte_count
+FROM trip_csv_lines GROUP BY 1"""
+
 TRIPS_WITH_DROPOFF_DATE = "SELECT * EXCLUDE (file_month), tpep_dropoff_datetime::DATE AS dropoff_date FROM yellow_tripdata"
 
 VENDORS_IN_DROPOFF_RANGE = """
@@ -131,6 +135,16 @@ SELECT feed_id, page_no, record_no::INT AS record_no,
     {json_field("ride", "Total_Amt", "DOUBLE")} AS total_amt
 FROM (SELECT feed_id, page_no, generate_subscripts(rides, 1) AS record_no, unnest(rides) AS ride FROM taken)"""
 
+FEED_ENDINGS = f"""
+WITH ends AS (
+    SELECT feed_id, ifnull(max(taken.page_no), 0) + 1 AS end_page
+    FROM (SELECT DISTINCT feed_id FROM ride_pages) LEFT JOIN ({PAGED_RIDES}) taken USING (feed_id) GROUP BY 1)
+SELECT ends.*, CASE WHEN page_no IS NULL THEN 'missing'
+    WHEN json_type(TRY_CAST(body AS JSON)) = 'ARRAY' THEN 'empty' ELSE 'broken' END AS ending
+FROM ends LEFT JOIN ride_pages ON ride_pages.feed_id = ends.feed_id AND page_no = end_page"""
+
+PAYMENT_LABELS = f"SELECT payment_type, count(*) AS ride_count FROM ({PAGED_RIDES}) GROUP BY 1"
+
 RIDE_DATE_SPAN = f"""
 SELECT min(trip_pickup_date_time::DATE) AS start_date, max(trip_pickup_date_time::DATE) AS end_date FROM ({PAGED_RIDES})"""
 

@@ -94,11 +94,27 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("file_name", "column_no", "column_name", inferred, "null_count")
 
 
+def csv_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV file's lines and its uncompressed size in bytes, with one byte for each line's end."""
+    files = read_table(spark, data_dir, "trip_csv_lines").groupBy("file_name")
+    return files.agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("byte_count"))
+
+
 def load_paged_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rides of the recorded API pages."""
     return paged_rides.load_rides(Warehouse.scratch(spark), _recorded_api(spark, data_dir))
 
 
+def paged_feed_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed of the API: the first page not taken, and whether that was empty, missing or broken."""
+    return read_pages(_recorded_api(spark, data_dir)).endings
+
+
+def payment_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API's rides per payment label as it is spelled, which shows what an exact match on a label misses."""
+    return _api_rides(spark, data_dir).groupBy("payment_type").agg(F.count("*").alias("ride_count"))
+
+
 def pickup_date_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last UTC pickup date of the API's rides."""
     return paged_rides.date_span(_api_rides(spark, data_dir))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.times import Moment, as_datetime
 from fareline.plans.star import marts, staging, trips
-from fareline.plans.star.build import RAW_TABLES, build_models, fact_table, load_fact
+from fareline.plans.star.build import build_models, fact_table, load_fact
+from fareline.quality.runs import CheckedRun
 from fareline.sources.datasets import expose_table, read_table
 from fareline.warehouse import Warehouse
 
@@ -68,9 +71,9 @@ def fct_trips_full_refresh(spark: SparkSession, data_dir: str, first_run: Moment
     return counts.withColumn("trips_recovered", F.col("trips_after") - F.col("trips_before"))
 
 
-def dim_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_vendors(spark: SparkSession, data_dir: str, names: Mapping[int, str] = marts.VENDOR_NAMES) -> DataFrame:
     """The stored vendor dimension. Deduplication removes no vendor, so it is taken from the staged trips."""
-    vendors = marts.vendor_dimension(trips.staged_trips(trips.read_raw_trips(spark, data_dir)))
+    vendors = marts.vendor_dimension(trips.staged_trips(trips.read_raw_trips(spark, data_dir)), names)
     return Warehouse.scratch(spark).store("dim_vendors", vendors)
 
 
@@ -93,11 +96,16 @@ def trips_in_month(spark: SparkSession, data_dir: str, service: str = "Green", m
 
 def build_star_schema(spark: SparkSession, data_dir: str, target: str = "prod") -> DataFrame:
     """Build and test all models, and report each one's row count."""
+    return build_from_folder(spark, data_dir, target).output
+
+
+def build_from_folder(spark: SparkSession, data_dir: str, target: str = "prod") -> CheckedRun:
+    """Build and test all models over the raw tables of a data folder, which stay where they are."""
     warehouse = Warehouse.scratch(spark)
-    for name in RAW_TABLES:
-        expose_table(warehouse, data_dir, name)
+    for model in staging.MODELS:
+        expose_table(warehouse, data_dir, model.raw_table)
     lookups = (read_table(spark, data_dir, name) for name in ("taxi_zones", "payment_lookup"))
-    return build_models(warehouse, *lookups, target).output
+    return build_models(warehouse, *lookups, target)
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

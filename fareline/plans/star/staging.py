@@ -1,16 +1,20 @@
 """Staging: raw trips under standard names and types.
 
-The models are SQL expressions, so that one definition serves as a transformation and as a catalog view.
+A raw table may have been loaded with inferred types, so its columns are first cast to the declared ones, which
+costs nothing where they already match. The models are SQL expressions, so that one definition serves both as
+a transformation and as a view in the catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from fareline.functions.times import Moment, as_datetime
+from fareline.sources.datasets import TABLE_COLUMNS
 from fareline.warehouse import Warehouse
 
 DEV_SAMPLE = ("2019-01-01", "2019-02-01")
@@ -33,108 +37,106 @@ def period_for(target: str, dev_sample: Period = DEV_SAMPLE) -> Period | None:
     return dev_sample if target == "dev" else None
 
 
-@dataclass(frozen=True)
-class Converted:
-    """A staged column made from the raw column ``source`` by ``sql``, which gives null for an unfit value."""
-
-    source: str
-    sql: str
-
-    def strict_sql(self) -> str:
-        """The same conversion, failing the job on an unfit value."""
-        complaint = f"concat('{self.source} does not fit its type: ', {self.source})"
-        return f"coalesce({self.sql}, CASE WHEN {self.source} IS NOT NULL THEN raise_error({complaint}) END)"
-
-
-def _unchanged(*names: str) -> dict[str, str]:
-    return {name: name for name in names}
+def amount_sql(name: str) -> str:
+    """A double with three decimal places, rounded half up; null if it is not finite or too large."""
+    # Spark casts a double by way of its text. Most amounts are whole thousandths, and can be spared that.
+    thousandths = f"rint({name} * 1000)"
+    return f"""CASE WHEN abs({name}) < 1e6 AND {thousandths} / 1000 = {name}
+        THEN CAST(CAST({thousandths} AS INT) * 0.001 AS DECIMAL(18, 3))
+        ELSE try_cast({name} AS DECIMAL(18, 3)) END"""
 
 
-def _amounts(*names: str) -> dict[str, Converted]:
-    """Money and distance keep three decimal places, rounded half up."""
-
-    def sql(name: str) -> str:
-        # Spark casts a double by way of its text. Most amounts are whole thousandths, and can be spared that.
-        thousandths = f"rint({name} * 1000)"
-        return f"""CASE WHEN abs({name}) < 1e6 AND {thousandths} / 1000 = {name}
-            THEN CAST(CAST({thousandths} AS INT) * 0.001 AS DECIMAL(18, 3))
-            ELSE try_cast({name} AS DECIMAL(18, 3)) END"""
-
-    return {name: Converted(name, sql(name)) for name in names}
-
-
-def _code(name: str) -> Converted:
-    """A code that was exported as text, possibly padded or with a trailing ``.0``."""
-    return Converted(name, rf"try_cast(regexp_extract({name}, r'^ *([0-9]{{1,9}})(\.0)? *\z') AS INT)")
+def code_sql(name: str) -> str:
+    """An integer code that was exported as text, possibly padded or with a trailing ``.0``; otherwise null."""
+    return rf"try_cast(nullif(regexp_extract({name}, r'^ *([0-9]{{1,9}})(\.0)? *\z'), '') AS INT)"
 
 
 @dataclass(frozen=True)
 class StagingModel:
-    """Maps each staged column to a raw column or a conversion. Rows that lack ``required`` are dropped."""
+    """Maps each staged column to its raw one, some by way of a conversion. Rows without ``required`` are dropped.
+
+    A value that does not fit its type becomes null or, where ``strict`` is asked for, fails the job.
+    """
 
     raw_table: str
     required: str
-    columns: Mapping[str, str | Converted]
+    columns: Mapping[str, str]
+    conversions: Mapping[str, Callable[[str], str]] = field(default_factory=dict)
 
     @property
     def view_name(self) -> str:
         """The name under which the model is published."""
         return f"stg_{self.raw_table}"
 
-    def kept(self, period: Period | None = None) -> str:
-        """The SQL condition for the raw rows that are staged."""
-        if period is None:
-            return f"{self.required} IS NOT NULL"
-        start, end = (f"TIMESTAMP_NTZ '{as_datetime(moment)}'" for moment in period)
-        pickup = self.columns["pickup_datetime"]
-        return f"{self.kept()} AND {pickup} >= {start} AND {pickup} < {end}"
+    def kept_rows(self, raw: DataFrame, period: Period | None = None, strict: bool = False) -> DataFrame:
+        """The raw rows that are staged, with the raw columns that staging uses, in their declared order and types."""
+        return raw.selectExpr(*self._typed_list(strict)).where(self._condition(period))
 
     def apply(self, raw: DataFrame, period: Period | None = None, strict: bool = False) -> DataFrame:
-        """Stage raw rows. A value that does not fit its type becomes null or, if ``strict``, fails the job."""
-        return raw.where(self.kept(period)).selectExpr(*self._select_list(strict))
+        """Stage raw rows: all, or those picked up in ``period``."""
+        return self.kept_rows(raw, period, strict).selectExpr(*self._staged_list(strict))
 
     def publish(self, warehouse: Warehouse, period: Period | None = None, strict: bool = False) -> DataFrame:
         """Publish the model as a view over its raw table in the warehouse."""
-        select_list = ", ".join(self._select_list(strict))
-        query = f"SELECT {select_list} FROM {warehouse.full_name(self.raw_table)} WHERE {self.kept(period)}"
+        typed = f"SELECT {', '.join(self._typed_list(strict))} FROM {warehouse.full_name(self.raw_table)}"
+        query = f"SELECT {', '.join(self._staged_list(strict))} FROM ({typed}) WHERE {self._condition(period)}"
         return warehouse.publish_view(self.view_name, query)
 
-    def _select_list(self, strict: bool) -> list[str]:
-        def sql(source: str | Converted) -> str:
-            if isinstance(source, str):
-                return source
-            return source.strict_sql() if strict else source.sql
+    def _condition(self, period: Period | None) -> str:
+        condition = f"{self.required} IS NOT NULL"
+        if period is None:
+            return condition
+        start, end = (f"TIMESTAMP_NTZ '{as_datetime(moment)}'" for moment in period)
+        pickup = self.columns["pickup_datetime"]
+        return f"{condition} AND {pickup} >= {start} AND {pickup} < {end}"
+
+    def _typed_list(self, strict: bool) -> list[str]:
+        declared = StructType.fromDDL(TABLE_COLUMNS[self.raw_table])
+        cast = "CAST" if strict else "try_cast"
+        used = (raw for raw in declared if raw.name in self.columns.values())
+        return [f"{cast}({raw.name} AS {raw.dataType.simpleString()}) AS {raw.name}" for raw in used]
 
-        return [f"{sql(source)} AS {name}" for name, source in self.columns.items()]
+    def _staged_list(self, strict: bool) -> list[str]:
+        def value(name: str, raw: str) -> str:
+            if name not in self.conversions:
+                return raw
+            converted = self.conversions[name](raw)
+            refusal = f"raise_error(concat('{raw} does not fit its type: ', {raw}))"
+            return f"coalesce({converted}, CASE WHEN {raw} IS NOT NULL THEN {refusal} END)" if strict else converted
 
+        return [f"{value(name, raw)} AS {name}" for name, raw in self.columns.items()]
 
-def _cab_model(service: str, time_prefix: str, rate_code: str | Converted, lacks: tuple[str, ...] = ()) -> StagingModel:
+
+def _same_names(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
+
+
+def _cab_columns(time_prefix: str, lacks: tuple[str, ...] = ()) -> dict[str, str]:
     columns = {
         "vendor_id": "vendorid",
-        "rate_code_id": rate_code,
+        "rate_code_id": "ratecodeid",
         "pickup_location_id": "pulocationid",
         "dropoff_location_id": "dolocationid",
         "pickup_datetime": f"{time_prefix}_pickup_datetime",
         "dropoff_datetime": f"{time_prefix}_dropoff_datetime",
-        **_unchanged("store_and_fwd_flag", "passenger_count"),
-        **_amounts("trip_distance"),
-        **_unchanged("trip_type"),
-        **_amounts(*MONEY_COLUMNS),
-        **_unchanged("payment_type"),
+        **_same_names("store_and_fwd_flag", "passenger_count", "trip_distance", "trip_type"),
+        **_same_names(*MONEY_COLUMNS, "payment_type"),
     }
-    present = {name: source for name, source in columns.items() if name not in lacks}
-    return StagingModel(f"{service}_tripdata", "vendorid", present)
+    return {name: raw for name, raw in columns.items() if name not in lacks}
+
 
+_AMOUNTS = dict.fromkeys(("trip_distance", *MONEY_COLUMNS), amount_sql)
 
-YELLOW = _cab_model("yellow", "tpep", "ratecodeid", lacks=("trip_type", "ehail_fee"))
-GREEN = _cab_model("green", "lpep", _code("ratecodeid"))
+YELLOW = StagingModel("yellow_tripdata", "vendorid", _cab_columns("tpep", lacks=("trip_type", "ehail_fee")), _AMOUNTS)
+GREEN = StagingModel("green_tripdata", "vendorid", _cab_columns("lpep"), {**_AMOUNTS, "rate_code_id": code_sql})
 FOR_HIRE = StagingModel(
     "fhv_tripdata",
-    required="dispatching_base_num",
-    columns={
-        **_unchanged("dispatching_base_num", "affiliated_base_number", "pickup_datetime", "dropoff_datetime"),
+    "dispatching_base_num",
+    {
+        **_same_names("dispatching_base_num", "affiliated_base_number", "pickup_datetime", "dropoff_datetime"),
         "pickup_location_id": "pulocationid",
         "dropoff_location_id": "dolocationid",
-        **_unchanged("sr_flag"),
+        "sr_flag": "sr_flag",
     },
 )
+MODELS = (YELLOW, GREEN, FOR_HIRE)

@@ -71,7 +71,7 @@ def unique_trips(raw: RawTrips, period: Period | None = None) -> DataFrame:
         model = CAB_SERVICES[service]
         key = [model.columns[name] for name in ("pickup_datetime", "pickup_location_id", "vendor_id")]
         prefer = [F.asc_nulls_last(model.columns["dropoff_datetime"]), F.desc_nulls_last("total_amount")]
-        return keep_first(rows.where(model.kept(period)), key, prefer)
+        return keep_first(model.kept_rows(rows, period), key, prefer)
 
     return staged_trips({service: winners(service, rows) for service, rows in raw.items()})
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.hashing import row_hash_hex
+from fareline.functions.times import month_of
 from fareline.operators.csv_records import records_of_lines, typed_records
 from fareline.operators.unions import union_all
 from fareline.plans.ingest.csv_layouts import STRICT, TIME_PREFIXES, trip_identity
@@ -36,3 +37,14 @@ def shared_row_ids(raw: DataFrame, service: str) -> DataFrame:
         F.size(F.collect_set(F.struct(*identity))).cast("bigint").alias("n_variants"),
         F.size(F.collect_set("file_month")).cast("bigint").alias("n_files"),
     )
+
+
+def pickups_by_file(raw: DataFrame, pickup: str) -> DataFrame:
+    """Per ``file_month``: the rows picked up before that month, within it, after it, or at no known time."""
+    month, file_month = month_of(F.col(pickup)), F.col("file_month")
+    return raw.groupBy(file_month).agg(
+        F.count_if(month < file_month).alias("earlier_rows"),
+        F.count_if(month == file_month).alias("own_month_rows"),
+        F.count_if(month > file_month).alias("later_rows"),
+        F.count_if(month.isNull()).alias("undated_rows"),
+    )

@@ -1,22 +1,58 @@
 """The results of the quality checks, in DuckDB's SQL."""
 
 from fareline.plans.ingest.expected_sql import checked_lines
+from fareline.plans.star import expected_sql as star
 from fareline.plans.star.expected_sql import STAGED_TRIPS, TRIP_FACT
 
 _TRIP_KEY = "service_type, vendor_id, pickup_datetime, pickup_location_id"
+_MART_KEY = "pickup_zone, revenue_month, service_type"
 _LOCATIONS = ("pickup_location_id", "dropoff_location_id")
 
-_FACT_VIOLATIONS = [
-    *(("not_null", name, f"{name} IS NULL") for name in "trip_id vendor_id service_type pickup_datetime total_amount".split()),
-    *(("relationships", name, f"{name} NOT IN (SELECT locationid FROM taxi_zones) AND {name} NOTNULL") for name in _LOCATIONS),
-    ("unique", "trip_id", "true GROUP BY trip_id HAVING count(*) > 1"),
-    ("accepted_values", "service_type", "service_type NOT IN ('Green', 'Yellow')"),
+# A check is its name, its column, and what follows WHERE in a query for its violations.
+_KNOWN_SERVICE = ("accepted_values", "service_type", "service_type NOT IN ('Green', 'Yellow')")
+
+
+def _required(names: str) -> list[tuple[str, str, str]]:
+    return [("not_null", name, f"{name} IS NULL") for name in names.split(", ")]
+
+
+def _key(names: str) -> list[tuple[str, str, str]]:
+    unique = "unique_combination" if "," in names else "unique"
+    return [(unique, names, f"true GROUP BY {names} HAVING count(*) > 1"), *_required(names)]
+
+
+def _results(models: dict[str, tuple[str, list]]) -> str:
+    definitions = ", ".join(f"{name}_rows AS MATERIALIZED ({rows})" for name, (rows, _) in models.items())
+    return f"WITH {definitions} " + " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, '{column}' AS column_name, '{check}' AS check_name,
+            count(*) AS violations, count(*) = 0 AS passed FROM (SELECT 1 FROM {name}_rows WHERE {condition})"""
+        for name, (_, checks) in models.items()
+        for check, column, condition in checks
+    )
+
+
+_TRIP_CHECKS = [*_key("trip_id"), *_required("vendor_id, service_type, pickup_datetime, total_amount"), _KNOWN_SERVICE]
+_FACT_CHECKS = _TRIP_CHECKS + [
+    ("relationships", name, f"{name} NOT IN (SELECT locationid FROM taxi_zones) AND {name} NOTNULL")
+    for name in _LOCATIONS
 ]
+_MART_CHECKS = [*_key(_MART_KEY), *_required("revenue_monthly_total_amount, total_monthly_trips"), _KNOWN_SERVICE]
 
-FACT_TEST_RESULTS = f"WITH fact AS MATERIALIZED ({TRIP_FACT}) " + " UNION ALL ".join(
-    f"""SELECT '{test}' AS test_name, '{name}' AS column_name, count(*) AS violations, count(*) = 0 AS passed
-    FROM (SELECT 1 FROM fact WHERE {condition})"""
-    for test, name, condition in _FACT_VIOLATIONS
+FACT_TEST_RESULTS = f"""
+SELECT check_name AS test_name, column_name, violations, passed
+FROM ({_results({"fct_trips": (TRIP_FACT, _FACT_CHECKS)})})"""
+
+MODEL_TEST_RESULTS = _results(
+    {
+        "payment_lookup": ("FROM payment_lookup", _key("payment_type_id")),
+        "stg_green_tripdata": (star.STAGED_GREEN, _required("vendor_id, pickup_datetime")),
+        "stg_yellow_tripdata": (star.STAGED_YELLOW, _required("vendor_id, pickup_datetime")),
+        "int_trips": (star.ENRICHED_TRIPS, _TRIP_CHECKS),
+        "dim_zones": ("SELECT locationid AS location_id FROM taxi_zones", _key("location_id")),
+        "dim_vendors": (star.VENDORS, _key("vendor_id")),
+        "fct_trips": (TRIP_FACT, _FACT_CHECKS),
+        "fct_monthly_zone_revenue": (star.MONTHLY_ZONE_REVENUE, _MART_CHECKS),
+    }
 )
 
 FAILING_TRIP_ROWS = " UNION ALL ".join(
@@ -59,6 +95,15 @@ FROM (VALUES
     ('green_tripdata', (SELECT max(lpep_pickup_datetime) FROM green_tripdata)),
     ('fhv_tripdata', (SELECT max(pickup_datetime) FROM fhv_tripdata))) sources(source_name, newest_pickup)"""
 
+PICKUPS_BY_FILE = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source_name, file_month, count(*) FILTER (months < 0) AS earlier_rows,
+        count(*) FILTER (months = 0) AS own_month_rows, count(*) FILTER (months > 0) AS later_rows,
+        count(*) - count(months) AS undated_rows
+    FROM (SELECT file_month, date_diff('month', file_month, {prefix}pickup_datetime) AS months FROM {table})
+    GROUP BY file_month"""
+    for table, prefix in (("yellow_tripdata", "tpep_"), ("green_tripdata", "lpep_"), ("fhv_tripdata", ""))
+)
+
 REFUSED_CSV_LINES = " UNION ALL ".join(
     f"""SELECT file_name, line_no, reason, column_name, line_text
     FROM ({checked_lines(service, strict=True)}) WHERE reason IS NOT NULL"""

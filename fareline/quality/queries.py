@@ -13,7 +13,7 @@ from fareline.operators.unions import union_all
 from fareline.plans.star import staging, trips
 from fareline.plans.star.build import load_fact
 from fareline.plans.star.declared_checks import fact_checks, zone_relationships
-from fareline.plans.star.queries import compute_fact, read_zones
+from fareline.plans.star.queries import build_from_folder, compute_fact, read_zones
 from fareline.quality import audits, checks
 from fareline.quality.freshness import grade_freshness
 from fareline.quality.runs import record_run
@@ -29,6 +29,11 @@ def run_fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.results.selectExpr("check_name AS test_name", "column_name", "violations", "passed")
 
 
+def run_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema and count the violations of every check declared on any of its models."""
+    return build_from_folder(spark, data_dir).results
+
+
 def check_trip_rows(spark: SparkSession, data_dir: str, rules: Sequence[checks.RowRule] | None = None) -> DataFrame:
     """The landed trips that break a rule, once for each rule that they break."""
     rules = rules or [
@@ -88,7 +93,20 @@ def check_source_freshness(
         raw = read_table(spark, data_dir, model.raw_table)
         return grade_freshness(model.raw_table, raw, model.columns["pickup_datetime"], as_of, warn_hours, error_hours)
 
-    return union_all(map(grade, (staging.YELLOW, staging.GREEN, staging.FOR_HIRE))).withColumnRenamed("newest", "newest_pickup")
+    return union_all(map(grade, staging.MODELS)).withColumnRenamed("newest", "newest_pickup")
+
+
+def audit_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each monthly file belong to another month.
+
+    An incremental load misses the earlier ones, and the later ones make it miss all that starts before them.
+    """
+
+    def audit(model: staging.StagingModel) -> DataFrame:
+        counts = audits.pickups_by_file(read_table(spark, data_dir, model.raw_table), model.columns["pickup_datetime"])
+        return counts.select(F.lit(model.raw_table).alias("source_name"), "*")
+
+    return union_all(map(audit, staging.MODELS))
 
 
 def audit_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators.nearest import nearest
-from fareline.retrieval.answers import Writer, compose_answers, supporting_passages
+from fareline.retrieval.answers import Writer
 from fareline.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel
 from fareline.retrieval.index import VectorIndex
 from fareline.retrieval.store import DocumentStore
@@ -30,8 +30,9 @@ def retrieve_documents_for_questions(
 def answer_questions_with_context(spark: SparkSession, data_dir: str, writer: Writer | None = None) -> DataFrame:
     """An answer to each text question from the documents retrieved for it, with its sources."""
     questions, documents = (read_table(spark, data_dir, name) for name in ("benchmark", "documents"))
-    matches = retrieve_documents_for_questions(spark, data_dir)
-    return compose_answers(questions, supporting_passages(questions, matches, documents), writer)
+    store = DocumentStore(Warehouse.scratch(spark))
+    store.replace(documents)
+    return store.answer(questions, documents, writer)
 
 
 def retrieve_context(spark: SparkSession, data_dir: str, k: int = 5, dimensions: int = 64) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fareline.operators.nearest import nearest
+from fareline.retrieval.answers import Writer, compose_answers, supporting_passages
 from fareline.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel, embed
 from fareline.warehouse import Warehouse
 
@@ -29,3 +30,7 @@ class DocumentStore:
         stored = self.warehouse.table(self.name).read().withColumnRenamed("doc_id", "vec_id")
         matches = nearest(asked, stored, k, self.model.dimensions)
         return matches.withColumnsRenamed({"question_id": "item_id", "vec_id": "doc_id"})
+
+    def answer(self, questions: DataFrame, documents: DataFrame, writer: Writer | None = None, k: int = 5) -> DataFrame:
+        """Answer each question from its ``k`` nearest among the ``documents`` that were embedded."""
+        return compose_answers(questions, supporting_passages(questions, self.search(questions, k), documents), writer)

@@ -12,10 +12,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets any generated method that is longer than this, so have Spark split it instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The jobs accept any session; none of the defaults changes a result."""
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, lasting_catalog: bool = False
+) -> SparkSession:
+    """Start or reuse a session. The jobs accept any session; none of the defaults changes a result.
+
+    With ``lasting_catalog`` tables are kept in the Hive metastore, where later runs find them.
+    """
     builder = SparkSession.builder.appName("fareline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    if lasting_catalog:
+        builder = builder.enableHiveSupport()
     return (builder.master(master) if master else builder).getOrCreate()

@@ -39,6 +39,19 @@ class Database:
         writer = storable.write.options(batchsize=self.batch_size, numPartitions=self.connections, **options)
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
+    def replace(self, rows: DataFrame, table: str, attempts: int = 3) -> int:
+        """Replace a table with exactly these rows, and return their number.
+
+        Each task commits by itself. One whose executor is lost just after that is run again and doubles its
+        rows, so the result is counted, and written afresh if it is off.
+        """
+        expected = rows.count()
+        for _ in range(attempts):
+            self.write(rows, table)
+            if self.count(table) == expected:
+                return expected
+        raise RuntimeError(f"{table} does not hold the {expected} rows that were sent")
+
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, in parallel if ``split_by`` names an integer column to divide it by."""
         reader = self._reader().option("dbtable", table)

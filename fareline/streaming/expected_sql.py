@@ -100,3 +100,13 @@ LONGEST_SESSIONS = _top_three(ZONE_SESSIONS, "num_trips DESC, window_start, pulo
 TOP_TIP_HOURS = _top_three(
     f"SELECT window_start, round(total_tip, 2) AS total_tip FROM ({HOURLY_TIPS})", "total_tip DESC, window_start", "hour_rank"
 )
+
+ZONE_PEAK_HOURS = f"""
+SELECT DISTINCT ON (pulocationid) pulocationid, window_start, window_end, num_trips FROM ({SLIDING_DEMAND})
+ORDER BY num_trips DESC, window_start"""
+
+LATE_RIDES_BY_DELAY = f"""
+WITH lags AS (SELECT max(event_time) OVER (ORDER BY msg_offset) - event_time AS lag {YELLOW_EVENTS})
+SELECT delay_seconds, (SELECT count(*) FROM lags WHERE lag > to_seconds(delay_seconds)) AS late_rides,
+    (SELECT count(*) FROM lags) AS total_rides
+FROM unnest([0, 5, 10, 60, 600, 3600, 21600]) delays(delay_seconds)"""

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from fareline.operators.dedup import keep_first
+from fareline.operators.lateness import with_lag
 from fareline.operators.ranking import top_k
 from fareline.sources.datasets import read_table, table_path
-from fareline.storage import scratch_folder
-from fareline.streaming import relays, sessions, windows
+from fareline.storage import materialize, scratch_folder
+from fareline.streaming import jobs, relays
 from fareline.streaming.consumers import Consumer
-from fareline.streaming.final_windows import FinalWindows
 from fareline.streaming.messages import FORMATS, GREEN_RIDE, YELLOW_RIDE
-from fareline.streaming.sinks import KeyedTable, LogTable, Sink, SnapshotTable
 from fareline.streaming.topics import FolderTopic
 from fareline.warehouse import Warehouse
 
+CANDIDATE_DELAYS = (0, 5, 10, 60, 600, 3600, 21_600)
+
 
 def publish_yellow_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the yellow trips, and read the messages back with their decoded values."""
@@ -35,68 +35,59 @@ def publish_green_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events table: every yellow message that is a JSON object, with a proper timestamp."""
-    warehouse = Warehouse.scratch(spark)
-    events, undecodable = LogTable(warehouse, "ride_events"), LogTable(warehouse, "undecodable_messages")
-    relays.pass_through(_new_consumer(_yellow_topic(spark, data_dir)), events, undecodable).awaitTermination()
-    return events.read()
+    return _drained(jobs.ride_events, _yellow_topic(spark, data_dir))
 
 
 def stream_validate_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: the yellow messages that are malformed or have missing or extra keys."""
-    warehouse = Warehouse.scratch(spark)
-    sound, quarantine = LogTable(warehouse, "sound_rides"), LogTable(warehouse, "quarantined_messages")
-    relays.validate_rides(_new_consumer(_yellow_topic(spark, data_dir)), sound, quarantine).awaitTermination()
-    return quarantine.read()
+    return _drained(jobs.quarantine, _yellow_topic(spark, data_dir))
 
 
 def stream_long_trip_count(spark: SparkSession, data_dir: str, above_miles: float = 5) -> DataFrame:
     """The number of green rides, and of those longer than ``above_miles``."""
-    totals = SnapshotTable(Warehouse.scratch(spark), "trip_counts")
-    relays.count_long_trips(_new_consumer(_green_topic(spark, data_dir)), totals, above_miles).awaitTermination()
-    return totals.read()
+    return _drained(jobs.long_trips, _green_topic(spark, data_dir), above_miles=above_miles)
 
 
 def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips and revenue per hour and pickup zone, late rides included."""
-    return _window_table(_yellow_topic(spark, data_dir), windows.zone_revenue)
+    return _drained(jobs.zone_revenue, _yellow_topic(spark, data_dir))
 
 
-def stream_sliding_demand(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def stream_sliding_demand(
+    spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "15 minutes"
+) -> DataFrame:
     """Yellow trips and revenue per pickup zone over sliding windows."""
-    return _window_table(_yellow_topic(spark, data_dir), partial(windows.sliding_demand, size=size, slide=slide))
+    return _drained(jobs.sliding_demand, _yellow_topic(spark, data_dir), size=size, slide=slide)
 
 
 def stream_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow pickups per hour and zone, from a job that forgets a window ten minutes after its watermark."""
-    return _window_table(_yellow_topic(spark, data_dir), windows.recent_zone_counts)
+    return _drained(jobs.recent_counts, _yellow_topic(spark, data_dir))
 
 
 def stream_five_minute_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green pickups per five-minute window and zone."""
-    return _window_table(_green_topic(spark, data_dir), windows.zone_counts)
+    return _drained(jobs.zone_counts, _green_topic(spark, data_dir))
 
 
 def stream_hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green tips per hour."""
-    return _window_table(_green_topic(spark, data_dir), windows.tip_totals, windows.WINDOW_KEY).drop("num_trips")
+    return _drained(jobs.hourly_tips, _green_topic(spark, data_dir)).drop("num_trips")
 
 
 def stream_replay_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and tips per hour of the stored green trips, after passing them through a topic."""
-    return _window_table(_published(spark, data_dir, "green"), windows.tip_totals, windows.WINDOW_KEY)
+    return _drained(jobs.hourly_tips, _published(spark, data_dir, "green"))
 
 
 def stream_zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's unbroken runs of green pickups."""
-    table = sessions.session_table(Warehouse.scratch(spark))
-    sessions.zone_sessions(_new_consumer(_green_topic(spark, data_dir)), table).awaitTermination()
-    return table.read()
+    return _drained(jobs.zone_sessions, _green_topic(spark, data_dir))
 
 
 def stream_drop_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips and revenue per ten-second window and zone, without the rides that came too late."""
-    warehouse = Warehouse.scratch(spark)
-    job = FinalWindows(LogTable(warehouse, "final_windows"), warehouse.table("open_windows"))
+    job = jobs.final_window_tables(Warehouse.scratch(spark))
     job.start(_new_consumer(_yellow_topic(spark, data_dir))).awaitTermination()
     job.close_remaining()
     return job.published.read()
@@ -105,9 +96,7 @@ def stream_drop_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two independent consumers of the yellow topic have stored, and the trips and revenue in it."""
     warehouse, topic = Warehouse.scratch(spark), _yellow_topic(spark, data_dir)
-    events, hourly = LogTable(warehouse, "ride_events"), KeyedTable(warehouse, "hourly_revenue", windows.ZONE_WINDOW_KEY)
-    for query in (relays.store_events(_new_consumer(topic), events), windows.zone_revenue(_new_consumer(topic), hourly)):
-        query.awaitTermination()
+    events, hourly = (job(warehouse, _new_consumer(topic)) for job in (jobs.timed_rides, jobs.zone_revenue))
 
     def account(name: str, rows: DataFrame) -> DataFrame:
         return rows.agg(
@@ -117,8 +106,8 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("total_revenue").alias("total_revenue"),
         )
 
-    one_per_ride = events.read().selectExpr("1 AS num_trips", "total_amount AS total_revenue")
-    return account("events", one_per_ride).unionByName(account("hourly", hourly.read()))
+    one_per_ride = events.wait().selectExpr("1 AS num_trips", "total_amount AS total_revenue")
+    return account("events", one_per_ride).unionByName(account("hourly", hourly.wait()))
 
 
 def summarize_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +136,27 @@ def top_tip_hours(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return top_k(hours, [F.desc_nulls_last("total_tip"), F.asc("window_start")], k, "hour_rank")
 
 
+def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the streamed sliding windows: each zone's busiest hour, or the earliest of several."""
+    hours = stream_sliding_demand(spark, data_dir).select("pulocationid", "window_start", "window_end", "num_trips")
+    return keep_first(hours, ["pulocationid"], [F.desc("num_trips")])
+
+
+def late_rides_by_delay(spark: SparkSession, data_dir: str, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
+    """For choosing a watermark: how many yellow rides would arrive behind one that trails by each delay."""
+    events = YELLOW_RIDE.events(_yellow_topic(spark, data_dir).read()).select("msg_offset", "event_time")
+    tallies = (
+        F.struct(
+            F.lit(delay).alias("delay_seconds"),
+            F.count_if(F.col("lag_seconds") > delay).alias("late_rides"),
+            F.count("*").alias("total_rides"),
+        )
+        for delay in delays
+    )
+    lagging = with_lag(materialize(events, "events"), "event_time")
+    return lagging.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+
 def _yellow_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "ride_messages"))
 
@@ -156,8 +166,8 @@ def _green_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 
 def _published(spark: SparkSession, data_dir: str, service: str) -> FolderTopic:
-    topic, set_aside = FolderTopic(spark, scratch_folder(spark, "topic")), Warehouse.scratch(spark).table("unsent_trips")
-    relays.publish_trips(read_table(spark, data_dir, f"{service}_tripdata"), FORMATS[service], topic, set_aside)
+    trips, topic = read_table(spark, data_dir, f"{service}_tripdata"), FolderTopic(spark, scratch_folder(spark, "topic"))
+    relays.publish_trips(trips, FORMATS[service], topic, Warehouse.scratch(spark).table("unsent_trips"))
     return topic
 
 
@@ -165,12 +175,8 @@ def _new_consumer(topic: FolderTopic) -> Consumer:
     return Consumer(topic, scratch_folder(topic.spark, "progress"))
 
 
-def _window_table(
-    topic: FolderTopic, job: Callable[[Consumer, Sink], StreamingQuery], keys: Sequence[str] = windows.ZONE_WINDOW_KEY
-) -> DataFrame:
-    sink = KeyedTable(Warehouse.scratch(topic.spark), "windows", keys)
-    job(_new_consumer(topic), sink).awaitTermination()
-    return sink.read()
+def _drained(job: jobs.Job, topic: FolderTopic, **parameters: object) -> DataFrame:
+    return job(Warehouse.scratch(topic.spark), _new_consumer(topic), **parameters).wait()
 
 
 def _most_trips(rows: DataFrame, k: int, rank_name: str) -> DataFrame:

@@ -53,15 +53,19 @@ class LogTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Upserts batches that have one row per key. A batch rewrites only the days that it has windows in."""
+    """Upserts batches that have one row per key. A batch rewrites only the days that it has windows in.
+
+    A table with one row per hour stays small enough to do without partitions.
+    """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
+    partition_by: DatePartition | None = BY_WINDOW_DATE
 
     @property
     def table(self) -> Table:
-        return self.warehouse.table(self.name, BY_WINDOW_DATE)
+        return self.warehouse.table(self.name, self.partition_by)
 
     def prepare(self, like: DataFrame) -> None:
         self.table.ensure(like)
@@ -113,11 +117,14 @@ class DatabaseTable:
     def write(self, rows: DataFrame, delivery: str) -> None:
         incoming = f"{self.name}_incoming"
         self._send(rows, delivery, incoming, "overwrite")
-        sides = [(f'{self.name}."{key}"', f'{incoming}."{key}"') for key in self.keys or ["delivery"]]
-        same_key = " AND ".join(f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in sides)
+        if self.keys:
+            sides = ((f'{self.name}."{key}"', f'{incoming}."{key}"') for key in self.keys)
+            same_key = " AND ".join(f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in sides)
+            replaced = f"EXISTS (SELECT 1 FROM {incoming} WHERE {same_key})"
+        else:
+            replaced = f"\"delivery\" = '{delivery}'"
         self.database.execute(
-            f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {incoming} WHERE {same_key})",
-            f"INSERT INTO {self.name} SELECT * FROM {incoming}",
+            f"DELETE FROM {self.name} WHERE {replaced}", f"INSERT INTO {self.name} SELECT * FROM {incoming}"
         )
 
     def read(self) -> DataFrame:

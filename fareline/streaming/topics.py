@@ -127,3 +127,11 @@ class KafkaTopic:
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
+
+
+def topic_at(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://SERVERS/NAME``, or else the one kept in a folder."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers, name)

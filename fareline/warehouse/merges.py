@@ -87,29 +87,38 @@ def load_incremental(
     Late rows are missed until a ``full_refresh``, which rebuilds the table from all of ``rows``.
     For ``clustered`` see :meth:`Table.append`.
     """
-    if full_refresh or not table.exists() or table.is_half_built():
+    if full_refresh or not table.exists() or table.is_half_built() or not table.recover().has_files():
         return table.replace(rows, clustered)
     table.add_new_columns(rows)
     newest = table.read().agg(F.max(column(time_column)).cast("string")).first()[0]
-    if newest is not None:
-        rows = rows.where(column(time_column) > F.lit(newest).cast(rows.schema[time_column].dataType))
-    return delete_insert(table, rows, keys)
+    if newest is None:
+        return delete_insert(table, rows, keys)
+
+    newer = rows.where(column(time_column) > F.lit(newest).cast(rows.schema[time_column].dataType))
+    if table.dates and table.dates.time_column == time_column and time_column in keys:
+        # Of the stored partitions, only that of the newest row can gain any.
+        return _rewrite_keys(table, newer, newer, keys, {str(table.dates.containing(newest))})
+    return delete_insert(table, newer, keys)
 
 
 def _replace_keys(table: Table, rows: DataFrame, offered: DataFrame, keys: Sequence[str]) -> Table:
     """Keys and partitions are taken from ``offered``, which has the keys of ``rows`` but may cost less."""
-    table.ensure(rows)
-    if not table.partition_by:
-        return table.rewrite(_united(without_keys(table.read(), offered, keys), rows))
-    stored = table.partitions()
-    if not stored:
+    if not table.ensure(rows).has_files():
         return table.overwrite(rows)
+    if not table.partition_by:
+        return _rewrite_keys(table, rows, offered, keys, None)
 
-    touched = table.partitions_of(offered) & stored
+    touched = table.partitions_of(offered) & table.partitions()
     key_decides_partition = (table.dates.time_column if table.dates else table.partition_column) in keys
     if not key_decides_partition:
         touched |= table.partitions_of(with_keys(table.read(), offered, keys))
-    return table.rewrite(_united(without_keys(table.read(touched), offered, keys), rows), touched)
+    return _rewrite_keys(table, rows, offered, keys, touched)
+
+
+def _rewrite_keys(
+    table: Table, rows: DataFrame, offered: DataFrame, keys: Sequence[str], touched: set[PartitionValue] | None
+) -> Table:
+    return table.rewrite(_united(without_keys(table.read(touched), offered, keys), rows), touched or ())
 
 
 def _united(stored: DataFrame, rows: DataFrame) -> DataFrame:

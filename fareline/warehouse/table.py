@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fareline import storage
 from fareline.functions.names import column, quoted, sql_string
 from fareline.functions.times import Moment, as_datetime, date_of, month_of, wall_clock
+from fareline.operators.frames import gather
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +98,10 @@ class Table:
             rows = rows.where(column(self.dates.name).between(*map(self.dates.containing, (first, last))))
         return rows.drop(self.dates.name)
 
+    def has_files(self) -> bool:
+        """Whether anything was ever written to the table. This asks the catalog or lists one folder."""
+        return bool(self.partitions() if self.partition_by else self.scan().inputFiles())
+
     def partitions(self) -> set[PartitionValue]:
         """The partitions that the catalog lists."""
         return {_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
@@ -218,7 +223,7 @@ class Table:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
         rows = self._with_partition(rows).to(self.scan().schema)
         if self.partition_by and not clustered:
-            rows = rows.hint("rebalance", column(self.partition_column))
+            rows = gather(rows, column(self.partition_column))
         return self._sorted(rows)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
