@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.names import column
@@ -21,7 +21,7 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join to a table that is usually small, which spares ``rows`` a shuffle on a skewed key."""
     return rows.join(broadcast_if_small(lookup), on, how)
 

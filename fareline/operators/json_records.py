@@ -22,10 +22,12 @@ def with_json(rows: DataFrame, name: str, text: Column, json_type: str) -> DataF
     Keys match exactly and extra ones are ignored. An absent or mistyped field is null and leaves the
     other fields intact.
     """
-    # Spark stops reading after the first value. Inside an array, anything that trails it is noticed.
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{json_type}>", STRICT_JSON)
-    pair = F.col(name)
-    return with_costly_column(rows, name, wrapped).withColumn(name, F.when(F.size(pair) == 2, F.get(pair, 0)))
+    # Spark stops reading after the first value. Inside a larger document, anything that trails it is noticed.
+    document = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+    decoded = F.from_json(document, f"STRUCT<values ARRAY<{json_type}>, ended BOOLEAN>", STRICT_JSON)
+    values, ended = F.col(name)["values"], F.col(name)["ended"]
+    only_value = F.when(ended & (F.size(values) == 1), F.get(values, 0))
+    return with_costly_column(rows, name, decoded).withColumn(name, only_value)
 
 
 def mark_braced_strings(text: Column) -> Column:

@@ -1,4 +1,7 @@
-"""Incremental loads. Each rewrites only the partitions concerned, and can be repeated after a stop."""
+"""Incremental loads. Each rewrites only the partitions concerned, and can be repeated after a stop.
+
+In a key, null matches null.
+"""
 
 from __future__ import annotations
 
@@ -35,15 +38,16 @@ def insert_new(
         claims = claims.unionByName(table.recover().read(partitions).select(column(key), F.lit("").alias("_claim")))
 
     # Only keys are shuffled. Those with rival claims are normally few, so the rows pass through a broadcast join.
-    ranges = claims.groupBy(column(key)).agg(F.min("_claim").alias("_first"), F.max("_claim").alias("_last"))
+    ranges = claims.groupBy(column(key).alias("_key")).agg(F.min("_claim").alias("_first"), F.max("_claim").alias("_last"))
     contested = materialize(ranges.where("_first != _last").drop("_last"), "contested")
-    new = join_lookup(rows, contested, key).where(F.coalesce("_first", claim) == claim).select(*map(column, rows.columns))
+    judged = join_lookup(rows, contested, column(key).eqNullSafe(F.col("_key")))
+    new = judged.where(F.coalesce("_first", claim) == claim).drop(*contested.columns)
     table.append(new)
     return new
 
 
 def delete_insert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
-    """Delete every stored row whose key occurs in ``rows``, then insert them all. Nulls match nulls."""
+    """Delete every stored row whose key occurs in ``rows``, then insert them all."""
     return _replace_keys(table, rows, rows, keys)
 
 

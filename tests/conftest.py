@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fareline.session import build_session
+from fareline.sources.jdbc import Database
 from fareline.warehouse import Warehouse
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import data_folder
@@ -18,13 +20,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone has daylight saving, on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.sql.catalogImplementation": "in-memory",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
         # These tests run much code on few rows, so that the optimizing compiler would only slow them down.
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
@@ -40,6 +43,12 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """A new, empty database inside this process."""
+    return Database.in_process(spark, uuid.uuid4().hex)
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     """The generated tables."""
@@ -62,3 +71,17 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session until the test ends."""
+    earlier = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

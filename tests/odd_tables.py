@@ -11,13 +11,10 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fareline.sources.datasets import TABLE_COLUMNS, table_path
-from tests.support import at
+from tests.support import arrow_table, at
 
 NAN, INF = math.nan, math.inf
 AWKWARD_AMOUNTS = (None, NAN, INF, -INF, 0.0, -0.0, -7.5, 0.0005, 1.0005, -2.0015, 12.34, 999999.9995, 1e15)
@@ -57,10 +54,9 @@ _USUAL_TRIP = {
 
 
 def write_tables(folder: str, tables: Mapping[str, Iterable[Mapping]]) -> str:
-    """Write a data folder. Keys that a table has no column for are ignored, and absent tables are empty."""
-    for name, columns in TABLE_COLUMNS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), schema), table_path(folder, name))
+    """Write a data folder. The tables that are not given are empty."""
+    for name in TABLE_COLUMNS:
+        pq.write_table(arrow_table(name, tables.get(name, ())), table_path(folder, name))
     return folder
 
 

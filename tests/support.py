@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
+import pyarrow as pa
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fareline.operators.frames import literal_rows
 from fareline.sources.datasets import TABLE_COLUMNS, table_path
+from fareline.warehouse import Table
 
 
 def data_folder(scale: str) -> str:
@@ -24,14 +34,28 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    for name in TABLE_COLUMNS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
+def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """Rows under the declared columns of an input table. Keys that it has no column for are ignored."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_COLUMNS[name])))
+
+
+def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """:func:`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(TABLE_COLUMNS[name]))
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    """Write a text file, compressed if its name ends in ``.gz``."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, value_type: str) -> list:
+    """A column function's results for some values, in their order."""
+    rows = literal_rows(spark, enumerate(values), f"place INT, value {value_type}").repartition(2)
+    return [result for _, result in sorted(rows.select("place", function(F.col("value"))).collect())]
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -39,11 +63,37 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(frame.select(*columns).collect() if columns else frame.collect())
 
 
+def values_of(frame: DataFrame, column: str) -> list:
+    """One column's values in a fixed order with nulls last."""
+    return [value for (value,) in rows_of(frame, column)]
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as sorted tuples."""
     return sorted((tuple(row) for row in rows), key=lambda row: [_sort_key(value) for value in row])
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+def sql_result(sql: str, data_dir: str) -> pa.Table:
+    """What DuckDB answers over the tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in TABLE_COLUMNS:
+            path = Path(table_path(data_dir, name))
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(sql).to_arrow_table()
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """:func:`sql_result` as sorted tuples."""
+    return in_order(_tuples(sql_result(sql, data_dir)))
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two bags of rows, allowing doubles to differ by rounding."""
     actual, expected = in_order(actual), in_order(expected)
@@ -54,10 +104,63 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Compare a result with DuckDB's: names, types and rows."""
-    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
-    actual = frame.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert_same_rows(*(zip(*table.to_pydict().values(), strict=True) for table in (actual, expected)))
+    actual, expected = frame.toArrow(), sql_result(sql, data_dir)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(_tuples(actual), _tuples(expected))
+
+
+def each_query(*pairs: tuple[Callable[[SparkSession, str], DataFrame], str]):
+    """Parametrize a test by ``query`` and the ``sql`` that states its result."""
+    return pytest.mark.parametrize(("query", "sql"), pairs, ids=[query.__name__ for query, _ in pairs])
+
+
+class Stopped(Exception):
+    """Stands in for the end of the process that runs a job."""
+
+
+@contextmanager
+def stopping_after(changes: int) -> Iterator[None]:
+    """Raise :class:`Stopped` right after the given number of changes to the rows or notes of any tables."""
+    remaining = changes
+
+    def counted(change: Callable) -> Callable:
+        def run(*arguments: object, **options: object) -> object:
+            nonlocal remaining
+            result = change(*arguments, **options)
+            remaining -= 1
+            if remaining <= 0:
+                raise Stopped
+            return result
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("_insert", "empty_partitions", "set_notes"):
+            patch.setattr(Table, name, counted(getattr(Table, name)))
+        yield
+
+
+def after_every_stop(prepare: Callable[[], object], job: Callable[[object], object]) -> Iterator[object]:
+    """Stop ``job`` after its first change to a table, then after its second, and so on, each time on a fresh
+    subject from ``prepare``. Yields each subject once the job has been run on it again."""
+    for changes in range(1, 100):
+        subject = prepare()
+        try:
+            with stopping_after(changes):
+                job(subject)
+        except Exception as error:
+            # A streaming query reports the failure as one of its own.
+            if Stopped.__name__ not in f"{error!r} {error}":
+                raise
+        else:
+            assert changes > 1, "the job changed no table"
+            return
+        job(subject)
+        yield subject
+
+
+def _tuples(table: pa.Table) -> Iterable[tuple]:
+    return zip(*table.to_pydict().values(), strict=True)
 
 
 def _sort_key(value: object) -> tuple:
