@@ -6,7 +6,7 @@ the session's zone, which moves the times that fall into a daylight-saving gap.
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def in_interval(time: Column, start: Moment, end: Moment) -> Column:
     return (time >= wall_clock(start)) & (time < wall_clock(end))
 
 
+def interval_text(duration: timedelta) -> str:
+    """A duration in the form that Spark's windows and watermarks take."""
+    return f"{duration // timedelta(microseconds=1)} microseconds"
+
+
 def date_of(time: Column) -> Column:
     """The calendar date of a time."""
     return time.cast("date")

@@ -177,32 +177,44 @@ class Table:
         rewrite counts as done: if it is interrupted, :meth:`recover` finishes it from the copy.
         """
         self.ensure(rows)
-        home = self.spark.catalog.getDatabase(quoted(self.namespace)).locationUri
-        with storage.working_folder(self.spark, self.name, f"{unquote(home)}/_pending") as copy:
+        with storage.working_folder(self.spark, "copy", self._pending_folder()) as copy:
             self._arranged(rows, clustered=False).write.parquet(f"{copy}/rows", partitionBy=self.partition_column)
             storage.write_text(self.spark, f"{copy}/partitions.json", json.dumps(list(partitions)))
-            self.set_notes({**(notes or {}), _PENDING_COPY: copy})
+            self.set_notes({**(notes or {}), _PENDING_COPY: storage.base_name(copy)})
             self._apply_copy(copy)
         return self
 
     def recover(self) -> Table:
         """Finish a :meth:`rewrite` that was interrupted, if there is one."""
-        copy = self.notes().get(_PENDING_COPY)
-        if copy:
+        copy_name = self.notes().get(_PENDING_COPY)
+        if copy_name:
+            copy = f"{self._pending_folder()}/{copy_name}"
             self._apply_copy(copy)
             log.warning("finished an interrupted rewrite of %s; %s is no longer needed", self.name, copy)
         return self
 
     def notes(self) -> dict[str, str]:
         """What the loads have recorded in the table's properties; nothing if the table is absent."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect() if self.exists() else []
-        return {key.removeprefix(_NOTE_PREFIX): text for key, text in properties if key.startswith(_NOTE_PREFIX) and text}
+        if not self.exists():
+            return {}
+        return {
+            key.removeprefix(_NOTE_PREFIX): text
+            for key, text in self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect()
+            if key.startswith(_NOTE_PREFIX) and text
+        }
 
     def set_notes(self, notes: Mapping[str, str]) -> None:
-        """Record several notes in one step. Empty text clears a note."""
+        """Record several notes in one step. Empty text clears a note.
+
+        Keep paths and table names out of notes: Spark masks any value that holds a word like "url" or "token".
+        """
         pairs = ", ".join(f"{sql_string(_NOTE_PREFIX + key)} = {sql_string(text)}" for key, text in notes.items())
         self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES ({pairs})")
 
+    def _pending_folder(self) -> str:
+        home = self.spark.catalog.getDatabase(quoted(self.namespace)).locationUri
+        return f"{unquote(home)}/_pending"
+
     def _apply_copy(self, copy: str) -> None:
         if self.partition_by:
             replaced = set(json.loads(storage.read_text(self.spark, f"{copy}/partitions.json")))
