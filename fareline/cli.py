@@ -6,27 +6,29 @@ a job's checks found violations, so that a scheduler marks the run as failed.
 
 from __future__ import annotations
 
-import argparse
 import json
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.plans.audits import findings
 from fareline.plans.extracts import intervals
-from fareline.plans.ingest import csv_loads, lookups, paged_rides
+from fareline.plans.ingest import csv_loads, lookups, paged_rides, products
 from fareline.plans.ingest.database import load_database
 from fareline.plans.ingest.raw_tables import load_raw_tables
 from fareline.plans.star.build import build_models, row_counts
-from fareline.quality.runs import CheckedRun
+from fareline.quality.runs import CheckedRun, evaluated
 from fareline.retrieval.store import DocumentStore
 from fareline.session import build_session
 from fareline.sources.jdbc import Database
 from fareline.sources.paged_api import HttpPages
+from fareline.streaming import jobs
 from fareline.streaming.consumers import Consumer
-from fareline.streaming.jobs import JOBS
 from fareline.streaming.messages import FORMATS
 from fareline.streaming.relays import publish_trips
 from fareline.streaming.topics import Start, topic_at
@@ -34,14 +36,19 @@ from fareline.warehouse import Warehouse
 
 # A command returns what there is to show, if anything.
 Command = Callable[[Warehouse, Namespace], DataFrame | CheckedRun | None]
+ParserMaker = Callable[..., ArgumentParser]
 
 _CABS = ("yellow", "green")
 _SHOWN_ROWS = 50
+_PROPERTIES_HELP = "a JSON file of JDBC properties, such as the password"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is _stream and options.database and options.job not in jobs.DATABASE_JOBS:
+        parser.error(f"{options.job} can only write to a warehouse")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fareline").setLevel(logging.INFO)
     warehouse = Warehouse(spark or build_session(lasting_catalog=True), options.namespace, options.location)
@@ -73,8 +80,7 @@ def _convert(warehouse: Warehouse, options: Namespace) -> None:
 
 def _load_database(warehouse: Warehouse, options: Namespace) -> None:
     """Replace a database's trip and zone tables."""
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    load_database(Database(warehouse.spark, options.url, properties), options.trips, options.zones)
+    load_database(_database(warehouse.spark, options), options.trips, options.zones)
 
 
 def _load_api(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -83,6 +89,21 @@ def _load_api(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return row_counts({"rides": paged_rides.load_rides(warehouse, source)})
 
 
+def _rank_brands(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Reduce a catalogue's JSON answers to brands and prices, and replace the ranking of brands."""
+    documents = warehouse.spark.read.parquet(options.documents)
+    return products.load_brand_prices(warehouse, documents, options.json_folder).orderBy("price_rank")
+
+
+def _check_freshness(warehouse: Warehouse, options: Namespace) -> CheckedRun:
+    """Grade the raw tables by the age of their newest pickup. One that is in error fails the run."""
+    raw_tables = {name: warehouse.table(name).read() for name in findings.PICKUP_COLUMNS}
+    as_of = options.as_of or datetime.now()
+    grades = evaluated(findings.source_freshness(raw_tables, as_of, options.warn_hours, options.error_hours))
+    stale = tuple(f"{row.source_name} is stale" for row in grades.where("status = 'error'").collect())
+    return CheckedRun(grades, grades, stale)
+
+
 def _build(warehouse: Warehouse, options: Namespace) -> CheckedRun:
     """Build and test the star schema from the raw tables."""
     zones = lookups.read_zones(warehouse.spark, options.zones)
@@ -93,8 +114,9 @@ def _build(warehouse: Warehouse, options: Namespace) -> CheckedRun:
 def _report(warehouse: Warehouse, options: Namespace) -> CheckedRun:
     """Land an interval's Parquet files, stage its trips and replace its days in the daily report."""
     payments = lookups.read_payments(warehouse.spark, options.payments)
-    interval = (options.start, options.end)
-    return intervals.run_interval(warehouse, options.folder, payments, *interval, options.services, options.full_refresh)
+    return intervals.run_interval(
+        warehouse, options.folder, payments, options.start, options.end, options.services, options.full_refresh
+    )
 
 
 def _check_report(warehouse: Warehouse, options: Namespace) -> CheckedRun:
@@ -112,7 +134,13 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a streaming job until its topic is drained or, given --every, until it is stopped."""
     start = Start(options.start, options.start_time)
     consumer = Consumer(topic_at(warehouse.spark, options.topic), options.progress, start, options.every)
-    JOBS[options.job](warehouse, consumer).wait()
+    destination = _database(warehouse.spark, options) if options.database else warehouse
+    jobs.JOBS[options.job](destination, consumer).wait()
+
+
+def _close_windows(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish the windows that the stopped job final-windows still holds open, once its input has ended."""
+    jobs.final_window_tables(warehouse).close_remaining()
 
 
 def _embed(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -126,22 +154,32 @@ def _ask(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.store("answers", DocumentStore(warehouse).answer(questions, documents))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("fareline", description="Spark jobs for taxi trip data.")
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return Database(spark, options.database, properties)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("fareline", description="Spark jobs for taxi trip data.")
     parser.add_argument("--namespace", default="taxi", help="the warehouse's schema in Spark's catalog")
     parser.add_argument("--location", help="where a new warehouse keeps its files")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for add_group in (_add_load_commands, _add_model_commands, _add_stream_commands, _add_retrieval_commands):
+        add_group(partial(_add_command, commands.add_parser))
+    return parser
 
-    def add(name: str, command: Command, **positionals: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for positional, meaning in positionals.items():
-            subparser.add_argument(positional, help=meaning)
-        return subparser
 
-    csv_folder, payments = "the folder of monthly CSV files", "the payment lookup, as CSV"
-    interval = {"start": "the first day", "end": "the day after the last"}
-    topic = "a folder, or kafka://SERVERS/NAME"
+def _add_command(new_parser: ParserMaker, name: str, command: Command, **positionals: str) -> ArgumentParser:
+    """Add a command, given the meaning of each of its positional arguments."""
+    parser = new_parser(name, help=command.__doc__, description=command.__doc__)
+    parser.set_defaults(command=command)
+    for positional, meaning in positionals.items():
+        parser.add_argument(positional, help=meaning)
+    return parser
+
+
+def _add_load_commands(add: ParserMaker) -> None:
+    csv_folder = "the folder of monthly CSV files"
 
     load_month = add("load-month", _load_month, folder=csv_folder)
     load_month.add_argument("service", choices=_CABS)
@@ -156,10 +194,21 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--services", nargs="+", default=(*_CABS, "fhv"))
     convert.add_argument("--years", nargs="+", type=int, help="by default, all")
 
-    database = add("load-database", _load_database, url="a JDBC address", trips="Parquet files", zones="a CSV file")
-    database.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as the password")
+    load = add("load-database", _load_database, database="a JDBC address", trips="Parquet files", zones="a CSV file")
+    load.add_argument("--properties", type=Path, help=_PROPERTIES_HELP)
 
     add("load-api", _load_api).add_argument("urls", nargs="+", help="each feed's address, with {page} for the number")
+    add("rank-brands", _rank_brands, documents="Parquet files", json_folder="a new folder for the reduced products")
+
+
+def _add_model_commands(add: ParserMaker) -> None:
+    payments = "the payment lookup, as CSV"
+    interval = {"start": "the first day", "end": "the day after the last"}
+
+    freshness = add("check-freshness", _check_freshness)
+    freshness.add_argument("--as-of", help="a wall-clock time; by default, now on this machine's clock")
+    freshness.add_argument("--warn-hours", type=float, default=24)
+    freshness.add_argument("--error-hours", type=float, default=48)
 
     build = add("build", _build, zones="the zone lookup, as CSV", payments=payments)
     build.add_argument("--target", default="prod", help="dev builds only a one-month sample")
@@ -170,14 +219,21 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--full-refresh", action="store_true", help="start all the job's tables afresh")
     add("check-report", _check_report, **interval)
 
+
+def _add_stream_commands(add: ParserMaker) -> None:
+    topic = "a folder, or kafka://SERVERS/NAME"
     add("publish", _publish, trips="Parquet files", topic=topic).add_argument("service", choices=_CABS)
 
     stream = add("stream", _stream, topic=topic, progress="a shared folder for this consumer's progress")
-    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("job", choices=jobs.JOBS)
     stream.add_argument("--every", help='keep polling at an interval such as "10 seconds"')
     stream.add_argument("--start", choices=("earliest", "latest", "timestamp"), default="earliest")
     stream.add_argument("--start-time", help="in UTC, for --start timestamp")
+    stream.add_argument("--database", help="a JDBC address to write to, in place of the warehouse")
+    stream.add_argument("--properties", type=Path, help=_PROPERTIES_HELP)
+    add("close-windows", _close_windows)
+
 
+def _add_retrieval_commands(add: ParserMaker) -> None:
     add("embed", _embed, documents="Parquet files")
     add("ask", _ask, questions="Parquet files", documents="the Parquet files that were embedded")
-    return parser

@@ -24,7 +24,7 @@ def sql_string(text: str) -> str:
 
 def column(name: str) -> Column:
     """The column with exactly this name; a dot in it does not select a nested field."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def snake_case(name: str) -> str:

@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 MIB = 1 << 20
 _ROW_GROUP_BYTES = 128 * MIB
+_LEAST_TASK_BYTES = MIB // 8
 _TINY_INPUT_BYTES = 4 * MIB
+_TINY_INPUT_TASKS = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -38,24 +40,27 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(at).computeStats().sizeInBytes())) for at in range(leaves.size()))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that has too few row groups to keep them busy.
+def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Share an input between the cores, by ``keys``, if it has too few row groups to keep them busy.
 
-    For use before work that costs far more per row than a shuffle. Larger inputs are left as they are.
+    For use before work that costs far more per row than a shuffle, such as parsing text. A tiny or a large
+    input is left as it is. A stream has no size of its own, and goes by that of the table ``sized_like``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = max(len(rows.inputFiles()), input_bytes(rows) // _ROW_GROUP_BYTES)
-    return rows.repartition(cores, *keys) if pieces < cores else rows
+    measured = rows if sized_like is None else sized_like
+    size = input_bytes(measured)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    pieces = max(len(measured.inputFiles()), size // _ROW_GROUP_BYTES, 1)
+    return rows.repartition(tasks, *keys) if pieces < tasks else rows
 
 
 def gather(rows: DataFrame, partition: Column) -> DataFrame:
     """Bring each partition's rows together before a partitioned write, so that it gets few files.
 
     Adaptive execution shares a hot partition between tasks. It would also leave all the files of a tiny
-    input to a single task, so such an input is dealt out to the cores instead.
+    input to a single task, so such an input is dealt out to several instead.
     """
     if input_bytes(rows) <= _TINY_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
+        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _TINY_INPUT_TASKS), partition)
     return rows.hint("rebalance", partition)
 
 

@@ -18,7 +18,7 @@ from fareline.functions.times import epoch_millis, from_epoch_millis, seconds_be
 from fareline.operators.joins import join_lookup
 
 _WINDOWS_PER_BLOCK = 1 << 14
-_OFFSETS_PER_BLOCK = 1 << 20
+_OFFSETS_PER_BLOCK = 1 << 17
 _MILLISECOND = timedelta(milliseconds=1)
 
 

@@ -78,8 +78,9 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[pa.T
 def _in_blocks(rows: DataFrame, blocks: dict[str, int]):
     """Group one side's rows by their own block and by each block of the other side."""
     for side, count in blocks.items():
-        block = F.pmod(F.hash(side), F.lit(count)) if side in rows.columns else F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        rows = rows.withColumn(f"{side}_block", block)
+        own_block = F.pmod(F.hash(side), F.lit(count))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        rows = rows.withColumn(f"{side}_block", own_block if side in rows.columns else every_block)
     return rows.groupBy(*(f"{side}_block" for side in blocks))
 
 

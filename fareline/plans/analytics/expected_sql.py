@@ -6,7 +6,8 @@ FROM green_tripdata"""
 
 LONGEST_TRIP_DAY = """
 SELECT min(lpep_pickup_datetime)::DATE AS pickup_day, trip_distance FROM green_tripdata
-WHERE trip_distance = (SELECT max(trip_distance) FROM green_tripdata WHERE trip_distance < 100) GROUP BY trip_distance"""
+WHERE trip_distance = (SELECT max(trip_distance) FROM green_tripdata WHERE trip_distance < 100)
+GROUP BY trip_distance"""
 
 TOP_ZONE_ON_DAY = """
 SELECT zone_name, round(fsum(total_amount), 2) AS total_amount
@@ -14,7 +15,8 @@ FROM green_tripdata JOIN taxi_zones ON locationid = pulocationid WHERE lpep_pick
 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1"""
 
 LARGEST_TIP_DROPOFF = """
-SELECT zone_name AS dropoff_zone, tip_amount AS largest_tip FROM green_tripdata JOIN taxi_zones ON locationid = dolocationid
+SELECT zone_name AS dropoff_zone, tip_amount AS largest_tip
+FROM green_tripdata JOIN taxi_zones ON locationid = dolocationid
 WHERE NOT isnan(tip_amount) AND pulocationid IN (SELECT locationid FROM taxi_zones WHERE zone_name = 'Fenlow North')
 ORDER BY 2 DESC, 1 LIMIT 1"""
 

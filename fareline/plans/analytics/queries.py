@@ -1,79 +1,47 @@
-"""Questions about the raw trips of a data folder.
-
-Trips are aggregated by location id before zone names are joined, so the joins see a few hundred rows.
-"""
+"""The questions, estimates and the duration model, over the raw trips of a data folder."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.times import Moment, as_datetime, date_of, epoch_seconds, in_interval, month_of, seconds_between
-from fareline.operators.joins import join_lookup
-from fareline.operators.random_walk import stationary_shares
-from fareline.operators.ranking import top_k
+from fareline.functions.times import Moment, as_datetime, wall_clock
 from fareline.operators.sql_views import sql_over_views
-from fareline.operators.unions import union_all
-from fareline.plans.analytics import duration_model
-from fareline.sources.csv_files import read_lookup
+from fareline.plans.analytics import duration_model, estimates, questions
 from fareline.sources.datasets import read_table
 from fareline.warehouse import Warehouse
 
-PICKUP_TIMES = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime", "fhv": "pickup_datetime"}
-
 DAY_COUNT_SQL = """
     SELECT count(*) AS trip_count FROM yellow_trips
     WHERE tpep_pickup_datetime >= CAST(:day AS TIMESTAMP_NTZ)
       AND tpep_pickup_datetime < CAST(date_add(:day, 1) AS TIMESTAMP_NTZ)"""
 
-# Sketches of 2^14 values: exact up to that many, and beyond with a standard error of 0.8%.
-_SKETCH_SIZE_LOG = 14
-# Quantiles are off by at most one part in this many of their group's trips.
-_QUANTILE_ACCURACY = 1000
-
 
 def short_trip_count(
     spark: SparkSession, data_dir: str, start: Moment = "2025-11-01", end: Moment = "2025-12-01", max_miles: float = 1
 ) -> DataFrame:
     """How many green trips of an interval were at most ``max_miles`` long."""
-    short = in_interval(F.col("lpep_pickup_datetime"), start, end) & (F.col("trip_distance") <= max_miles)
-    return _trips(spark, data_dir, "green").where(short).agg(F.count("*").alias("trip_count"))
+    return questions.count_short_trips(_trips(spark, data_dir, "green"), start, end, max_miles)
 
 
 def longest_trip_day(spark: SparkSession, data_dir: str, below_miles: float = 100) -> DataFrame:
-    """The day and distance of the longest green trip under ``below_miles``; longer ones are meter errors."""
-    plausible = _trips(spark, data_dir, "green").where(F.col("trip_distance") < below_miles)
-    days = plausible.select(date_of(F.col("lpep_pickup_datetime")).alias("pickup_day"), "trip_distance")
-    return days.orderBy(F.desc("trip_distance"), F.asc_nulls_last("pickup_day")).limit(1)
+    """The day and distance of the longest plausible green trip."""
+    return questions.farthest_trip(_trips(spark, data_dir, "green"), below_miles)
 
 
 def top_zone_on_day(spark: SparkSession, data_dir: str, day: Moment = "2025-11-18") -> DataFrame:
     """The pickup zone with the largest total amount from one day's green trips."""
-    on_day = in_interval(F.col("lpep_pickup_datetime"), day, as_datetime(day) + timedelta(days=1))
-    by_location = _trips(spark, data_dir, "green").where(on_day).groupBy(F.col("pulocationid").alias("locationid"))
-    named = _with_zone_names(by_location.agg(F.sum("total_amount").alias("amount")), _zones(spark, data_dir))
-    totals = named.groupBy("zone_name").agg(F.round(F.sum("amount"), 2).alias("total_amount"))
-    return totals.orderBy(F.desc_nulls_last("total_amount"), F.asc_nulls_last("zone_name")).limit(1)
+    return questions.top_earning_zone(_trips(spark, data_dir, "green"), _zones(spark, data_dir), day)
 
 
 def largest_tip_dropoff(spark: SparkSession, data_dir: str, pickup_zone: str = "Fenlow North") -> DataFrame:
     """The dropoff zone of the largest single tip among the green trips from one pickup zone."""
-    zones, tip = _zones(spark, data_dir), F.col("tip_amount")
-    origins = zones.where(F.col("zone_name") == pickup_zone).selectExpr("locationid AS pulocationid")
-    tipped = _trips(spark, data_dir, "green").where(tip.isNotNull() & ~F.isnan(tip))
-    by_location = join_lookup(tipped, origins, "pulocationid", "left_semi").groupBy(F.col("dolocationid").alias("locationid"))
-    largest = _with_zone_names(by_location.agg(F.max(tip).alias("largest_tip")), zones)
-    ranked = largest.selectExpr("zone_name AS dropoff_zone", "largest_tip")
-    return ranked.orderBy(F.desc("largest_tip"), F.asc_nulls_last("dropoff_zone")).limit(1)
+    return questions.best_tipped_dropoff(_trips(spark, data_dir, "green"), _zones(spark, data_dir), pickup_zone)
 
 
 def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many yellow trips had a fare of zero."""
-    # Parquet orders negative zero below zero, so a pushed-down test for equality would skip it.
-    free = _trips(spark, data_dir, "yellow").where(F.col("fare_amount").between(-0.0, 0.0))
-    return free.agg(F.count("*").alias("no_fare_count"))
+    return questions.count_free_trips(_trips(spark, data_dir, "yellow"))
 
 
 def trips_on_day(spark: SparkSession, data_dir: str, day: Moment = "2025-11-15", sql: str = DAY_COUNT_SQL) -> DataFrame:
@@ -84,71 +52,35 @@ def trips_on_day(spark: SparkSession, data_dir: str, day: Moment = "2025-11-15",
 
 def longest_trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration of the longest yellow trip in hours, to two places."""
-    seconds = epoch_seconds(F.col("tpep_dropoff_datetime")) - epoch_seconds(F.col("tpep_pickup_datetime"))
-    hours = F.round(F.max(seconds).cast("decimal(20, 0)") / 3600, 2)
-    return _trips(spark, data_dir, "yellow").agg(hours.cast("double").alias("max_hours"))
-
-
-def rarest_pickup_zones(trips: DataFrame, zones_csv: str, k: int = 5) -> DataFrame:
-    """The ``k`` zones with the fewest pickups, named from a CSV lookup whose columns are read as text."""
-    lookup = read_lookup(trips.sparkSession, zones_csv)
-    zones = lookup.select(F.col("locationid").try_cast("bigint").alias("locationid"), "zone_name")
-    named = _with_zone_names(trips.groupBy(F.col("pulocationid").alias("locationid")).count(), zones)
-    totals = named.groupBy("zone_name").agg(F.sum("count").alias("trip_count"))
-    return top_k(totals, [F.asc("trip_count"), F.asc_nulls_last("zone_name")], k, "zone_rank")
+    return questions.longest_duration(_trips(spark, data_dir, "yellow"))
 
 
 def first_trips_by_pickup(spark: SparkSession, data_dir: str, month: Moment = "2025-11-01", n: int = 1000) -> DataFrame:
     """A repeatable sample for feeding a topic: the first ``n`` yellow trips of a monthly file."""
-    columns = ("tpep_pickup_datetime", "pulocationid", "dolocationid", "trip_distance", "total_amount")
     delivered = _trips(spark, data_dir, "yellow").where(F.col("file_month") == as_datetime(month).date())
-    return top_k(delivered.select(*columns), [F.asc_nulls_last(name) for name in columns], n, "row_no")
+    return questions.first_trips(delivered, n)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and month: the trips, and estimates of the distinct pickup zones and routes."""
-    origin, destination = F.col("pulocationid"), F.col("dolocationid")
-
-    def distinct(value: Column) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_SIZE_LOG))
-
-    def routes(service: str) -> DataFrame:
-        pickup = F.col(PICKUP_TIMES[service])
-        dated = _trips(spark, data_dir, service).where(pickup.isNotNull())
-        return dated.select(F.lit(service).alias("service"), month_of(pickup).alias("pickup_month"), origin, destination)
-
-    route = F.when(origin.isNotNull() & destination.isNotNull(), F.xxhash64(origin, destination))
-    return (
-        union_all(map(routes, PICKUP_TIMES))
-        .groupBy("service", "pickup_month")
-        .agg(F.count("*").alias("trip_count"), distinct(origin).alias("pickup_zones"), distinct(route).alias("routes"))
-    )
+    return estimates.distinct_routes({service: _trips(spark, data_dir, service) for service in estimates.PICKUP_TIMES})
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone: the yellow trips, and estimates of their median, 90th and 99th percentile duration."""
-    percents = (50, 90, 99)
-    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    quantiles = F.percentile_approx(seconds_between(pickup, dropoff), [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    zones = _trips(spark, data_dir, "yellow").where(dropoff > pickup).groupBy("pulocationid")
-    return zones.agg(F.count("*").alias("trip_count"), *(quantiles[at].alias(f"p{p}_seconds") for at, p in enumerate(percents)))
+    return estimates.duration_quantiles(_trips(spark, data_dir, "yellow"))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Each zone's long-run share of cabs that follow the observed flows from pickup to dropoff."""
-    zones = _zones(spark, data_dir).selectExpr("locationid AS node", "zone_name")
-    moves = union_all(
-        _trips(spark, data_dir, service).selectExpr("pulocationid AS source", "dolocationid AS target")
-        for service in ("yellow", "green")
-    )
-    ranked = join_lookup(zones, stationary_shares(zones, moves, damping), "node")
-    return ranked.selectExpr("node AS location_id", "zone_name", "share AS flow_share")
+    raw = [_trips(spark, data_dir, service) for service in ("yellow", "green")]
+    return estimates.flow_shares(raw, _zones(spark, data_dir), damping)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, split: Moment = "2025-01-01") -> DataFrame:
     """Train the duration model on the yellow trips before ``split``, and predict the later ones."""
     trips = duration_model.plausible_trips(_trips(spark, data_dir, "yellow"))
-    is_earlier = in_interval(F.col("pickup_datetime"), "0001-01-01", split)
+    is_earlier = F.col("pickup_datetime") < wall_clock(split)
     model = Warehouse.scratch(spark).store("duration_model", duration_model.train(trips.where(is_earlier)))
     return duration_model.predict(trips.where(~is_earlier), model)
 
@@ -158,8 +90,4 @@ def _trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "taxi_zones").select("locationid", "zone_name")
-
-
-def _with_zone_names(by_location: DataFrame, zones: DataFrame) -> DataFrame:
-    return join_lookup(by_location, zones, "locationid", "inner")
+    return read_table(spark, data_dir, "taxi_zones")

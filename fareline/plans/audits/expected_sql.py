@@ -1,4 +1,4 @@
-"""The results of the quality checks, in DuckDB's SQL."""
+"""The results of the checks and audits, in DuckDB's SQL."""
 
 from fareline.plans.ingest.expected_sql import checked_lines
 from fareline.plans.star import expected_sql as star
@@ -56,7 +56,8 @@ MODEL_TEST_RESULTS = _results(
 )
 
 FAILING_TRIP_ROWS = " UNION ALL ".join(
-    f"""SELECT '{check}' AS check_name, '{name}' AS column_name, {"NULL" if check == "not_null" else name}::DOUBLE AS bad_value,
+    f"""SELECT '{check}' AS check_name, '{name}' AS column_name,
+        {"NULL" if check == "not_null" else name}::DOUBLE AS bad_value,
         taxi_type, extracted_at, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id
     FROM trip_extracts WHERE {name} {condition}"""
     for check, name, condition in [

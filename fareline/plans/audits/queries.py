@@ -1,4 +1,4 @@
-"""The quality checks, run over a data folder."""
+"""The checks and audits, run over a data folder into a scratch warehouse."""
 
 from __future__ import annotations
 
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from fareline.functions.times import Moment
 from fareline.operators.dedup import repeated_keys
 from fareline.operators.unions import union_all
-from fareline.plans.star import staging, trips
+from fareline.plans.audits import findings
+from fareline.plans.star import trips
 from fareline.plans.star.build import load_fact
 from fareline.plans.star.declared_checks import fact_checks, zone_relationships
 from fareline.plans.star.queries import build_from_folder, compute_fact, read_zones
-from fareline.quality import audits, checks
-from fareline.quality.freshness import grade_freshness
+from fareline.quality import checks
 from fareline.quality.runs import record_run
 from fareline.sources.datasets import read_table
 from fareline.warehouse import Warehouse
@@ -25,7 +25,8 @@ def run_fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trip fact and count the violations of each of its declared checks."""
     warehouse = Warehouse.scratch(spark)
     fact = load_fact(warehouse, compute_fact(spark, data_dir))
-    run = record_run(warehouse, "fact_tests", checks.run_checks("fct_trips", fact, fact_checks(read_zones(spark, data_dir))))
+    results = checks.run_checks("fct_trips", fact, fact_checks(read_zones(spark, data_dir)))
+    run = record_run(warehouse, "fact_tests", results)
     return run.results.selectExpr("check_name AS test_name", "column_name", "violations", "passed")
 
 
@@ -54,29 +55,28 @@ def check_duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_id_unique(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
     """The row hashes that several raw trips share, telling repeats from collisions."""
-    return audits.shared_row_ids(read_table(spark, data_dir, f"{service}_tripdata"), service)
+    return findings.shared_row_ids(read_table(spark, data_dir, f"{service}_tripdata"), service)
 
 
 def check_accepted_payment_types(
     spark: SparkSession, data_dir: str, column: str = "payment_type", accepted: Collection = (1, 2, 3, 4, 5)
 ) -> DataFrame:
     """The values of a fact column that are outside the accepted list, with the number of trips of each."""
-    warehouse, rule = Warehouse.scratch(spark), checks.accepted_values(column, accepted)
+    warehouse = Warehouse.scratch(spark)
+    rule = checks.accepted_values(column, accepted)
     offenders = rule.violations(compute_fact(spark, data_dir)).groupBy(column).agg(F.count("*").alias("n_rows"))
     found = warehouse.store("unaccepted_values", offenders)
-    return record_run(warehouse, "accepted_values", checks.result_of("fct_trips", rule, F.sum("n_rows"), found), found).output
+    result = checks.result_of("fct_trips", rule, F.sum("n_rows"), found)
+    return record_run(warehouse, "accepted_values", result, found).output
 
 
 def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ends of trips whose location has no row in the zone dimension."""
-    warehouse, zones = Warehouse.scratch(spark), read_zones(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    zones = read_zones(spark, data_dir)
     declared = {check.column_name: check for check in zone_relationships(zones)}
-    # Both ends go through one join, so that the trips are deduplicated only once.
-    ends = F.stack(F.lit(len(declared)), *(value for name in declared for value in (F.lit(name), F.col(name))))
     unique = trips.unique_trips(trips.read_raw_trips(spark, data_dir))
-    located = unique.select(ends.alias("column_name", "missing_location_id"), *trips.TRIP_KEY)
-    orphans = checks.Relationship("missing_location_id", zones, "location_id").violations(located)
-    found = warehouse.store("zone_orphans", orphans.select(located.columns))
+    found = warehouse.store("zone_orphans", findings.unknown_locations(unique, list(declared), zones))
     results = union_all(
         checks.result_of("fct_trips", check, F.count_if(F.col("column_name") == name), found)
         for name, check in declared.items()
@@ -85,15 +85,14 @@ def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_source_freshness(
-    spark: SparkSession, data_dir: str, as_of: Moment = "2025-12-02 12:00", warn_hours: float = 24, error_hours: float = 48
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Moment = "2025-12-02 12:00",
+    warn_hours: float = 24,
+    error_hours: float = 48,
 ) -> DataFrame:
     """Each raw trip table, graded by the age of its newest pickup."""
-
-    def grade(model: staging.StagingModel) -> DataFrame:
-        raw = read_table(spark, data_dir, model.raw_table)
-        return grade_freshness(model.raw_table, raw, model.columns["pickup_datetime"], as_of, warn_hours, error_hours)
-
-    return union_all(map(grade, staging.MODELS)).withColumnRenamed("newest", "newest_pickup")
+    return findings.source_freshness(_raw_tables(spark, data_dir), as_of, warn_hours, error_hours)
 
 
 def audit_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +100,14 @@ def audit_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An incremental load misses the earlier ones, and the later ones make it miss all that starts before them.
     """
-
-    def audit(model: staging.StagingModel) -> DataFrame:
-        counts = audits.pickups_by_file(read_table(spark, data_dir, model.raw_table), model.columns["pickup_datetime"])
-        return counts.select(F.lit(model.raw_table).alias("source_name"), "*")
-
-    return union_all(map(audit, staging.MODELS))
+    return findings.pickups_by_file(_raw_tables(spark, data_dir))
 
 
 def audit_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of all yellow and green CSV lines that a strict load refuses."""
-    refused = audits.refused_lines(read_table(spark, data_dir, "trip_csv_lines"))
+    refused = findings.refused_lines(read_table(spark, data_dir, "trip_csv_lines"))
     return Warehouse.scratch(spark).store("csv_quarantine", refused)
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in findings.PICKUP_COLUMNS}

@@ -2,7 +2,8 @@
 
 _SAME_TRIP = "PARTITION BY pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, fare_amount"
 
-UPSERTED_EXTRACTS = f"FROM trip_extracts landed QUALIFY row_number() OVER ({_SAME_TRIP} ORDER BY extracted_at DESC, landed) = 1"
+UPSERTED_EXTRACTS = f"""
+FROM trip_extracts landed QUALIFY row_number() OVER ({_SAME_TRIP} ORDER BY extracted_at DESC, landed) = 1"""
 
 LATEST_EXTRACTS = f"FROM trip_extracts QUALIFY extracted_at = max(extracted_at) OVER ({_SAME_TRIP})"
 
@@ -42,7 +43,8 @@ INTERVAL_CHECKS = f"""
 WITH staged AS ({STAGED_INTERVAL}), report AS ({DAILY_REPORT})
 SELECT *, violations = 0 AS passed FROM (VALUES
     ('payment_lookup', 'payment_type_id', 'not_null', (SELECT count(*) - count(payment_type_id) FROM payment_lookup)),
-    ('payment_lookup', 'payment_type_name', 'not_null', (SELECT count(*) - count(payment_type_name) FROM payment_lookup)),
+    ('payment_lookup', 'payment_type_name', 'not_null',
+        (SELECT count(*) - count(payment_type_name) FROM payment_lookup)),
     ('payment_lookup', 'payment_type_id', 'unique',
         (SELECT count(*) FROM (SELECT 1 FROM payment_lookup GROUP BY payment_type_id HAVING count(*) > 1))),
     ('staged_trips', 'pickup_datetime', 'not_null', (SELECT count(*) - count(pickup_datetime) FROM staged)),

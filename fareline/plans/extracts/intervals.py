@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.times import Moment, as_datetime, date_of, in_interval
-from fareline.operators.dedup import keep_first
+from fareline.operators.dedup import keep_latest
 from fareline.operators.joins import join_lookup
 from fareline.operators.unions import union_all
 from fareline.plans.extracts.landing import BY_PICKUP_MONTH, ingest_months, landing_table, scan_month_range
@@ -24,6 +24,7 @@ PAYMENTS, STAGED, REPORT = "payment_lookup", "staged_trips", "trips_report"
 # The service is no part of the key: a trip that was extracted under both services is still one trip.
 EXTRACT_KEY = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "fare_amount")
 
+_STAGED_NAMES = {"pu_location_id": "pickup_location_id", "do_location_id": "dropoff_location_id"}
 _STAGED_COLUMNS = """
     pickup_datetime dropoff_datetime taxi_type vendor_id ratecode_id store_and_fwd_flag pickup_location_id
     dropoff_location_id passenger_count trip_distance fare_amount extra mta_tax tip_amount tolls_amount
@@ -48,12 +49,11 @@ def report_table(warehouse: Warehouse) -> Table:
 def newest_extractions(landed: DataFrame, payments: DataFrame) -> DataFrame:
     """The newest extraction of each trip, with the name of its payment method."""
     # Rate codes land as text. Comparing their value first makes ties fall as they would in the source files.
-    at = landed.columns.index("ratecode_id")
-    comparable = landed.select(*landed.columns[:at], F.col("ratecode_id").try_cast("bigint").alias("_code"), *landed.columns[at:])
-    newest = keep_first(comparable, EXTRACT_KEY, [F.desc("extracted_at")])
+    columns = list(landed.columns)
+    columns.insert(columns.index("ratecode_id"), F.col("ratecode_id").try_cast("bigint").alias("_code"))
+    newest = keep_latest(landed.select(*columns), EXTRACT_KEY, "extracted_at")
     named = join_lookup(newest, payments.withColumnRenamed("payment_type_id", "payment_type"), "payment_type")
-    renamed = named.withColumnsRenamed({"pu_location_id": "pickup_location_id", "do_location_id": "dropoff_location_id"})
-    return renamed.select(_STAGED_COLUMNS)
+    return named.withColumnsRenamed(_STAGED_NAMES).select(_STAGED_COLUMNS)
 
 
 def daily_totals(staged: DataFrame) -> DataFrame:

@@ -46,29 +46,40 @@ def with_common_times(trips: DataFrame) -> DataFrame:
 
 
 def scan_month_range(
-    spark: SparkSession, folder: str, services: Iterable[str], start: Moment, end: Moment, run_time: Moment | None = None
+    spark: SparkSession,
+    folder: str,
+    services: Iterable[str],
+    start: Moment,
+    end: Moment,
+    run_time: Moment | None = None,
 ) -> DataFrame:
     """The rows of the services' files from the month of ``start`` to that of ``end``, as landing rows.
 
     All carry one ``extracted_at``: the UTC ``run_time``, or now. Columns beyond the declared ones are kept.
     """
-    declared = StructType.fromDDL(LANDING_COLUMNS)
+    types = {field.name: field.dataType for field in StructType.fromDDL(LANDING_COLUMNS)}
     extracted_at = utc_now() if run_time is None else wall_clock(run_time)
     frames = [literal_rows(spark, [], LANDING_COLUMNS)]
     for service in dict.fromkeys(services):
         files = find_files(spark, folder, [service], months_between(start, end), "parquet")
         for scan in scan_layouts(spark, [file.path for file in files]):
             trips = with_common_times(snake_case_columns(scan, _ID_NAMES))
-            casts = {field.name: F.col(field.name).cast(field.dataType) for field in declared if field.name in trips.columns}
+            casts = {name: F.col(name).cast(types[name]) for name in trips.columns if name in types}
             frames.append(trips.withColumns({**casts, "taxi_type": F.lit(service), "extracted_at": extracted_at}))
     return union_diagonal(frames)
 
 
 def ingest_months(
-    warehouse: Warehouse, folder: str, services: Iterable[str], start: Moment, end: Moment, run_time: Moment | None = None
+    warehouse: Warehouse,
+    folder: str,
+    services: Iterable[str],
+    start: Moment,
+    end: Moment,
+    run_time: Moment | None = None,
 ) -> DataFrame:
     """Append a range of monthly files to the landing table, which takes on any new columns, and return it."""
-    rows, table = scan_month_range(warehouse.spark, folder, services, start, end, run_time), landing_table(warehouse)
+    rows = scan_month_range(warehouse.spark, folder, services, start, end, run_time)
+    table = landing_table(warehouse)
     table.add_new_columns(rows)
     # A monthly file holds few pickups of other months, so its rows need no gathering by partition.
     return table.append(rows, clustered=True).read()

@@ -41,7 +41,9 @@ def merge_upsert_extracts(spark: SparkSession, data_dir: str, keys: Sequence[str
     return _merged_runs(spark, data_dir, keys, upsert)
 
 
-def delete_insert_extracts(spark: SparkSession, data_dir: str, keys: Sequence[str] = intervals.EXTRACT_KEY) -> DataFrame:
+def delete_insert_extracts(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = intervals.EXTRACT_KEY
+) -> DataFrame:
     """A table that holds, for each trip, all its rows from the latest extraction run that brought it."""
     return _merged_runs(spark, data_dir, keys, delete_insert)
 

@@ -39,14 +39,17 @@ def checked_lines(service: str, strict: bool) -> str:
         f"THEN TRY_CAST(fields[{at}] AS {kind}) END AS {name}"
         for at, (name, kind) in enumerate(types.items(), 1)
     )
-    unfit = " ".join(f"WHEN fields[{at}] IS NOT NULL AND {name} IS NULL THEN '{name}'" for at, name in enumerate(types, 1))
+    unfit = " ".join(
+        f"WHEN fields[{at}] IS NOT NULL AND {name} IS NULL THEN '{name}'" for at, name in enumerate(types, 1)
+    )
     return f"""
     SELECT *, CASE {unfit} END AS unfit,
         CASE WHEN len(fields) < {len(types)} THEN 'too_few_fields'
             WHEN len(fields) > {len(types)} AND {strict} THEN 'too_many_fields'
             WHEN unfit IS NOT NULL THEN 'bad_value' END AS reason,
         CASE WHEN reason = 'bad_value' THEN unfit END AS column_name
-    FROM (SELECT *, {values} FROM ({_SPLIT_LINES}) WHERE line_no != 1 AND starts_with(file_name, '{service}_tripdata_'))"""
+    FROM (SELECT *, {values} FROM ({_SPLIT_LINES})
+        WHERE line_no != 1 AND starts_with(file_name, '{service}_tripdata_'))"""
 
 
 def loaded_trips(service: str, strict: bool, files: str = "true") -> str:
@@ -91,7 +94,8 @@ CSV_FILE_SIZES = """
 SELECT file_name, count(*) AS line_count, (sum(strlen(line_text)) + count(*))::BIGINT AS byte_count
 FROM trip_csv_lines GROUP BY 1"""
 
-TRIPS_WITH_DROPOFF_DATE = "SELECT * EXCLUDE (file_month), tpep_dropoff_datetime::DATE AS dropoff_date FROM yellow_tripdata"
+TRIPS_WITH_DROPOFF_DATE = """
+SELECT * EXCLUDE (file_month), tpep_dropoff_datetime::DATE AS dropoff_date FROM yellow_tripdata"""
 
 VENDORS_IN_DROPOFF_RANGE = """
 SELECT vendorid FROM yellow_tripdata
@@ -111,7 +115,8 @@ FROM green_tripdata"""
 def json_field(source: str, key: str, sql_type: str) -> str:
     """A key's value, or null if it is absent or of another JSON type."""
     kinds = {"VARCHAR": "'VARCHAR'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}.get(sql_type, "'BIGINT', 'UBIGINT'")
-    return f"CASE WHEN json_type({source}, '$.{key}') IN ({kinds}) THEN TRY_CAST({source} ->> '$.{key}' AS {sql_type}) END"
+    value = f"TRY_CAST({source} ->> '$.{key}' AS {sql_type})"
+    return f"CASE WHEN json_type({source}, '$.{key}') IN ({kinds}) THEN {value} END"
 
 
 def _utc_time(key: str) -> str:
@@ -146,10 +151,12 @@ FROM ends LEFT JOIN ride_pages ON ride_pages.feed_id = ends.feed_id AND page_no
 PAYMENT_LABELS = f"SELECT payment_type, count(*) AS ride_count FROM ({PAGED_RIDES}) GROUP BY 1"
 
 RIDE_DATE_SPAN = f"""
-SELECT min(trip_pickup_date_time::DATE) AS start_date, max(trip_pickup_date_time::DATE) AS end_date FROM ({PAGED_RIDES})"""
+SELECT min(trip_pickup_date_time::DATE) AS start_date, max(trip_pickup_date_time::DATE) AS end_date
+FROM ({PAGED_RIDES})"""
 
 CREDIT_SHARE = f"""
-SELECT ((20000 * count(*) FILTER (payment_type = 'Credit') + count(*)) // nullif(2 * count(*), 0)) / 100 AS credit_card_pct
+SELECT ((20000 * count(*) FILTER (payment_type = 'Credit') + count(*)) // nullif(2 * count(*), 0)) / 100
+    AS credit_card_pct
 FROM ({PAGED_RIDES})"""
 
 TIP_TOTAL = f"SELECT round(sum(tip_amt::DECIMAL(28, 9)), 2)::DOUBLE AS total_tips FROM ({PAGED_RIDES})"
@@ -171,5 +178,6 @@ WITH totals AS (
     SELECT brand, sum((price * 1e6)::HUGEINT) AS millionths, count(price) AS prices
     FROM (SELECT {_product_text("brand")}, {json_field("product", "price", "DOUBLE")} AS price {_PRODUCTS}) GROUP BY 1),
 means AS (
-    SELECT brand, sign(millionths) * ((abs(millionths) + 5000 * prices) // (10000 * prices)) / 100 AS avg_price FROM totals)
+    SELECT brand, sign(millionths) * ((abs(millionths) + 5000 * prices) // (10000 * prices)) / 100 AS avg_price
+    FROM totals)
 SELECT row_number() OVER (ORDER BY avg_price DESC, brand)::INT AS price_rank, * FROM means"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareline.functions.names import quoted
 from fareline.functions.numbers import exact_sum
 from fareline.operators import json_records
+from fareline.operators.frames import spread
 from fareline.operators.ranking import number_rows
 from fareline.sources.json_files import scan_json
 from fareline.warehouse import Warehouse
@@ -17,6 +18,8 @@ from fareline.warehouse import Warehouse
 KEPT_FIELDS = ("brand", "price")
 ABSENT = "N/A"
 
+_DOCUMENT = "STRUCT<products ARRAY<STRING>>"
+
 
 def project_fields(documents: DataFrame, fields: Sequence[str] = KEPT_FIELDS, default: str = ABSENT) -> DataFrame:
     """One row per product, with the chosen fields as text: numbers as written, nested values as compact JSON.
@@ -36,11 +39,12 @@ def reduced_products(documents: DataFrame, fields: Sequence[str] = KEPT_FIELDS,
     """One JSON object per product, holding only the chosen fields, with their JSON types unchanged."""
     kept = ", ".join(f"{quoted(name)} VARIANT" for name in fields)
     values = (F.coalesce(F.col("product")[name], F.lit(default).cast("variant")).alias(name) for name in fields)
-    return _products(documents, F.col("body"), f"STRUCT<{kept}>").select(json_records.json_object(*values).alias("json"))
+    products = _products(documents, F.col("body"), f"STRUCT<{kept}>")
+    return products.select(json_records.json_object(*values).alias("json"))
 
 
-def read_prices(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Brands and prices from JSON lines, or from files of one indented array each. A price is a number or null."""
+def read_prices(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """Brands and prices from files of JSON lines or of one indented array each. A price is a number or null."""
     return scan_json(spark, path, "brand STRING, price DOUBLE", multi_line)
 
 
@@ -64,9 +68,8 @@ def load_brand_prices(
 
 def _products(documents: DataFrame, body: Column, product_type: str) -> DataFrame:
     """The objects in each body's products array. Elements are cut out as text first, as their types may differ."""
-    parsed = json_records.with_json(
-        documents, "document", json_records.mark_braced_strings(body), "STRUCT<products ARRAY<STRING>>"
-    )
+    marked = json_records.mark_braced_strings(body)
+    parsed = json_records.with_json(spread(documents, "document_id"), "document", marked, _DOCUMENT)
     elements = parsed.select("document_id", F.posexplode("document.products").alias("position", "element"))
     products = json_records.with_json(elements, "product", json_records.object_text(F.col("element")), product_type)
     return products.where("product IS NOT NULL").selectExpr("document_id", "position + 1 AS product_no", "product")

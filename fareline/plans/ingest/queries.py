@@ -5,41 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.concurrency import side_by_side
 from fareline.functions.times import Moment
 from fareline.operators.csv_profile import named_headers, narrowest_type, profile_columns
-from fareline.operators.frames import ship_with_tasks
+from fareline.operators.frames import spread
 from fareline.operators.python_steps import Step, python_transform
 from fareline.operators.unions import union_all
 from fareline.plans.ingest import paged_rides, products, trip_layouts
 from fareline.plans.ingest.csv_layouts import TIME_PREFIXES, TOLERANT
 from fareline.plans.ingest.csv_loads import TripLoad, rows_by_file_prefix
+from fareline.plans.ingest.labelling import LABELLED_TRIP_COLUMNS, label_green_trips
 from fareline.sources.csv_files import headers_of_lines
 from fareline.sources.datasets import expose_table, read_table, table_path
 from fareline.sources.paged_api import StoredPages, read_pages
 from fareline.storage import materialize, scratch_folder
 from fareline.warehouse import Warehouse
 
-ship_with_tasks(__name__)
-
 FILE_PREFIXES = ("yellow_tripdata_2020-", "green_tripdata_2020-", "yellow_tripdata_2021-03")
 
-LABELLED_TRIP_COLUMNS = """
-    taxi_type STRING, pickup_datetime TIMESTAMP_NTZ, dropoff_datetime TIMESTAMP_NTZ, pickup_month STRING,
-    vendorid BIGINT, passenger_count INT, store_and_fwd_flag STRING, total_amount DOUBLE"""
-
 
 def build_clustered_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips as an external table, a stored copy and, returned here, a partitioned and ordered table."""
     warehouse = Warehouse.scratch(spark)
     external = expose_table(warehouse, data_dir, "yellow_tripdata").drop("file_month")
     clustered, _ = side_by_side(
-        spark, partial(trip_layouts.store_clustered, warehouse, external), partial(warehouse.store, "yellow_trips", external)
+        spark,
+        partial(trip_layouts.store_clustered, warehouse, external),
+        partial(warehouse.store, "yellow_trips", external),
     )
     return clustered.scan()
 
@@ -89,7 +84,8 @@ def rows_by_source_file(spark: SparkSession, data_dir: str, prefixes: Sequence[s
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file's columns with their inferred types and empty fields, which shows how layouts drift."""
     lines = read_table(spark, data_dir, "trip_csv_lines")
-    profile = profile_columns(lines, materialize(named_headers(headers_of_lines(lines)), "headers"))
+    headers = materialize(named_headers(headers_of_lines(lines)), "headers")
+    profile = profile_columns(spread(lines, "file_name", "line_no"), headers)
     inferred = narrowest_type(F.col("kinds")).alias("inferred_type")
     return profile.select("file_name", "column_no", "column_name", inferred, "null_count")
 
@@ -143,19 +139,6 @@ def avg_price_by_brand(spark: SparkSession, data_dir: str, fields: Sequence[str]
     return products.load_brand_prices(Warehouse.scratch(spark), documents, f"{json_folder}/products", fields)
 
 
-def label_green_trips(trips: pa.Table) -> pa.Table:
-    """A Python step: give green trips their service, common time columns and a month label."""
-    pickup = trips["lpep_pickup_datetime"]
-    labels = {
-        "taxi_type": pa.repeat("green", len(trips)),
-        "pickup_datetime": pickup,
-        "dropoff_datetime": trips["lpep_dropoff_datetime"],
-        "pickup_month": pc.utf8_slice_codeunits(pickup.cast(pa.date32()).cast(pa.string()), 0, len("yyyy-MM")),
-    }
-    kept = ("vendorid", "passenger_count", "store_and_fwd_flag", "total_amount")
-    return pa.table({**labels, **{name: trips[name] for name in kept}})
-
-
 def apply_user_transform(
     spark: SparkSession, data_dir: str, step: Step = label_green_trips, columns: str = LABELLED_TRIP_COLUMNS
 ) -> DataFrame:

@@ -89,7 +89,9 @@ def best_zone_in_year(spark: SparkSession, data_dir: str, service: str = "Green"
     return marts.best_zone(monthly_zone_revenue(spark, data_dir, service), service, year)
 
 
-def trips_in_month(spark: SparkSession, data_dir: str, service: str = "Green", month: Moment = "2019-10-01") -> DataFrame:
+def trips_in_month(
+    spark: SparkSession, data_dir: str, service: str = "Green", month: Moment = "2019-10-01"
+) -> DataFrame:
     """From the mart: a service's trips in one month."""
     return marts.month_trip_total(monthly_zone_revenue(spark, data_dir, service), service, month)
 

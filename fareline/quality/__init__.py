@@ -1 +1 @@
-"""Data-quality checks: declared column tests, schema contracts, freshness and audits of raw input."""
+"""Data-quality checks: declared column tests, schema contracts and freshness."""

@@ -34,7 +34,8 @@ def supporting_passages(
 
     asked = questions.select("item_id", F.array_distinct(words(F.col("text"))).alias("asked"))
     retrieved = join_lookup(documents, materialize(matches.join(asked, "item_id"), "matches"), "doc_id", "inner")
-    cut = retrieved.select("item_id", "match_rank", "doc_id", "asked", F.explode(sentences(F.col("text"))).alias("passage"))
+    passage = F.explode(sentences(F.col("text"))).alias("passage")
+    cut = retrieved.select("item_id", "match_rank", "doc_id", "asked", passage)
     support = F.try_divide(weight(F.array_intersect("asked", words(F.col("passage")))), weight(F.col("asked")))
     relevant = with_costly_column(cut, "support", support).where(F.col("support") >= min_support)
 
@@ -50,7 +51,8 @@ def compose_answers(questions: DataFrame, passages: DataFrame, writer: Writer |
     reply to a prompt made of the same quotations and the question.
     """
     cited = passages.groupBy("item_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "doc_id", "passage"))).alias("cited"), F.max("support").alias("support")
+        F.sort_array(F.collect_list(F.struct("place", "doc_id", "passage"))).alias("cited"),
+        F.max("support").alias("support"),
     )
     quotations = F.transform("cited", lambda one: F.format_string('Document %d says: "%s"', one.doc_id, one.passage))
     answer = F.coalesce(F.array_join(quotations, " "), F.lit(NO_ANSWER))

@@ -124,4 +124,5 @@ def _cell_sums(training: DataFrame, centres: np.ndarray) -> np.ndarray:
             np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    return sum(np.frombuffer(row.sums).reshape(centres.shape) for row in training.mapInArrow(add_up, "sums BINARY").collect())
+    per_task = training.mapInArrow(add_up, "sums BINARY").collect()
+    return sum(np.frombuffer(row.sums).reshape(centres.shape) for row in per_task)

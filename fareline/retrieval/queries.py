@@ -37,10 +37,12 @@ def answer_questions_with_context(spark: SparkSession, data_dir: str, writer: Wr
 
 def retrieve_context(spark: SparkSession, data_dir: str, k: int = 5, dimensions: int = 64) -> DataFrame:
     """Exactly the ``k`` stored vectors nearest to each embedded question."""
-    return nearest(read_table(spark, data_dir, "question_vectors"), read_table(spark, data_dir, "embeddings"), k, dimensions)
+    questions = read_table(spark, data_dir, "question_vectors")
+    return nearest(questions, read_table(spark, data_dir, "embeddings"), k, dimensions)
 
 
 def retrieve_context_approx(spark: SparkSession, data_dir: str, k: int = 5, dimensions: int = 64) -> DataFrame:
     """Approximately the ``k`` nearest vectors to each embedded question, through a stored index."""
-    index = VectorIndex(Warehouse.scratch(spark), "vectors", dimensions).build(read_table(spark, data_dir, "embeddings"))
+    index = VectorIndex(Warehouse.scratch(spark), "vectors", dimensions)
+    index.build(read_table(spark, data_dir, "embeddings"))
     return index.search(read_table(spark, data_dir, "question_vectors"), k)

@@ -39,7 +39,7 @@ class Database:
         writer = storable.write.options(batchsize=self.batch_size, numPartitions=self.connections, **options)
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
-    def replace(self, rows: DataFrame, table: str, attempts: int = 3) -> int:
+    def replace(self, rows: DataFrame, table: str, attempts: int = 3, **options: str) -> int:
         """Replace a table with exactly these rows, and return their number.
 
         Each task commits by itself. One whose executor is lost just after that is run again and doubles its
@@ -47,7 +47,7 @@ class Database:
         """
         expected = rows.count()
         for _ in range(attempts):
-            self.write(rows, table)
+            self.write(rows, table, **options)
             if self.count(table) == expected:
                 return expected
         raise RuntimeError(f"{table} does not hold the {expected} rows that were sent")

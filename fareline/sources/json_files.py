@@ -2,14 +2,40 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fareline.functions.text import is_blank
 from fareline.operators.json_records import STRICT_JSON
+from fareline.operators.unions import union_diagonal
 
 
-def scan_json(spark: SparkSession, path: str, columns: str | None = None, multi_line: bool = False) -> DataFrame:
+def scan_json(spark: SparkSession, path: str, columns: str | None = None, multi_line: bool | None = None) -> DataFrame:
     """One row per object, whether it stands alone or in an array. Types are inferred unless declared.
 
-    By default each line holds one JSON value. With ``multi_line`` each file does, and is read by one task.
+    A file holds one JSON value per line or, if ``multi_line``, a single value, which one task has to read.
+    Where that is not stated, each file is judged by its first line, so a folder may hold both kinds.
     """
-    return spark.read.options(**STRICT_JSON).json(path, schema=columns, multiLine=multi_line)
+
+    def read(paths: str | list[str], spans_lines: bool) -> DataFrame:
+        return spark.read.options(**STRICT_JSON).json(paths, schema=columns, multiLine=spans_lines)
+
+    files = {} if multi_line is not None else _files_by_kind(spark, path)
+    if not files:
+        return read(path, bool(multi_line))
+    return union_diagonal(read(paths, spans_lines) for spans_lines, paths in sorted(files.items()))
+
+
+def _files_by_kind(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files that are not empty, by whether their first line leaves its JSON value unfinished."""
+    opening = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
+    lines = opening.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("seen"))
+    first = F.min_by("value", "seen")
+    # An object that breaks off after some of its fields is a damaged line, not the start of an indented value.
+    unfinished = first.rlike(r"^\s*(\[|\{\s*$)") & F.try_parse_json(first).isNull()
+    files = {}
+    for file, spans_lines in lines.groupBy("file_path").agg(unfinished).collect():
+        files.setdefault(spans_lines, []).append(unquote(file))
+    return files

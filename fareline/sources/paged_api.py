@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.frames import literal_rows, ship_with_tasks
+from fareline.operators.frames import literal_rows, ship_with_tasks, spread
 from fareline.operators.joins import join_lookup
 from fareline.operators.json_records import mark_braced_strings, object_text, with_json
 from fareline.operators.unions import union_all
@@ -54,7 +54,7 @@ class StoredPages:
 
     def fetch(self, feeds: DataFrame, pages: range) -> DataFrame:
         requested = self.pages.where(F.col("page_no").between(pages[0], pages[-1]))
-        return join_lookup(requested, feeds, "feed_id", "left_semi")
+        return join_lookup(spread(requested, "feed_id", "page_no"), feeds, "feed_id", "left_semi")
 
 
 @dataclass(frozen=True)

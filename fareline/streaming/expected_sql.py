@@ -40,10 +40,12 @@ SELECT msg_offset,
         WHEN NOT list_has_all(declared, json_keys(message)) THEN 'extra_key' END AS reason,
     payload
 FROM (SELECT *, TRY_CAST(payload AS JSON) AS message,
-    ['PULocationID', 'DOLocationID', 'trip_distance', 'total_amount', 'tpep_pickup_datetime'] AS declared FROM ride_messages)
+    ['PULocationID', 'DOLocationID', 'trip_distance', 'total_amount', 'tpep_pickup_datetime'] AS declared
+    FROM ride_messages)
 WHERE reason IS NOT NULL"""
 
-LONG_TRIP_COUNT = f"SELECT count(*) AS total_trips, count(*) FILTER (trip_distance > 5) AS long_trips FROM ({_GREEN_RIDES})"
+LONG_TRIP_COUNT = f"""
+SELECT count(*) AS total_trips, count(*) FILTER (trip_distance > 5) AS long_trips FROM ({_GREEN_RIDES})"""
 
 HOURLY_ZONE_REVENUE = f"SELECT {_window('1 hour')}, {_REVENUE} {YELLOW_EVENTS} GROUP BY ALL"
 
@@ -61,7 +63,8 @@ SELECT window_start, {_REVENUE} FROM (
 WHERE newest_before IS NULL OR window_start + INTERVAL '10 seconds' > newest_before - INTERVAL '5 seconds'
 GROUP BY ALL"""
 
-FIVE_MINUTE_ZONE_COUNTS = f"SELECT {_window('5 minutes')}, pulocationid, count(*) AS num_trips {_GREEN_EVENTS} GROUP BY ALL"
+FIVE_MINUTE_ZONE_COUNTS = f"""
+SELECT {_window("5 minutes")}, pulocationid, count(*) AS num_trips {_GREEN_EVENTS} GROUP BY ALL"""
 
 HOURLY_TIPS = f"SELECT {_window('1 hour')}, fsum(tip_amount) AS total_tip {_GREEN_EVENTS} GROUP BY ALL"
 
@@ -83,7 +86,8 @@ GROUP BY pulocationid, session_no"""
 CONSUMER_TOTALS = f"""
 SELECT 'events' AS consumer, count(*) AS stored_rows, count(*) AS num_trips, fsum(total_amount) AS total_revenue
 {YELLOW_EVENTS}
-UNION ALL SELECT 'hourly', count(*), ifnull(sum(num_trips), 0)::BIGINT, fsum(total_revenue) FROM ({HOURLY_ZONE_REVENUE})"""
+UNION ALL SELECT 'hourly', count(*), ifnull(sum(num_trips), 0)::BIGINT, fsum(total_revenue)
+FROM ({HOURLY_ZONE_REVENUE})"""
 
 HOURLY_SUMMARY = f"""
 SELECT {_window("1 hour")}, count(DISTINCT [pulocationid]) AS locations, count(*) AS total_trips,
@@ -98,7 +102,9 @@ def _top_three(rows: str, order: str, rank_name: str) -> str:
 BUSIEST_ZONE_WINDOWS = _top_three(FIVE_MINUTE_ZONE_COUNTS, "num_trips DESC, window_start, pulocationid", "window_rank")
 LONGEST_SESSIONS = _top_three(ZONE_SESSIONS, "num_trips DESC, window_start, pulocationid", "session_rank")
 TOP_TIP_HOURS = _top_three(
-    f"SELECT window_start, round(total_tip, 2) AS total_tip FROM ({HOURLY_TIPS})", "total_tip DESC, window_start", "hour_rank"
+    f"SELECT window_start, round(total_tip, 2) AS total_tip FROM ({HOURLY_TIPS})",
+    "total_tip DESC, window_start",
+    "hour_rank",
 )
 
 ZONE_PEAK_HOURS = f"""

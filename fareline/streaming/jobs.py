@@ -1,7 +1,4 @@
-"""The streaming jobs, each wired to its tables in a warehouse.
-
-To write somewhere else, such as to a database, give another sink to the function that a job calls.
-"""
+"""The streaming jobs, each wired to its tables in a warehouse or, for most, a relational database."""
 
 from __future__ import annotations
 
@@ -14,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.streaming import relays, sessions, windows
 from fareline.streaming.consumers import Consumer
 from fareline.streaming.final_windows import FinalWindows
-from fareline.streaming.sinks import KeyedTable, LogTable, Sink, SnapshotTable
+from fareline.streaming.sinks import Destination, LogTable, Sink, SnapshotTable, keyed_sink, log_sink
 from fareline.warehouse import Table, Warehouse
 
 
@@ -34,21 +31,21 @@ class RunningJob:
 Job = Callable[[Warehouse, Consumer], RunningJob]
 
 
-def ride_events(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
+def ride_events(destination: Destination, consumer: Consumer) -> RunningJob:
     """Store every yellow ride, and keep undecodable messages apart."""
-    events, undecodable = LogTable(warehouse, "ride_events"), LogTable(warehouse, "undecodable_messages")
+    events, undecodable = log_sink(destination, "ride_events"), log_sink(destination, "undecodable_messages")
     return RunningJob(relays.pass_through(consumer, events, undecodable), events)
 
 
-def timed_rides(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
+def timed_rides(destination: Destination, consumer: Consumer) -> RunningJob:
     """Store the yellow rides that have a pickup time."""
-    events = LogTable(warehouse, "timed_rides")
+    events = log_sink(destination, "timed_rides")
     return RunningJob(relays.store_events(consumer, events), events)
 
 
-def quarantine(warehouse: Warehouse, consumer: Consumer, stop_at_fault: bool = False) -> RunningJob:
+def quarantine(destination: Destination, consumer: Consumer, stop_at_fault: bool = False) -> RunningJob:
     """Store the yellow messages that have exactly the declared keys. The result is the quarantine of the others."""
-    sound, unsound = LogTable(warehouse, "sound_rides"), LogTable(warehouse, "quarantined_messages")
+    sound, unsound = log_sink(destination, "sound_rides"), log_sink(destination, "quarantined_messages")
     return RunningJob(relays.validate_rides(consumer, sound, unsound, stop_at_fault), unsound)
 
 
@@ -58,35 +55,35 @@ def long_trips(warehouse: Warehouse, consumer: Consumer, above_miles: float = 5)
     return RunningJob(relays.count_long_trips(consumer, totals, above_miles), totals)
 
 
-def zone_revenue(warehouse: Warehouse, consumer: Consumer, size: str = "1 hour") -> RunningJob:
+def zone_revenue(destination: Destination, consumer: Consumer, size: str = "1 hour") -> RunningJob:
     """Yellow trips and revenue per window and zone."""
-    table = KeyedTable(warehouse, "zone_revenue", windows.ZONE_WINDOW_KEY)
+    table = keyed_sink(destination, "zone_revenue", windows.ZONE_WINDOW_KEY)
     return RunningJob(windows.zone_revenue(consumer, table, size), table)
 
 
 def sliding_demand(
-    warehouse: Warehouse, consumer: Consumer, size: str = "1 hour", slide: str = "15 minutes"
+    destination: Destination, consumer: Consumer, size: str = "1 hour", slide: str = "15 minutes"
 ) -> RunningJob:
     """Yellow trips and revenue per zone, over windows that overlap."""
-    table = KeyedTable(warehouse, "sliding_demand", windows.ZONE_WINDOW_KEY)
+    table = keyed_sink(destination, "sliding_demand", windows.ZONE_WINDOW_KEY)
     return RunningJob(windows.sliding_demand(consumer, table, size, slide), table)
 
 
-def recent_counts(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
+def recent_counts(destination: Destination, consumer: Consumer) -> RunningJob:
     """Yellow pickups per hour and zone, which late rides can correct for ten minutes."""
-    table = KeyedTable(warehouse, "recent_zone_counts", windows.ZONE_WINDOW_KEY)
+    table = keyed_sink(destination, "recent_zone_counts", windows.ZONE_WINDOW_KEY)
     return RunningJob(windows.recent_zone_counts(consumer, table), table)
 
 
-def zone_counts(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
+def zone_counts(destination: Destination, consumer: Consumer) -> RunningJob:
     """Green pickups per five-minute window and zone."""
-    table = KeyedTable(warehouse, "zone_counts", windows.ZONE_WINDOW_KEY)
+    table = keyed_sink(destination, "zone_counts", windows.ZONE_WINDOW_KEY)
     return RunningJob(windows.zone_counts(consumer, table), table)
 
 
-def hourly_tips(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
+def hourly_tips(destination: Destination, consumer: Consumer) -> RunningJob:
     """Green trips and tips per hour."""
-    table = KeyedTable(warehouse, "hourly_tips", windows.WINDOW_KEY, partition_by=None)
+    table = keyed_sink(destination, "hourly_tips", windows.WINDOW_KEY, partition_by=None)
     return RunningJob(windows.tip_totals(consumer, table), table)
 
 
@@ -107,16 +104,21 @@ def final_window_tables(warehouse: Warehouse) -> FinalWindows:
     return FinalWindows(LogTable(warehouse, "final_windows"), warehouse.table("open_windows"))
 
 
-JOBS: dict[str, Job] = {
+# The jobs that can write to a database as well as to a warehouse.
+DATABASE_JOBS: dict[str, Callable[[Destination, Consumer], RunningJob]] = {
     "ride-events": ride_events,
     "timed-rides": timed_rides,
     "quarantine": quarantine,
-    "long-trips": long_trips,
     "zone-revenue": zone_revenue,
     "sliding-demand": sliding_demand,
     "recent-counts": recent_counts,
     "zone-counts": zone_counts,
     "hourly-tips": hourly_tips,
+}
+
+JOBS: dict[str, Job] = {
+    **DATABASE_JOBS,
+    "long-trips": long_trips,
     "zone-sessions": zone_sessions,
     "final-windows": final_windows,
 }

@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.dedup import keep_first
-from fareline.operators.lateness import with_lag
-from fareline.operators.ranking import top_k
+from fareline.operators.frames import spread
 from fareline.sources.datasets import read_table, table_path
-from fareline.storage import materialize, scratch_folder
-from fareline.streaming import jobs, relays
+from fareline.storage import scratch_folder
+from fareline.streaming import jobs, relays, reports
 from fareline.streaming.consumers import Consumer
 from fareline.streaming.messages import FORMATS, GREEN_RIDE, YELLOW_RIDE
 from fareline.streaming.topics import FolderTopic
@@ -112,49 +110,33 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the streamed hourly zone table: each hour's active zones, trips and revenue."""
-    hours = stream_hourly_zone_revenue(spark, data_dir).groupBy("window_start")
-    return hours.agg(
-        F.count("*").alias("locations"),
-        F.sum("num_trips").alias("total_trips"),
-        F.round(F.sum("total_revenue"), 2).alias("revenue"),
-    ).orderBy("window_start")
+    return reports.window_summary(stream_hourly_zone_revenue(spark, data_dir))
 
 
 def busiest_zone_windows(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """From the streamed five-minute counts: the ``k`` busiest zone windows."""
-    return _most_trips(stream_five_minute_zone_counts(spark, data_dir), k, "window_rank")
+    return reports.most_trips(stream_five_minute_zone_counts(spark, data_dir), k, "window_rank")
 
 
 def longest_sessions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """From the streamed sessions: the ``k`` with the most trips."""
-    return _most_trips(stream_zone_sessions(spark, data_dir), k, "session_rank")
+    return reports.most_trips(stream_zone_sessions(spark, data_dir), k, "session_rank")
 
 
 def top_tip_hours(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """From the streamed hourly tips: the ``k`` hours with the most."""
-    hours = stream_hourly_tips(spark, data_dir).withColumn("total_tip", F.round("total_tip", 2))
-    return top_k(hours, [F.desc_nulls_last("total_tip"), F.asc("window_start")], k, "hour_rank")
+    return reports.most_tips(stream_hourly_tips(spark, data_dir), k)
 
 
 def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the streamed sliding windows: each zone's busiest hour, or the earliest of several."""
-    hours = stream_sliding_demand(spark, data_dir).select("pulocationid", "window_start", "window_end", "num_trips")
-    return keep_first(hours, ["pulocationid"], [F.desc("num_trips")])
+    return reports.zone_peaks(stream_sliding_demand(spark, data_dir))
 
 
 def late_rides_by_delay(spark: SparkSession, data_dir: str, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """For choosing a watermark: how many yellow rides would arrive behind one that trails by each delay."""
-    events = YELLOW_RIDE.events(_yellow_topic(spark, data_dir).read()).select("msg_offset", "event_time")
-    tallies = (
-        F.struct(
-            F.lit(delay).alias("delay_seconds"),
-            F.count_if(F.col("lag_seconds") > delay).alias("late_rides"),
-            F.count("*").alias("total_rides"),
-        )
-        for delay in delays
-    )
-    lagging = with_lag(materialize(events, "events"), "event_time")
-    return lagging.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    messages = spread(_yellow_topic(spark, data_dir).read(), "msg_offset")
+    return reports.late_rides(YELLOW_RIDE.events(messages), delays)
 
 
 def _yellow_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -166,7 +148,8 @@ def _green_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 
 def _published(spark: SparkSession, data_dir: str, service: str) -> FolderTopic:
-    trips, topic = read_table(spark, data_dir, f"{service}_tripdata"), FolderTopic(spark, scratch_folder(spark, "topic"))
+    trips = read_table(spark, data_dir, f"{service}_tripdata")
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     relays.publish_trips(trips, FORMATS[service], topic, Warehouse.scratch(spark).table("unsent_trips"))
     return topic
 
@@ -177,7 +160,3 @@ def _new_consumer(topic: FolderTopic) -> Consumer:
 
 def _drained(job: jobs.Job, topic: FolderTopic, **parameters: object) -> DataFrame:
     return job(Warehouse.scratch(topic.spark), _new_consumer(topic), **parameters).wait()
-
-
-def _most_trips(rows: DataFrame, k: int, rank_name: str) -> DataFrame:
-    return top_k(rows, [F.desc("num_trips"), F.asc("window_start"), F.asc_nulls_last("pulocationid")], k, rank_name)

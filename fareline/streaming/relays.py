@@ -82,12 +82,15 @@ def _keep_totals(consumer: Consumer, count: Callable[[DataFrame], DataFrame], to
 
 
 def _event_columns() -> list[Column | str]:
-    return ["pulocationid", "dolocationid", "trip_distance", "total_amount", F.col("event_time").alias("pickup_datetime")]
+    return ["pulocationid", "dolocationid", *YELLOW_RIDE.amounts, F.col("event_time").alias("pickup_datetime")]
 
 
-def _sort_out(consumer: Consumer, rides: DataFrame, accepted: Sink, refused: Sink, stop_at_fault: bool) -> StreamingQuery:
+def _sort_out(
+    consumer: Consumer, rides: DataFrame, accepted: Sink, refused: Sink, stop_at_fault: bool
+) -> StreamingQuery:
     """Decode each batch once and send its rows to one sink or the other, by whether they have a ``reason``."""
-    faulty, fault_columns = F.col("reason").isNotNull(), ("msg_offset", "reason", "payload")
+    faulty = F.col("reason").isNotNull()
+    fault_columns = ("msg_offset", "reason", "payload")
     stream = rides.withColumn("payload", F.when(faulty, F.col("payload"))).select(*_event_columns(), *fault_columns)
     accepted.prepare(stream.drop(*fault_columns))
     refused.prepare(stream.select(*fault_columns))

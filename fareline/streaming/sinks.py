@@ -112,11 +112,13 @@ class DatabaseTable:
     keys: Sequence[str] = ()
 
     def prepare(self, like: DataFrame) -> None:
-        self._send(self.database.spark.createDataFrame([], like.schema.toNullable()), "", self.name, "ignore")
+        empty = self.database.spark.createDataFrame([], like.schema.toNullable())
+        self.database.write(self._labelled(empty, ""), self.name, "ignore", **self._options)
 
     def write(self, rows: DataFrame, delivery: str) -> None:
         incoming = f"{self.name}_incoming"
-        self._send(rows, delivery, incoming, "overwrite")
+        with cached(self._labelled(rows, delivery)) as batch:
+            self.database.replace(batch, incoming, **self._options)
         if self.keys:
             sides = ((f'{self.name}."{key}"', f'{incoming}."{key}"') for key in self.keys)
             same_key = " AND ".join(f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in sides)
@@ -130,9 +132,28 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         return self.database.read(self.name).drop("delivery")
 
-    def _send(self, rows: DataFrame, delivery: str, table: str, mode: str) -> None:
-        if self.keys:
-            self.database.write(rows, table, mode)
-        else:
-            labelled = rows.withColumn("delivery", F.lit(delivery))
-            self.database.write(labelled, table, mode, createTableColumnTypes="delivery VARCHAR(64)")
+    @property
+    def _options(self) -> dict[str, str]:
+        # Some databases cannot compare the unbounded text type that Spark would choose.
+        return {} if self.keys else {"createTableColumnTypes": "delivery VARCHAR(64)"}
+
+    def _labelled(self, rows: DataFrame, delivery: str) -> DataFrame:
+        return rows if self.keys else rows.withColumn("delivery", F.lit(delivery))
+
+
+# Where a streaming job keeps its tables.
+Destination = Warehouse | Database
+
+
+def log_sink(destination: Destination, name: str) -> Sink:
+    """A table to append to."""
+    return DatabaseTable(destination, name) if isinstance(destination, Database) else LogTable(destination, name)
+
+
+def keyed_sink(
+    destination: Destination, name: str, keys: Sequence[str], partition_by: DatePartition | None = BY_WINDOW_DATE
+) -> Sink:
+    """A table to upsert into. Only a warehouse partitions it."""
+    if isinstance(destination, Database):
+        return DatabaseTable(destination, name, keys)
+    return KeyedTable(destination, name, keys, partition_by)

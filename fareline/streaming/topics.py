@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline import storage
 from fareline.functions.times import Moment, as_datetime, at_time_zone, utc_now, wall_clock
-from fareline.operators.frames import literal_rows
+from fareline.operators.frames import literal_rows, spread
 from fareline.sources.datasets import MESSAGE_COLUMNS
 
 
@@ -64,7 +64,8 @@ class FolderTopic:
 
     def publish(self, payloads: DataFrame) -> int:
         first = self._first_offset(Start("latest"))
-        self.append(payloads.withColumns({"msg_offset": F.monotonically_increasing_id() + first, "logged_at": utc_now()}))
+        offset = F.monotonically_increasing_id() + first
+        self.append(payloads.withColumns({"msg_offset": offset, "logged_at": utc_now()}))
         return self.read().where(F.col("msg_offset") >= first).count()
 
     def stream(self, start: Start, progress: str) -> DataFrame:
@@ -79,7 +80,8 @@ class FolderTopic:
         reader = self.spark.readStream.schema(MESSAGE_COLUMNS)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(f"{parent or '.'}/{{{name}}}").where(F.col("msg_offset") >= int(first))
+        messages = reader.parquet(f"{parent or '.'}/{{{name}}}").where(F.col("msg_offset") >= int(first))
+        return spread(messages, "msg_offset", sized_like=self.read())
 
     def _first_offset(self, start: Start) -> int:
         if start.mode == "earliest":

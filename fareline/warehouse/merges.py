@@ -38,7 +38,8 @@ def insert_new(
         claims = claims.unionByName(table.recover().read(partitions).select(column(key), F.lit("").alias("_claim")))
 
     # Only keys are shuffled. Those with rival claims are normally few, so the rows pass through a broadcast join.
-    ranges = claims.groupBy(column(key).alias("_key")).agg(F.min("_claim").alias("_first"), F.max("_claim").alias("_last"))
+    by_key = claims.groupBy(column(key).alias("_key"))
+    ranges = by_key.agg(F.min("_claim").alias("_first"), F.max("_claim").alias("_last"))
     contested = materialize(ranges.where("_first != _last").drop("_last"), "contested")
     judged = join_lookup(rows, contested, column(key).eqNullSafe(F.col("_key")))
     new = judged.where(F.coalesce("_first", claim) == claim).drop(*contested.columns)

@@ -32,7 +32,7 @@ _FEW_ROWS_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session. Its time zone has daylight saving, on which no result may depend."""
+    """A local session that retries a task once. Its time zone has daylight saving, on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.catalogImplementation": "in-memory",
@@ -42,7 +42,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[4]", settings | _FEW_ROWS_SETTINGS)
+    session = build_session("local[4, 2]", settings | _FEW_ROWS_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

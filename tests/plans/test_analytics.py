@@ -6,7 +6,8 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.plans.analytics import duration_model, expected_sql, queries
+from fareline.plans.analytics import duration_model, expected_sql, queries, questions
+from fareline.plans.analytics.estimates import PICKUP_TIMES
 from fareline.sources.datasets import read_table
 from tests.odd_tables import trip, write_tables
 from tests.support import assert_matches_sql, each_query, plan_of, rows_of, sql_rows, table_of, write_lines
@@ -35,7 +36,7 @@ def test_a_question_reads_only_its_columns_and_pushes_its_filter(spark, generate
 def test_rarest_zones_match_text_ids_by_value(spark, tmp_path):
     zones = write_lines(tmp_path / "zones.csv", "LocationID,zone_name", "01,Twin", "2,Twin", "3,", "4,Z", "5,A", "x,B")
     trips = table_of(spark, "yellow_tripdata", [trip(None, pulocationid=zone) for zone in (1, 2, 3, 4, 9, None)])
-    assert rows_of(queries.rarest_pickup_zones(trips, zones)) == [(1, "Z", 1), (2, None, 1), (3, "Twin", 2)]
+    assert rows_of(questions.rarest_pickup_zones(trips, zones)) == [(1, "Z", 1), (2, None, 1), (3, "Twin", 2)]
 
 
 def test_distinct_estimates_are_close(spark, data_dir):
@@ -43,7 +44,7 @@ def test_distinct_estimates_are_close(spark, data_dir):
         f"""SELECT '{service}', date_trunc('month', {pickup})::DATE, count(*), count(DISTINCT pulocationid),
             count(DISTINCT pulocationid || '>' || dolocationid)
         FROM {service}_tripdata WHERE {pickup} IS NOT NULL GROUP BY 2"""
-        for service, pickup in queries.PICKUP_TIMES.items()
+        for service, pickup in PICKUP_TIMES.items()
     )
     estimates = rows_of(queries.approx_distinct_routes(spark, data_dir))
     for estimated, counted in zip(estimates, sql_rows(exact, data_dir), strict=True):
@@ -68,7 +69,8 @@ def test_flow_shares_are_unchanged_by_one_more_step(spark, data_dir):
     chances = sql_rows(
         """SELECT pulocationid, dolocationid, count(*) / sum(count(*)) OVER (PARTITION BY pulocationid)
         FROM (FROM yellow_tripdata UNION ALL BY NAME FROM green_tripdata)
-        WHERE pulocationid IN (SELECT locationid FROM taxi_zones) AND dolocationid IN (SELECT locationid FROM taxi_zones)
+        WHERE pulocationid IN (SELECT locationid FROM taxi_zones)
+            AND dolocationid IN (SELECT locationid FROM taxi_zones)
         GROUP BY 1, 2""",
         data_dir,
     )
@@ -93,7 +95,8 @@ def test_the_duration_model_learns_only_from_earlier_trips(spark, tmp_path):
     earlier = [trip("2024-01-01", 3 * (1 + miles), trip_distance=float(miles)) for miles in (1, 3, 7)]
     later = [trip("2025-01-01", minutes, trip_distance=4.0, pulocationid=None) for minutes in (1, 180, 181)]
     predicted = queries.trip_duration_model(spark, write_tables(str(tmp_path), {"yellow_tripdata": earlier + later}))
-    assert rows_of(predicted, "actual_minutes", "predicted_minutes") == [(1, pytest.approx(15)), (180, pytest.approx(15))]
+    minutes = rows_of(predicted, "actual_minutes", "predicted_minutes")
+    assert minutes == [(1, pytest.approx(15)), (180, pytest.approx(15))]
 
 
 @pytest.mark.parametrize(("training_trips", "predictions"), [(0, 0), (1, 1), (2, 1)])

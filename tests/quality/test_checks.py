@@ -1,36 +1,20 @@
-"""Declared checks, schema contracts, freshness and audits."""
+"""Declared checks, schema contracts and freshness."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareline.operators.frames import literal_rows
-from fareline.quality import checks, expected_sql, queries
+from fareline.quality import checks
 from fareline.quality.freshness import grade_freshness
 from fareline.quality.runs import RESULTS_TABLE, ChecksFailed, record_run
 from fareline.quality.schema_contract import ContractBroken, replace_enforced
-from tests.support import assert_matches_sql, at, each_query, plan_of, rows_of
+from tests.support import at, plan_of, rows_of
 
 COLUMNS = "id INT, zone INT, fare DOUBLE"
 FAULTY = [(1, 1, 0.0), (1, 9, -1.0), (None, 9, float("nan")), (None, None, None), (None, None, 2.0)]
 CLEAN = [(1, 1, 0.5), (2, None, None)]
 
 
-@each_query(
-    (queries.run_fact_tests, expected_sql.FACT_TEST_RESULTS),
-    (queries.run_model_tests, expected_sql.MODEL_TEST_RESULTS),
-    (queries.check_trip_rows, expected_sql.FAILING_TRIP_ROWS),
-    (queries.check_duplicate_trip_keys, expected_sql.DUPLICATE_TRIP_KEYS),
-    (queries.check_row_id_unique, expected_sql.SHARED_ROW_IDS),
-    (queries.check_accepted_payment_types, expected_sql.UNACCEPTED_PAYMENT_TYPES),
-    (queries.check_zone_relationships, expected_sql.ZONE_ORPHANS),
-    (queries.check_source_freshness, expected_sql.SOURCE_FRESHNESS),
-    (queries.audit_file_months, expected_sql.PICKUPS_BY_FILE),
-    (queries.audit_csv_rejects, expected_sql.REFUSED_CSV_LINES),
-)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
 def results(spark, rows):
     declared = [
         *checks.primary_key("id"),

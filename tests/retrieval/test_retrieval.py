@@ -74,7 +74,8 @@ def test_executors_need_not_have_the_library_installed(tmp_path):
 
 
 def test_questions_find_the_documents_that_quote_them(spark, generated_dir):
-    quoting = sql_rows("SELECT item_id, doc_id FROM benchmark b JOIN documents d ON contains(d.text, b.text)", generated_dir)
+    verbatim = "SELECT item_id, doc_id FROM benchmark b JOIN documents d ON contains(d.text, b.text)"
+    quoting = sql_rows(verbatim, generated_dir)
     matches = rows_of(queries.retrieve_documents_for_questions(spark, generated_dir), "item_id", "doc_id")
     assert len(matches) == 5 * read_table(spark, generated_dir, "benchmark").count()
     answered = {item_id for item_id, _ in set(quoting) & set(matches)}

@@ -73,3 +73,12 @@ def test_json_is_read_by_line_or_as_an_indented_array(spark, tmp_path):
     indented = write_lines(tmp_path / "array.json", "[", '  {"price": 1},', '  {"price": 2.5}, {}', "]")
     assert rows_of(scan_json(spark, by_line)) == [(1.0,), (2.5,), (None,)]
     assert rows_of(scan_json(spark, indented, multi_line=True)) == [(1.0,), (2.5,), (None,)]
+
+
+def test_a_folder_may_mix_json_lines_and_indented_values(spark, tmp_path):
+    # The first of these lines is cut on purpose.
+    write_lines(tmp_path / "lines 50%.json", '{"price": 9, "bra', '{"price": 1}', '{"price": 2}')
+    write_lines(tmp_path / "array.json", "", '[{"price": 3}', ', {"price": 4}]')
+    write_lines(tmp_path / "object.json", "{", '  "price": 5', "}")
+    write_lines(tmp_path / "empty.json")
+    assert rows_of(scan_json(spark, str(tmp_path), "price INT").dropna()) == [(price,) for price in range(1, 6)]

@@ -164,7 +164,8 @@ SINKS = {
 @pytest.mark.parametrize(("make_sink", "counts"), SINKS.values(), ids=SINKS)
 def test_a_batch_delivered_twice_leaves_a_sink_unchanged(spark, warehouse, database, make_sink, counts):
     columns = "window_start TIMESTAMP_NTZ, pulocationid INT, num_trips BIGINT"
-    first, second = (literal_rows(spark, rows, columns) for rows in ([(NOON, None, 1), (NOON, 7, 2)], [(NOON, None, 3)]))
+    first = literal_rows(spark, [(NOON, None, 1), (NOON, 7, 2)], columns)
+    second = literal_rows(spark, [(NOON, None, 3)], columns)
     sink = make_sink(warehouse, database)
     for batch, delivery in ((first, "0"), (first, "0"), (second, "1"), (second, "1")):
         sink.prepare(batch)

@@ -56,7 +56,10 @@ GREEN_KEYS = """lpep_pickup_datetime lpep_dropoff_datetime PULocationID DOLocati
 
 @pytest.mark.parametrize(
     ("query", "keys", "sql"),
-    [(queries.publish_yellow_rides, YELLOW_KEYS, YELLOW_VALUES), (queries.publish_green_rides, GREEN_KEYS, GREEN_VALUES)],
+    [
+        (queries.publish_yellow_rides, YELLOW_KEYS, YELLOW_VALUES),
+        (queries.publish_green_rides, GREEN_KEYS, GREEN_VALUES),
+    ],
     ids=["yellow", "green"],
 )
 def test_published_trips_come_back_from_their_payloads(spark, data_dir, query, keys, sql):

@@ -4,11 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from fareline.cli import main
+from fareline.plans.ingest.expected_sql import BRANDS_BY_PRICE
 from fareline.sources.datasets import table_path
+from fareline.streaming.expected_sql import ON_TIME_WINDOWS, RIDE_EVENTS
 from tests.odd_tables import GREEN_HEADER, YELLOW_HEADER, csv_line, trip
-from tests.support import arrow_table, rows_of, values_of, write_lines
+from tests.support import arrow_table, assert_matches_sql, rows_of, values_of, write_lines
 
-FOR_HIRE_HEADER = "dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number"
+FOR_HIRE_HEADER = (
+    "dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number"
+)
 
 
 @pytest.fixture
@@ -39,6 +43,7 @@ def test_csv_files_become_a_star_schema_and_violations_set_the_exit_status(run,
         ("Fenlow North", "Yellow", 1),
     ]
     assert run("build", write_lines(csv_folder / "zones.csv", *zones[:2]), payments) == 1
+    assert [run("check-freshness", "--as-of", day) for day in ("2021-01-03", "2021-01-04")] == [0, 1]
 
 
 def test_months_are_loaded_and_backfilled(run, warehouse, csv_folder, capsys):
@@ -62,6 +67,25 @@ def test_published_trips_reach_a_streaming_job(run, warehouse, tmp_path):
     assert values_of(warehouse.table("zone_revenue").read(), "num_trips") == [2]
 
 
+def test_a_streaming_job_writes_to_a_database_unless_it_needs_a_warehouse(run, database, tmp_path, odd_dir):
+    stream = ("stream", table_path(odd_dir, "ride_messages"), tmp_path / "progress")
+    assert run(*stream, "ride-events", "--database", database.url) == 0
+    assert_matches_sql(database.read("ride_events").drop("delivery"), RIDE_EVENTS, odd_dir)
+    with pytest.raises(SystemExit):
+        run(*stream, "zone-sessions", "--database", database.url)
+
+
+def test_final_windows_are_closed_once_the_input_has_ended(run, warehouse, tmp_path, odd_dir):
+    assert run("stream", table_path(odd_dir, "ride_messages"), tmp_path / "progress", "final-windows") == 0
+    assert run("close-windows") == 0
+    assert_matches_sql(warehouse.table("final_windows").read().drop("delivery"), ON_TIME_WINDOWS, odd_dir)
+
+
+def test_brands_are_ranked(run, warehouse, tmp_path, odd_dir):
+    assert run("rank-brands", table_path(odd_dir, "product_documents"), tmp_path / "products") == 0
+    assert_matches_sql(warehouse.table("brand_prices").read(), BRANDS_BY_PRICE, odd_dir)
+
+
 def test_an_api_and_a_database_are_loaded(run, warehouse, database, tmp_path, odd_dir):
     write_lines(tmp_path / "1.json", '[{"Tip_Amt": 2}]')
     assert run("load-api", f"{tmp_path.as_uri()}/{{page}}.json") == 0

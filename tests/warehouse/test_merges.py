@@ -34,7 +34,8 @@ def test_insert_new_keeps_repeats_within_a_batch_and_adds_nothing_twice(spark):
 
 
 def test_insert_new_lets_the_first_source_win(spark, warehouse):
-    table, batch = warehouse.table("trips"), trips(spark, (1, None, "b"), (1, None, "a"), (1, None, "a"), (2, None, "b"))
+    table = warehouse.table("trips")
+    batch = trips(spark, (1, None, "b"), (1, None, "a"), (1, None, "a"), (2, None, "b"))
     insert_new(table, batch, "id", source="note")
     assert rows_of(table.read(), "id", "note") == [(1, "a"), (1, "a"), (2, "b")]
 
