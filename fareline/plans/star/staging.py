@@ -39,10 +39,11 @@ def period_for(target: str, dev_sample: Period = DEV_SAMPLE) -> Period | None:
 
 def amount_sql(name: str) -> str:
     """A double with three decimal places, rounded half up; null if it is not finite or too large."""
-    # Spark casts a double by way of its text. Most amounts are whole thousandths, and can be spared that.
+    # Spark casts a double by way of its text, which is slow. Most amounts are whole thousandths, and these
+    # go by way of an interval: the one cast that makes a decimal of a scaled integer without any arithmetic.
     thousandths = f"rint({name} * 1000)"
     return f"""CASE WHEN abs({name}) < 1e6 AND {thousandths} / 1000 = {name}
-        THEN CAST(CAST({thousandths} AS INT) * 0.001 AS DECIMAL(18, 3))
+        THEN CAST(CAST({thousandths} AS INT) * INTERVAL '0.001' SECOND AS DECIMAL(18, 3))
         ELSE try_cast({name} AS DECIMAL(18, 3)) END"""
 
 

@@ -79,7 +79,8 @@ class VectorIndex:
             np.put_along_axis(chosen, numbers[closest], True, axis=1)
             return chosen
 
-        members = self.members.read().where(F.col("cell").isin(_visited(questions, choose_cells, self.dimensions)))
+        visited = ", ".join(map(str, _visited(questions, choose_cells, self.dimensions)))
+        members = self.members.read().where(f"cell IN ({visited or 'NULL'})")
         return nearest(questions, members, k, self.dimensions, choose_cells)
 
 

@@ -87,6 +87,29 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.close()
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move what Spark wrote to ``source`` into ``target``, keeping partition folders. After a stop, call it again.
+
+    Nothing in ``target`` is replaced: Spark gives every file a name of its own.
+    """
+    present = {base_name(path) for path in matching_paths(spark, f"{target}/*=*")}
+    file_system, folder = _resolve(spark, target)
+    file_system.mkdirs(folder)
+    for path in matching_paths(spark, f"{source}/[^_.]*"):
+        name = base_name(path)
+        if name in present:
+            move_data_files(spark, path, f"{target}/{name}")
+        else:
+            move(spark, path, f"{target}/{name}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, whose parent exists."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _path(spark, target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
     file_system, path = _resolve(spark, f"{parent}/fareline-{label}-{uuid.uuid4().hex}")
     if not file_system.mkdirs(path):
@@ -95,5 +118,9 @@ def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _path(spark, location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _path(spark: SparkSession, location: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

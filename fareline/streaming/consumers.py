@@ -28,9 +28,9 @@ class Consumer:
     start: Start = field(default_factory=Start)
     every: str | None = None
 
-    def messages(self) -> DataFrame:
-        """The stream of messages."""
-        return self.topic.stream(self.start, self.progress)
+    def messages(self, in_order: bool = False) -> DataFrame:
+        """The stream of messages. A job that drops late ones needs its batches ``in_order`` of their offsets."""
+        return self.topic.stream(self.start, self.progress, in_order)
 
     def store(self, stream: DataFrame, sink: Sink, output_mode: str = "append") -> StreamingQuery:
         """Start writing a stream derived from :meth:`messages` to a sink."""

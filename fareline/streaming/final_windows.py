@@ -37,8 +37,8 @@ class FinalWindows:
     windows: ClosingWindows = TEN_SECOND_WINDOWS
 
     def start(self, consumer: Consumer) -> StreamingQuery:
-        """Start consuming a topic whose batches come in offset order."""
-        rides = self.windows.assign(YELLOW_RIDE.events(consumer.messages()), "event_time")
+        """Start consuming a topic."""
+        rides = self.windows.assign(YELLOW_RIDE.events(consumer.messages(in_order=True)), "event_time")
         rides = rides.select("msg_offset", "window_no", "closes_no", "pulocationid", "total_amount")
         self.open_windows.ensure(_as_totals(rides))
         self.published.prepare(self._for_publishing(_as_totals(rides)))

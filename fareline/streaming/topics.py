@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline import storage
 from fareline.functions.times import Moment, as_datetime, at_time_zone, utc_now, wall_clock
-from fareline.operators.frames import literal_rows, spread
+from fareline.operators.frames import MIB, literal_rows, spread
 from fareline.sources.datasets import MESSAGE_COLUMNS
 
 
@@ -36,21 +36,26 @@ class Topic(Protocol):
     def publish(self, payloads: DataFrame) -> int:
         """Send each row's ``payload`` as a message, and return how many were sent."""
 
-    def stream(self, start: Start, progress: str) -> DataFrame:
-        """Stream the messages. ``start`` counts only while the folder ``progress`` holds no saved position."""
+    def stream(self, start: Start, progress: str, in_order: bool) -> DataFrame:
+        """Stream the messages. ``start`` counts only while the folder ``progress`` holds no saved position.
+
+        With ``in_order``, each micro-batch holds only higher offsets than the ones before it.
+        """
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files, with one publisher at a time.
 
-    A micro-batch takes all new files, or the oldest ``files_per_batch``. Set that for a job that depends on
-    offset order only if older files always hold lower offsets.
+    A backlog is worked off in micro-batches of ``batch_bytes_per_core`` for each core, oldest files first.
+    A job that needs offset order takes all new files at once, unless ``files_in_order`` promises that older
+    files hold lower offsets.
     """
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    batch_bytes_per_core: int = 512 * MIB
+    files_in_order: bool = False
 
     def read(self) -> DataFrame:
         """All messages logged so far."""
@@ -68,7 +73,7 @@ class FolderTopic:
         self.append(payloads.withColumns({"msg_offset": offset, "logged_at": utc_now()}))
         return self.read().where(F.col("msg_offset") >= first).count()
 
-    def stream(self, start: Start, progress: str) -> DataFrame:
+    def stream(self, start: Start, progress: str, in_order: bool) -> DataFrame:
         saved = f"{progress}/first_offset"
         first = storage.read_text(self.spark, saved)
         if not first:
@@ -78,8 +83,9 @@ class FolderTopic:
         # As a glob pattern the path may be a single file or not exist yet; a plain one must be a folder.
         parent, _, name = self.path.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(MESSAGE_COLUMNS)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.files_in_order or not in_order:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes_per_core * cores)
         messages = reader.parquet(f"{parent or '.'}/{{{name}}}").where(F.col("msg_offset") >= int(first))
         return spread(messages, "msg_offset", sized_like=self.read())
 
@@ -101,14 +107,17 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    batch_messages_per_core: int = 10_000_000
 
     def publish(self, payloads: DataFrame) -> int:
         writer = payloads.selectExpr("payload AS value").write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
         return payloads.count()
 
-    def stream(self, start: Start, progress: str) -> DataFrame:
-        return self.as_messages(self.spark.readStream.format("kafka").options(**self.reader_options(start)).load())
+    def stream(self, start: Start, progress: str, in_order: bool) -> DataFrame:
+        batch_messages = self.batch_messages_per_core * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_messages)
+        return self.as_messages(reader.options(**self.reader_options(start)).load())
 
     def reader_options(self, start: Start) -> dict[str, str]:
         """The connector's options. It ignores the start position by itself once there is saved progress."""

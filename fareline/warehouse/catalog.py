@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from fareline.functions.names import quoted, sql_string
 from fareline.storage import scratch_folder
-from fareline.warehouse.table import DatePartition, Table
+from fareline.warehouse.partitions import DatePartition
+from fareline.warehouse.table import Table
 
 
 class Warehouse:

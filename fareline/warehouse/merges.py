@@ -16,7 +16,8 @@ from fareline.functions.times import Moment, as_datetime, in_interval
 from fareline.operators.dedup import keep_first
 from fareline.operators.joins import join_lookup, with_keys, without_keys
 from fareline.storage import materialize
-from fareline.warehouse.table import PartitionValue, Table
+from fareline.warehouse.partitions import PartitionValue
+from fareline.warehouse.table import Table
 
 
 def insert_new(
@@ -43,7 +44,7 @@ def insert_new(
     contested = materialize(ranges.where("_first != _last").drop("_last"), "contested")
     judged = join_lookup(rows, contested, column(key).eqNullSafe(F.col("_key")))
     new = judged.where(F.coalesce("_first", claim) == claim).drop(*contested.columns)
-    table.append(new)
+    table.append_whole(new)
     return new
 
 
@@ -100,9 +101,9 @@ def load_incremental(
         return delete_insert(table, rows, keys)
 
     newer = rows.where(column(time_column) > F.lit(newest).cast(rows.schema[time_column].dataType))
-    if table.dates and table.dates.time_column == time_column and time_column in keys:
-        # Of the stored partitions, only that of the newest row can gain any.
-        return _rewrite_keys(table, newer, newer, keys, {str(table.dates.containing(newest))})
+    if time_column in keys:
+        # No stored key has so late a time, which leaves the merge nothing to replace.
+        return table.append_whole(newer, clustered)
     return delete_insert(table, newer, keys)
 
 
@@ -110,20 +111,17 @@ def _replace_keys(table: Table, rows: DataFrame, offered: DataFrame, keys: Seque
     """Keys and partitions are taken from ``offered``, which has the keys of ``rows`` but may cost less."""
     if not table.ensure(rows).has_files():
         return table.overwrite(rows)
-    if not table.partition_by:
-        return _rewrite_keys(table, rows, offered, keys, None)
-
-    touched = table.partitions_of(offered) & table.partitions()
-    key_decides_partition = (table.dates.time_column if table.dates else table.partition_column) in keys
-    if not key_decides_partition:
-        touched |= table.partitions_of(with_keys(table.read(), offered, keys))
-    return _rewrite_keys(table, rows, offered, keys, touched)
+    touched = _partitions_touched(table, offered, keys) if table.partition_by else None
+    return table.rewrite(_united(without_keys(table.read(touched), offered, keys), rows), touched or ())
 
 
-def _rewrite_keys(
-    table: Table, rows: DataFrame, offered: DataFrame, keys: Sequence[str], touched: set[PartitionValue] | None
-) -> Table:
-    return table.rewrite(_united(without_keys(table.read(touched), offered, keys), rows), touched or ())
+def _partitions_touched(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[PartitionValue]:
+    """The stored partitions into which ``rows`` fall, and those that hold any of their keys."""
+    touched = table.partitions_of(rows) & table.partitions()
+    key_decides_partition = (table.dates.time_column if table.dates else table.partition_column) in keys
+    if key_decides_partition:
+        return touched
+    return touched | table.partitions_of(with_keys(table.read(), rows, keys))
 
 
 def _united(stored: DataFrame, rows: DataFrame) -> DataFrame:

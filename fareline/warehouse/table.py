@@ -6,47 +6,29 @@ import json
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
-from typing import Literal
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fareline import storage
 from fareline.functions.names import column, quoted, sql_string
-from fareline.functions.times import Moment, as_datetime, date_of, month_of, wall_clock
+from fareline.functions.times import Moment, wall_clock
 from fareline.operators.frames import gather
+from fareline.warehouse.partitions import (
+    DatePartition,
+    PartitionValue,
+    partition_clause,
+    partition_filter,
+    partition_of_folder,
+)
 
 log = logging.getLogger(__name__)
 
-# A partition is named by its value as text; None names the partition of the null values.
-PartitionValue = str | None
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTE_PREFIX = "fareline."
 _HALF_BUILT = "half_built"
 _PENDING_COPY = "pending_copy"
 
 
-@dataclass(frozen=True)
-class DatePartition:
-    """Partitioning by the day or month of ``time_column``, held in the derived date column ``name``."""
-
-    name: str
-    time_column: str
-    grain: Literal["day", "month"] = "day"
-
-    def value(self) -> Column:
-        """The partition of a row."""
-        return (month_of if self.grain == "month" else date_of)(column(self.time_column))
-
-    def containing(self, moment: Moment) -> date:
-        """The partition of a moment."""
-        day = as_datetime(moment).date()
-        return day.replace(day=1) if self.grain == "month" else day
-
-
 @dataclass(frozen=True)
 class Table:
     """A managed Parquet table, partitioned by a derived date or by a column of its own, or not at all."""
@@ -84,9 +66,7 @@ class Table:
         """The rows of the given partitions, or of all, as they were written: without a derived date."""
         rows = self.scan()
         if partitions is not None:
-            value, value_type = column(self.partition_column), rows.schema[self.partition_column].dataType
-            chosen = value.isin([F.lit(name).cast(value_type) for name in partitions if name is not None])
-            rows = rows.where(chosen | value.isNull() if None in partitions else chosen)
+            rows = rows.where(partition_filter(rows.schema[self.partition_column], partitions))
         return rows.drop(self.dates.name) if self.dates else rows
 
     def read_between(self, time_column: str, first: Moment, last: Moment) -> DataFrame:
@@ -104,7 +84,7 @@ class Table:
 
     def partitions(self) -> set[PartitionValue]:
         """The partitions that the catalog lists."""
-        return {_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
+        return {partition_of_folder(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         """The partitions into which ``rows`` fall."""
@@ -138,7 +118,7 @@ class Table:
             definition = self._with_partition(rows).limit(0).write.option("partitionOverwriteMode", "dynamic")
             definition.saveAsTable(self.full_name, "parquet", "overwrite", self.partition_column)
         self.ensure(rows).set_notes({_HALF_BUILT: "true"})
-        self.overwrite(rows, clustered).set_notes({_HALF_BUILT: ""})
+        self._insert(self._arranged(rows, clustered), overwrite=True).set_notes({_HALF_BUILT: ""})
         return self
 
     def is_half_built(self) -> bool:
@@ -146,13 +126,20 @@ class Table:
         return _HALF_BUILT in self.notes()
 
     def append(self, rows: DataFrame, clustered: bool = False) -> Table:
-        """Add rows, matching columns by name. A column that they lack is null.
+        """Add rows, matching columns by name. A column that they lack is null. A stop may leave some of them.
 
         Rows are first gathered by partition, to avoid a small file per task and partition; a hot partition
         is shared between tasks. Pass ``clustered`` to skip that shuffle if each task holds few partitions.
         """
         return self.ensure(rows)._insert(self._arranged(rows, clustered), overwrite=False)
 
+    def append_whole(self, rows: DataFrame, clustered: bool = False) -> Table:
+        """Like :meth:`append`, but a stop leaves none of the rows or, after :meth:`recover`, all of them.
+
+        The rows are written beside the table, and their files are then moved into it.
+        """
+        return self.ensure(rows)._through_copy(self._arranged(rows, clustered), replaced=None, notes={})
+
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> Table:
         """Empty and refill the partitions into which ``rows`` fall, or the whole of an unpartitioned table."""
         return self.ensure(rows)._insert(self._arranged(rows, clustered), overwrite=True)
@@ -160,37 +147,27 @@ class Table:
     def empty_partitions(self, partitions: Collection[PartitionValue]) -> None:
         """Overwrite partitions with no rows. A dynamic overwrite passes over those that it has no rows for."""
         for partition in partitions:
-            fields = [field for field in self.scan().schema if field.name != self.partition_column]
-            value = "NULL" if partition is None else sql_string(partition)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.full_name} PARTITION ({quoted(self.partition_column)} = {value}) "
-                f"SELECT {', '.join('NULL' for _ in fields)} WHERE false"
-            )
+            nulls = ", ".join("NULL" for name in self.scan().columns if name != self.partition_column)
+            target = f"{self.full_name} {partition_clause(self.partition_column, partition)}"
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
     def rewrite(
         self, rows: DataFrame, partitions: Collection[PartitionValue] = (), notes: Mapping[str, str] | None = None
     ) -> Table:
         """Overwrite the table with rows that were computed from it, such that a stop loses nothing.
 
-        ``partitions`` are those that were read; any of them without new rows ends up empty. The rows go to
-        a complete copy first. The table then records that copy and ``notes`` in one step, from which on the
-        rewrite counts as done: if it is interrupted, :meth:`recover` finishes it from the copy.
+        ``partitions`` are those that were read; any of them without new rows ends up empty. The ``notes``
+        are recorded in the very step from which on the rewrite counts as done.
         """
-        self.ensure(rows)
-        with storage.working_folder(self.spark, "copy", self._pending_folder()) as copy:
-            self._arranged(rows, clustered=False).write.parquet(f"{copy}/rows", partitionBy=self.partition_column)
-            storage.write_text(self.spark, f"{copy}/partitions.json", json.dumps(list(partitions)))
-            self.set_notes({**(notes or {}), _PENDING_COPY: storage.base_name(copy)})
-            self._apply_copy(copy)
-        return self
+        return self.ensure(rows)._through_copy(self._arranged(rows, clustered=False), list(partitions), notes or {})
 
     def recover(self) -> Table:
-        """Finish a :meth:`rewrite` that was interrupted, if there is one."""
+        """Finish a :meth:`rewrite` or :meth:`append_whole` that was interrupted, if there is one."""
         copy_name = self.notes().get(_PENDING_COPY)
         if copy_name:
             copy = f"{self._pending_folder()}/{copy_name}"
             self._apply_copy(copy)
-            log.warning("finished an interrupted rewrite of %s; %s is no longer needed", self.name, copy)
+            log.warning("finished an interrupted write to %s; %s is no longer needed", self.name, copy)
         return self
 
     def notes(self) -> dict[str, str]:
@@ -211,24 +188,54 @@ class Table:
         pairs = ", ".join(f"{sql_string(_NOTE_PREFIX + key)} = {sql_string(text)}" for key, text in notes.items())
         self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES ({pairs})")
 
-    def _pending_folder(self) -> str:
-        home = self.spark.catalog.getDatabase(quoted(self.namespace)).locationUri
-        return f"{unquote(home)}/_pending"
+    def _through_copy(
+        self, arranged: DataFrame, replaced: list[PartitionValue] | None, notes: Mapping[str, str]
+    ) -> Table:
+        """Write a complete copy, note it in the table, and apply it: in place of ``replaced``, or else in addition.
+
+        A stop before the note leaves the table untouched. From the note on, applying can be repeated at will.
+        """
+        with storage.working_folder(self.spark, "copy", self._pending_folder()) as copy:
+            arranged.write.parquet(f"{copy}/rows", partitionBy=self.partition_column)
+            folders = storage.matching_paths(self.spark, f"{copy}/rows/*=*")
+            filled = [partition_of_folder(storage.base_name(folder)) for folder in folders]
+            storage.write_text(self.spark, f"{copy}/plan.json", json.dumps({"filled": filled, "replaced": replaced}))
+            self.set_notes({**notes, _PENDING_COPY: storage.base_name(copy)})
+            self._apply_copy(copy)
+        return self
 
     def _apply_copy(self, copy: str) -> None:
-        if self.partition_by:
-            replaced = set(json.loads(storage.read_text(self.spark, f"{copy}/partitions.json")))
-            refilled = storage.matching_paths(self.spark, f"{copy}/rows/*=*")
-            self.empty_partitions(replaced - {_partition_value(storage.base_name(path)) for path in refilled})
-        self._insert(self._sorted(self.spark.read.schema(self.scan().schema).parquet(f"{copy}/rows")), overwrite=True)
+        plan = json.loads(storage.read_text(self.spark, f"{copy}/plan.json"))
+        if plan["replaced"] is None:
+            self._move_in(f"{copy}/rows", plan["filled"])
+        else:
+            if self.partition_by:
+                self.empty_partitions(set(plan["replaced"]) - set(plan["filled"]))
+            rows = self.spark.read.schema(self.scan().schema).parquet(f"{copy}/rows")
+            self._insert(self._sorted(rows), overwrite=True)
         self.set_notes({_PENDING_COPY: ""})
 
+    def _move_in(self, folder: str, partitions: Collection[PartitionValue]) -> None:
+        storage.move_data_files(self.spark, folder, self._location())
+        if partitions:
+            clauses = " ".join(partition_clause(self.partition_column, partition) for partition in partitions)
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {clauses}")
+        self.spark.catalog.refreshTable(self.full_name)
+
     def _insert(self, arranged: DataFrame, overwrite: bool) -> Table:
         arranged.write.insertInto(self.full_name, overwrite)
         # A streaming query writes through a session of its own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.full_name)
         return self
 
+    def _location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON").first()[0]
+        return json.loads(details)["location"]
+
+    def _pending_folder(self) -> str:
+        home = self.spark.catalog.getDatabase(quoted(self.namespace)).locationUri
+        return f"{unquote(home)}/_pending"
+
     def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
         unknown = self._unknown_columns(rows)
         if unknown:
@@ -249,8 +256,3 @@ class Table:
     def _unknown_columns(self, rows: DataFrame) -> list[str]:
         stored = {name.lower() for name in self.scan().columns}
         return [name for name in rows.columns if name.lower() not in stored]
-
-
-def _partition_value(folder_name: str) -> PartitionValue:
-    text = folder_name.partition("=")[2]
-    return None if text == _NULL_PARTITION else unquote(text)

@@ -100,6 +100,20 @@ def test_windows_past_the_allowance_are_forgotten(warehouse, feed):
     assert running.query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "files_in_order", "batch_sizes"),
+    [(jobs.zone_revenue, False, [1, 1]), (jobs.recent_counts, False, [2]), (jobs.recent_counts, True, [1, 1])],
+    ids=["any order", "order unknown", "order promised"],
+)
+def test_a_backlog_is_cut_into_batches_wherever_order_allows(spark, warehouse, feed, job, files_in_order, batch_sizes):
+    feed.topic = FolderTopic(spark, feed.topic.path, batch_bytes_per_core=1, files_in_order=files_in_order)
+    for second in (0, 1):
+        feed.send(yellow(second))
+    running = job(warehouse, feed.new_consumer())
+    assert values_of(running.wait(), "num_trips") == [2]
+    assert [batch.numInputRows for batch in running.query.recentProgress if batch.numInputRows] == batch_sizes
+
+
 def test_a_polling_consumer_keeps_its_table_current(warehouse, feed):
     running = jobs.timed_rides(warehouse, feed.new_consumer(every="100 milliseconds"))
     try:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fareline import storage
 from fareline.operators.frames import literal_rows
 from fareline.sources.datasets import TABLE_COLUMNS, table_path
 from fareline.warehouse import Table
@@ -120,7 +121,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_after(changes: int) -> Iterator[None]:
-    """Raise :class:`Stopped` right after the given number of changes to the rows or notes of any tables."""
+    """Raise :class:`Stopped` right after the given number of changes to the rows, files or notes of any tables."""
     remaining = changes
 
     def counted(change: Callable) -> Callable:
@@ -137,6 +138,7 @@ def stopping_after(changes: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         for name in ("_insert", "empty_partitions", "set_notes"):
             patch.setattr(Table, name, counted(getattr(Table, name)))
+        patch.setattr(storage, "move", counted(storage.move))
         yield
 
 

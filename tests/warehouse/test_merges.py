@@ -109,3 +109,14 @@ def test_a_first_incremental_load_that_stopped_is_made_again(spark):
 
     for table in after_every_stop(lambda: Warehouse.scratch(spark).table("trips", BY_DAY), load):
         assert notes(table) == "abcde"
+
+
+@pytest.mark.parametrize("name", ["insert", "incremental"])
+def test_what_a_killed_write_left_behind_is_not_taken_into_the_table(spark, name):
+    (load, expected), table = LOADS[name], stored(spark)
+    batch = trips(spark, (2, "03 12:00", "x"), (8, "05", "y"))
+    # A finished task of a job that never committed leaves its file here, where any later append would commit it.
+    folder = table.scan().inputFiles()[0].partition("/day=")[0]
+    batch.where("id = 8").write.parquet(f"{folder}/_temporary/0/task_0_0000_m_000000/day=2022-01-05")
+    load(table, batch)
+    assert notes(table) == expected
