@@ -20,7 +20,7 @@ from fareline.plans.audits import findings
 from fareline.plans.extracts import intervals
 from fareline.plans.ingest import csv_loads, lookups, paged_rides, products
 from fareline.plans.ingest.database import load_database
-from fareline.plans.ingest.raw_tables import load_raw_tables
+from fareline.plans.ingest.raw_tables import filled_columns, load_raw_tables
 from fareline.plans.star.build import build_models, row_counts
 from fareline.quality.runs import CheckedRun, evaluated
 from fareline.retrieval.store import DocumentStore
@@ -73,9 +73,10 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return counts.orderBy("file_name")
 
 
-def _convert(warehouse: Warehouse, options: Namespace) -> None:
+def _convert(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Convert monthly CSV files to Parquet, and replace the raw table of each service."""
-    load_raw_tables(warehouse, options.folder, options.parquet_folder, options.services, options.years)
+    tables = load_raw_tables(warehouse, options.folder, options.parquet_folder, options.services, options.years)
+    return filled_columns(warehouse.spark, tables)
 
 
 def _load_database(warehouse: Warehouse, options: Namespace) -> None:

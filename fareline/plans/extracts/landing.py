@@ -15,6 +15,7 @@ from fareline.operators.unions import union_diagonal
 from fareline.sources.monthly_files import find_files, months_between
 from fareline.sources.parquet_files import scan_layouts
 from fareline.warehouse import DatePartition, Table, Warehouse
+from fareline.warehouse.merges import append_widening
 
 BY_PICKUP_MONTH = DatePartition("pickup_month", "pickup_datetime", "month")
 
@@ -79,7 +80,5 @@ def ingest_months(
 ) -> DataFrame:
     """Append a range of monthly files to the landing table, which takes on any new columns, and return it."""
     rows = scan_month_range(warehouse.spark, folder, services, start, end, run_time)
-    table = landing_table(warehouse)
-    table.add_new_columns(rows)
     # A monthly file holds few pickups of other months, so its rows need no gathering by partition.
-    return table.append(rows, clustered=True).read()
+    return append_widening(landing_table(warehouse), rows, clustered=True).read()

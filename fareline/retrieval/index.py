@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.frames import cached, literal_rows, ship_with_tasks
+from fareline.operators.frames import literal_rows, ship_with_tasks, spread
 from fareline.operators.nearest import CellChooser, nearest, unit_vectors
+from fareline.retrieval.centres import nearest_cells, train_centres
 from fareline.warehouse import Table, Warehouse
 
 ship_with_tasks(__name__)
@@ -20,10 +21,6 @@ ship_with_tasks(__name__)
 # This bounds the matrix of centres that tasks receive. A larger store has larger cells.
 MAX_CELLS = 1024
 
-_TRAINING_VECTORS_PER_CELL = 32
-_TRAINING_STEPS = 2
-_TRAINING_TASKS = 8
-
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -46,14 +43,18 @@ class VectorIndex:
     def build(self, store: DataFrame) -> VectorIndex:
         """Create or replace the index of all usable (vec_id, embedding) rows."""
         dimensions = self.dimensions
-        size, store = store.count(), store.select("vec_id", "embedding").where(F.size("embedding") == dimensions)
+        size = store.count()
+        store = store.select("vec_id", "embedding").where(F.size("embedding") == dimensions)
         cell_count = min(math.ceil(4 * math.sqrt(size)), MAX_CELLS)
-        centres = _train_centres(_sample(store, cell_count * _TRAINING_VECTORS_PER_CELL, size), cell_count, dimensions)
+        if cell_count == MAX_CELLS:
+            # With fewer cells, finding a vector's nearest costs less than shuffling it.
+            store = spread(store, "vec_id")
+        centres = train_centres(store, size, cell_count, dimensions)
 
         def assign(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces:
                 piece, vectors = unit_vectors(piece, dimensions)
-                yield piece.append_column("cell", pa.array((vectors @ centres.T).argmax(axis=1), pa.int32()))
+                yield piece.append_column("cell", pa.array(nearest_cells(vectors, centres)))
 
         assigned = store.mapInArrow(assign, f"{store.schema.toDDL()}, cell INT")
         members = self.members.replace(assigned.hint("rebalance", "cell")).read()
@@ -94,36 +95,3 @@ def _visited(questions: DataFrame, choose_cells: CellChooser, dimensions: int) -
 
     asked = questions.select("embedding").where(F.size("embedding") == dimensions)
     return [row.cell for row in asked.mapInArrow(visits, "cell BIGINT").distinct().collect()]
-
-
-def _sample(store: DataFrame, wanted: int, size: int) -> DataFrame:
-    """About ``wanted`` distinct vectors of a store of ``size``, drawn by id, so that they are always the same."""
-    drawn = store.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(size, 1))) < wanted)
-    return drawn.select(F.xxhash64("embedding").alias("lot"), "embedding").dropDuplicates(["lot"])
-
-
-def _train_centres(sample: DataFrame, cell_count: int, dimensions: int) -> np.ndarray:
-    """Unit centres by spherical k-means. The sample is laid out in a fixed order, so that the sums repeat exactly."""
-    with cached(sample.repartition(_TRAINING_TASKS, "lot").sortWithinPartitions("lot")) as training:
-        centres = unit_vectors(training.orderBy("lot").limit(cell_count).toArrow(), dimensions)[1]
-        if not len(centres):
-            return np.eye(1, dimensions)
-        for _ in range(_TRAINING_STEPS):
-            sums = _cell_sums(training, centres)
-            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-            centres = np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres
-
-
-def _cell_sums(training: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """For each centre, the sum of the unit vectors that are nearest to it. Each task returns one matrix."""
-
-    def add_up(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(centres)
-        for piece in pieces:
-            vectors = unit_vectors(piece, centres.shape[1])[1]
-            np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
-        yield pa.record_batch({"sums": [sums.tobytes()]})
-
-    per_task = training.mapInArrow(add_up, "sums BINARY").collect()
-    return sum(np.frombuffer(row.sums).reshape(centres.shape) for row in per_task)

@@ -60,6 +60,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A path with its scheme and from the root. The catalog would take a relative one to start at its own folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def base_name(path: str) -> str:
     """The last element of a path."""
     return path.rstrip("/").rpartition("/")[2]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareline.functions.names import quoted, sql_string
-from fareline.storage import scratch_folder
+from fareline.storage import absolute, scratch_folder
 from fareline.warehouse.partitions import DatePartition
 from fareline.warehouse.table import Table
 
@@ -20,7 +20,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
         self.spark = spark
         self.namespace = namespace
-        place = f"LOCATION {sql_string(location)}" if location else ""
+        place = f"LOCATION {sql_string(absolute(spark, location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} {place}")
 
     @classmethod
@@ -57,4 +57,4 @@ class Warehouse:
                 raise ValueError(f"{full_name} exists and is not an external table")
             # This forgets the definition only: an external table does not own its files.
             self.spark.sql(f"DROP TABLE {full_name}")
-        return catalog.createTable(full_name, path, file_format, schema, **options)
+        return catalog.createTable(full_name, absolute(self.spark, path), file_format, schema, **options)

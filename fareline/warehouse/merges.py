@@ -20,6 +20,12 @@ from fareline.warehouse.partitions import PartitionValue
 from fareline.warehouse.table import Table
 
 
+def append_widening(table: Table, rows: DataFrame, clustered: bool = False) -> Table:
+    """Append all rows, first adding any of their columns that the table lacks. Repeating it appends them again."""
+    table.add_new_columns(rows)
+    return table.append_whole(rows, clustered)
+
+
 def insert_new(
     table: Table,
     rows: DataFrame,

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
+from fareline.concurrency import side_by_side
 from fareline.session import build_session
 from fareline.sources.jdbc import Database
 from fareline.warehouse import Warehouse
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import data_folder
+from tests.support import Query, assert_matches_sql, data_folder
 
 # The tests run much code on few rows, so that their time goes into compiling and into creating small files.
 _FEW_ROWS_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -84,6 +86,26 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def compare_on_all_folders(
+    spark: SparkSession, generated_dir: str, odd_dir: str, empty_dir: str
+) -> Callable[[Query, str], None]:
+    """Compares a query with its SQL on the three data folders, side by side and each in a session of its own."""
+    sessions = {folder: spark.newSession() for folder in (generated_dir, odd_dir, empty_dir)}
+
+    def compare_on(folder: str, query: Query, sql: str) -> None:
+        try:
+            assert_matches_sql(query(sessions[folder], folder), sql, folder)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    def compare(query: Query, sql: str) -> None:
+        side_by_side(spark, *(partial(compare_on, folder, query, sql) for folder in sessions))
+
+    return compare
+
+
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes a setting of the session until the test ends."""

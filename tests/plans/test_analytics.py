@@ -10,7 +10,7 @@ from fareline.plans.analytics import duration_model, expected_sql, queries, ques
 from fareline.plans.analytics.estimates import PICKUP_TIMES
 from fareline.sources.datasets import read_table
 from tests.odd_tables import trip, write_tables
-from tests.support import assert_matches_sql, each_query, plan_of, rows_of, sql_rows, table_of, write_lines
+from tests.support import each_query, plan_of, rows_of, sql_rows, table_of, write_lines
 
 
 @each_query(
@@ -23,8 +23,8 @@ from tests.support import assert_matches_sql, each_query, plan_of, rows_of, sql_
     (queries.longest_trip_hours, expected_sql.LONGEST_TRIP_HOURS),
     (queries.first_trips_by_pickup, expected_sql.FIRST_TRIPS),
 )
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(compare_on_all_folders, query, sql):
+    compare_on_all_folders(query, sql)
 
 
 def test_a_question_reads_only_its_columns_and_pushes_its_filter(spark, generated_dir):

@@ -23,8 +23,8 @@ from tests.support import Stopped, arrow_table, assert_matches_sql, at, each_que
     (queries.replace_time_interval, expected_sql.REPLACED_INTERVALS),
     (queries.extraction_run_changes, expected_sql.CHANGES_BY_RUN),
 )
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(compare_on_all_folders, query, sql):
+    compare_on_all_folders(query, sql)
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ from fareline.operators.frames import literal_rows
 from fareline.quality import checks
 from fareline.quality.freshness import grade_freshness
 from fareline.quality.runs import RESULTS_TABLE, ChecksFailed, record_run
-from fareline.quality.schema_contract import ContractBroken, replace_enforced
+from fareline.quality.schema_contract import ContractBroken, offer, replace_enforced
 from tests.support import at, plan_of, rows_of
 
 COLUMNS = "id INT, zone INT, fare DOUBLE"
@@ -73,6 +73,7 @@ def test_a_refused_write_leaves_the_table_as_it_was(spark, warehouse, columns, b
     with pytest.raises(ContractBroken) as refusal:
         replace_enforced(table, literal_rows(spark, [], columns), COLUMNS)
     assert refusal.value.breaches == [breach]
+    assert rows_of(offer(table, literal_rows(spark, [], columns), COLUMNS)) == [(False, *breach, len(CLEAN))]
     assert rows_of(table.read()) == CLEAN
 
 

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fareline.streaming import expected_sql, queries
-from tests.support import assert_matches_sql, each_query, in_order, rows_of, sql_rows
+from tests.support import each_query, in_order, rows_of, sql_rows
 
 
 @each_query(
@@ -27,8 +27,8 @@ from tests.support import assert_matches_sql, each_query, in_order, rows_of, sql
     (queries.zone_peak_hours, expected_sql.ZONE_PEAK_HOURS),
     (queries.late_rides_by_delay, expected_sql.LATE_RIDES_BY_DELAY),
 )
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(compare_on_all_folders, query, sql):
+    compare_on_all_folders(query, sql)
 
 
 def test_a_topic_that_is_read_in_one_batch_has_no_overdue_rides(spark, data_dir):

@@ -24,6 +24,8 @@ from fareline.operators.frames import literal_rows
 from fareline.sources.datasets import TABLE_COLUMNS, table_path
 from fareline.warehouse import Table
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def data_folder(scale: str) -> str:
     """One of the folders of generated tables, such as ``sf0.01``."""
@@ -110,7 +112,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
-def each_query(*pairs: tuple[Callable[[SparkSession, str], DataFrame], str]):
+def each_query(*pairs: tuple[Query, str]):
     """Parametrize a test by ``query`` and the ``sql`` that states its result."""
     return pytest.mark.parametrize(("query", "sql"), pairs, ids=[query.__name__ for query, _ in pairs])
 
