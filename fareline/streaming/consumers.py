@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.streaming.sinks import Sink
@@ -14,6 +16,9 @@ from fareline.streaming.topics import Start, Topic
 # Receives a micro-batch and its delivery id. After a stop the last batch may come again, under the same id.
 BatchHandler = Callable[[DataFrame, str], object]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -21,12 +26,16 @@ class Consumer:
 
     It stops once the topic is drained, unless ``every`` gives an interval such as "10 seconds" at which to
     keep polling. Started again with the same folder, it goes on where it stopped.
+
+    An aggregate keeps its state in at most ``state_partitions``. Each of them writes a file with every batch,
+    and windows by zone need far fewer than the session's shuffles of whole tables.
     """
 
     topic: Topic
     progress: str
     start: Start = field(default_factory=Start)
     every: str | None = None
+    state_partitions: int = 8
 
     def messages(self, in_order: bool = False) -> DataFrame:
         """The stream of messages. A job that drops late ones needs its batches ``in_order`` of their offsets."""
@@ -47,4 +56,17 @@ class Consumer:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.progress}/checkpoint").start()
+        with _shuffling_into(stream.sparkSession, None if output_mode == "append" else self.state_partitions):
+            return writer.option("checkpointLocation", f"{self.progress}/checkpoint").start()
+
+
+@contextmanager
+def _shuffling_into(spark: SparkSession, most_partitions: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions while a query starts, which is when it copies its settings."""
+    with _ONE_START_AT_A_TIME:
+        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, most_partitions or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -14,12 +14,11 @@ from fareline.operators.frames import cached
 from fareline.operators.lateness import ClosingWindows, closing_offsets, drop_late
 from fareline.streaming.consumers import Consumer
 from fareline.streaming.messages import YELLOW_RIDE
-from fareline.streaming.sinks import Sink
+from fareline.streaming.sinks import Sink, delivery_note, was_delivered
 from fareline.warehouse import Table
 
 TEN_SECOND_WINDOWS = ClosingWindows(size=timedelta(seconds=10), delay=timedelta(seconds=5))
 
-_LAST_DELIVERY = "last_delivery"
 _LAST_CLOSED = "last_closed_window"
 _NONE_CLOSED = -(1 << 62)
 
@@ -52,12 +51,12 @@ class FinalWindows:
             self._close(waiting, newest, {})
 
     def _add_batch(self, rides: DataFrame, delivery: str) -> None:
-        if self.open_windows.recover().notes().get(_LAST_DELIVERY) == delivery:
+        if was_delivered(self.open_windows, delivery):
             return
         closed = self._last_closed()
         with (
             cached(rides.where(F.col("window_no") > closed)) as current,
-            storage.working_folder(self.open_windows.spark, "closings") as folder,
+            storage.working_folder(self.open_windows.spark, "batch") as folder,
         ):
             closings = storage.materialize(closing_offsets(current), "closings", folder)
             newly_closed = closings.agg(F.greatest(F.max("window_no"), F.lit(closed))).first()[0]
@@ -65,13 +64,13 @@ class FinalWindows:
             totals = parts.groupBy("window_no", "pulocationid").agg(
                 F.sum("num_trips").alias("num_trips"), F.sum("total_revenue").alias("total_revenue")
             )
-            with cached(totals):
-                self._close(totals, newly_closed, {_LAST_DELIVERY: delivery})
+            self._close(storage.materialize(totals, "totals", folder), newly_closed, delivery_note(delivery))
 
     def _close(self, totals: DataFrame, last_window: int, notes: dict[str, str]) -> None:
-        """Publish, then save. A publication is named after the saved state, so redoing it after a stop replaces it."""
+        """Publish, then save. A publication is named after its windows, so redoing it after a stop adds nothing."""
         is_closed = F.col("window_no") <= last_window
-        self.published.write(self._for_publishing(totals.where(is_closed)), f"after_{self._last_closed()}")
+        delivery = f"after_{self._last_closed()}_to_{last_window}"
+        self.published.write(self._for_publishing(totals.where(is_closed)), delivery)
         self.open_windows.rewrite(totals.where(~is_closed), notes={**notes, _LAST_CLOSED: str(last_window)})
 
     def _last_closed(self) -> int:

@@ -11,7 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.streaming import relays, sessions, windows
 from fareline.streaming.consumers import Consumer
 from fareline.streaming.final_windows import FinalWindows
-from fareline.streaming.sinks import Destination, LogTable, Sink, SnapshotTable, keyed_sink, log_sink
+from fareline.streaming.sinks import (
+    BY_PICKUP_DATE,
+    BY_WINDOW_DATE,
+    Destination,
+    LogTable,
+    Sink,
+    SnapshotTable,
+    keyed_sink,
+    log_sink,
+)
 from fareline.warehouse import Table, Warehouse
 
 
@@ -33,19 +42,21 @@ Job = Callable[[Warehouse, Consumer], RunningJob]
 
 def ride_events(destination: Destination, consumer: Consumer) -> RunningJob:
     """Store every yellow ride, and keep undecodable messages apart."""
-    events, undecodable = log_sink(destination, "ride_events"), log_sink(destination, "undecodable_messages")
+    events = log_sink(destination, "ride_events", BY_PICKUP_DATE)
+    undecodable = log_sink(destination, "undecodable_messages")
     return RunningJob(relays.pass_through(consumer, events, undecodable), events)
 
 
 def timed_rides(destination: Destination, consumer: Consumer) -> RunningJob:
     """Store the yellow rides that have a pickup time."""
-    events = log_sink(destination, "timed_rides")
+    events = log_sink(destination, "timed_rides", BY_PICKUP_DATE)
     return RunningJob(relays.store_events(consumer, events), events)
 
 
 def quarantine(destination: Destination, consumer: Consumer, stop_at_fault: bool = False) -> RunningJob:
     """Store the yellow messages that have exactly the declared keys. The result is the quarantine of the others."""
-    sound, unsound = log_sink(destination, "sound_rides"), log_sink(destination, "quarantined_messages")
+    sound = log_sink(destination, "sound_rides", BY_PICKUP_DATE)
+    unsound = log_sink(destination, "quarantined_messages")
     return RunningJob(relays.validate_rides(consumer, sound, unsound, stop_at_fault), unsound)
 
 
@@ -101,7 +112,7 @@ def final_windows(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
 
 def final_window_tables(warehouse: Warehouse) -> FinalWindows:
     """The tables of :func:`final_windows`, for closing the remaining windows once the input has ended."""
-    return FinalWindows(LogTable(warehouse, "final_windows"), warehouse.table("open_windows"))
+    return FinalWindows(LogTable(warehouse, "final_windows", BY_WINDOW_DATE), warehouse.table("open_windows"))
 
 
 # The jobs that can write to a database as well as to a warehouse.

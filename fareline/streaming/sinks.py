@@ -15,6 +15,9 @@ from fareline.warehouse import DatePartition, Table, Warehouse
 from fareline.warehouse.merges import delete_insert
 
 BY_WINDOW_DATE = DatePartition("window_date", "window_start")
+BY_PICKUP_DATE = DatePartition("pickup_date", "pickup_datetime")
+
+_LAST_DELIVERY = "last_delivery"
 
 
 class Sink(Protocol):
@@ -30,25 +33,38 @@ class Sink(Protocol):
         """All that is stored."""
 
 
+def delivery_note(delivery: str) -> dict[str, str]:
+    """What to record in a table together with a delivery's rows."""
+    return {_LAST_DELIVERY: delivery}
+
+
+def was_delivered(table: Table, delivery: str) -> bool:
+    """Whether a table already holds a delivery. Only the last one can come again, so only that is remembered."""
+    return table.recover().notes().get(_LAST_DELIVERY) == delivery
+
+
 @dataclass(frozen=True)
 class LogTable:
-    """Appends. Each delivery has a partition of its own, which a second delivery overwrites."""
+    """Appends each delivery once."""
 
     warehouse: Warehouse
     name: str
+    partition_by: DatePartition | None = None
 
     @property
     def table(self) -> Table:
-        return self.warehouse.table(self.name, "delivery")
+        return self.warehouse.table(self.name, self.partition_by)
 
     def prepare(self, like: DataFrame) -> None:
-        self.table.ensure(like.withColumn("delivery", F.lit("")))
+        self.table.ensure(like)
 
     def write(self, rows: DataFrame, delivery: str) -> None:
-        self.table.overwrite(rows.withColumn("delivery", F.lit(delivery)), clustered=True)
+        if not was_delivered(self.table, delivery):
+            # The messages of a batch lie close in time, so they need no gathering by partition.
+            self.table.append_whole(rows, clustered=True, notes=delivery_note(delivery))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("delivery")
+        return self.table.read()
 
 
 @dataclass(frozen=True)
@@ -119,15 +135,9 @@ class DatabaseTable:
         incoming = f"{self.name}_incoming"
         with cached(self._labelled(rows, delivery)) as batch:
             self.database.replace(batch, incoming, **self._options)
-        if self.keys:
-            sides = ((f'{self.name}."{key}"', f'{incoming}."{key}"') for key in self.keys)
-            same_key = " AND ".join(f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in sides)
-            replaced = f"EXISTS (SELECT 1 FROM {incoming} WHERE {same_key})"
-        else:
-            replaced = f"\"delivery\" = '{delivery}'"
-        self.database.execute(
-            f"DELETE FROM {self.name} WHERE {replaced}", f"INSERT INTO {self.name} SELECT * FROM {incoming}"
-        )
+        replaced = self._with_keys_of(incoming) if self.keys else [f"\"delivery\" = '{delivery}'"]
+        deletions = (f"DELETE FROM {self.name} WHERE {condition}" for condition in replaced)
+        self.database.execute(*deletions, f"INSERT INTO {self.name} SELECT * FROM {incoming}")
 
     def read(self) -> DataFrame:
         return self.database.read(self.name).drop("delivery")
@@ -137,6 +147,20 @@ class DatabaseTable:
         # Some databases cannot compare the unbounded text type that Spark would choose.
         return {} if self.keys else {"createTableColumnTypes": "delivery VARCHAR(64)"}
 
+    def _with_keys_of(self, incoming: str) -> list[str]:
+        """Conditions for the stored rows whose key is in the side table: without nulls, and with.
+
+        Databases match nulls only by comparing every pair of rows, so that is left to the few rows that need it.
+        """
+        sides = [(f'{self.name}."{key}"', f'{incoming}."{key}"') for key in self.keys]
+        equal = " AND ".join(f"{old} = {new}" for old, new in sides)
+        alike = " AND ".join(f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in sides)
+        has_null = " OR ".join(f"{old} IS NULL" for old, _ in sides)
+        return [
+            f"EXISTS (SELECT 1 FROM {incoming} WHERE {equal})",
+            f"({has_null}) AND EXISTS (SELECT 1 FROM {incoming} WHERE {alike})",
+        ]
+
     def _labelled(self, rows: DataFrame, delivery: str) -> DataFrame:
         return rows if self.keys else rows.withColumn("delivery", F.lit(delivery))
 
@@ -145,9 +169,11 @@ class DatabaseTable:
 Destination = Warehouse | Database
 
 
-def log_sink(destination: Destination, name: str) -> Sink:
-    """A table to append to."""
-    return DatabaseTable(destination, name) if isinstance(destination, Database) else LogTable(destination, name)
+def log_sink(destination: Destination, name: str, partition_by: DatePartition | None = None) -> Sink:
+    """A table to append to. Only a warehouse partitions it."""
+    if isinstance(destination, Database):
+        return DatabaseTable(destination, name)
+    return LogTable(destination, name, partition_by)
 
 
 def keyed_sink(

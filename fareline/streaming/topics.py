@@ -15,6 +15,8 @@ from fareline.functions.times import Moment, as_datetime, at_time_zone, utc_now,
 from fareline.operators.frames import MIB, literal_rows, spread
 from fareline.sources.datasets import MESSAGE_COLUMNS
 
+_LOWEST_OFFSET = -(1 << 63)
+
 
 @dataclass(frozen=True)
 class Start:
@@ -68,7 +70,7 @@ class FolderTopic:
         messages.select("msg_offset", "logged_at", "payload").write.parquet(self.path, "append")
 
     def publish(self, payloads: DataFrame) -> int:
-        first = self._first_offset(Start("latest"))
+        first = max(self._first_offset(Start("latest")), 0)
         offset = F.monotonically_increasing_id() + first
         self.append(payloads.withColumns({"msg_offset": offset, "logged_at": utc_now()}))
         return self.read().where(F.col("msg_offset") >= first).count()
@@ -91,9 +93,9 @@ class FolderTopic:
 
     def _first_offset(self, start: Start) -> int:
         if start.mode == "earliest":
-            return -(1 << 63)
+            return _LOWEST_OFFSET
         offset = F.col("msg_offset")
-        choices = [F.max(offset) + 1, F.lit(0)]
+        choices = [F.max(offset) + 1, F.lit(_LOWEST_OFFSET)]
         if start.mode == "timestamp":
             choices.insert(0, F.min(F.when(F.col("logged_at") >= wall_clock(start.time), offset)))
         return self.read().agg(F.coalesce(*choices)).first()[0]

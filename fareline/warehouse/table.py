@@ -133,12 +133,13 @@ class Table:
         """
         return self.ensure(rows)._insert(self._arranged(rows, clustered), overwrite=False)
 
-    def append_whole(self, rows: DataFrame, clustered: bool = False) -> Table:
+    def append_whole(self, rows: DataFrame, clustered: bool = False, notes: Mapping[str, str] | None = None) -> Table:
         """Like :meth:`append`, but a stop leaves none of the rows or, after :meth:`recover`, all of them.
 
-        The rows are written beside the table, and their files are then moved into it.
+        The rows are written beside the table, and their files are then moved into it. The ``notes`` are recorded
+        in the very step from which on the append counts as done.
         """
-        return self.ensure(rows)._through_copy(self._arranged(rows, clustered), replaced=None, notes={})
+        return self.ensure(rows)._through_copy(self._arranged(rows, clustered), replaced=None, notes=notes or {})
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> Table:
         """Empty and refill the partitions into which ``rows`` fall, or the whole of an unpartitioned table."""

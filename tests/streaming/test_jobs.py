@@ -114,6 +114,16 @@ def test_a_backlog_is_cut_into_batches_wherever_order_allows(spark, warehouse, f
     assert [batch.numInputRows for batch in running.query.recentProgress if batch.numInputRows] == batch_sizes
 
 
+def test_state_is_kept_in_few_partitions_and_the_session_keeps_its_own(spark, warehouse, feed, setting):
+    setting("spark.sql.shuffle.partitions", "500")
+    feed.send(yellow(0))
+    consumer = feed.new_consumer()
+    running = jobs.zone_revenue(warehouse, consumer)
+    assert values_of(running.wait(), "num_trips") == [1]
+    assert running.query.lastProgress.stateOperators[0].numShufflePartitions == consumer.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_polling_consumer_keeps_its_table_current(warehouse, feed):
     running = jobs.timed_rides(warehouse, feed.new_consumer(every="100 milliseconds"))
     try:

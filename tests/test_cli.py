@@ -78,7 +78,7 @@ def test_a_streaming_job_writes_to_a_database_unless_it_needs_a_warehouse(run, d
 def test_final_windows_are_closed_once_the_input_has_ended(run, warehouse, tmp_path, odd_dir):
     assert run("stream", table_path(odd_dir, "ride_messages"), tmp_path / "progress", "final-windows") == 0
     assert run("close-windows") == 0
-    assert_matches_sql(warehouse.table("final_windows").read().drop("delivery"), ON_TIME_WINDOWS, odd_dir)
+    assert_matches_sql(warehouse.table("final_windows").read().drop("window_date"), ON_TIME_WINDOWS, odd_dir)
 
 
 def test_brands_are_ranked(run, warehouse, tmp_path, odd_dir):
