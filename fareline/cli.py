@@ -127,7 +127,8 @@ def _check_report(warehouse: Warehouse, options: Namespace) -> CheckedRun:
 
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
     """Send the trips of Parquet files to a topic."""
-    trips, topic = warehouse.spark.read.parquet(options.trips), topic_at(warehouse.spark, options.topic)
+    trips = warehouse.spark.read.parquet(options.trips)
+    topic = topic_at(warehouse.spark, options.topic)
     publish_trips(trips, FORMATS[options.service], topic, warehouse.table(f"unsent_{options.service}_trips"))
 
 

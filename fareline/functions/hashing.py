@@ -26,9 +26,9 @@ def row_hash_binary(fields: Sequence[StructField], separator: str = "") -> Colum
     return F.unhex(row_hash_hex(fields, separator))
 
 
-def surrogate_key(columns: Sequence[str]) -> Column:
+def surrogate_key(columns: Sequence[Column | str]) -> Column:
     """32 hex characters that identify a combination of values. Null differs from empty text."""
-    marked = (F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in columns)
+    marked = (F.coalesce(F.concat(F.lit("="), F.call_function("string", value)), F.lit("")) for value in columns)
     return F.md5(F.concat_ws("\x1f", *marked))
 
 

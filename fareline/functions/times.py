@@ -67,6 +67,11 @@ def epoch_millis(time: Column) -> Column:
     return _whole_units(time, "INTERVAL '0.001' SECOND") + _FIRST_SECOND * 1000
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970, reading the time as UTC."""
+    return _whole_units(time, "INTERVAL '0.000001' SECOND") + _FIRST_SECOND * 1_000_000
+
+
 def from_epoch_millis(millis: Column) -> Column:
     """The UTC wall-clock time of epoch milliseconds; null outside the years 1 to 9999."""
     in_calendar = millis.between(_FIRST_SECOND * 1000, _LAST_SECOND * 1000 + 999)

@@ -35,7 +35,8 @@ class ClosingWindows:
 
     def assign(self, events: DataFrame, time: str) -> DataFrame:
         """Add each event's own ``window_no`` and the newest window that it closes, ``closes_no``."""
-        millis, size = epoch_millis(F.col(time)), self.size // _MILLISECOND
+        millis = epoch_millis(F.col(time))
+        size = self.size // _MILLISECOND
         closes = floor_divide(millis - self.delay // _MILLISECOND, size) - 1
         return events.withColumns({"window_no": floor_divide(millis, size), "closes_no": closes})
 

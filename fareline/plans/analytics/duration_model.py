@@ -23,7 +23,8 @@ _LINE = "line"
 
 def plausible_trips(yellow: DataFrame) -> DataFrame:
     """The model's inputs and the ``actual_minutes`` of the trips with a plausible distance and duration."""
-    pickup, distance = F.col("tpep_pickup_datetime"), F.col("trip_distance")
+    pickup = F.col("tpep_pickup_datetime")
+    distance = F.col("trip_distance")
     minutes = seconds_between(pickup, F.col("tpep_dropoff_datetime")) / 60
     plausible = (distance > 0) & (distance < LONGEST_MILES) & minutes.between(SHORTEST_MINUTES, LONGEST_MINUTES)
     return yellow.where(plausible).select(

@@ -45,7 +45,8 @@ def distinct_routes(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def duration_quantiles(yellow: DataFrame) -> DataFrame:
     """Per pickup zone: the trips, and estimates of their median, 90th and 99th percentile duration."""
-    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    pickup = F.col("tpep_pickup_datetime")
+    dropoff = F.col("tpep_dropoff_datetime")
     levels = [percent / 100 for percent in _PERCENTILES]
     quantiles = F.percentile_approx(seconds_between(pickup, dropoff), levels, _QUANTILE_ACCURACY)
     named = (quantiles[place].alias(f"p{percent}_seconds") for place, percent in enumerate(_PERCENTILES))

@@ -82,8 +82,9 @@ def pickups_by_file(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table and ``file_month``: the rows picked up before that month, in it, after it, or at no known time."""
 
     def count(name: str, raw: DataFrame) -> DataFrame:
-        month, file_month = month_of(F.col(PICKUP_COLUMNS[name])), F.col("file_month")
-        return raw.groupBy(F.lit(name).alias("source_name"), file_month).agg(
+        month = month_of(F.col(PICKUP_COLUMNS[name]))
+        file_month = month_of(F.col("file_month"))
+        return raw.groupBy(F.lit(name).alias("source_name"), "file_month").agg(
             F.count_if(month < file_month).alias("earlier_rows"),
             F.count_if(month == file_month).alias("own_month_rows"),
             F.count_if(month > file_month).alias("later_rows"),

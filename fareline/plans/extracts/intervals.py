@@ -19,7 +19,9 @@ from fareline.quality.runs import CheckedRun, evaluated, record_run
 from fareline.warehouse import DatePartition, Table, Warehouse
 from fareline.warehouse.merges import replace_interval
 
-PAYMENTS, STAGED, REPORT = "payment_lookup", "staged_trips", "trips_report"
+PAYMENTS = "payment_lookup"
+STAGED = "staged_trips"
+REPORT = "trips_report"
 
 # The service is no part of the key: a trip that was extracted under both services is still one trip.
 EXTRACT_KEY = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "fare_amount")

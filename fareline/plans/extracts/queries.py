@@ -60,7 +60,8 @@ def replace_time_interval(
     withdrawn: tuple[Moment, Moment] = ("2022-01-05", "2022-01-08"),
 ) -> DataFrame:
     """The first extraction, after one pickup range is refreshed from the last extraction and another is emptied."""
-    extracts, run = read_table(spark, data_dir, "trip_extracts"), F.col("extracted_at")
+    extracts = read_table(spark, data_dir, "trip_extracts")
+    run = F.col("extracted_at")
     first, last = (extracts.where(run == extracts.select(pick(run)).scalar()) for pick in (F.min, F.max))
     table = Warehouse.scratch(spark).table("trips", DatePartition("pickup_date", "pickup_datetime")).replace(first)
     replace_interval(table, last, "pickup_datetime", *refreshed)

@@ -55,7 +55,8 @@ def checked_lines(service: str, strict: bool) -> str:
 def loaded_trips(service: str, strict: bool, files: str = "true") -> str:
     """A service's table after loading the ``files`` in name order."""
     names = list(_field_types(service, strict))
-    amounts = [rf"regexp_replace(({name} + 0)::VARCHAR, '\.0$', '')" for name in ("fare_amount", "trip_distance")]
+    plain = r"regexp_replace({}::VARCHAR::DECIMAL(38, 18)::VARCHAR, '\.?0+$', '')"
+    amounts = [plain.format(name) for name in ("fare_amount", "trip_distance")]
     row_hash = f"md5(concat({', '.join([*names[:3], 'pulocationid', 'dolocationid', *(amounts if strict else [])])}))"
     return f"""
     SELECT {row_hash if strict else f"unhex({row_hash})"} AS unique_row_id, file_name AS filename, {", ".join(names)}

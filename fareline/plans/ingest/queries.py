@@ -70,7 +70,8 @@ def repartition_trip_month(spark: SparkSession, data_dir: str, files_per_month:
 
 def rows_by_source_file(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = FILE_PREFIXES) -> DataFrame:
     """Load all yellow and green CSV lines, then count the loaded rows by the start of their file's name."""
-    warehouse, lines = Warehouse.scratch(spark), read_table(spark, data_dir, "trip_csv_lines")
+    warehouse = Warehouse.scratch(spark)
+    lines = read_table(spark, data_dir, "trip_csv_lines")
 
     def loaded(service: str) -> DataFrame:
         load = TripLoad(warehouse, service, TOLERANT)
@@ -135,7 +136,8 @@ def project_product_fields(
 
 def avg_price_by_brand(spark: SparkSession, data_dir: str, fields: Sequence[str] = products.KEPT_FIELDS) -> DataFrame:
     """The stored ranking of brands by mean price."""
-    documents, json_folder = read_table(spark, data_dir, "product_documents"), scratch_folder(spark, "json")
+    documents = read_table(spark, data_dir, "product_documents")
+    json_folder = scratch_folder(spark, "json")
     return products.load_brand_prices(Warehouse.scratch(spark), documents, f"{json_folder}/products", fields)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from fareline.operators.frames import literal_rows
 from fareline.operators.joins import join_lookup
 from fareline.sources.parquet_files import file_size_stats
 from fareline.warehouse import DatePartition, Table, Warehouse
+from fareline.warehouse.partitions import partition_filter
 
 BY_DROPOFF_DATE = DatePartition("dropoff_date", "tpep_dropoff_datetime")
 
@@ -35,18 +39,28 @@ def repartition_months(spark: SparkSession, source: str, target: str, files_per_
     if files_per_month < 1:
         raise ValueError("a month needs at least one file")
     trips = spark.read.parquet(source)
-    counts = trips.groupBy("file_month").count().collect()
-    first_tasks = ((month, at * files_per_month) for at, (month, _) in enumerate(counts))
-    months = literal_rows(spark, first_tasks, "file_month DATE, first_task INT")
+    month_rows = dict(trips.groupBy("file_month").count().collect())
+    arranged = _one_task_per_file(trips, month_rows, files_per_month)
+    arranged.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", "file_month")
+
+    rewritten = partition_filter(trips.schema["file_month"], [str(month) for month in month_rows])
+    return file_size_stats(spark.read.schema(trips.schema).parquet(target).where(rewritten), "file_month")
+
+
+def _one_task_per_file(trips: DataFrame, month_rows: Mapping[date, int], files_per_month: int) -> DataFrame:
+    """Share each month of a file scan evenly between tasks of its own: by lot, or in turn if it is small."""
+    plans = (
+        (month, place * files_per_month, rows < _EVEN_BY_CHANCE_ROWS * files_per_month)
+        for place, (month, rows) in enumerate(month_rows.items())
+    )
+    months = literal_rows(trips.sparkSession, plans, "file_month DATE, first_task INT, is_small BOOLEAN")
 
     # Hashing a row's place in its file, not its values, spreads repeated rows and is stable under retries.
     placed = trips.withColumn("lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    small = F.col("file_month").isin([month for month, rows in counts if rows < _EVEN_BY_CHANCE_ROWS * files_per_month])
-    dealt = placed.where(small).withColumn("lot", F.row_number().over(Window.partitionBy("file_month").orderBy("lot")))
-    drawn = join_lookup(dealt.unionByName(placed.where(~small)), months, "file_month")
-    task = (F.col("first_task") + F.pmod("lot", F.lit(files_per_month))).cast("int")
-    arranged = drawn.repartitionById(max(len(counts), 1) * files_per_month, task).select(trips.columns)
-    arranged.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", "file_month")
+    large = join_lookup(placed, months.where("NOT is_small"), "file_month", "inner")
+    small = join_lookup(placed, months.where("is_small"), "file_month", "inner")
+    dealt = small.withColumn("lot", F.row_number().over(Window.partitionBy("file_month").orderBy("lot")))
 
-    written = spark.read.schema(trips.schema).parquet(target)
-    return file_size_stats(written.where(F.col("file_month").isin([month for month, _ in counts])), "file_month")
+    task = (F.col("first_task") + F.pmod("lot", F.lit(files_per_month))).cast("int")
+    task_count = max(len(month_rows), 1) * files_per_month
+    return large.unionByName(dealt).repartitionById(task_count, task).select(trips.columns)

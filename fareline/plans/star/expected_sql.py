@@ -45,7 +45,7 @@ FROM fhv_tripdata WHERE dispatching_base_num IS NOT NULL"""
 DEV_MONTH_TRIPS = f"SELECT * FROM ({STAGED_TRIPS}) WHERE strftime(pickup_datetime, '%Y-%m') = '2019-01'"
 
 ENRICHED_TRIPS = f"""
-SELECT md5(concat('=' || service_type, chr(31), '=' || vendor_id, chr(31), '=' || pickup_datetime, chr(31),
+SELECT md5(concat('=' || service_type, chr(31), '=' || vendor_id, chr(31), '=' || epoch_us(pickup_datetime), chr(31),
         '=' || pickup_location_id)) AS trip_id,
     vendor_id, service_type, trip.* EXCLUDE (vendor_id, service_type, payment_type),
     ifnull(trip.payment_type, 0) AS payment_type,

@@ -58,7 +58,8 @@ def fct_trips_incremental(spark: SparkSession, data_dir: str, first_run: Moment
 
 def fct_trips_full_refresh(spark: SparkSession, data_dir: str, first_run: Moment = "2020-01-01") -> DataFrame:
     """Per service and month, how many late trips a full refresh recovers that incremental runs had missed."""
-    warehouse, group = Warehouse.scratch(spark), ["service_type", "pickup_month"]
+    warehouse = Warehouse.scratch(spark)
+    group = ["service_type", "pickup_month"]
 
     def stored_trips(name: str) -> DataFrame:
         return fact_table(warehouse).scan().groupBy(group).agg(F.count("*").alias(name))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.hashing import surrogate_key
-from fareline.functions.times import minute_boundaries
+from fareline.functions.times import epoch_micros, minute_boundaries
 from fareline.operators.dedup import keep_first
 from fareline.operators.joins import join_lookup
 from fareline.operators.unions import union_all
@@ -80,9 +80,11 @@ def enrich_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Add ``trip_id`` and the payment description. A trip without a payment code gets code 0."""
     names = payments.selectExpr("payment_type_id AS payment_type", "payment_type_name")
     named = join_lookup(with_payment_code(trips), names, "payment_type")
+    # Writing a time as text would cost more than hashing it.
+    identity = [epoch_micros(F.col(name)) if name == "pickup_datetime" else name for name in TRIP_KEY]
     leading = ("vendor_id", "service_type")
     return named.select(
-        surrogate_key(TRIP_KEY).alias("trip_id"),
+        surrogate_key(identity).alias("trip_id"),
         *leading,
         *(name for name in trips.columns if name not in leading),
         F.coalesce("payment_type_name", F.lit("Unknown")).alias("payment_type_description"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareline.functions.text import is_blank
 from fareline.operators.json_records import STRICT_JSON
 from fareline.operators.unions import union_diagonal
+from fareline.storage import escaped
 
 
 def scan_json(spark: SparkSession, path: str, columns: str | None = None, multi_line: bool | None = None) -> DataFrame:
@@ -37,5 +38,5 @@ def _files_by_kind(spark: SparkSession, path: str) -> dict[bool, list[str]]:
     unfinished = first.rlike(r"^\s*(\[|\{\s*$)") & F.try_parse_json(first).isNull()
     files = {}
     for file, spans_lines in lines.groupBy("file_path").agg(unfinished).collect():
-        files.setdefault(spans_lines, []).append(unquote(file))
+        files.setdefault(spans_lines, []).append(escaped(unquote(file)))
     return files

@@ -115,7 +115,8 @@ def read_pages(source: PageSource, first_page: int = 1) -> PagedRecords:
         answers.append(materialize(_parsed(source.fetch(open_feeds, pages)), "pages"))
         stops = materialize(_first_stops(open_feeds, answers[-1], pages.start), "stops")
         endings.append(stops.where(F.col("end_page") < pages.stop))
-        open_feeds, next_page = stops.where(F.col("end_page") == pages.stop).select("feed_id"), pages.stop
+        open_feeds = stops.where(F.col("end_page") == pages.stop).select("feed_id")
+        next_page = pages.stop
 
     ends = union_all(endings)
     taken = join_lookup(union_all(answers), ends, "feed_id", "inner").where("page_no < end_page")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fareline.concurrency import side_by_side
 from fareline.operators.frames import MIB
 from fareline.operators.unions import union_diagonal
-from fareline.storage import base_name, matching_paths
+from fareline.storage import base_name, escaped, matching_paths
 
 
 def scan_layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
@@ -20,6 +20,7 @@ def scan_layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
 
     Spark's own schema merging gives up when a column has two types, so one footer per path is read instead.
     """
+    paths = [escaped(path) for path in paths]
     scans = side_by_side(spark, *(partial(spark.read.parquet, path) for path in paths))
     paths_by_schema = defaultdict(list)
     for path, scan in zip(paths, scans, strict=True):

@@ -5,6 +5,7 @@ Files are handled through Hadoop's file system layer, so a path may name any sto
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -60,6 +61,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def escaped(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """A path with its scheme and from the root. The catalog would take a relative one to start at its own folder."""
     file_system, path = _resolve(spark, location)
@@ -98,10 +104,10 @@ def move_data_files(spark: SparkSession, source: str, target: str) -> None:
 
     Nothing in ``target`` is replaced: Spark gives every file a name of its own.
     """
-    present = {base_name(path) for path in matching_paths(spark, f"{target}/*=*")}
+    present = {base_name(path) for path in matching_paths(spark, f"{escaped(target)}/*=*")}
     file_system, folder = _resolve(spark, target)
     file_system.mkdirs(folder)
-    for path in matching_paths(spark, f"{source}/[^_.]*"):
+    for path in matching_paths(spark, f"{escaped(source)}/[^_.]*"):
         name = base_name(path)
         if name in present:
             move_data_files(spark, path, f"{target}/{name}")

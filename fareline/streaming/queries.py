@@ -93,7 +93,8 @@ def stream_drop_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two independent consumers of the yellow topic have stored, and the trips and revenue in it."""
-    warehouse, topic = Warehouse.scratch(spark), _yellow_topic(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    topic = _yellow_topic(spark, data_dir)
     events, hourly = (job(warehouse, _new_consumer(topic)) for job in (jobs.timed_rides, jobs.zone_revenue))
 
     def account(name: str, rows: DataFrame) -> DataFrame:

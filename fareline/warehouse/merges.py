@@ -102,7 +102,7 @@ def load_incremental(
     if full_refresh or not table.exists() or table.is_half_built() or not table.recover().has_files():
         return table.replace(rows, clustered)
     table.add_new_columns(rows)
-    newest = table.read().agg(F.max(column(time_column)).cast("string")).first()[0]
+    newest = _newest_time(table, time_column)
     if newest is None:
         return delete_insert(table, rows, keys)
 
@@ -113,6 +113,19 @@ def load_incremental(
     return delete_insert(table, newer, keys)
 
 
+def _newest_time(table: Table, time_column: str) -> str | None:
+    """The greatest stored time as text. Of a table partitioned by it, normally only the last partition is read."""
+
+    def newest_in(partitions: Collection[PartitionValue] | None) -> str | None:
+        return table.read(partitions).agg(F.max(column(time_column)).cast("string")).first()[0]
+
+    if not (table.dates and table.dates.time_column == time_column):
+        return newest_in(None)
+    # Years beyond 9999 are written with a plus sign, which as text would come first.
+    in_order = sorted(filter(None, table.partitions()), key=lambda day: (int(day[:-6]), day[-5:]))
+    return newest_in(in_order[-1:]) or newest_in(None)
+
+
 def _replace_keys(table: Table, rows: DataFrame, offered: DataFrame, keys: Sequence[str]) -> Table:
     """Keys and partitions are taken from ``offered``, which has the keys of ``rows`` but may cost less."""
     if not table.ensure(rows).has_files():

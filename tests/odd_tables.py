@@ -180,6 +180,8 @@ def _trips() -> list[dict]:
         trip(None, None, vendorid=4),
         trip(None, 3, month="2020-01", vendorid=2),
         trip("1969-12-31 23:59:59.500000", 0.02, month="2019-02"),
+        trip("2019-10-20", file_month=date(2019, 10, 15)),
+        trip("2019-10-21", month="0001-01"),
         trip("2019-12-31 20:00:00", -90, store_and_fwd_flag=" "),
         trip("2019-12-31 20:00:00", month="2020-01", vendorid=2),
         trip("2020-02-02 00:00:59", 1 / 30, pulocationid=999, dolocationid=0, tip_amount=NAN, store_and_fwd_flag=""),
@@ -211,6 +213,7 @@ def _csv_lines() -> list[dict]:
             {"fare_amount": "10.00", "trip_distance": "2.50"},
             {"fare_amount": ".50"},
             {"fare_amount": "10000000", "trip_distance": "0.0005"},
+            {"fare_amount": "0.00000001"},
             {"fare_amount": "-0", "trip_distance": "7."},
             {"pickup": CLOCK_CHANGES[0], "vendorid": '"2"', "store_and_fwd_flag": '"a, ""b"""'},
             {"pickup": "", "vendorid": " 2 ", "fare_amount": '""'},
@@ -240,7 +243,7 @@ def _csv_lines() -> list[dict]:
             f"{service}_tripdata_2020-12_000.csv": [header, csv_line(header, vendorid="3"), csv_line(header)],
             f"{service}_tripdata_2021-01_000.csv": [header, *body(header)],
             f"{service}_tripdata_2021-03_000.csv": [header.lower(), *body(header)[::2], collision],
-            f"{service}_tripdata_2021-03_001 (50%).csv": [None, csv_line(header, vendorid="5")],
+            f"{service}_tripdata_2021-03_001 (50%) [a].csv": [None, csv_line(header, vendorid="5")],
             f"{service}_tripdata_2021-07_000.csv": [header + ",airport_fee", csv_line(header, vendorid="6") + ",1"],
             f"{service}_tripdata_2021-07_001.csv": [header],
         }

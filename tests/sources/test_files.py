@@ -47,7 +47,7 @@ def test_a_lookup_is_text_unless_types_are_declared_or_inferred(spark, tmp_path)
 def test_lines_are_numbered_although_files_are_read_in_blocks(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "200")
     lines = [f"line {number}" for number in range(1, 121)]
-    names = ("a_tripdata_1 + 50%.csv", "b_tripdata_1.csv", "c_tripdata_1.csv")
+    names = ("a_tripdata_1 + 50% [a]{b}*.csv", "b_tripdata_1.csv", "c_tripdata_1.csv")
     paths = [write_lines(tmp_path / names[0], *lines), write_lines(tmp_path / f"{names[1]}.gz", *lines)]
     for part, some in enumerate((lines[:70], lines[70:])):
         write_lines(tmp_path / names[2] / f"part-{part}.csv", *some)
@@ -60,7 +60,7 @@ def test_lines_are_numbered_although_files_are_read_in_blocks(spark, tmp_path, s
 
 def test_drifting_parquet_files_read_as_one_table(spark, tmp_path):
     pq.write_table(pa.table({"vendor": [1], "riders": [2]}), tmp_path / "1.parquet")
-    pq.write_table(pa.table({"Riders": [2.5], "VENDOR": [2], "fee": [0.75]}), tmp_path / "2.parquet")
+    pq.write_table(pa.table({"Riders": [2.5], "VENDOR": [2], "fee": [0.75]}), tmp_path / "[2].parquet")
     trips = scan_parquet_by_name(spark, f"{tmp_path}/*.parquet")
     assert trips.dtypes == [("vendor", "bigint"), ("riders", "double"), ("fee", "double")]
     assert rows_of(trips) == [(1, 2.0, None), (2, 2.5, 0.75)]
@@ -77,7 +77,7 @@ def test_json_is_read_by_line_or_as_an_indented_array(spark, tmp_path):
 
 def test_a_folder_may_mix_json_lines_and_indented_values(spark, tmp_path):
     # The first of these lines is cut on purpose.
-    write_lines(tmp_path / "lines 50%.json", '{"price": 9, "bra', '{"price": 1}', '{"price": 2}')
+    write_lines(tmp_path / "lines [50%].json", '{"price": 9, "bra', '{"price": 1}', '{"price": 2}')
     write_lines(tmp_path / "array.json", "", '[{"price": 3}', ', {"price": 4}]')
     write_lines(tmp_path / "object.json", "{", '  "price": 5', "}")
     write_lines(tmp_path / "empty.json")

@@ -80,6 +80,12 @@ def test_an_incremental_table_without_any_time_takes_everything(spark, warehouse
     assert notes(load_incremental(table, trips(spark, (1, None, "b"), (2, "01", "c")), ["id"], "time")) == "bc"
 
 
+def test_an_emptied_last_partition_does_not_hide_the_newest_row(spark):
+    table = replace_interval(stored(spark), trips(spark), "time", "2022-01-03", "2022-01-04")
+    batch = trips(spark, (4, "02 22:59", "x"), (5, "02 23:01", "y"))
+    assert notes(load_incremental(table, batch, ["id", "time"], "time")) == "abcey"
+
+
 LOADS = {
     "insert": (lambda table, rows: insert_new(table, rows, "id"), "abcdey"),
     "upsert": (lambda table, rows: upsert(table, rows, ["id"]), "adexy"),
