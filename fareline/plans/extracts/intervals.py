@@ -8,14 +8,15 @@ from datetime import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.concurrency import side_by_side
 from fareline.functions.times import Moment, as_datetime, date_of, in_interval
 from fareline.operators.dedup import keep_latest
 from fareline.operators.joins import join_lookup
 from fareline.operators.unions import union_all
 from fareline.plans.extracts.landing import BY_PICKUP_MONTH, ingest_months, landing_table, scan_month_range
 from fareline.plans.ingest.lookups import payment_checks
-from fareline.quality.checks import Check, CustomSql, non_negative, not_null, run_checks
-from fareline.quality.runs import CheckedRun, evaluated, record_run
+from fareline.quality.checks import Check, CustomSql, non_negative, not_null
+from fareline.quality.runs import CheckedRun, check_stored, record_run
 from fareline.warehouse import DatePartition, Table, Warehouse
 from fareline.warehouse.merges import replace_interval
 
@@ -107,7 +108,8 @@ def check_tables(
     warehouse: Warehouse, start: Moment, end: Moment, names: Iterable[str] = (PAYMENTS, STAGED, REPORT)
 ) -> CheckedRun:
     """Run the declared checks on tables as they are stored, without loading any. The run's output is the report."""
-    results = union_all(_check_table(warehouse, name, start, end) for name in names)
+    checks = declared_checks(start, end)
+    results = check_stored(warehouse, {name: checks[name] for name in names})
     return record_run(warehouse, "interval_checks", results, report_table(warehouse).read())
 
 
@@ -119,14 +121,26 @@ def process_interval(
     end: Moment,
     full_refresh: bool = False,
 ) -> CheckedRun:
-    """Store the payment lookup, then stage and report an interval of landed trips, checking each table in turn."""
+    """Store the payment lookup, then stage and report an interval of landed trips.
+
+    Each table is checked once it is loaded. A violation does not stop the run, so the next load goes on meanwhile.
+    """
+    checks = declared_checks(start, end)
+
+    def check(name: str) -> DataFrame:
+        return check_stored(warehouse, {name: checks[name]})
+
     stored_payments = warehouse.store(PAYMENTS, payments)
-    results = [evaluated(_check_table(warehouse, PAYMENTS, start, end))]
-    stage_interval(warehouse, landed, stored_payments, start, end, full_refresh)
-    results.append(evaluated(_check_table(warehouse, STAGED, start, end)))
-    report = report_days(warehouse, start, end, full_refresh)
-    results.append(_check_table(warehouse, REPORT, start, end))
-    return record_run(warehouse, "interval_report", union_all(results), report)
+    payment_results, _ = side_by_side(
+        warehouse.spark,
+        lambda: check(PAYMENTS),
+        lambda: stage_interval(warehouse, landed, stored_payments, start, end, full_refresh),
+    )
+    staging_results, report = side_by_side(
+        warehouse.spark, lambda: check(STAGED), lambda: report_days(warehouse, start, end, full_refresh)
+    )
+    results = union_all([payment_results, staging_results, check(REPORT)])
+    return record_run(warehouse, "interval_report", results, report)
 
 
 def run_interval(
@@ -149,10 +163,6 @@ def run_interval(
     return process_interval(warehouse, landed, payments, start, end, full_refresh)
 
 
-def _check_table(warehouse: Warehouse, name: str, start: Moment, end: Moment) -> DataFrame:
-    return run_checks(name, warehouse.table(name).scan(), declared_checks(start, end)[name])
-
-
 def _load(table: Table, rows: DataFrame, start: Moment, end: Moment, full_refresh: bool) -> DataFrame:
     if full_refresh:
         return table.replace(rows).read()
