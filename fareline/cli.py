@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.plans.audits import findings
 from fareline.plans.extracts import intervals
 from fareline.plans.ingest import csv_loads, lookups, paged_rides, products
+from fareline.plans.ingest.csv_layouts import STRICT, TOLERANT
 from fareline.plans.ingest.database import load_database
 from fareline.plans.ingest.raw_tables import filled_columns, load_raw_tables
 from fareline.plans.star.build import build_models, row_counts
@@ -69,7 +70,8 @@ def _load_month(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Merge the CSV files of a range of months, and account for their lines."""
-    counts = csv_loads.backfill_months(warehouse, options.folder, options.services, options.first, options.last)
+    rules = STRICT if options.strict else TOLERANT
+    counts = csv_loads.backfill_months(warehouse, options.folder, options.services, options.first, options.last, rules)
     return counts.orderBy("file_name")
 
 
@@ -187,10 +189,11 @@ def _add_load_commands(add: ParserMaker) -> None:
     load_month.add_argument("service", choices=_CABS)
     load_month.add_argument("year", type=int)
     load_month.add_argument("month", type=int)
-    load_month.add_argument("--in-place", action="store_true", help="through an external table, into day partitions")
+    load_month.add_argument("--in-place", action="store_true", help="through an external table, with tolerant rules")
 
     backfill = add("backfill", _backfill, folder=csv_folder, first="a month as yyyy-MM", last="the last month")
     backfill.add_argument("--services", nargs="+", choices=_CABS, default=_CABS)
+    backfill.add_argument("--strict", action="store_true", help="under the rules of load-month without --in-place")
 
     convert = add("convert", _convert, folder=csv_folder, parquet_folder="where converted months are kept")
     convert.add_argument("--services", nargs="+", default=(*_CABS, "fhv"))

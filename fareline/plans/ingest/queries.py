@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,7 @@ def rows_by_source_file(spark: SparkSession, data_dir: str, prefixes: Sequence[s
     lines = read_table(spark, data_dir, "trip_csv_lines")
 
     def loaded(service: str) -> DataFrame:
-        load = TripLoad(warehouse, service, TOLERANT)
+        load = TripLoad(warehouse, service, replace(TOLERANT, grain="month"))
         load.from_lines(lines)
         return load.target.read().select("filename")
 

@@ -97,7 +97,7 @@ class Table:
             return self.recover()
         layout = f"PARTITIONED BY ({quoted(self.partition_column)})" if self.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.full_name} ({self._with_partition(like).schema.toNullable().toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({self._with_partition(like).schema.toNullable().toDDL()}) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
         )
         return self

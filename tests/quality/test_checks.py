@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.concurrency import side_by_side
 from fareline.operators.frames import literal_rows
 from fareline.quality import checks
 from fareline.quality.freshness import grade_freshness
@@ -49,6 +50,15 @@ def test_a_run_is_recorded_whole_and_fails_on_any_violation(spark, warehouse):
     assert rows_of(history) == [("clean", "passed", 8, 8), ("faulty", "failed", 8, 7)]
 
 
+def test_jobs_can_record_their_runs_at_the_same_time(spark, warehouse):
+    def run():
+        record_run(warehouse, "job", checks.run_checks("numbers", spark.range(1), [checks.not_null("id")]))
+
+    run()
+    side_by_side(spark, *[run] * 6)
+    assert warehouse.table(RESULTS_TABLE).read().agg(F.count("*"), F.count_distinct("run_id")).first() == (7, 7)
+
+
 def test_a_custom_query_without_an_answer_fails(spark):
     check = checks.CustomSql("id", "SELECT max(id) FROM {table}")
     assert rows_of(checks.run_checks("trips", spark.range(0), [check]), "passed") == [(False,)]
