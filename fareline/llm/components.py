@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.steps import saved
+from fareline.llm.steps import saved, splittable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def component_of(rows: DataFrame, components: DataFrame, node: str) -> DataFrame
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+    return splittable(links.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from fareline.functions.names import column
 from fareline.llm.arrays import changes, merge_intervals, offsets_of, owners, ranges, runs, scramble
 from fareline.llm.postings import shared_postings
 from fareline.llm.spans import replace_spans
-from fareline.llm.steps import for_whole_documents, saved
+from fareline.llm.steps import for_whole_documents, saved, splittable
 from fareline.llm.texts import SHINGLE_WORDS, code_points, shingles, small_batches, text_or_empty
 from fareline.operators.joins import join_lookup
 
@@ -267,7 +267,7 @@ def _exact_leftovers(findings: DataFrame, width: int) -> DataFrame:
     """The shortest passages that no candidate accounted for and that an earlier document has word for word."""
     left = findings.select("doc_id", "start", F.posexplode("leftovers").alias("step", "content"))
     firsts = left.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    copies = left.join(firsts.where(F.col("source_id") < F.col("last_id")), "content")
+    copies = left.join(splittable(firsts.where(F.col("source_id") < F.col("last_id"))), "content")
     start = F.col("start") + F.col("step")
     return copies.where(F.col("doc_id") > F.col("source_id")).select(
         "doc_id", start.alias("start"), (start + width).alias("end"), "source_id"

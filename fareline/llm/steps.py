@@ -30,6 +30,15 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back to the rows that it sums up, where a key may be hot.
+
+    Spark splits a hot key only between two shuffles that serve just the join, and it would run this join in the
+    tasks of the aggregate. Passing the columns through a generator hides that they are partitioned already.
+    """
+    return summary.select(F.inline(F.array(F.struct("*"))))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session wants after a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.names import column
 from fareline.llm.components import component_of, connected_components
-from fareline.llm.steps import saved
+from fareline.llm.steps import saved, splittable
 
 MIN_PIVOTS, MAX_PIVOTS = 4, 1024
 _ROUNDING_ALLOWANCE = 1e-6
@@ -66,7 +66,7 @@ def near_duplicate_vectors(
     components = connected_components(links.selectExpr("point AS a", "root AS b"))
     degrees = links.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     members = usable.join(points, ["group", "vector"]).select("vec_id", "point", "copies")
-    members = component_of(members, components, "point").join(degrees, "point", "left")
+    members = members.join(splittable(component_of(degrees, components, "point")), "point", "left")
     component = F.coalesce("component", "vec_id")
     return rows.join(members, "vec_id", "left").select(
         "vec_id",
@@ -86,9 +86,10 @@ def _draw(purpose: str, choices: Column) -> Column:
 
 def _seats(points: DataFrame, radius: float, block_rows: int) -> DataFrame:
     """The cells of each point. A group is taken a block at a time, each with a copy of the group's pivots."""
-    points = points.join(points.groupBy(*_SPACE).agg(F.count("*").alias("points")), _SPACE)
+    points = points.join(splittable(points.groupBy(*_SPACE).agg(F.count("*").alias("points"))), _SPACE)
     blocks = F.ceil(F.col("points") / block_rows)
-    pivots = points.where(_draw("pivot", F.col("points")) < F.least(F.greatest(blocks, F.lit(MIN_PIVOTS)), F.lit(MAX_PIVOTS)))
+    wanted = F.least(F.greatest(blocks, F.lit(MIN_PIVOTS)), F.lit(MAX_PIVOTS))
+    pivots = points.where(_draw("pivot", F.col("points")) < wanted)
     pivots = pivots.select(*_SPACE, F.explode(F.sequence(F.lit(0), blocks - 1)), "point", "vector")
     pivots = pivots.toDF("pivot_group", "pivot_dimensions", "pivot_block", "pivot", "pivot_vector")
     points = points.select(*_SPACE, _draw("block", blocks).alias("block"), "point", "vector")
@@ -135,7 +136,7 @@ def _tiles(seats: DataFrame, block_rows: int) -> DataFrame:
     at_home, home_blocks, guest_blocks = F.col("home"), F.col("home_blocks"), F.col("guest_blocks")
     block = F.when(at_home, _draw("tile", home_blocks)).otherwise(home_blocks + _draw("tile", guest_blocks))
     partners = F.sequence(F.lit(0), home_blocks + F.when(at_home, guest_blocks).otherwise(0) - 1)
-    paired = seats.join(sizes.where(home_blocks > 0), cell)
+    paired = seats.join(splittable(sizes.where(home_blocks > 0)), cell)
     paired = paired.select(*cell, "point", block.alias("block"), F.explode(partners).alias("partner"))
     return paired.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
 
