@@ -27,7 +27,7 @@ from fareline.functions.names import column
 from fareline.llm.arrays import changes, offsets_of, owners, ranges, runs, scramble, sums
 from fareline.llm.components import component_of, connected_components
 from fareline.llm.postings import shared_postings
-from fareline.llm.steps import for_whole_documents, saved, shuffle_partitions
+from fareline.llm.steps import for_whole_documents, saved, shuffle_partitions, splittable
 from fareline.llm.texts import SHINGLE_WORDS, shingles, text_function, text_or_empty
 from fareline.operators.joins import join_lookup
 
@@ -113,7 +113,8 @@ def _collapse_equal_sets(profiles: DataFrame) -> DataFrame:
     chosen = F.min(F.struct("version", "size", *digest)).alias("chosen")
     named = profiles.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
     named = named.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*")
-    return named.join(named.groupBy(*digest).agg(F.min("doc_id").alias("original")), digest).drop(*digest)
+    originals = named.groupBy(*digest).agg(F.min("doc_id").alias("original"))
+    return named.join(splittable(originals), digest).drop(*digest)
 
 
 def _least_overlap(threshold: Fraction, size: np.ndarray) -> np.ndarray:
@@ -200,7 +201,7 @@ def _pairs_with_leaders(index: DataFrame) -> DataFrame:
     rank = F.struct((F.col("reach") / F.col("size")).alias("slack"), "doc_id", "size", "reach")
     leaders = index.where(F.col("reach") >= F.col("size")).groupBy("signature").agg(F.max(rank).alias("leader"))
     fits = (F.col("leader.size") <= F.col("reach")) & (F.col("size") <= F.col("leader.reach"))
-    pairs = index.join(leaders, "signature").where(fits & (F.col("doc_id") != F.col("leader.doc_id")))
+    pairs = index.join(splittable(leaders), "signature").where(fits & (F.col("doc_id") != F.col("leader.doc_id")))
     return pairs.selectExpr(
         "greatest(doc_id, leader.doc_id) AS a", "least(doc_id, leader.doc_id) AS b", "size + leader.size AS sizes"
     ).selectExpr("*", "a AS component_a", "b AS component_b")
@@ -238,13 +239,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     side = math.ceil(math.sqrt(max(4 * shuffle_partitions(pairs), work / _TILE_SHINGLES)))
     pairs = pairs.withColumn("square", F.pmod(F.xxhash64("a"), side) * side + F.pmod(F.xxhash64("b"), side))
     loads = pairs.groupBy("square").agg(F.ceil(F.sum("sizes") / _TILE_SHINGLES).alias("parts"))
-    pairs = pairs.join(loads, "square").withColumn("part", F.pmod(F.xxhash64("a", "b"), "parts"))
+    pairs = pairs.join(splittable(loads), "square").withColumn("part", F.pmod(F.xxhash64("a", "b"), "parts"))
 
     tile = ["square", "part"]
     needed = pairs.select(*tile, F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     needed = needed.join(sets.select("doc_id", "shared"), "doc_id").toDF("doc_id", "in_square", "in_part", "shared")
     tiles = pairs.groupBy(*tile).cogroup(needed.groupBy("in_square", "in_part"))
-    return saved(tiles.applyInArrow(lambda left, right: _verify_tile(threshold, left, right), "a LONG, b LONG"), "edges")
+    edges = tiles.applyInArrow(lambda left, right: _verify_tile(threshold, left, right), "a LONG, b LONG")
+    return saved(edges, "edges")
 
 
 def _verify_tile(threshold: Fraction, pairs: pa.Table, sets: pa.Table) -> pa.Table:
