@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fareline import storage
 from fareline.functions.names import column, quoted, sql_string
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 _NOTE_PREFIX = "fareline."
 _HALF_BUILT = "half_built"
 _PENDING_COPY = "pending_copy"
+_ROOM_MADE = "room_made"
 
 
 @dataclass(frozen=True)
@@ -93,14 +95,7 @@ class Table:
 
     def ensure(self, like: DataFrame) -> Table:
         """Make the table ready for a write: create it with the columns of ``like``, or else recover it."""
-        if self.exists():
-            return self.recover()
-        layout = f"PARTITIONED BY ({quoted(self.partition_column)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({self._with_partition(like).schema.toNullable().toDDL()}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
-        )
-        return self
+        return self.recover() if self.exists() else self._create(self._column_list(like), {})
 
     def add_new_columns(self, rows: DataFrame) -> list[str]:
         """Add the columns of ``rows`` that the table lacks. No file changes; older rows read null there."""
@@ -113,16 +108,20 @@ class Table:
         return added
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> Table:
-        """Create or replace the table, columns included. For ``clustered`` see :meth:`append`."""
-        if self.exists():
-            definition = self._with_partition(rows).limit(0).write.option("partitionOverwriteMode", "dynamic")
-            definition.saveAsTable(self.full_name, "parquet", "overwrite", self.partition_column)
-        self.ensure(rows).set_notes({_HALF_BUILT: "true"})
-        self._insert(self._arranged(rows, clustered), overwrite=True).set_notes({_HALF_BUILT: ""})
-        return self
+        """Create or replace the table, columns and notes included. For ``clustered`` see :meth:`append`.
+
+        An existing table is not touched until all the new rows are written, so it outlives a failure.
+        """
+        if not self.exists():
+            self._create(self._column_list(rows), {_HALF_BUILT: "true"})
+            self._insert(self._arranged(rows, clustered), overwrite=True).set_notes({_HALF_BUILT: ""})
+            return self
+        cleared_notes = dict.fromkeys(self.recover().notes(), "")
+        plan = {"columns": self._column_list(rows)}
+        return self._through_copy(self._laid_out(self._with_partition(rows), clustered), plan, cleared_notes)
 
     def is_half_built(self) -> bool:
-        """Whether a :meth:`replace` began and did not finish."""
+        """Whether the :meth:`replace` that created the table did not finish."""
         return _HALF_BUILT in self.notes()
 
     def append(self, rows: DataFrame, clustered: bool = False) -> Table:
@@ -139,31 +138,34 @@ class Table:
         The rows are written beside the table, and their files are then moved into it. The ``notes`` are recorded
         in the very step from which on the append counts as done.
         """
-        return self.ensure(rows)._through_copy(self._arranged(rows, clustered), replaced=None, notes=notes or {})
+        return self.ensure(rows)._through_copy(self._arranged(rows, clustered), {}, notes or {})
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> Table:
         """Empty and refill the partitions into which ``rows`` fall, or the whole of an unpartitioned table."""
         return self.ensure(rows)._insert(self._arranged(rows, clustered), overwrite=True)
 
     def empty_partitions(self, partitions: Collection[PartitionValue]) -> None:
-        """Overwrite partitions with no rows. A dynamic overwrite passes over those that it has no rows for."""
-        for partition in partitions:
-            nulls = ", ".join("NULL" for name in self.scan().columns if name != self.partition_column)
-            target = f"{self.full_name} {partition_clause(self.partition_column, partition)}"
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+        """Take all rows out of the given partitions, or out of an unpartitioned table."""
+        if not self.partition_by:
+            self.spark.sql(f"TRUNCATE TABLE {self.full_name}")
+        elif partitions:
+            clauses = ", ".join(partition_clause(self.partition_column, partition) for partition in partitions)
+            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {clauses}")
 
     def rewrite(
         self, rows: DataFrame, partitions: Collection[PartitionValue] = (), notes: Mapping[str, str] | None = None
     ) -> Table:
         """Overwrite the table with rows that were computed from it, such that a stop loses nothing.
 
+        The rows are written once, beside the table, and their files then take the place of the old ones.
         ``partitions`` are those that were read; any of them without new rows ends up empty. The ``notes``
         are recorded in the very step from which on the rewrite counts as done.
         """
-        return self.ensure(rows)._through_copy(self._arranged(rows, clustered=False), list(partitions), notes or {})
+        arranged = self.ensure(rows)._arranged(rows, clustered=False)
+        return self._through_copy(arranged, {"replaced": list(partitions)}, notes or {})
 
     def recover(self) -> Table:
-        """Finish a :meth:`rewrite` or :meth:`append_whole` that was interrupted, if there is one."""
+        """Finish a :meth:`replace`, :meth:`rewrite` or :meth:`append_whole` that was interrupted, if there is one."""
         copy_name = self.notes().get(_PENDING_COPY)
         if copy_name:
             copy = f"{self._pending_folder()}/{copy_name}"
@@ -186,38 +188,55 @@ class Table:
 
         Keep paths and table names out of notes: Spark masks any value that holds a word like "url" or "token".
         """
-        pairs = ", ".join(f"{sql_string(_NOTE_PREFIX + key)} = {sql_string(text)}" for key, text in notes.items())
-        self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES ({pairs})")
+        self.spark.sql(f"ALTER TABLE {self.full_name} SET {_properties(notes)}")
 
-    def _through_copy(
-        self, arranged: DataFrame, replaced: list[PartitionValue] | None, notes: Mapping[str, str]
-    ) -> Table:
-        """Write a complete copy, note it in the table, and apply it: in place of ``replaced``, or else in addition.
+    def _create(self, columns: str, notes: Mapping[str, str]) -> Table:
+        layout = f"PARTITIONED BY ({quoted(self.partition_column)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} {_properties(notes) if notes else ''}"
+        )
+        return self
+
+    def _column_list(self, rows: DataFrame) -> str:
+        """The columns of a table of these rows as the catalog lists them, with the partition column last."""
+        fields = sorted(self._with_partition(rows).schema, key=lambda field: field.name == self.partition_column)
+        return StructType(fields).toNullable().toDDL()
+
+    def _through_copy(self, arranged: DataFrame, plan: Mapping[str, object], notes: Mapping[str, str]) -> Table:
+        """Write a complete copy, note it in the table, make room for it as the ``plan`` says, and move it in.
 
-        A stop before the note leaves the table untouched. From the note on, applying can be repeated at will.
+        A stop before the note leaves the table untouched. From the note on, the rest can be repeated at will.
         """
         with storage.working_folder(self.spark, "copy", self._pending_folder()) as copy:
             arranged.write.parquet(f"{copy}/rows", partitionBy=self.partition_column)
             folders = storage.matching_paths(self.spark, f"{copy}/rows/*=*")
             filled = [partition_of_folder(storage.base_name(folder)) for folder in folders]
-            storage.write_text(self.spark, f"{copy}/plan.json", json.dumps({"filled": filled, "replaced": replaced}))
+            storage.write_text(self.spark, f"{copy}/plan.json", json.dumps({**plan, "filled": filled}))
             self.set_notes({**notes, _PENDING_COPY: storage.base_name(copy)})
             self._apply_copy(copy)
         return self
 
     def _apply_copy(self, copy: str) -> None:
         plan = json.loads(storage.read_text(self.spark, f"{copy}/plan.json"))
-        if plan["replaced"] is None:
-            self._move_in(f"{copy}/rows", plan["filled"])
-        else:
-            if self.partition_by:
-                self.empty_partitions(set(plan["replaced"]) - set(plan["filled"]))
-            rows = self.spark.read.schema(self.scan().schema).parquet(f"{copy}/rows")
-            self._insert(self._sorted(rows), overwrite=True)
-        self.set_notes({_PENDING_COPY: ""})
+        # Once files are being moved in, making room again would take them away.
+        if _ROOM_MADE not in self.notes():
+            if "columns" in plan and not self._has_layout(plan["columns"]):
+                self.spark.sql(f"DROP TABLE {self.full_name}")
+                self._create(plan["columns"], {_PENDING_COPY: storage.base_name(copy), _ROOM_MADE: "true"})
+            elif "columns" in plan or plan.get("replaced") is not None:
+                stored = self.partitions() if self.partition_by else set()
+                self.empty_partitions(stored & {*plan.get("replaced", stored), *plan["filled"]})
+                self.set_notes({_ROOM_MADE: "true"})
+        self._move_in(f"{copy}/rows", plan["filled"])
+        self.set_notes({_PENDING_COPY: "", _ROOM_MADE: ""})
+
+    def _has_layout(self, columns: str) -> bool:
+        partitioned_alike = self._details().get("partition_columns", [None]) == [self.partition_column]
+        return partitioned_alike and self.scan().schema.toDDL() == columns
 
     def _move_in(self, folder: str, partitions: Collection[PartitionValue]) -> None:
-        storage.move_data_files(self.spark, folder, self._location())
+        storage.move_data_files(self.spark, folder, self._details()["location"])
         if partitions:
             clauses = " ".join(partition_clause(self.partition_column, partition) for partition in partitions)
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {clauses}")
@@ -229,9 +248,8 @@ class Table:
         self.spark.catalog.refreshTable(self.full_name)
         return self
 
-    def _location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON").first()[0]
-        return json.loads(details)["location"]
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON").first()[0])
 
     def _pending_folder(self) -> str:
         home = self.spark.catalog.getDatabase(quoted(self.namespace)).locationUri
@@ -241,12 +259,11 @@ class Table:
         unknown = self._unknown_columns(rows)
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
-        rows = self._with_partition(rows).to(self.scan().schema)
+        return self._laid_out(self._with_partition(rows).to(self.scan().schema), clustered)
+
+    def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
         if self.partition_by and not clustered:
             rows = gather(rows, column(self.partition_column))
-        return self._sorted(rows)
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
         if not self.sort_by:
             return rows
         return rows.sortWithinPartitions(*filter(None, (self.partition_column, *self.sort_by)))
@@ -257,3 +274,8 @@ class Table:
     def _unknown_columns(self, rows: DataFrame) -> list[str]:
         stored = {name.lower() for name in self.scan().columns}
         return [name for name in rows.columns if name.lower() not in stored]
+
+
+def _properties(notes: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"{sql_string(_NOTE_PREFIX + key)} = {sql_string(text)}" for key, text in notes.items())
+    return f"TBLPROPERTIES ({pairs})"
