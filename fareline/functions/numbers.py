@@ -20,9 +20,20 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) <= sys.float_info.max, number)
 
 
-def exact_sum(amount: Column) -> Column:
-    """An aggregate: doubles added up as the decimals they were written as, so the order does not matter."""
-    return F.sum(amount.try_cast("decimal(38, 15)"))
+def rounded_sum(amount: Column, places: int, divisor: Column | None = None) -> Column:
+    """An aggregate: the sum of doubles, over a ``divisor`` if there is one, rounded half up.
+
+    Amounts are added as the decimals they were written as, so their order does not matter. Those that are too
+    large for a decimal have no fraction to get wrong; they are added as doubles, and so is a sum that large.
+    """
+
+    def share(total: Column) -> Column:
+        return total if divisor is None else F.try_divide(total, divisor)
+
+    exact = amount.try_cast("decimal(38, 15)")
+    fitting = F.round(share(F.try_sum(exact)), places).cast("double")
+    beyond = F.coalesce(share(F.sum(F.when(exact.isNull(), amount))), F.lit(0.0))
+    return F.coalesce(fitting + beyond, share(F.sum(amount)))
 
 
 def floor_divide(number: Column, divisor: int) -> Column:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.functions.names import quoted
 from fareline.operators.frames import with_costly_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A Unicode noncharacter: one that the standard sets aside for a program's own use as a marker.
-MARK = chr(0xFFFF)
+# Drawn anew by each process, so that no input can be made to hold it. It never reaches a result.
+MARK = f"m{secrets.token_hex(8)}"
 
+_QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
@@ -23,21 +27,31 @@ def with_json(rows: DataFrame, name: str, text: Column, json_type: str) -> DataF
     other fields intact.
     """
     # Spark stops reading after the first value. Inside a larger document, anything that trails it is noticed.
-    document = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    decoded = F.from_json(document, f"STRUCT<values ARRAY<{json_type}>, ended BOOLEAN>", STRICT_JSON)
-    values, ended = F.col(name)["values"], F.col(name)["ended"]
-    only_value = F.when(ended & (F.size(values) == 1), F.get(values, 0))
-    return with_costly_column(rows, name, decoded).withColumn(name, only_value)
-
-
-def mark_braced_strings(text: Column) -> Column:
-    """Prepare JSON for decoding array elements as text, after which a string like "{}" would pass for an object."""
-    return F.replace(text, F.lit('"{'), F.lit('"' + MARK + "{"))
-
-
-def object_text(element: Column) -> Column:
-    """An element of JSON prepared by :func:`mark_braced_strings`, if it is an object; otherwise null."""
-    return F.when(element.startswith("{"), F.replace(element, F.lit(MARK + "{"), F.lit("{")))
+    whole = F.col(name)
+    document = F.concat(F.lit(f'{{"{MARK}":['), whole, F.lit("]}"))
+    decoded = F.from_json(document, f"STRUCT<{MARK} ARRAY<{json_type}>>", STRICT_JSON)[MARK]
+    # A text could close that array by itself, and Spark passes over a broken string in a field of another type.
+    # Merely counting the elements of an array does neither.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), whole, F.lit(",0]"))) == 2
+    values = with_costly_column(rows.withColumn(name, text), MARK, F.when(is_one_value, decoded))
+    return values.withColumn(name, F.when(F.size(MARK) == 1, F.get(MARK, 0))).drop(MARK)
+
+
+def with_objects(rows: DataFrame, name: str, text: Column, field: str | None = None) -> DataFrame:
+    """Add the elements of a JSON array, or of the array in an object's ``field``: objects as text, others as null."""
+
+    def decoded(into: DataFrame, target: str, json: Column) -> DataFrame:
+        if field is None:
+            return with_json(into, target, json, "ARRAY<STRING>")
+        parsed = with_json(into, target, json, f"STRUCT<{quoted(field)} ARRAY<STRING>>")
+        return parsed.withColumn(target, F.col(target)[field])
+
+    # As text, the string "{}" would pass for an object. The few texts with such strings are therefore decoded a
+    # second time with those strings altered, which tells the kinds apart and is used for nothing else.
+    altered = F.when(F.col(name).rlike(_QUOTE_BEFORE_BRACE), F.regexp_replace(name, _QUOTE_BEFORE_BRACE, '" '))
+    both = decoded(decoded(rows.withColumn(name, text), "_kinds", altered), name, F.col(name))
+    objects = F.zip_with(name, F.coalesce("_kinds", name), lambda value, kind: F.when(kind.startswith("{"), value))
+    return both.withColumn(name, objects).drop("_kinds")
 
 
 def mark_numbers(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.names import snake_case_columns
-from fareline.functions.numbers import exact_sum
+from fareline.functions.numbers import rounded_sum
 from fareline.functions.times import date_of, parse_instant
 from fareline.operators.json_records import json_string, with_json
 from fareline.sources.paged_api import PageSource, read_pages
@@ -55,4 +55,4 @@ def payment_percentage(label: str) -> Column:
 
 def tip_total() -> Column:
     """An aggregate: the exact total of all tips, to two places."""
-    return F.round(exact_sum(F.col("tip_amt")), 2).cast("double")
+    return rounded_sum(F.col("tip_amt"), 2)

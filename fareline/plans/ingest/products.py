@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.names import quoted
-from fareline.functions.numbers import exact_sum
+from fareline.functions.numbers import rounded_sum
 from fareline.operators import json_records
 from fareline.operators.frames import spread
 from fareline.operators.ranking import number_rows
@@ -18,8 +18,6 @@ from fareline.warehouse import Warehouse
 KEPT_FIELDS = ("brand", "price")
 ABSENT = "N/A"
 
-_DOCUMENT = "STRUCT<products ARRAY<STRING>>"
-
 
 def project_fields(documents: DataFrame, fields: Sequence[str] = KEPT_FIELDS, default: str = ABSENT) -> DataFrame:
     """One row per product, with the chosen fields as text: numbers as written, nested values as compact JSON.
@@ -50,7 +48,7 @@ def read_prices(spark: SparkSession, path: str, multi_line: bool | None = None)
 
 def rank_brands(prices: DataFrame) -> DataFrame:
     """Every brand with its mean price to two places, numbered from the dearest."""
-    mean = F.round(F.try_divide(exact_sum(F.col("price")), F.count("price")), 2).cast("double")
+    mean = rounded_sum(F.col("price"), 2, divisor=F.count("price"))
     brands = prices.groupBy("brand").agg(mean.alias("avg_price"))
     ranked = number_rows(brands, [F.desc_nulls_last("avg_price"), F.asc_nulls_last("brand")], "price_rank")
     return ranked.withColumn("price_rank", F.col("price_rank").cast("int"))
@@ -68,8 +66,7 @@ def load_brand_prices(
 
 def _products(documents: DataFrame, body: Column, product_type: str) -> DataFrame:
     """The objects in each body's products array. Elements are cut out as text first, as their types may differ."""
-    marked = json_records.mark_braced_strings(body)
-    parsed = json_records.with_json(spread(documents, "document_id"), "document", marked, _DOCUMENT)
-    elements = parsed.select("document_id", F.posexplode("document.products").alias("position", "element"))
-    products = json_records.with_json(elements, "product", json_records.object_text(F.col("element")), product_type)
+    parsed = json_records.with_objects(spread(documents, "document_id"), "objects", body, field="products")
+    elements = parsed.select("document_id", F.posexplode("objects").alias("position", "element"))
+    products = json_records.with_json(elements, "product", F.col("element"), product_type)
     return products.where("product IS NOT NULL").selectExpr("document_id", "position + 1 AS product_no", "product")

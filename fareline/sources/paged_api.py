@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.frames import literal_rows, ship_with_tasks, spread
 from fareline.operators.joins import join_lookup
-from fareline.operators.json_records import mark_braced_strings, object_text, with_json
+from fareline.operators.json_records import with_objects
 from fareline.operators.unions import union_all
 from fareline.storage import materialize
 
@@ -121,12 +121,11 @@ def read_pages(source: PageSource, first_page: int = 1) -> PagedRecords:
     ends = union_all(endings)
     taken = join_lookup(union_all(answers), ends, "feed_id", "inner").where("page_no < end_page")
     records = taken.select("feed_id", "page_no", F.posexplode("records").alias("record_no", "record"))
-    records = records.withColumns({"record_no": F.col("record_no") + 1, "record": object_text(F.col("record"))})
-    return PagedRecords(records, ends)
+    return PagedRecords(records.withColumn("record_no", F.col("record_no") + 1), ends)
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    parsed = with_json(pages, "records", mark_braced_strings(F.col("body")), "ARRAY<STRING>")
+    parsed = with_objects(pages, "records", F.col("body"))
     return parsed.select("feed_id", "page_no", "records", F.array_size("records").alias("record_count"))
 
 

@@ -3,6 +3,7 @@
 import math
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType
 
@@ -43,6 +44,20 @@ def test_floor_divide_rounds_down(spark):
     assert evaluate(spark, lambda n: numbers.floor_divide(n, 10), [-11, -10, -1, 0, 19], "BIGINT") == [-2, -1, -1, 0, 1]
 
 
-def test_exact_sum_has_no_rounding_error(spark):
-    amounts = literal_rows(spark, [(0.1,), (0.2,), (1e15,), (-1e15,), (None,)], "amount DOUBLE")
-    assert amounts.agg(numbers.exact_sum(F.col("amount"))).first()[0] == Decimal("0.3")
+@pytest.mark.parametrize(
+    ("amounts", "total", "mean"),
+    [
+        ([0.1, 0.2, 1e15, -1e15, None], 0.3, 0.08),
+        ([1e24, 10.0], 1e24, 5e23),
+        ([1e24, 3.005, -1e24], 3.01, 1.0),
+        ([9e22, 9e22], 1.8e23, 9e22),
+        ([1e300], 1e300, 1e300),
+        ([None], None, None),
+    ],
+)
+def test_rounded_sums_are_exact_and_lose_no_large_amount(spark, amounts, total, mean):
+    amount = F.col("amount")
+    found = literal_rows(spark, zip(amounts), "amount DOUBLE").agg(
+        numbers.rounded_sum(amount, 2), numbers.rounded_sum(amount, 2, F.count(amount))
+    )
+    assert tuple(found.first()) == (total, mean)

@@ -25,6 +25,7 @@ def test_keys_match_exactly(spark):
 def test_anything_but_one_whole_object_is_null(spark):
     texts = (None, "", "null", "7", "[]", '[{"zone": 1}]', '{"zone": 1', '{"zone": 1,}', '{"zone": 1}}', "{},{}")
     texts += ("{'zone': 1}", '{"fare": NaN}', '{"zone": 01}', '{"zone": 1} x', '{"zone": 1}]', '{"zone": 1},null]')
+    texts += ('{"zone": 1}],"x":[1', '{"zone": 1},0],"x":[1', '{"zone": 1},"x":1', r'{"fare": "\u12", "zone": 1}')
     assert decoded(spark, *texts) == [None] * len(texts)
 
 
