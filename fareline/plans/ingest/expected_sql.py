@@ -10,7 +10,7 @@ _GREEN_FIELDS = """vendorid lpep_pickup_datetime lpep_dropoff_datetime store_and
 _DECIMAL = r"-?([0-9]+\.?[0-9]*|\.[0-9]+)"
 _TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-_SPLIT_LINES = '''
+SPLIT_LINES = '''
 SELECT *, list_transform(regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1), lambda field:
     nullif(CASE WHEN regexp_full_match(field, '"([^"]|"")*"') THEN replace(field[2:-2], '""', '"') ELSE field END, '')
     ) AS fields
@@ -48,7 +48,7 @@ def checked_lines(service: str, strict: bool) -> str:
             WHEN len(fields) > {len(types)} AND {strict} THEN 'too_many_fields'
             WHEN unfit IS NOT NULL THEN 'bad_value' END AS reason,
         CASE WHEN reason = 'bad_value' THEN unfit END AS column_name
-    FROM (SELECT *, {values} FROM ({_SPLIT_LINES})
+    FROM (SELECT *, {values} FROM ({SPLIT_LINES})
         WHERE line_no != 1 AND starts_with(file_name, '{service}_tripdata_'))"""
 
 
@@ -72,7 +72,7 @@ SELECT file_prefix, (SELECT count(*) FROM loaded WHERE starts_with(filename, fil
 FROM (VALUES ('yellow_tripdata_2020-'), ('green_tripdata_2020-'), ('yellow_tripdata_2021-03')) prefixes(file_prefix)"""
 
 CSV_COLUMN_PROFILES = f"""
-WITH split AS ({_SPLIT_LINES}),
+WITH split AS ({SPLIT_LINES}),
 headers AS (SELECT file_name, line_text AS header, fields AS names FROM split WHERE line_no = 1),
 cells AS (
     SELECT file_name, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS cell, 1 AS present

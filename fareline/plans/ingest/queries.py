@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +42,9 @@ def build_clustered_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendors_in_dropoff_range(
     spark: SparkSession, data_dir: str, first: Moment = "2024-03-01", last: Moment = "2024-03-15"
 ) -> DataFrame:
-    """The vendors with a yellow dropoff in a closed range, from a date-partitioned table of vendors and dropoffs."""
-    dropoffs = read_table(spark, data_dir, "yellow_tripdata").select("vendorid", "tpep_dropoff_datetime")
-    return trip_layouts.vendors_between(trip_layouts.store_clustered(Warehouse.scratch(spark), dropoffs), first, last)
+    """The vendors with a yellow dropoff in a closed range, from the trip table that is partitioned by dropoff."""
+    trips = read_table(spark, data_dir, "yellow_tripdata").drop("file_month")
+    return trip_layouts.vendors_between(trip_layouts.store_clustered(Warehouse.scratch(spark), trips), first, last)
 
 
 def distinct_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def rows_by_source_file(spark: SparkSession, data_dir: str, prefixes: Sequence[s
     lines = read_table(spark, data_dir, "trip_csv_lines")
 
     def loaded(service: str) -> DataFrame:
-        load = TripLoad(warehouse, service, replace(TOLERANT, grain="month"))
+        load = TripLoad(warehouse, service, TOLERANT)
         load.from_lines(lines)
         return load.target.read().select("filename")
 
