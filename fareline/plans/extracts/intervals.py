@@ -13,7 +13,7 @@ from fareline.functions.times import Moment, as_datetime, date_of, in_interval
 from fareline.operators.dedup import keep_latest
 from fareline.operators.joins import join_lookup
 from fareline.operators.unions import union_all
-from fareline.plans.extracts.landing import BY_PICKUP_MONTH, ingest_months, landing_table, scan_month_range
+from fareline.plans.extracts.landing import BY_PICKUP_MONTH, land_months, landing_table
 from fareline.plans.ingest.lookups import payment_checks
 from fareline.quality.checks import Check, CustomSql, non_negative, not_null
 from fareline.quality.runs import CheckedRun, check_stored, record_run
@@ -152,14 +152,14 @@ def run_interval(
     services: Iterable[str] = ("yellow",),
     full_refresh: bool = False,
 ) -> CheckedRun:
-    """Run the whole job on the monthly files in ``folder``. A ``full_refresh`` starts all its tables afresh."""
+    """Run the whole job on the monthly files in ``folder``. A ``full_refresh`` starts all its tables afresh.
+
+    Months that are missing or unreadable are skipped, and listed in the table ``skipped_months``.
+    """
     _require_whole_days(start, end)
-    landing = landing_table(warehouse)
-    if full_refresh:
-        landing.replace(scan_month_range(warehouse.spark, folder, services, start, end), clustered=True)
-    else:
-        ingest_months(warehouse, folder, services, start, end)
-    landed = landing.read_between("pickup_datetime", start, end)
+    months = land_months(warehouse, folder, services, start, end, full_refresh=full_refresh)
+    warehouse.store("skipped_months", months.select("taxi_type", "file_month", "status").where("status != 'loaded'"))
+    landed = landing_table(warehouse).read_between("pickup_datetime", start, end)
     return process_interval(warehouse, landed, payments, start, end, full_refresh)
 
 

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.concurrency import side_by_side
 from fareline.functions.names import snake_case_columns
 from fareline.functions.times import Moment, utc_now, wall_clock
 from fareline.operators.frames import literal_rows
 from fareline.operators.unions import union_diagonal
-from fareline.sources.monthly_files import find_files, months_between
-from fareline.sources.parquet_files import scan_layouts
+from fareline.sources.monthly_files import MonthlyFile, find_files, months_between, source_file_name
+from fareline.sources.parquet_files import JOB_FAILURES, damage_behind, find_damage, scan_layouts
 from fareline.warehouse import DatePartition, Table, Warehouse
 from fareline.warehouse.merges import append_widening
 
+log = logging.getLogger(__name__)
+
 BY_PICKUP_MONTH = DatePartition("pickup_month", "pickup_datetime", "month")
 
 LANDING_COLUMNS = """
@@ -46,28 +51,45 @@ def with_common_times(trips: DataFrame) -> DataFrame:
     return trips
 
 
-def scan_month_range(
-    spark: SparkSession,
+def land_months(
+    warehouse: Warehouse,
     folder: str,
     services: Iterable[str],
     start: Moment,
     end: Moment,
     run_time: Moment | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
-    """The rows of the services' files from the month of ``start`` to that of ``end``, as landing rows.
+    """Append the services' files from the month of ``start`` to that of ``end``, and account for each month.
+
+    All rows carry one ``extracted_at``: the UTC ``run_time``, or now. The table takes on any new columns, and a
+    ``full_refresh`` starts it afresh. A month lands whole or, with a warning, not at all. Returns each ``taxi_type``
+    and ``file_month`` with its ``status`` (loaded, missing or unreadable), its rows, and its first and last pickup.
 
-    All carry one ``extracted_at``: the UTC ``run_time``, or now. Columns beyond the declared ones are kept.
+    Sound files are read once. Only if that fails on a file is each month tried by itself, and the sound ones landed.
     """
-    types = {field.name: field.dataType for field in StructType.fromDDL(LANDING_COLUMNS)}
+    spark, table = warehouse.spark, landing_table(warehouse)
+    services, months = list(dict.fromkeys(services)), months_between(start, end)
     extracted_at = utc_now() if run_time is None else wall_clock(run_time)
-    frames = [literal_rows(spark, [], LANDING_COLUMNS)]
-    for service in dict.fromkeys(services):
-        files = find_files(spark, folder, [service], months_between(start, end), "parquet")
-        for scan in scan_layouts(spark, [file.path for file in files]):
-            trips = with_common_times(snake_case_columns(scan, _ID_NAMES))
-            casts = {name: F.col(name).cast(types[name]) for name in trips.columns if name in types}
-            frames.append(trips.withColumns({**casts, "taxi_type": F.lit(service), "extracted_at": extracted_at}))
-    return union_diagonal(frames)
+
+    def land(files: Sequence[MonthlyFile]) -> None:
+        rows = _landing_rows(spark, files).drop("_file").withColumn("extracted_at", extracted_at)
+        # A monthly file holds few pickups of other months, so its rows need no gathering by partition.
+        (table.replace if full_refresh else partial(append_widening, table))(rows, clustered=True)
+
+    sound = found = find_files(spark, folder, services, months, "parquet")
+    try:
+        land(found)
+    except JOB_FAILURES as failure:
+        if not damage_behind(failure):
+            raise
+        sound = _of_readable_months(spark, found)
+        land(sound)
+
+    statuses = {(service, month): "missing" for service in services for month in months}
+    for status, files in (("unreadable", found), ("loaded", sound)):
+        statuses |= {(file.service, file.month): status for file in files}
+    return _account(spark, statuses, sound)
 
 
 def ingest_months(
@@ -78,7 +100,42 @@ def ingest_months(
     end: Moment,
     run_time: Moment | None = None,
 ) -> DataFrame:
-    """Append a range of monthly files to the landing table, which takes on any new columns, and return it."""
-    rows = scan_month_range(warehouse.spark, folder, services, start, end, run_time)
-    # A monthly file holds few pickups of other months, so its rows need no gathering by partition.
-    return append_widening(landing_table(warehouse), rows, clustered=True).read()
+    """The landing table after :func:`land_months`."""
+    land_months(warehouse, folder, services, start, end, run_time)
+    return landing_table(warehouse).read()
+
+
+def _landing_rows(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
+    """The files' rows under the declared columns and any others, each with the name of its ``_file``."""
+    types = {field.name: field.dataType for field in StructType.fromDDL(LANDING_COLUMNS)}
+    frames = [literal_rows(spark, [], f"{LANDING_COLUMNS}, _file STRING")]
+    for service in dict.fromkeys(file.service for file in files):
+        for scan in scan_layouts(spark, [file.path for file in files if file.service == service]):
+            named = scan.select("*", source_file_name()).toDF(*snake_case_columns(scan, _ID_NAMES).columns, "_file")
+            trips = with_common_times(named)
+            casts = {name: F.col(name).cast(types[name]) for name in trips.columns if name in types}
+            frames.append(trips.withColumns({**casts, "taxi_type": F.lit(service)}))
+    return union_diagonal(frames)
+
+
+def _of_readable_months(spark: SparkSession, files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
+    def if_readable(service: str, month: str) -> list[MonthlyFile]:
+        own = [file for file in files if (file.service, file.month) == (service, month)]
+        damage = find_damage(spark, [file.path for file in own])
+        if damage:
+            log.warning("skipped the %s files of %s: %s", service, month, damage)
+        return [] if damage else own
+
+    months = dict.fromkeys((file.service, file.month) for file in files)
+    return [file for own in side_by_side(spark, *(partial(if_readable, *month) for month in months)) for file in own]
+
+
+def _account(spark: SparkSession, statuses: Mapping[tuple[str, str], str], landed: Sequence[MonthlyFile]) -> DataFrame:
+    listed = [(*month, status) for month, status in statuses.items()]
+    months = literal_rows(spark, listed, "taxi_type STRING, month STRING, status STRING")
+    month = F.regexp_extract("_file", r"_tripdata_(\d{4}-\d\d)", 1).alias("month")
+    totals = _landing_rows(spark, landed).groupBy("taxi_type", month)
+    totals = totals.agg(F.count("*"), F.min("pickup_datetime"), F.max("pickup_datetime"))
+    totals = totals.toDF("taxi_type", "month", "rows_landed", "first_pickup", "last_pickup")
+    accounted = months.join(totals, ["taxi_type", "month"], "left").fillna({"rows_landed": 0})
+    return accounted.withColumn("month", F.col("month").cast("date")).withColumnRenamed("month", "file_month")

@@ -7,29 +7,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline import storage
 from fareline.functions.times import wall_clock
 from fareline.operators.dedup import keep_first
-from fareline.operators.joins import with_keys
 from fareline.warehouse import Table
 
 Merge = Callable[[Table, DataFrame, Sequence[str]], Table]
 
 
-def apply_runs(table: Table, extracts: DataFrame, keys: Sequence[str], merge: Merge, max_merges: int = 12) -> Table:
+def apply_runs(table: Table, extracts: DataFrame, keys: Sequence[str], merge: Merge) -> Table:
     """Merge the rows of each ``extracted_at`` into the table by ``upsert`` or ``delete_insert``.
 
-    A long backlog does not take a merge per run. Under both strategies only a key's latest run counts, so
-    the oldest runs are folded into one batch that has the same effect.
+    The rows are first laid out in a folder per run, so that each merge reads only its own. Rows without a time
+    count as the oldest run.
     """
-    run = F.col("extracted_at")
-    newest_first = [row[0] for row in extracts.select(run).distinct().orderBy(run.desc()).take(max_merges + 1)]
-    batches = [extracts.where(run == wall_clock(time)) for time in reversed(newest_first[:max_merges])]
-    if len(newest_first) > max_merges:
-        backlog = extracts.where(run <= wall_clock(newest_first[max_merges - 1]))
-        latest = backlog.groupBy(*keys).agg(F.max(run).alias("extracted_at"))
-        batches[0] = with_keys(backlog, latest, latest.columns)
-    for batch in batches:
-        merge(table, batch, keys)
+    spark = table.spark
+    micros = F.timestamp_diff("MICROSECOND", wall_clock("0001-01-01"), F.col("extracted_at"))
+    with storage.working_folder(spark, "runs") as folder:
+        extracts.withColumn("_run", F.coalesce(micros, F.lit(-1))).write.parquet(f"{folder}/rows", partitionBy="_run")
+        runs = storage.matching_paths(spark, f"{storage.escaped(folder)}/rows/_run=*")
+        for run in sorted(runs, key=lambda path: int(path.rpartition("=")[2])):
+            merge(table, spark.read.schema(extracts.schema).parquet(storage.escaped(run)), keys)
     return table.ensure(extracts)
 
 

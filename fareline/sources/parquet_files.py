@@ -2,32 +2,58 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareline.concurrency import side_by_side
 from fareline.operators.frames import MIB
 from fareline.operators.unions import union_diagonal
 from fareline.storage import base_name, escaped, matching_paths
 
+JOB_FAILURES = (Py4JJavaError, PySparkException)
+
+_DAMAGE = re.compile(r"\[(?:FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER).*")
+_CLASH = re.compile(r"\[(?:CANNOT_MERGE_|COLUMN_ALREADY_EXISTS)")
+
 
 def scan_layouts(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """One scan for each schema among ``paths``, each of which is a file or a folder of like files.
+    """As few scans as cover ``paths``, which are files or flat folders, with every column of every file.
 
-    Spark's own schema merging gives up when a column has two types, so one footer per path is read instead.
+    The executors read all footers and merge their schemas. Spark gives that up when a column has two types, so the
+    paths are then halved until each group merges.
     """
-    paths = [escaped(path) for path in paths]
-    scans = side_by_side(spark, *(partial(spark.read.parquet, path) for path in paths))
     paths_by_schema = defaultdict(list)
-    for path, scan in zip(paths, scans, strict=True):
-        paths_by_schema[scan.schema].append(path)
+    for schema, group in _mergeable_groups(spark, [escaped(path) for path in paths]) if paths else ():
+        paths_by_schema[schema] += group
     return [spark.read.schema(schema).parquet(*group) for schema, group in paths_by_schema.items()]
 
 
+def damage_behind(failure: Exception) -> str | None:
+    """What Spark says of the file, if a job failed because one could not be read."""
+    found = _DAMAGE.search(str(failure))
+    return found and found[0]
+
+
+def find_damage(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """Read every value of the files, and tell what is wrong with one of them, if anything."""
+    try:
+        for scan in scan_layouts(spark, paths):
+            scan.write.format("noop").mode("append").save()
+    except JOB_FAILURES as failure:
+        if not damage_behind(failure):
+            raise
+        return damage_behind(failure)
+    return None
+
+
 def scan_parquet_by_name(spark: SparkSession, pattern: str) -> DataFrame:
     """Read all that matches a glob pattern as one table, aligning columns by name and widening their types."""
     paths = [path for path in matching_paths(spark, pattern) if not base_name(path).startswith(("_", "."))]
@@ -46,3 +72,16 @@ def file_size_stats(files: DataFrame, *group: str) -> DataFrame:
         F.max("rows").alias("max_file_rows"),
         (F.avg("file_size") / MIB).alias("avg_file_mib"),
     )
+
+
+def _mergeable_groups(spark: SparkSession, patterns: list[str]) -> list[tuple[StructType, list[str]]]:
+    try:
+        return [(spark.read.option("mergeSchema", True).parquet(*patterns).schema, patterns)]
+    except JOB_FAILURES as failure:
+        if len(patterns) == 1:
+            patterns = [escaped(file) for file in matching_paths(spark, f"{patterns[0]}/[^_.]*")]
+        if len(patterns) < 2 or not _CLASH.search(str(failure)):
+            raise
+    halves = patterns[: len(patterns) // 2], patterns[len(patterns) // 2 :]
+    first, second = side_by_side(spark, *(partial(_mergeable_groups, spark, half) for half in halves))
+    return first + second

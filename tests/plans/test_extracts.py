@@ -11,7 +11,17 @@ from fareline.plans.extracts.reloads import apply_runs
 from fareline.sources.datasets import read_table
 from fareline.warehouse.merges import delete_insert, upsert
 from tests.odd_tables import as_green, trip
-from tests.support import Stopped, arrow_table, assert_matches_sql, at, each_query, rows_of, stopping_after, values_of
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    each_query,
+    rows_of,
+    stopping_after,
+    table_of,
+    values_of,
+)
 
 
 @each_query(
@@ -32,10 +42,23 @@ def test_query_matches_its_sql(compare_on_all_folders, query, sql):
     [(upsert, expected_sql.UPSERTED_EXTRACTS), (delete_insert, expected_sql.LATEST_EXTRACTS)],
     ids=["upsert", "delete and insert"],
 )
-def test_folding_a_backlog_and_repeating_it_change_nothing(spark, warehouse, odd_dir, merge, sql):
+def test_repeating_all_runs_changes_nothing(spark, warehouse, odd_dir, merge, sql):
     table, extracts = warehouse.table("trips", landing.BY_PICKUP_MONTH), read_table(spark, odd_dir, "trip_extracts")
-    for max_merges in (2, 1):
-        assert_matches_sql(apply_runs(table, extracts, intervals.EXTRACT_KEY, merge, max_merges).read(), sql, odd_dir)
+    for _ in range(2):
+        assert_matches_sql(apply_runs(table, extracts, intervals.EXTRACT_KEY, merge).read(), sql, odd_dir)
+
+
+def test_each_of_many_runs_is_merged_by_itself_from_its_own_files(spark, warehouse):
+    runs = [{"taxi_type": "yellow", "extracted_at": at(f"{year}-05-01")} for year in range(1977, 1963, -1)]
+    merged, files = [], []
+
+    def note(table, rows, keys):
+        merged.append([time.year for time in values_of(rows, "extracted_at")])
+        files.extend(rows.inputFiles())
+
+    apply_runs(warehouse.table("trips"), table_of(spark, "trip_extracts", runs), intervals.EXTRACT_KEY, note)
+    assert merged == [[year] for year in range(1964, 1978)]
+    assert len(files) == len(set(files)) == 14
 
 
 def deliver(folder, service, month, *trips):
@@ -77,6 +100,26 @@ def test_landing_takes_on_new_columns_and_refuses_ambiguous_ones(warehouse, tmp_
         ingest("2022-02")
 
 
+def test_a_damaged_month_is_skipped_whole_and_reported(warehouse, tmp_path, caplog):
+    for month in ("2022-01", "2022-02_a", "2022-02_b", "2022-03"):
+        folder = deliver(tmp_path, "yellow", month, trip(f"{month[:7]}-10"))
+    # Two files are broken on purpose: one keeps only its footer, and one is no Parquet at all.
+    with (tmp_path / "yellow_tripdata_2022-02_b.parquet").open("r+b") as file:
+        file.write(b"PAR1" + b"\xff" * 200)
+    (tmp_path / "yellow_tripdata_2022-03.parquet").write_text("not found, sorry")
+
+    months = landing.land_months(warehouse, folder, ["yellow"], "2022-01", "2022-04")
+    assert rows_of(months, "file_month", "status", "rows_landed", "last_pickup") == [
+        (date(2022, 1, 1), "loaded", 1, at("2022-01-10")),
+        (date(2022, 2, 1), "unreadable", 0, None),
+        (date(2022, 3, 1), "unreadable", 0, None),
+        (date(2022, 4, 1), "missing", 0, None),
+    ]
+    assert "yellow_tripdata_2022-02_b.parquet" in caplog.text
+    landed = landing.ingest_months(warehouse, folder, ["yellow"], "2022-03", "2022-03")
+    assert values_of(landed, "pickup_datetime") == [at("2022-01-10")]
+
+
 def test_a_run_replaces_only_its_own_days(warehouse, tmp_path, payments):
     def run(start, end, **options):
         report = intervals.run_interval(warehouse, str(tmp_path), payments, start, end, **options).require_passed()

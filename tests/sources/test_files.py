@@ -68,6 +68,14 @@ def test_drifting_parquet_files_read_as_one_table(spark, tmp_path):
         scan_parquet_by_name(spark, f"{tmp_path}/*.orc")
 
 
+def test_a_folder_of_mixed_layouts_keeps_every_column(spark, tmp_path):
+    (tmp_path / "month").mkdir()
+    for part, columns in enumerate(({"a": [1]}, {"a": [2], "b": ["x"]}, {"a": [2.5]}, {"c": [True]})):
+        pq.write_table(pa.table(columns), tmp_path / "month" / f"part-{part}.parquet")
+    found = rows_of(scan_parquet_by_name(spark, f"{tmp_path}/*"), "a", "b", "c")
+    assert found == [(1, None, None), (2, "x", None), (2.5, None, None), (None, None, True)]
+
+
 def test_json_is_read_by_line_or_as_an_indented_array(spark, tmp_path):
     by_line = write_lines(tmp_path / "lines.json", '{"price": 1}', '[{"price": 2.5}, {"price": null}]')
     indented = write_lines(tmp_path / "array.json", "[", '  {"price": 1},', '  {"price": 2.5}, {}', "]")
