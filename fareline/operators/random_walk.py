@@ -2,72 +2,70 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.frames import literal_rows
 from fareline.operators.joins import join_lookup
+from fareline.operators.unions import union_all
 from fareline.storage import materialize
 
-# Up to this many nodes, the summed flows fit a matrix of 2 MiB, however many rows they were summed from.
-DIRECT_SOLVE_NODES = 512
+_STEPS_PER_JOB = 8
+_MAX_JOBS = 500
+# The chance of staying at the hub, which keeps the walk from swinging to and fro between it and the nodes.
+_HUB_STAY = 1 / 3
 
 
-def stationary_shares(
-    nodes: DataFrame,
-    moves: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    direct_solve_nodes: int = DIRECT_SOLVE_NODES,
-) -> DataFrame:
+def stationary_shares(nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The long-run ``share`` of each ``node``, given one (source, target) row per observed move.
 
     With probability ``damping`` the walker follows one of the moves out of its node. Otherwise, or if
-    there is none, it jumps to any node. Moves from or to unknown nodes are ignored. A small graph is
-    solved exactly; a larger one is iterated by joins until the shares change by less than ``tolerance``.
+    there is none, it jumps to any node. Moves from or to unknown nodes are ignored.
+
+    The walk is stepped until a step changes the shares by less than ``tolerance`` in all. Jumps pass through one
+    extra node, the hub, so a step is just a join and a sum, and several steps run as one job.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    flows = moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
-    for end in ("source", "target"):
-        flows = join_lookup(flows, nodes.select(F.col("node").alias(end)), end, "left_semi")
+    chances = materialize(_chances(nodes.select("node"), moves, damping), "chances")
+    shares = chances.where(F.col("place.node").isNull()).selectExpr("target AS place", "chance AS share")
+    for _ in range(_MAX_JOBS):
+        for _ in range(_STEPS_PER_JOB):
+            shares = _step(shares, chances)
+        shares = materialize(shares, "shares")
+        at_nodes = shares.where(F.col("place.node").isNotNull())
+        change, total = at_nodes.agg(F.sum(F.abs(F.col("share") - F.col("earlier"))), F.sum("share")).first()
+        if total is None or change < tolerance * total:
+            return at_nodes.select("place.node", (F.col("share") / (total or 1.0)).alias("share"))
+    raise RuntimeError("the walk has not settled; lower the damping or raise the tolerance")
 
-    known = [row.node for row in nodes.select("node").take(direct_solve_nodes + 1)]
-    if len(known) <= direct_solve_nodes:
-        shares = zip(known, _solve(known, flows, damping).tolist(), strict=True)
-        return literal_rows(nodes.sparkSession, shares, f"node {dict(nodes.dtypes)['node']}, share DOUBLE")
-    return _iterate(nodes.select("node"), materialize(flows, "flows"), damping, tolerance)
 
+def _chances(nodes: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of going from each ``place`` to each ``target``. A place wraps a node, or null for the hub."""
+    flows = moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
+    for end in ("source", "target"):
+        flows = join_lookup(flows, nodes.toDF(end), end, "left_semi")
+    flows = materialize(flows.withColumnRenamed("source", "node"), "flows")
+    totals = flows.groupBy("node").agg(F.sum("weight").alias("total"))
+    node, hub = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
 
-def _solve(nodes: list, flows: DataFrame, damping: float) -> np.ndarray:
-    """Every jump lands uniformly, so the shares are proportional to the solution of x = 1 + damping * P x."""
-    place = {node: position for position, node in enumerate(nodes)}
-    summed = flows.toArrow().to_pydict()
-    weights = np.zeros((len(nodes), len(nodes)))
-    weights[[place[node] for node in summed["target"]], [place[node] for node in summed["source"]]] = summed["weight"]
-    chances = weights / np.maximum(weights.sum(axis=0), 1)
-    visits = np.linalg.solve(np.eye(len(nodes)) - damping * chances, np.ones(len(nodes)))
-    return visits / visits.sum()
+    def edges(rows: DataFrame, source: Column, target: Column, chance: Column | float) -> DataFrame:
+        places = (F.struct(end.cast(nodes.schema["node"].dataType).alias("node")) for end in (source, target))
+        return rows.select(*places, F.lit(chance)).toDF("place", "target", "chance")
 
+    jump = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    return union_all(
+        [
+            edges(flows.join(totals, "node"), node, F.col("target"), damping * F.col("weight") / F.col("total")),
+            edges(nodes.join(totals, "node", "left"), node, hub, jump),
+            edges(nodes, hub, node, (1 - _HUB_STAY) / max(nodes.count(), 1)),
+            edges(nodes.limit(1), hub, hub, _HUB_STAY),
+            # These carry no share, but show each node what it had before the step.
+            edges(nodes, node, node, 0.0),
+        ]
+    )
 
-def _iterate(nodes: DataFrame, flows: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    totals = flows.groupBy("source").agg(F.sum("weight").alias("total"))
-    chances = join_lookup(flows, materialize(totals, "totals"), "source")
-    chances = materialize(chances.selectExpr("source AS node", "target", "weight / total AS chance"), "chances")
-    node_count = nodes.count()
-    shares = nodes.withColumn("share", F.lit(1 / node_count))
 
-    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-        moving = join_lookup(chances, shares, "node").groupBy(F.col("target").alias("node"))
-        arrivals = materialize(moving.agg((damping * F.sum(F.expr("share * chance"))).alias("moved")), "arrivals")
-        jumped = (1 - (arrivals.agg(F.sum("moved")).first()[0] or 0.0)) / node_count
-        share = F.coalesce("moved", F.lit(0.0)) + jumped
-        stepped = shares.join(arrivals, "node", "left")
-        stepped = stepped.select("node", share.alias("share"), F.abs(share - F.col("share")).alias("change"))
-        shares = materialize(stepped, "shares")
-        if shares.agg(F.sum("change")).first()[0] < tolerance:
-            break
-    return shares.select("node", "share")
+def _step(shares: DataFrame, chances: DataFrame) -> DataFrame:
+    arrivals = join_lookup(shares, chances, "place", "inner").groupBy("target")
+    stays = F.when(F.col("place") == F.col("target"), F.col("share"))
+    return arrivals.agg(F.sum(F.col("share") * F.col("chance")), F.max(stays)).toDF("place", "share", "earlier")

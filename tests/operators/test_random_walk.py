@@ -22,10 +22,8 @@ def shares_by_loop(damping):
     return shares
 
 
-@pytest.mark.parametrize(
-    ("damping", "tolerance", "direct_solve_nodes"), [(0.85, 1e-12, 10), (0.3, 1e-4, 1)], ids=["solved", "iterated"]
-)
-def test_shares_are_those_of_the_walk(spark, damping, tolerance, direct_solve_nodes):
+@pytest.mark.parametrize("damping", [0.85, 0.3])
+def test_shares_are_those_of_the_walk(spark, damping):
     nodes, moves = literal_rows(spark, zip(NODES), "node INT"), literal_rows(spark, MOVES, "source INT, target INT")
-    shares = stationary_shares(nodes, moves, damping, tolerance, direct_solve_nodes)
-    assert dict(shares.collect()) == pytest.approx(shares_by_loop(damping), abs=tolerance)
+    shares = stationary_shares(nodes, moves, damping, tolerance=1e-12)
+    assert dict(shares.collect()) == pytest.approx(shares_by_loop(damping), abs=1e-12)
