@@ -41,13 +41,14 @@ def nearest(
 
     Ties go to the smaller id. The search is exact unless ``choose_cells`` narrows it to some values of the
     store's ``cell`` column. Questions that fit ``matrix_bytes`` are broadcast; if there are more, both
-    sides are cut into blocks of that size, which meet by a shuffle.
+    sides are cut into blocks of that size, which meet by a shuffle. The store's embeddings may be :func:`codes`.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     questions = questions.select("question_id", "embedding").where(F.size("embedding") == dimensions)
     store = store.select("vec_id", "embedding", *(["cell"] if choose_cells else []))
-    store = store.where(F.size("embedding") == dimensions)
+    length = F.length if dict(store.dtypes)["embedding"] == "binary" else F.size
+    store = store.where(length("embedding") == dimensions)
     block_rows = max(matrix_bytes // (8 * dimensions), 1)
 
     def search(asked: pa.Table, pieces: Iterable[pa.RecordBatch]) -> pa.Table:
@@ -61,20 +62,35 @@ def nearest(
         blocks = {"question_id": math.ceil(questions.count() / block_rows), "vec_id": store.count() // block_rows + 1}
         meetings = _in_blocks(questions, blocks).cogroup(_in_blocks(store, blocks))
         best = meetings.applyInArrow(lambda asked, held: search(asked, held.to_batches()), _MATCH_COLUMNS)
+    return ranked(best, k)
 
+
+def ranked(scored: DataFrame, k: int) -> DataFrame:
+    """Of (question_id, vec_id, score) rows, each question's best ``k`` with their ``match_rank``."""
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("question_id", rank.alias("match_rank"), "vec_id", "score").where(F.col("match_rank") <= k)
+    return scored.select("question_id", rank.alias("match_rank"), "vec_id", "score").where(F.col("match_rank") <= k)
 
 
 def unit_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[pa.Table | pa.RecordBatch, np.ndarray]:
     """Of rows whose ``embedding`` has the given length: the usable ones, and their vectors scaled to length 1."""
     embeddings = rows["embedding"].combine_chunks() if isinstance(rows, pa.Table) else rows["embedding"]
-    vectors = embeddings.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
+    if pa.types.is_nested(embeddings.type):
+        values = embeddings.flatten().to_numpy(zero_copy_only=False)
+    else:
+        values = np.frombuffer(b"".join(embeddings.to_numpy(zero_copy_only=False)), np.int8)
+    vectors = values.astype(np.float64).reshape(-1, dimensions)
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
     usable = np.isfinite(lengths) & (lengths > 0)
     return rows.filter(pa.array(usable)), vectors[usable] / lengths[usable, None]
 
 
+def codes(vectors: np.ndarray) -> pa.Array:
+    """Each vector's direction in one signed byte per value, which moves a cosine by about a thousandth."""
+    scaled = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(vectors.shape[1]), len(vectors), [None, pa.py_buffer(scaled)])
+    return fixed.cast(pa.binary())
+
+
 def _in_blocks(rows: DataFrame, blocks: dict[str, int]):
     """Group one side's rows by their own block and by each block of the other side."""
     for side, count in blocks.items():
@@ -94,8 +110,9 @@ def _search(
         piece, vectors = unit_vectors(piece, dimensions)
         ids = piece["vec_id"].to_numpy()
         cells = piece["cell"].to_numpy() if choose_cells else np.zeros(len(ids), int)
-        for cell in np.unique(cells):
-            best.offer(np.flatnonzero(chosen[:, cell]), ids[cells == cell], vectors[cells == cell])
+        order = np.argsort(cells, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1) if len(order) else ():
+            best.offer(np.flatnonzero(chosen[:, cells[members[0]]]), ids[members], vectors[members])
 
     filled = np.isfinite(best.scores)
     question_ids = np.repeat(asked["question_id"].to_numpy(), filled.sum(axis=1)).astype(np.int64)
@@ -124,6 +141,8 @@ class _BestMatches:
         if len(ids) > self.k and not np.isfinite(bar).all():
             bar = np.maximum(bar, np.partition(rough, -self.k, axis=1)[:, -self.k])
         owner, contender = np.nonzero(rough >= bar[:, None] - _ROUNDING_SLACK)
+        if not len(owner):
+            return
         exact = [
             (questions[owner[part]] * vectors[contender[part]]).sum(axis=1).clip(-1, 1)
             for part in _slices(len(owner), vectors.shape[1])

@@ -15,6 +15,7 @@ from fareline.operators.nearest import unit_vectors
 ship_with_tasks(__name__)
 
 _STEPS = 2
+_SCORES_AT_ONCE = 1 << 20
 # Unit vectors are added up as whole numbers of this many parts, so the sums do not depend on the order of the rows.
 _PARTS = 1 << 20
 
@@ -33,7 +34,8 @@ def train_centres(store: DataFrame, size: int, cell_count: int, dimensions: int)
 
 def nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each unit vector, the number of its nearest centre."""
-    return (vectors @ centres.T).argmax(axis=1).astype(np.int32)
+    parts = np.array_split(vectors, len(vectors) * len(centres) // _SCORES_AT_ONCE + 1)
+    return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts]).astype(np.int32)
 
 
 def _seeds(store: DataFrame, size: int, count: int, dimensions: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Turning texts into vectors of length 1. Models run on the executors, on Arrow batches of texts."""
+"""Turning texts into vectors of length 1, with Spark's own functions or with a caller's model."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.text import LETTER_OR_DIGIT
-from fareline.operators.frames import ship_with_tasks, spread
+from fareline.functions.arrays import histogram, let
+from fareline.functions.text import words
+from fareline.operators.frames import ship_with_tasks, spread, with_costly_column
 
 ship_with_tasks(__name__)
 
@@ -19,48 +20,75 @@ ship_with_tasks(__name__)
 Encoder = Callable[[list[str]], np.ndarray]
 
 _TEXTS_AT_ONCE = 256
-# From here on come the Han, kana and Hangul characters, each of which carries as much as a short word.
-_FIRST_WORD_CHARACTER = 0x2E80
-# Single words mostly tell the language; pairs of words tell the passage.
-_WORD_WEIGHT, _PAIR_WEIGHT = 0.5, 1.0
 
 
 @dataclass(frozen=True)
-class EmbeddingModel:
-    """A model with vectors of ``dimensions`` values. ``load`` is called once per task and returns its encoder."""
-
-    load: Callable[[], Encoder]
-    dimensions: int
-
-
-def hashed_words_model(dimensions: int = 1024) -> EmbeddingModel:
-    """A model that needs no training and no service: a text's distinct words and word pairs, hashed with a sign.
+class HashedWords:
+    """A model that needs no training, service or Python: a text's distinct words and word pairs, hashed with a sign.
 
     The cosine of two vectors estimates how far their texts overlap, with noise of 1 / sqrt(dimensions).
     """
 
-    def encode(texts: list[str]) -> np.ndarray:
-        return np.array([_hashed_words(text, dimensions) for text in texts])
+    dimensions: int = 1024
 
-    return EmbeddingModel(lambda: encode, dimensions)
+    def apply(self, texts: DataFrame) -> DataFrame:
+        """The rows with an ``embedding`` in place of their ``text``."""
+        sums = let(let(words(F.col("text")), self._counts), self._signed_sums)
+        return with_costly_column(texts, "embedding", let(sums, _unit_length)).drop("text")
 
+    def _counts(self, singles: Column) -> Column:
+        """How many terms fall on each dimension with a plus, and then how many with a minus."""
+        pairs = F.transform(singles, lambda word, at: F.when(at > 0, F.xxhash64(F.get(singles, at - 1), word)))
+        pairs = F.array_compact(F.array_distinct(pairs))
+        distinct = F.array_distinct(F.transform(singles, lambda word: F.xxhash64(word)))
+        # Single words mostly tell the language and pairs tell the passage, so pairs count twice.
+        terms = let(pairs, lambda once: F.concat(distinct, once, once))
+        slots = F.transform(terms, lambda term: F.pmod(term, F.lit(2 * self.dimensions)).cast("int"))
+        return histogram(slots, 2 * self.dimensions)
 
-DEFAULT_MODEL = hashed_words_model()
+    def _signed_sums(self, counts: Column) -> Column:
+        plus, minus = (F.slice(counts, start, self.dimensions) for start in (1, self.dimensions + 1))
+        return F.zip_with(plus, minus, lambda added, taken: (added - taken).cast("double"))
 
 
-def embed(texts: DataFrame, id_column: str, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:
-    """The id and ``embedding`` of each whole ``text`` that holds a letter or a digit."""
+@dataclass(frozen=True)
+class EmbeddingModel:
+    """A caller's model with vectors of ``dimensions`` values. ``load`` is called once per task for its encoder."""
+
+    load: Callable[[], Encoder]
+    dimensions: int
 
-    def embed_pieces(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = model.load()
+    def apply(self, texts: DataFrame) -> DataFrame:
+        """The rows with an ``embedding`` in place of their ``text``."""
+        return texts.mapInArrow(self.embed_batches, f"{texts.drop('text').schema.toDDL()}, embedding ARRAY<FLOAT>")
+
+    def embed_batches(self, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each task runs."""
+        encode = self.load()
         for piece in pieces:
             for start in range(0, len(piece), _TEXTS_AT_ONCE):
                 some = piece.slice(start, _TEXTS_AT_ONCE)
-                vectors = np.reshape(encode(some["text"].to_pylist()), (len(some), model.dimensions))
+                vectors = np.reshape(encode(some["text"].to_pylist()), (len(some), self.dimensions))
                 yield some.drop_columns("text").append_column("embedding", _unit_lists(vectors))
 
-    readable = spread(texts.select(id_column, "text"), id_column).where(F.col("text").rlike(LETTER_OR_DIGIT))
-    return readable.mapInArrow(embed_pieces, f"{texts.select(id_column).schema.toDDL()}, embedding ARRAY<FLOAT>")
+
+Model = HashedWords | EmbeddingModel
+DEFAULT_MODEL = HashedWords()
+
+
+def embed(texts: DataFrame, id_column: str, model: Model = DEFAULT_MODEL) -> DataFrame:
+    """The id and ``embedding`` of every whole ``text``. Null counts as the empty text."""
+    return model.apply(spread(texts.select(id_column, F.coalesce("text", F.lit("")).alias("text")), id_column))
+
+
+def _unit_length(vector: Column) -> Column:
+    """A text without words, or a very short one whose signs cancel out, points along the first axis."""
+
+    def scaled(length: Column) -> Column:
+        first_axis = F.transform(vector, lambda _, at: (at == 0).cast("float"))
+        return F.when(length > 0, F.transform(vector, lambda x: (x / length).cast("float"))).otherwise(first_axis)
+
+    return let(F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)), scaled)
 
 
 def _unit_lists(vectors: np.ndarray) -> pa.Array:
@@ -69,34 +97,3 @@ def _unit_lists(vectors: np.ndarray) -> pa.Array:
         raise ValueError("the model returned a vector that is zero or not finite")
     values = (vectors / lengths).astype(np.float32).ravel()
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1], values)
-
-
-def _hashed_words(text: str, dimensions: int) -> np.ndarray:
-    words = _word_hashes(text)
-    pairs = _scramble(words[:-1] * np.uint64(3) + words[1:])
-    vector = np.zeros(dimensions)
-    for hashes, weight in ((words, _WORD_WEIGHT), (pairs, _PAIR_WEIGHT)):
-        hashes = np.sort(hashes.view(np.int64))
-        distinct = hashes[np.diff(hashes, prepend=0) != 0]
-        vector += np.bincount(distinct % dimensions, np.copysign(weight, distinct), dimensions)
-    # The signs of a very short text can cancel out.
-    return vector if vector.any() else np.eye(1, dimensions)[0]
-
-
-def _word_hashes(text: str) -> np.ndarray:
-    """A hash for each run of letters and digits, in order, ignoring case."""
-    characters = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
-    places = np.flatnonzero(np.char.isalnum(characters.view("U1")))
-    letters = characters[places].astype(np.int64)
-    opens_word = (np.diff(places, prepend=-2) > 1) | (letters >= _FIRST_WORD_CHARACTER)
-    starts = np.flatnonzero(opens_word)
-    place_in_word = np.arange(len(letters)) - starts[np.cumsum(opens_word) - 1]
-    return _scramble(np.add.reduceat(_scramble((place_in_word << 21 | letters).view(np.uint64)), starts))
-
-
-def _scramble(numbers: np.ndarray) -> np.ndarray:
-    """Multiply by the golden ratio of 2^64 and fold the high bits down, twice, so that all bits depend on all."""
-    for _ in range(2):
-        numbers = numbers * np.uint64(0x9E3779B97F4A7C15)
-        numbers ^= numbers >> np.uint64(32)
-    return numbers

@@ -1,4 +1,7 @@
-"""An inverted-file index: vectors are stored by their nearest centre, and a question visits only nearby cells."""
+"""An inverted-file index: vectors are stored by their nearest centre, and a question visits only nearby cells.
+
+There it scores compact codes, a quarter of the size of the vectors. Only a shortlist is then scored exactly.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.frames import literal_rows, ship_with_tasks, spread
-from fareline.operators.nearest import CellChooser, nearest, unit_vectors
+from fareline.operators.joins import join_lookup
+from fareline.operators.nearest import CellChooser, codes, nearest, ranked, unit_vectors
 from fareline.retrieval.centres import nearest_cells, train_centres
+from fareline.storage import materialize
 from fareline.warehouse import Table, Warehouse
 
 ship_with_tasks(__name__)
 
-# This bounds the matrix of centres that tasks receive. A larger store has larger cells.
-MAX_CELLS = 1024
+_SHORTLIST_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -37,52 +41,62 @@ class VectorIndex:
 
     @property
     def members(self) -> Table:
-        """The vectors, ordered by cell so that Parquet can skip the cells that no question visits."""
+        """The vectors and their codes, ordered by cell so that Parquet can skip the cells that no question visits."""
         return self.warehouse.table(f"{self.name}_members", sort_by=["cell"])
 
     def build(self, store: DataFrame) -> VectorIndex:
-        """Create or replace the index of all usable (vec_id, embedding) rows."""
+        """Create or replace the index of all usable (vec_id, embedding) rows. N vectors get 4 * sqrt(N) cells."""
         dimensions = self.dimensions
         size = store.count()
-        store = store.select("vec_id", "embedding").where(F.size("embedding") == dimensions)
-        cell_count = min(math.ceil(4 * math.sqrt(size)), MAX_CELLS)
-        if cell_count == MAX_CELLS:
-            # With fewer cells, finding a vector's nearest costs less than shuffling it.
-            store = spread(store, "vec_id")
-        centres = train_centres(store, size, cell_count, dimensions)
+        store = spread(store.select("vec_id", "embedding").where(F.size("embedding") == dimensions), "vec_id")
+        centres = train_centres(store, size, math.ceil(4 * math.sqrt(size)), dimensions)
 
         def assign(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces:
                 piece, vectors = unit_vectors(piece, dimensions)
-                yield piece.append_column("cell", pa.array(nearest_cells(vectors, centres)))
+                cells = pa.array(nearest_cells(vectors, centres))
+                yield piece.append_column("cell", cells).append_column("code", codes(vectors))
 
-        assigned = store.mapInArrow(assign, f"{store.schema.toDDL()}, cell INT")
+        assigned = store.mapInArrow(assign, f"{store.schema.toDDL()}, cell INT, code BINARY")
         members = self.members.replace(assigned.hint("rebalance", "cell")).read()
         cells = literal_rows(self.warehouse.spark, enumerate(centres.tolist()), "cell INT, centre ARRAY<DOUBLE>")
         self.cells.replace(cells.join(members.select("cell").distinct(), "cell", "left_semi").coalesce(1))
         return self
 
-    def search(self, questions: DataFrame, k: int, cell_share: float = 0.4) -> DataFrame:
+    def search(self, questions: DataFrame, k: int, cell_share: float | None = None) -> DataFrame:
         """Like :func:`nearest`, visiting for each question the nearest ``cell_share`` of the cells.
 
-        The default finds about nine in ten of the true matches even among vectors without any clusters.
-        Embeddings that do cluster need a far smaller share.
+        The default share shrinks as the store grows, and finds about nine in ten of the true matches even among
+        vectors without any clusters. Embeddings that do cluster need a far smaller one.
         """
         cells = self.cells.read().toArrow().sort_by("cell")
         numbers = cells["cell"].to_numpy()
-        centres = np.array(cells["centre"].to_pylist()).reshape(-1, self.dimensions)
+        centres = cells["centre"].combine_chunks().flatten().to_numpy().reshape(-1, self.dimensions)
+        cell_share = cell_share or 2 * max(len(numbers), 1) ** -0.3
         # No cell is empty, so k cells hold at least k vectors.
         visits = max(math.ceil(cell_share * len(numbers)), k)
 
         def choose_cells(asked: np.ndarray) -> np.ndarray:
-            chosen = np.zeros((len(asked), MAX_CELLS), bool)
+            chosen = np.zeros((len(asked), numbers.max(initial=0) + 1), bool)
             closest = np.argsort(-(asked @ centres.T), axis=1, kind="stable")[:, :visits]
             np.put_along_axis(chosen, numbers[closest], True, axis=1)
             return chosen
 
         visited = ", ".join(map(str, _visited(questions, choose_cells, self.dimensions)))
         members = self.members.read().where(f"cell IN ({visited or 'NULL'})")
-        return nearest(questions, members, k, self.dimensions, choose_cells)
+        coded = members.selectExpr("vec_id", "cell", "code AS embedding")
+        shortlist = nearest(questions, coded, _SHORTLIST_FACTOR * k, self.dimensions, choose_cells)
+        asked = shortlist.join(questions.selectExpr("question_id", "embedding AS asked"), "question_id")
+        pairs = join_lookup(members, materialize(asked, "shortlist"), "vec_id", "inner")
+        return ranked(pairs.withColumn("score", _cosine(F.col("asked"), F.col("embedding"))), k)
+
+
+def _cosine(left: Column, right: Column) -> Column:
+    def dot(one: Column, other: Column) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
+
+    cosine = dot(left, right) / F.sqrt(dot(left, left) * dot(right, right))
+    return F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))
 
 
 def _visited(questions: DataFrame, choose_cells: CellChooser, dimensions: int) -> list[int]:

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators.nearest import nearest
 from fareline.retrieval.answers import Writer
-from fareline.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel
+from fareline.retrieval.embedding import DEFAULT_MODEL, Model
 from fareline.retrieval.index import VectorIndex
 from fareline.retrieval.store import DocumentStore
 from fareline.sources.datasets import read_table
 from fareline.warehouse import Warehouse
 
 
-def embed_documents(spark: SparkSession, data_dir: str, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:
+def embed_documents(spark: SparkSession, data_dir: str, model: Model = DEFAULT_MODEL) -> DataFrame:
     """The stored vector of every document that holds a letter or a digit."""
     return DocumentStore(Warehouse.scratch(spark), model).replace(read_table(spark, data_dir, "documents"))
 
 
 def retrieve_documents_for_questions(
-    spark: SparkSession, data_dir: str, k: int = 5, model: EmbeddingModel = DEFAULT_MODEL
+    spark: SparkSession, data_dir: str, k: int = 5, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Embed and store all documents, then find the ``k`` nearest to each text question."""
     store = DocumentStore(Warehouse.scratch(spark), model)

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from fareline.functions.text import LETTER_OR_DIGIT
 from fareline.operators.nearest import nearest
 from fareline.retrieval.answers import Writer, compose_answers, supporting_passages
-from fareline.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel, embed
+from fareline.retrieval.embedding import DEFAULT_MODEL, Model, embed
 from fareline.warehouse import Warehouse
 
 
@@ -17,12 +18,13 @@ class DocumentStore:
     """A table of document vectors, together with the model that made them."""
 
     warehouse: Warehouse
-    model: EmbeddingModel = DEFAULT_MODEL
+    model: Model = DEFAULT_MODEL
     name: str = "document_vectors"
 
     def replace(self, documents: DataFrame) -> DataFrame:
-        """Embed (doc_id, text) rows in place of all earlier vectors, and return the stored ones."""
-        return self.warehouse.store(self.name, embed(documents, "doc_id", self.model))
+        """Embed the (doc_id, text) rows that hold a letter or digit, in place of all earlier ones; return them."""
+        readable = documents.where(documents["text"].rlike(LETTER_OR_DIGIT))
+        return self.warehouse.store(self.name, embed(readable, "doc_id", self.model))
 
     def search(self, questions: DataFrame, k: int) -> DataFrame:
         """For each (item_id, text), the ``k`` nearest documents: match_rank, doc_id and the cosine ``score``."""

@@ -6,17 +6,18 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from fareline.retrieval import expected_sql, queries
 from fareline.retrieval.answers import NO_ANSWER
-from fareline.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel
+from fareline.retrieval.embedding import EmbeddingModel, embed
 from fareline.retrieval.index import VectorIndex
 from fareline.retrieval.store import DocumentStore
 from fareline.sources.datasets import read_table
-from tests.support import assert_matches_sql, rows_of, sql_rows, table_of, values_of
+from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows, table_of, values_of
 
 
 def test_exact_search_matches_its_sql(spark, data_dir):
@@ -50,27 +51,47 @@ def test_every_text_with_a_letter_or_digit_gets_a_unit_vector(spark, data_dir):
         assert by_text.setdefault(text, vectors[doc_id]) == vectors[doc_id]
 
 
-def test_near_copies_lie_close_and_the_whole_text_counts():
+def vectors_of(spark, texts):
+    vectors = embed(table_of(spark, "documents", [{"doc_id": n, "text": t} for n, t in enumerate(texts)]), "doc_id")
+    assert not any(word in plan_of(vectors) for word in ("Python", "Arrow"))
+    return np.array([vector for _, vector in rows_of(vectors)])
+
+
+def test_near_copies_lie_close_and_the_whole_text_counts(spark):
     words = [f"word{number}" for number in range(20_000)]
     texts = [words, words[:-1], words[:18_000], ["other" + word for word in words]]
-    vectors = DEFAULT_MODEL.load()([" ".join(text) for text in texts])
+    vectors = vectors_of(spark, [" ".join(text) for text in texts])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units[1:] @ units[0]
     assert 1 - 1e-6 > cosines[0] > cosines[1] > 0.9
     assert abs(cosines[2]) < 0.15
 
 
-def test_no_short_text_has_a_zero_vector():
+def test_no_short_text_has_a_zero_vector(spark):
     texts = [" ".join(words) for words in itertools.product("abcdefgh", repeat=3)]
-    assert queries.DEFAULT_MODEL.load()(texts).any(axis=1).all()
+    assert vectors_of(spark, texts).any(axis=1).all()
 
 
 def test_executors_need_not_have_the_library_installed(tmp_path):
-    script = "import pickle, sys; pickle.dump(pickle.load(sys.stdin.buffer).load()(['a b']), sys.stdout.buffer)"
+    task = EmbeddingModel(lambda: lambda texts: [[0, 2]], 2).embed_batches, [pa.record_batch({"text": ["a b"]})]
+    script = "import pickle, sys; run, rows = pickle.load(sys.stdin.buffer); pickle.dump([*run(rows)], sys.stdout.buffer)"
     elsewhere = subprocess.run(
-        [sys.executable, "-I", "-c", script], input=cloudpickle.dumps(DEFAULT_MODEL), capture_output=True, cwd=tmp_path
+        [sys.executable, "-I", "-c", script], input=cloudpickle.dumps(task), capture_output=True, cwd=tmp_path
     )
-    assert (pickle.loads(elsewhere.stdout) == DEFAULT_MODEL.load()(["a b"])).all()
+    assert pickle.loads(elsewhere.stdout)[0].to_pylist() == [{"embedding": [0, 1]}]
+
+
+def test_a_question_without_words_gets_its_matches_too(spark, warehouse):
+    store = DocumentStore(warehouse)
+    store.replace(table_of(spark, "documents", [{"doc_id": doc, "text": f"text {doc}"} for doc in range(7)]))
+    questions = table_of(spark, "benchmark", [{"item_id": n, "text": t} for n, t in enumerate(("???", "", None))])
+    assert values_of(store.search(questions, 5), "item_id") == [0] * 5 + [1] * 5 + [2] * 5
+
+
+def test_the_cells_keep_growing_with_the_store(spark, warehouse):
+    store = spark.range(90_000).selectExpr("id AS vec_id", f"array({', '.join(f'randn({n}00)' for n in range(4))})")
+    index = VectorIndex(warehouse, "large", 4).build(store.toDF("vec_id", "embedding"))
+    assert index.cells.read().count() > 1150
 
 
 def test_questions_find_the_documents_that_quote_them(spark, generated_dir):
