@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from fareline.functions.names import column
 from fareline.functions.numbers import finite
+from fareline.operators.frames import literal_rows
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,39 @@ class Database:
 
     def count(self, table: str) -> int:
         """The rows of a table, as the database counts them."""
-        return int(self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0])
+        return int(self.value(f"SELECT COUNT(*) FROM {table}"))
+
+    def value(self, sql: str) -> str | None:
+        """The first value of a query's result as text, without a Spark job. None if there is none."""
+        with self._transaction() as connection:
+            result = connection.createStatement().executeQuery(sql)
+            return result.getString(1) if result.next() else None
+
+    def ensure(
+        self, table: str, schema: StructType, key: Sequence[str], primary: bool = False, **options: str
+    ) -> None:
+        """Create a table if it is absent, and give it a ``primary`` key or else an index if it has neither."""
+        fields = [StructField(field.name, field.dataType, not (primary and field.name in key)) for field in schema]
+        self.write(literal_rows(self.spark, [], StructType(fields).toDDL()), table, "ignore", **options)
+        self.index(table, key, primary)
+
+    def index(self, table: str, key: Sequence[str], primary: bool = False) -> None:
+        """Index a table by ``key``, unless those columns are indexed already. Only a plain index allows nulls."""
+        if not set(key) <= self.indexed_columns(table):
+            columns = ", ".join(f'"{name}"' for name in key)
+            plain = f"CREATE INDEX {table.rpartition('.')[2]}_by_key ON {table}"
+            self.execute(f"{f'ALTER TABLE {table} ADD PRIMARY KEY' if primary else plain} ({columns})")
+
+    def indexed_columns(self, table: str) -> set[str]:
+        """The columns of a table's primary key and indexes."""
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            table = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            schema, _, name = (table.lower() if catalog.storesLowerCaseIdentifiers() else table).rpartition(".")
+            entries, columns = catalog.getIndexInfo(None, schema or None, name, False, True), set()
+            while entries.next():
+                columns.add(entries.getString("COLUMN_NAME"))
+            return columns
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -122,6 +123,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
+    """Give files the present time, each a later one than the file before. A stream takes files in that order."""
+    for file in files:
+        time.sleep(0.002)
+        file_system, path = _resolve(spark, file)
+        file_system.setTimes(path, time.time_ns() // 1_000_000, -1)
+    times = [file_system.getFileStatus(_path(spark, file)).getModificationTime() for file in files]
+    if times != sorted(set(times)):
+        raise OSError(f"the store of {files[0]} does not keep the times that files are given")
+
+
 def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
     file_system, path = _resolve(spark, f"{parent}/fareline-{label}-{uuid.uuid4().hex}")
     if not file_system.mkdirs(path):

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+import time
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.streaming.sinks import Sink
 from fareline.streaming.topics import Start, Topic
 
+log = logging.getLogger(__name__)
+
 # Receives a micro-batch and its delivery id. After a stop the last batch may come again, under the same id.
 BatchHandler = Callable[[DataFrame, str], object]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_ONE_START_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,10 +39,23 @@ class Consumer:
     start: Start = field(default_factory=Start)
     every: str | None = None
     state_partitions: int = 8
+    sorter: Consumer | None = field(default=None, repr=False)
+
+    def messages(self) -> DataFrame:
+        """The stream of messages."""
+        return self.topic.stream(self.start, self.progress)
+
+    def in_order(self) -> Consumer:
+        """This consumer for a job that needs each batch to hold only higher offsets than those before it.
 
-    def messages(self, in_order: bool = False) -> DataFrame:
-        """The stream of messages. A job that drops late ones needs its batches ``in_order`` of their offsets."""
-        return self.topic.stream(self.start, self.progress, in_order)
+        A folder's files can hold offsets in any order. A ``sorter`` then copies all new ones, by one shuffle and
+        without state, into the progress folder, where the job works them off in batches of the usual size.
+        """
+        if ordered := self.topic.in_order():
+            return replace(self, topic=ordered)
+        sorter = replace(self, topic=replace(self.topic, batch_bytes_per_core=None), progress=f"{self.progress}/sorter")
+        copy = replace(self.topic, path=f"{self.progress}/sorted", files_in_order=True)
+        return replace(self, topic=copy, start=Start(), sorter=sorter)
 
     def store(self, stream: DataFrame, sink: Sink, output_mode: str = "append") -> StreamingQuery:
         """Start writing a stream derived from :meth:`messages` to a sink."""
@@ -54,19 +70,40 @@ class Consumer:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{query_id}-{batch_id}")
 
+        sorting = self.sorter and self.sorter.run(self.sorter.messages(), self.topic.append_sorted)
+        if sorting and not self.every:
+            sorting.awaitTermination()
+        if output_mode != "append":
+            stream = _with_fewer_partitions(stream, self.state_partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-        with _shuffling_into(stream.sparkSession, None if output_mode == "append" else self.state_partitions):
-            return writer.option("checkpointLocation", f"{self.progress}/checkpoint").start()
-
-
-@contextmanager
-def _shuffling_into(spark: SparkSession, most_partitions: int | None) -> Iterator[None]:
-    """Lower the session's shuffle partitions while a query starts, which is when it copies its settings."""
-    with _ONE_START_AT_A_TIME:
-        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, most_partitions or usual))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        query = writer.option("checkpointLocation", f"{self.progress}/checkpoint").start()
+        if sorting and self.every:
+            threading.Thread(target=_end_together, args=(sorting, query), daemon=True).start()
+        return query
+
+
+def _end_together(sorting: StreamingQuery, job: StreamingQuery) -> None:
+    while sorting.isActive and job.isActive:
+        time.sleep(0.2)
+    if failure := sorting.exception():
+        log.error("stopping the job, as its messages could not be sorted: %s", failure)
+    sorting.stop()
+    job.stop()
+
+
+def _with_fewer_partitions(stream: DataFrame, most_partitions: int) -> DataFrame:
+    """The stream in a session of its own that shuffles into fewer partitions, so that no other job is affected."""
+    shared = stream.sparkSession
+    if int(shared.conf.get(_SHUFFLE_PARTITIONS)) <= most_partitions:
+        return stream
+    own = shared.newSession()
+    for key, value in (shared.conf.getAll | {_SHUFFLE_PARTITIONS: most_partitions}).items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        shared.catalog.dropGlobalTempView(name)

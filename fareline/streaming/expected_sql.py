@@ -16,7 +16,7 @@ def _window(size: str) -> str:
 
 _SHARED_FIELDS = {"PULocationID": "INT", "DOLocationID": "INT", "trip_distance": "DOUBLE", "total_amount": "DOUBLE"}
 
-_YELLOW_RIDES = f"""
+YELLOW_RIDES = f"""
 SELECT *, CASE WHEN tpep_pickup_datetime BETWEEN -62135596800000 AND 253402300799999
     THEN epoch_ms(tpep_pickup_datetime) END AS event_time
 FROM ({_decoded("ride_messages", **_SHARED_FIELDS, tpep_pickup_datetime="BIGINT")})"""
@@ -26,12 +26,12 @@ SELECT *, CASE WHEN strftime(TRY_CAST(lpep_pickup_datetime AS TIMESTAMP), '%Y-%m
     THEN TRY_CAST(lpep_pickup_datetime AS TIMESTAMP) END AS event_time
 FROM ({_decoded("green_messages", **_SHARED_FIELDS, lpep_pickup_datetime="VARCHAR", tip_amount="DOUBLE")})"""
 
-YELLOW_EVENTS = f"FROM ({_YELLOW_RIDES}) WHERE event_time IS NOT NULL"
+YELLOW_EVENTS = f"FROM ({YELLOW_RIDES}) WHERE event_time IS NOT NULL"
 _GREEN_EVENTS = f"FROM ({_GREEN_RIDES}) WHERE event_time IS NOT NULL"
 _REVENUE = "pulocationid, count(*) AS num_trips, fsum(total_amount) AS total_revenue"
 
 RIDE_EVENTS = f"""
-SELECT pulocationid, dolocationid, trip_distance, total_amount, event_time AS pickup_datetime FROM ({_YELLOW_RIDES})"""
+SELECT pulocationid, dolocationid, trip_distance, total_amount, event_time AS pickup_datetime FROM ({YELLOW_RIDES})"""
 
 QUARANTINED_MESSAGES = """
 SELECT msg_offset,
@@ -83,6 +83,11 @@ SELECT min(event_time) AS window_start, max(event_time) + INTERVAL '5 minutes' A
 FROM (SELECT *, count(*) FILTER (idle) OVER (PARTITION BY pulocationid ORDER BY event_time) AS session_no FROM gaps)
 GROUP BY pulocationid, session_no"""
 
+GREEN_RESULTS = f"""
+SELECT 'pu_session_trips' AS table_name, * FROM ({ZONE_SESSIONS}) WHERE pulocationid IS NOT NULL
+UNION ALL BY NAME SELECT 'pu_trips_5min' AS table_name, * FROM ({FIVE_MINUTE_ZONE_COUNTS}) WHERE pulocationid IS NOT NULL
+UNION ALL BY NAME SELECT 'hourly_tips' AS table_name, * FROM ({HOURLY_TIPS})"""
+
 CONSUMER_TOTALS = f"""
 SELECT 'events' AS consumer, count(*) AS stored_rows, count(*) AS num_trips, fsum(total_amount) AS total_revenue
 {YELLOW_EVENTS}

@@ -37,7 +37,8 @@ class FinalWindows:
 
     def start(self, consumer: Consumer) -> StreamingQuery:
         """Start consuming a topic."""
-        rides = self.windows.assign(YELLOW_RIDE.events(consumer.messages(in_order=True)), "event_time")
+        consumer = consumer.in_order()
+        rides = self.windows.assign(YELLOW_RIDE.events(consumer.messages()), "event_time")
         rides = rides.select("msg_offset", "window_no", "closes_no", "pulocationid", "total_amount")
         self.open_windows.ensure(_as_totals(rides))
         self.published.prepare(self._for_publishing(_as_totals(rides)))

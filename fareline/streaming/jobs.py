@@ -8,9 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.sources.jdbc import Database
 from fareline.streaming import relays, sessions, windows
 from fareline.streaming.consumers import Consumer
 from fareline.streaming.final_windows import FinalWindows
+from fareline.streaming.green_results import GreenResults
+from fareline.streaming.ride_log import RideLog
 from fareline.streaming.sinks import (
     BY_PICKUP_DATE,
     BY_WINDOW_DATE,
@@ -21,7 +24,7 @@ from fareline.streaming.sinks import (
     keyed_sink,
     log_sink,
 )
-from fareline.warehouse import Table, Warehouse
+from fareline.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class RunningJob:
     """A started query, and the table that holds its result."""
 
     query: StreamingQuery
-    output: Sink | Table
+    output: Sink
 
     def wait(self) -> DataFrame:
         """Wait until the query has ended, and read its result."""
@@ -47,6 +50,12 @@ def ride_events(destination: Destination, consumer: Consumer) -> RunningJob:
     return RunningJob(relays.pass_through(consumer, events, undecodable), events)
 
 
+def ride_log(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
+    """Store every yellow ride with its offset, so that what an outage leaves out can be backfilled."""
+    rides = RideLog(warehouse)
+    return RunningJob(rides.start(consumer), rides)
+
+
 def timed_rides(destination: Destination, consumer: Consumer) -> RunningJob:
     """Store the yellow rides that have a pickup time."""
     events = log_sink(destination, "timed_rides", BY_PICKUP_DATE)
@@ -98,12 +107,18 @@ def hourly_tips(destination: Destination, consumer: Consumer) -> RunningJob:
     return RunningJob(windows.tip_totals(consumer, table), table)
 
 
-def zone_sessions(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
+def zone_sessions(destination: Destination, consumer: Consumer) -> RunningJob:
     """Each zone's unbroken runs of green pickups."""
-    table = sessions.session_table(warehouse)
+    table = sessions.session_sink(destination, "zone_sessions")
     return RunningJob(sessions.zone_sessions(consumer, table), table)
 
 
+def green_results(database: Database, consumer: Consumer) -> RunningJob:
+    """The green topic's sessions, five-minute counts and hourly tips, in database tables with primary keys."""
+    results = GreenResults(database)
+    return RunningJob(results.start(consumer), results)
+
+
 def final_windows(warehouse: Warehouse, consumer: Consumer) -> RunningJob:
     """Yellow trips and revenue per ten-second window and zone, each published once when it closes."""
     job = final_window_tables(warehouse)
@@ -125,11 +140,12 @@ DATABASE_JOBS: dict[str, Callable[[Destination, Consumer], RunningJob]] = {
     "recent-counts": recent_counts,
     "zone-counts": zone_counts,
     "hourly-tips": hourly_tips,
+    "zone-sessions": zone_sessions,
 }
 
 JOBS: dict[str, Job] = {
     **DATABASE_JOBS,
     "long-trips": long_trips,
-    "zone-sessions": zone_sessions,
+    "ride-log": ride_log,
     "final-windows": final_windows,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.frames import spread
 from fareline.sources.datasets import read_table, table_path
+from fareline.sources.jdbc import Database
 from fareline.storage import scratch_folder
 from fareline.streaming import jobs, relays, reports
 from fareline.streaming.consumers import Consumer
@@ -83,6 +85,12 @@ def stream_zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(jobs.zone_sessions, _green_topic(spark, data_dir))
 
 
+def stream_green_results_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Green sessions, five-minute counts and hourly tips, read back from a database. A cluster must be given one."""
+    database = database or Database.in_process(spark, uuid.uuid4().hex)
+    return jobs.green_results(database, _new_consumer(_green_topic(spark, data_dir))).wait()
+
+
 def stream_drop_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips and revenue per ten-second window and zone, without the rides that came too late."""
     job = jobs.final_window_tables(Warehouse.scratch(spark))

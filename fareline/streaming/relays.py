@@ -34,7 +34,7 @@ def publish_trips(trips: DataFrame, message: MessageFormat, topic: Topic, set_as
 
 def store_events(consumer: Consumer, events: Sink) -> StreamingQuery:
     """Append the yellow rides that have a pickup time to ``events``."""
-    return consumer.store(YELLOW_RIDE.events(consumer.messages()).select(_event_columns()), events)
+    return consumer.store(YELLOW_RIDE.events(consumer.messages()).select(event_columns()), events)
 
 
 def pass_through(consumer: Consumer, events: Sink, undecodable: Sink) -> StreamingQuery:
@@ -46,8 +46,9 @@ def pass_through(consumer: Consumer, events: Sink, undecodable: Sink) -> Streami
 def validate_rides(consumer: Consumer, sound: Sink, quarantine: Sink, stop_at_fault: bool = False) -> StreamingQuery:
     """Append the yellow messages that have exactly the declared keys to ``sound``, the others to ``quarantine``.
 
-    With ``stop_at_fault`` the job stores the messages up to the first unsound one, and then fails.
+    With ``stop_at_fault`` the job stores the messages up to the unsound one with the lowest offset, and then fails.
     """
+    consumer = consumer.in_order() if stop_at_fault else consumer
     return _sort_out(consumer, YELLOW_RIDE.validate(consumer.messages()), sound, quarantine, stop_at_fault)
 
 
@@ -81,7 +82,8 @@ def _keep_totals(consumer: Consumer, count: Callable[[DataFrame], DataFrame], to
     return consumer.store(count(consumer.messages()), totals, "complete")
 
 
-def _event_columns() -> list[Column | str]:
+def event_columns() -> list[Column | str]:
+    """What is stored of a decoded yellow message."""
     return ["pulocationid", "dolocationid", *YELLOW_RIDE.amounts, F.col("event_time").alias("pickup_datetime")]
 
 
@@ -91,7 +93,7 @@ def _sort_out(
     """Decode each batch once and send its rows to one sink or the other, by whether they have a ``reason``."""
     faulty = F.col("reason").isNotNull()
     fault_columns = ("msg_offset", "reason", "payload")
-    stream = rides.withColumn("payload", F.when(faulty, F.col("payload"))).select(*_event_columns(), *fault_columns)
+    stream = rides.withColumn("payload", F.when(faulty, F.col("payload"))).select(*event_columns(), *fault_columns)
     accepted.prepare(stream.drop(*fault_columns))
     refused.prepare(stream.select(*fault_columns))
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareline.operators.frames import cached
 from fareline.sources.jdbc import Database
+from fareline.storage import materialize, working_folder
 from fareline.warehouse import DatePartition, Table, Warehouse
 from fareline.warehouse.merges import delete_insert
 
@@ -18,6 +20,8 @@ BY_WINDOW_DATE = DatePartition("window_date", "window_start")
 BY_PICKUP_DATE = DatePartition("pickup_date", "pickup_datetime")
 
 _LAST_DELIVERY = "last_delivery"
+# Some databases cannot compare the unbounded text type that Spark would choose.
+_DELIVERY_COLUMN = {"createTableColumnTypes": "delivery VARCHAR(64)"}
 
 
 class Sink(Protocol):
@@ -120,7 +124,7 @@ class DatabaseTable:
     """Upserts into a database table by ``keys`` or, without any, appends.
 
     The executors fill a side table, from which one transaction moves the batch in place of the rows with
-    its keys. When appending, the key is a column that holds the delivery id.
+    its keys, which are indexed. When appending, the key is a column that holds the delivery id.
     """
 
     database: Database
@@ -128,8 +132,7 @@ class DatabaseTable:
     keys: Sequence[str] = ()
 
     def prepare(self, like: DataFrame) -> None:
-        empty = self.database.spark.createDataFrame([], like.schema.toNullable())
-        self.database.write(self._labelled(empty, ""), self.name, "ignore", **self._options)
+        self.database.ensure(self.name, self._labelled(like, "").schema, self.keys or ["delivery"], **self._options)
 
     def write(self, rows: DataFrame, delivery: str) -> None:
         incoming = f"{self.name}_incoming"
@@ -144,8 +147,7 @@ class DatabaseTable:
 
     @property
     def _options(self) -> dict[str, str]:
-        # Some databases cannot compare the unbounded text type that Spark would choose.
-        return {} if self.keys else {"createTableColumnTypes": "delivery VARCHAR(64)"}
+        return {} if self.keys else _DELIVERY_COLUMN
 
     def _with_keys_of(self, incoming: str) -> list[str]:
         """Conditions for the stored rows whose key is in the side table: without nulls, and with.
@@ -165,6 +167,64 @@ class DatabaseTable:
         return rows if self.keys else rows.withColumn("delivery", F.lit(delivery))
 
 
+@dataclass(frozen=True)
+class MergingDatabaseTable:
+    """Merges each batch with the stored rows that it meets, in a table whose primary key is ``keys``.
+
+    ``meets`` is a SQL condition on a ``{stored}`` and an ``{incoming}`` row, and ``merge`` makes the new rows out
+    of both. They take the place of the rows that were met in one transaction, which also records the delivery, as
+    merging a batch twice would count it twice. Rows with a null in their key are left out.
+    """
+
+    database: Database
+    name: str
+    keys: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame]
+    meets: str
+
+    def prepare(self, like: DataFrame) -> None:
+        self.database.ensure(self.name, like.schema, self.keys, primary=True)
+        self.database.ensure(f"{self.name}_delivery", StructType.fromDDL("delivery STRING"), [], **_DELIVERY_COLUMN)
+
+    def write(self, rows: DataFrame, delivery: str) -> None:
+        incoming, last_delivery = f"{self.name}_incoming", f"{self.name}_delivery"
+        if self.database.value(f'SELECT "delivery" FROM {last_delivery}') == delivery:
+            return
+        meets = self.meets.format(stored=self.name, incoming=incoming)
+        rows_met = f"FROM {self.name} WHERE EXISTS (SELECT 1 FROM {incoming} WHERE {meets})"
+
+        def upload(batch: DataFrame) -> None:
+            self.database.replace(batch, incoming)
+            self.database.index(incoming, self.keys)
+
+        with working_folder(self.database.spark, "batch") as folder:
+            new = materialize(self.merge(rows.dropna(subset=list(self.keys))), "new", folder)
+            upload(new)
+            if self.database.value(f"SELECT 1 {rows_met}"):
+                both = new.unionByName(self.database.query(f"SELECT * {rows_met}"))
+                upload(materialize(self.merge(both), "merged", folder))
+        self.database.execute(
+            f"DELETE {rows_met}",
+            f"INSERT INTO {self.name} SELECT * FROM {incoming}",
+            f"DELETE FROM {last_delivery}",
+            f"INSERT INTO {last_delivery} VALUES ('{delivery}')",
+        )
+
+    def read(self) -> DataFrame:
+        return self.database.read(self.name)
+
+
+def summing_table(database: Database, name: str, keys: Sequence[str]) -> Sink:
+    """A database table in which each batch's measures are added to those stored under the same primary key."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        measures = (F.sum(measure).alias(measure) for measure in rows.columns if measure not in keys)
+        return rows.groupBy(*keys).agg(*measures).select(rows.columns)
+
+    same_key = " AND ".join(f'{{stored}}."{key}" = {{incoming}}."{key}"' for key in keys)
+    return MergingDatabaseTable(database, name, keys, add_up, same_key)
+
+
 # Where a streaming job keeps its tables.
 Destination = Warehouse | Database
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC
 from typing import Literal, Protocol
 
@@ -16,6 +17,7 @@ from fareline.operators.frames import MIB, literal_rows, spread
 from fareline.sources.datasets import MESSAGE_COLUMNS
 
 _LOWEST_OFFSET = -(1 << 63)
+_SORTED_FILE_BYTES = 128 * MIB
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,11 @@ class Topic(Protocol):
     def publish(self, payloads: DataFrame) -> int:
         """Send each row's ``payload`` as a message, and return how many were sent."""
 
-    def stream(self, start: Start, progress: str, in_order: bool) -> DataFrame:
-        """Stream the messages. ``start`` counts only while the folder ``progress`` holds no saved position.
+    def stream(self, start: Start, progress: str) -> DataFrame:
+        """Stream the messages. ``start`` counts only while the folder ``progress`` holds no saved position."""
 
-        With ``in_order``, each micro-batch holds only higher offsets than the ones before it.
-        """
+    def in_order(self) -> Topic | None:
+        """The topic such that each micro-batch holds only higher offsets than those before it, if it can be."""
 
 
 @dataclass(frozen=True)
@@ -50,20 +52,20 @@ class FolderTopic:
     """A topic kept as Parquet files, with one publisher at a time.
 
     A backlog is worked off in micro-batches of ``batch_bytes_per_core`` for each core, oldest files first.
-    A job that needs offset order takes all new files at once, unless ``files_in_order`` promises that older
-    files hold lower offsets.
+    A job that needs offset order reads a sorted copy, unless ``files_in_order`` promises that older files hold
+    lower offsets.
     """
 
     spark: SparkSession
     path: str
-    batch_bytes_per_core: int = 512 * MIB
+    batch_bytes_per_core: int | None = 512 * MIB
     files_in_order: bool = False
 
     def read(self) -> DataFrame:
         """All messages logged so far."""
         if not storage.matching_paths(self.spark, self.path):
             return literal_rows(self.spark, [], MESSAGE_COLUMNS)
-        return self.spark.read.schema(MESSAGE_COLUMNS).parquet(self.path)
+        return self.spark.read.schema(MESSAGE_COLUMNS).parquet(self.path, recursiveFileLookup=True)
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their offsets and arrival times, such as those of an archive."""
@@ -75,20 +77,40 @@ class FolderTopic:
         self.append(payloads.withColumns({"msg_offset": offset, "logged_at": utc_now()}))
         return self.read().where(F.col("msg_offset") >= first).count()
 
-    def stream(self, start: Start, progress: str, in_order: bool) -> DataFrame:
-        saved = f"{progress}/first_offset"
-        first = storage.read_text(self.spark, saved)
-        if not first:
-            first = str(self._first_offset(start))
-            storage.write_text(self.spark, saved, first)
+    def append_sorted(self, messages: DataFrame, delivery: str) -> None:
+        """Add messages in files of bounded size whose ages follow their offsets, all at once and only once."""
+        if storage.matching_paths(self.spark, f"{self.path}/{delivery}"):
+            return
+        count, size = messages.agg(F.count("*"), F.sum(F.octet_length("payload"))).first()
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, (size or 0) // MIB)
+        files = max(math.ceil((size or 0) / min(self.batch_bytes_per_core, _SORTED_FILE_BYTES)), busy_cores)
+        with storage.working_folder(self.spark, "sorting", f"{self.path}/_pending") as folder:
+            messages.repartitionByRange(max(min(files, count), 1), "msg_offset").write.parquet(f"{folder}/files")
+            in_order = storage.matching_paths(self.spark, f"{folder}/files/part-*")
+            storage.date_in_order(self.spark, sorted(in_order, key=lambda path: (len(path), path)))
+            storage.move(self.spark, f"{folder}/files", f"{self.path}/{delivery}")
+
+    def in_order(self) -> Topic | None:
+        return self if self.files_in_order or not self.batch_bytes_per_core else None
+
+    def saved_start(self, progress: str) -> int | None:
+        """The lowest offset that the consumer with this progress folder takes, if it was ever started."""
+        first = storage.read_text(self.spark, f"{progress}/first_offset")
+        return int(first) if first else None
+
+    def stream(self, start: Start, progress: str) -> DataFrame:
+        first = self.saved_start(progress)
+        if first is None:
+            first = self._first_offset(start)
+            storage.write_text(self.spark, f"{progress}/first_offset", str(first))
 
         # As a glob pattern the path may be a single file or not exist yet; a plain one must be a folder.
         parent, _, name = self.path.rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(MESSAGE_COLUMNS)
-        if self.files_in_order or not in_order:
+        reader = self.spark.readStream.schema(MESSAGE_COLUMNS).option("recursiveFileLookup", True)
+        if self.batch_bytes_per_core:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes_per_core * cores)
-        messages = reader.parquet(f"{parent or '.'}/{{{name}}}").where(F.col("msg_offset") >= int(first))
+        messages = reader.parquet(f"{parent or '.'}/{{{name}}}").where(F.col("msg_offset") >= first)
         return spread(messages, "msg_offset", sized_like=self.read())
 
     def _first_offset(self, start: Start) -> int:
@@ -103,20 +125,27 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; it needs Spark's Kafka connector. Offsets give a total order only with one partition."""
+    """A Kafka topic; it needs Spark's Kafka connector.
+
+    Offsets give a total order only within a partition, so a job that needs one fails on a topic with several.
+    """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_messages_per_core: int = 10_000_000
+    one_partition: bool = False
 
     def publish(self, payloads: DataFrame) -> int:
         writer = payloads.selectExpr("payload AS value").write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
         return payloads.count()
 
-    def stream(self, start: Start, progress: str, in_order: bool) -> DataFrame:
+    def in_order(self) -> Topic | None:
+        return replace(self, one_partition=True)
+
+    def stream(self, start: Start, progress: str) -> DataFrame:
         batch_messages = self.batch_messages_per_core * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_messages)
         return self.as_messages(reader.options(**self.reader_options(start)).load())
@@ -129,11 +158,14 @@ class KafkaTopic:
             position = {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
         return {**self._connection(), "subscribe": self.name, **position}
 
-    @staticmethod
-    def as_messages(records: DataFrame) -> DataFrame:
+    def as_messages(self, records: DataFrame) -> DataFrame:
         """The connector's records under the columns that all topics share."""
+        offset = F.col("offset")
+        if self.one_partition:
+            refusal = F.raise_error(f"this job needs offset order, but {self.name} has several partitions")
+            offset = F.when(F.col("partition") == 0, offset).otherwise(refusal)
         return records.select(
-            F.col("offset").alias("msg_offset"),
+            offset.alias("msg_offset"),
             at_time_zone(F.col("timestamp")).alias("logged_at"),
             F.col("value").cast("string").alias("payload"),
         )

@@ -1,15 +1,21 @@
 """The streaming jobs across batches, restarts and stops. The messages are made up, some broken on purpose."""
 
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fareline.operators.frames import literal_rows
 from fareline.streaming import expected_sql, jobs, relays, windows
-from fareline.streaming.messages import YELLOW_RIDE
+from fareline.streaming.green_results import GreenResults
+from fareline.streaming.messages import GREEN_RIDE, YELLOW_RIDE
+from fareline.streaming.ride_log import RideLog
+from fareline.streaming.sessions import SessionTable
 from fareline.streaming.sinks import DatabaseTable, KeyedTable, LogTable, SnapshotTable
-from fareline.streaming.topics import FolderTopic, KafkaTopic, Start, topic_at
+from fareline.streaming.topics import FolderTopic, Start, topic_at
 from fareline.warehouse import Warehouse
 from tests.odd_tables import green_payload, odd_tables, trip, yellow_payload
 from tests.support import after_every_stop, assert_matches_sql, at, rows_of, table_of, values_of
@@ -101,17 +107,82 @@ def test_windows_past_the_allowance_are_forgotten(warehouse, feed):
 
 
 @pytest.mark.parametrize(
-    ("job", "files_in_order", "batch_sizes"),
-    [(jobs.zone_revenue, False, [1, 1]), (jobs.recent_counts, False, [2]), (jobs.recent_counts, True, [1, 1])],
+    ("job", "files_in_order"),
+    [(jobs.zone_revenue, False), (jobs.recent_counts, False), (jobs.recent_counts, True)],
     ids=["any order", "order unknown", "order promised"],
 )
-def test_a_backlog_is_cut_into_batches_wherever_order_allows(spark, warehouse, feed, job, files_in_order, batch_sizes):
+def test_a_backlog_is_cut_into_batches(spark, warehouse, feed, job, files_in_order):
     feed.topic = FolderTopic(spark, feed.topic.path, batch_bytes_per_core=1, files_in_order=files_in_order)
     for second in (0, 1):
         feed.send(yellow(second))
     running = job(warehouse, feed.new_consumer())
     assert values_of(running.wait(), "num_trips") == [2]
-    assert [batch.numInputRows for batch in running.query.recentProgress if batch.numInputRows] == batch_sizes
+    assert [batch.numInputRows for batch in running.query.recentProgress if batch.numInputRows] == [1, 1]
+
+
+def test_a_backlog_is_read_by_offset_whatever_its_files_and_state_is_evicted_on_the_way(spark, warehouse, feed):
+    feed.topic = FolderTopic(spark, feed.topic.path, batch_bytes_per_core=1)
+    for feed.next_offset, seconds in ((10, (7201, 1)), (0, (0, 7200))):
+        feed.send(yellow(*seconds))
+    running = jobs.recent_counts(warehouse, feed.new_consumer())
+    assert rows_of(running.wait(), "window_start", "num_trips") == [(NOON, 1), (after(7200), 2)]
+    assert [batch.stateOperators[0].numRowsTotal for batch in running.query.recentProgress][:4] == [1, 2, 1, 1]
+
+
+def test_a_polling_job_that_needs_order_takes_its_sorter_along_when_it_stops(spark, warehouse, feed):
+    others = {query.id for query in spark.streams.active}
+    running = jobs.recent_counts(warehouse, feed.new_consumer(every="100 milliseconds"))
+    (sorting,) = (query for query in spark.streams.active if query.id not in {*others, running.query.id})
+    try:
+        for sent in (1, 2):
+            feed.send(yellow(sent))
+            sorting.processAllAvailable()
+            running.query.processAllAvailable()
+            assert values_of(running.output.read(), "num_trips") == [sent]
+    finally:
+        running.query.stop()
+    assert sorting.awaitTermination(30)
+
+
+def test_sessions_across_days_merge_and_unrelated_days_are_not_read(spark, warehouse):
+    def write(delivery, *spans):
+        columns = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, pulocationid INT, num_trips LONG"
+        rows = literal_rows(spark, [(at(start), at(end), 1, 1) for start, end in spans], columns)
+        sink.prepare(rows)
+        sink.write(rows, delivery)
+
+    sink = SessionTable(warehouse, "sessions")
+    write("0", ("2010-01-01 10:00", "2010-01-01 10:05"), ("2025-10-14 23:00", "2025-10-18 01:00"))
+    (unrelated,) = (Path(urlparse(file).path) for file in sink.read().inputFiles() if "2010-01-01" in file)
+    # The file is broken on purpose for a while, so that reading it would fail.
+    content = unrelated.read_bytes()
+    unrelated.write_bytes(b"?" * len(content))
+    write("1", ("2001-01-01 00:00", "2001-01-01 00:05"), ("2025-10-16 12:00", "2025-10-16 12:05"))
+    unrelated.write_bytes(content)
+    assert [row[1] for row in rows_of(sink.read(), "window_start", "num_trips")] == [1, 1, 2]
+
+
+def test_a_backfill_adds_just_the_gap_however_it_is_stopped(spark, feed):
+    stopped, resumed = feed.new_consumer(), feed.new_consumer(Start("latest"))
+    streamed = RideLog(Warehouse.scratch(spark))
+    for payloads, consumer in (([*yellow(0), "cut"], stopped), ([None, *yellow(1, 2)], resumed), (yellow(3), resumed)):
+        feed.send(payloads)
+        streamed.start(consumer).awaitTermination()
+
+    def copy_of_log():
+        copy = RideLog(Warehouse.scratch(spark))
+        copy.rides.table.replace(streamed.rides.read())
+        copy.undecodable.table.replace(streamed.undecodable.read())
+        return copy
+
+    def backfill(log):
+        return log.backfill(feed.topic, stopped.progress, resumed.progress)
+
+    for log in after_every_stop(copy_of_log, backfill):
+        loaded = rows_of(log.read(), "msg_offset", "loaded_by")
+        assert loaded == [(0, "stream"), (3, "backfill"), (4, "backfill"), (5, "stream")]
+        assert values_of(log.undecodable.read(), "msg_offset") == [1, 2]
+    assert backfill(log) == 0
 
 
 def test_state_is_kept_in_few_partitions_and_the_session_keeps_its_own(spark, warehouse, feed, setting):
@@ -137,6 +208,9 @@ def test_a_polling_consumer_keeps_its_table_current(warehouse, feed):
 
 def test_a_strict_consumer_stops_at_the_first_unsound_message(warehouse, feed):
     repeated_key = yellow(1)[0].replace("{", '{"PULocationID": 1, ')
+    feed.next_offset = 10
+    feed.send([*yellow(3), "an older file with higher offsets"])
+    feed.next_offset, feed.topic = 0, replace(feed.topic, batch_bytes_per_core=200)
     feed.send([*yellow(0), repeated_key, '{"PULocationID": 1}', *yellow(2), None])
     running = jobs.quarantine(warehouse, feed.new_consumer(), stop_at_fault=True)
     with pytest.raises(StreamingQueryException, match="offset 2"):
@@ -203,6 +277,23 @@ def test_late_rides_correct_a_database_table(database, feed):
         feed.send(batch)
         windows.zone_revenue(consumer, sink).awaitTermination()
     assert rows_of(sink.read()) == [(NOON, 117, 2, 20.0), (after(7200), 117, 1, 10.0)]
+    assert database.indexed_columns("revenue") == set(windows.ZONE_WINDOW_KEY)
+
+
+def test_green_results_leave_no_superseded_session_in_a_database(spark, database, feed):
+    results, consumer = GreenResults(database), feed.new_consumer()
+    for batch in ([*green(0, 500), green_payload(str(NOON), zone=None)], green(250, 7200)):
+        feed.send(batch)
+        query = results.start(consumer)
+        query.awaitTermination()
+    results.write(GREEN_RIDE.events(feed.topic.read()), f"{query.id}-1")
+
+    sessions, counts, tips, _ = (rows_of(table.read()) for table in results.tables.values())
+    assert sessions == [(NOON, after(800), 58, 3), (after(7200), after(7500), 58, 1)]
+    assert counts == [(NOON, 58, 2), (after(300), 58, 1), (after(7200), 58, 1)]
+    assert tips == [(NOON, 5.0), (after(7200), 1.25)] and results.unlocated_messages() == 1
+    with pytest.raises(Exception, match="duplicate key"):
+        database.execute("INSERT INTO hourly_tips SELECT * FROM hourly_tips_incoming")
 
 
 def test_kafka_topics_get_the_connectors_options_and_the_shared_columns(spark):
@@ -212,4 +303,7 @@ def test_kafka_topics_get_the_connectors_options_and_the_shared_columns(spark):
     assert topic.reader_options(Start("timestamp", "1970-01-01 00:00:01"))["startingTimestamp"] == "1000"
 
     records = spark.sql("SELECT 7L AS offset, TIMESTAMP '2025-11-01 12:00:00Z' AS timestamp, binary('é') AS value")
-    assert rows_of(KafkaTopic.as_messages(records)) == [(7, NOON, "é")]
+    assert rows_of(topic.as_messages(records)) == [(7, NOON, "é")]
+    assert topic.in_order().as_messages(records.selectExpr("*", "0 AS partition")).first().msg_offset == 7
+    with pytest.raises(Exception, match="several partitions"):
+        topic.in_order().as_messages(records.selectExpr("*", "1 AS partition")).collect()

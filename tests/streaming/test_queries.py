@@ -18,6 +18,7 @@ from tests.support import each_query, in_order, rows_of, sql_rows
     (queries.stream_five_minute_zone_counts, expected_sql.FIVE_MINUTE_ZONE_COUNTS),
     (queries.stream_zone_sessions, expected_sql.ZONE_SESSIONS),
     (queries.stream_hourly_tips, expected_sql.HOURLY_TIPS),
+    (queries.stream_green_results_to_database, expected_sql.GREEN_RESULTS),
     (queries.stream_replay_green_trips, expected_sql.REPLAYED_HOURLY_TIPS),
     (queries.stream_fan_out, expected_sql.CONSUMER_TOTALS),
     (queries.summarize_revenue_windows, expected_sql.HOURLY_SUMMARY),
