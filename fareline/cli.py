@@ -17,12 +17,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.plans.audits import findings
-from fareline.plans.extracts import intervals
+from fareline.plans.extracts import intervals, landing
 from fareline.plans.ingest import csv_loads, lookups, paged_rides, products
 from fareline.plans.ingest.csv_layouts import STRICT, TOLERANT
 from fareline.plans.ingest.database import load_database
-from fareline.plans.ingest.raw_tables import filled_columns, load_raw_tables
+from fareline.plans.ingest.raw_tables import filled_columns, load_raw_tables, reload_raw_table
 from fareline.plans.star.build import build_models, row_counts
+from fareline.plans.star.from_files import build_from_csv
 from fareline.quality.runs import CheckedRun, evaluated
 from fareline.retrieval.store import DocumentStore
 from fareline.session import build_session
@@ -32,7 +33,8 @@ from fareline.streaming import jobs
 from fareline.streaming.consumers import Consumer
 from fareline.streaming.messages import FORMATS
 from fareline.streaming.relays import publish_trips
-from fareline.streaming.topics import Start, topic_at
+from fareline.streaming.ride_log import RideLog
+from fareline.streaming.topics import FolderTopic, Start, topic_at
 from fareline.warehouse import Warehouse
 
 # A command returns what there is to show, if anything.
@@ -81,6 +83,17 @@ def _convert(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return filled_columns(warehouse.spark, tables)
 
 
+def _reload(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Replace a table with a folder of Parquet files of any layouts. If that fails, the old table stays."""
+    return row_counts({options.table: reload_raw_table(warehouse, options.folder, options.table)})
+
+
+def _land(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Append the readable monthly Parquet files of a range to the landing table, and account for each month."""
+    months = landing.land_months(warehouse, options.folder, options.services, options.first, options.last)
+    return months.orderBy(months["status"].desc(), "taxi_type", "file_month")
+
+
 def _load_database(warehouse: Warehouse, options: Namespace) -> None:
     """Replace a database's trip and zone tables."""
     load_database(_database(warehouse.spark, options), options.trips, options.zones)
@@ -114,6 +127,12 @@ def _build(warehouse: Warehouse, options: Namespace) -> CheckedRun:
     return build_models(warehouse, zones, payments, options.target, options.full_refresh)
 
 
+def _build_from_csv(warehouse: Warehouse, options: Namespace) -> CheckedRun:
+    """Convert monthly CSV files into the raw tables of the schema NAMESPACE_raw, then build and test all models."""
+    raw = Warehouse(warehouse.spark, f"{options.namespace}_raw", options.location and f"{options.location}_raw")
+    return build_from_csv(warehouse, raw, options.folder, options.parquet_folder, options.zones, options.payments)
+
+
 def _report(warehouse: Warehouse, options: Namespace) -> CheckedRun:
     """Land an interval's Parquet files, stage its trips and replace its days in the daily report."""
     payments = lookups.read_payments(warehouse.spark, options.payments)
@@ -136,10 +155,18 @@ def _publish(warehouse: Warehouse, options: Namespace) -> None:
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a streaming job until its topic is drained or, given --every, until it is stopped."""
-    start = Start(options.start, options.start_time)
-    consumer = Consumer(topic_at(warehouse.spark, options.topic), options.progress, start, options.every)
     destination = _database(warehouse.spark, options) if options.database else warehouse
-    jobs.JOBS[options.job](destination, consumer).wait()
+    jobs.JOBS[options.job](destination, _consumer(warehouse.spark, options)).wait()
+
+
+def _stream_green_results(warehouse: Warehouse, options: Namespace) -> None:
+    """Keep the green topic's sessions, five-minute counts and hourly tips in database tables with primary keys."""
+    jobs.green_results(_database(warehouse.spark, options), _consumer(warehouse.spark, options)).wait()
+
+
+def _fill_gap(warehouse: Warehouse, options: Namespace) -> None:
+    """Add the messages that the job ride-log missed between a stopped consumer and its replacement."""
+    RideLog(warehouse).backfill(FolderTopic(warehouse.spark, options.topic), options.stopped, options.resumed)
 
 
 def _close_windows(warehouse: Warehouse, options: Namespace) -> None:
@@ -158,6 +185,11 @@ def _ask(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.store("answers", DocumentStore(warehouse).answer(questions, documents))
 
 
+def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
+    start = Start(options.start, options.start_time)
+    return Consumer(topic_at(spark, options.topic), options.progress, start, options.every, options.state_partitions)
+
+
 def _database(spark: SparkSession, options: Namespace) -> Database:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     return Database(spark, options.database, properties)
@@ -199,6 +231,10 @@ def _add_load_commands(add: ParserMaker) -> None:
     convert.add_argument("--services", nargs="+", default=(*_CABS, "fhv"))
     convert.add_argument("--years", nargs="+", type=int, help="by default, all")
 
+    add("reload", _reload, folder="a flat folder of Parquet files", table="the table to replace")
+    land = add("land", _land, folder="the folder of monthly Parquet files", first="a month as yyyy-MM", last="the last")
+    land.add_argument("--services", nargs="+", choices=_CABS, default=_CABS)
+
     load = add("load-database", _load_database, database="a JDBC address", trips="Parquet files", zones="a CSV file")
     load.add_argument("--properties", type=Path, help=_PROPERTIES_HELP)
 
@@ -219,6 +255,9 @@ def _add_model_commands(add: ParserMaker) -> None:
     build.add_argument("--target", default="prod", help="dev builds only a one-month sample")
     build.add_argument("--full-refresh", action="store_true", help="rebuild the fact instead of extending it")
 
+    folders = {"folder": "the folder of monthly CSV files", "parquet_folder": "where converted months are kept"}
+    add("build-from-csv", _build_from_csv, **folders, zones="the zone lookup, as CSV", payments=payments)
+
     report = add("report", _report, folder="the folder of monthly Parquet files", payments=payments, **interval)
     report.add_argument("--services", nargs="+", choices=_CABS, default=["yellow"])
     report.add_argument("--full-refresh", action="store_true", help="start all the job's tables afresh")
@@ -229,13 +268,19 @@ def _add_stream_commands(add: ParserMaker) -> None:
     topic = "a folder, or kafka://SERVERS/NAME"
     add("publish", _publish, trips="Parquet files", topic=topic).add_argument("service", choices=_CABS)
 
-    stream = add("stream", _stream, topic=topic, progress="a shared folder for this consumer's progress")
+    source = {"topic": topic, "progress": "a shared folder for this consumer's progress"}
+    stream = add("stream", _stream, **source)
     stream.add_argument("job", choices=jobs.JOBS)
-    stream.add_argument("--every", help='keep polling at an interval such as "10 seconds"')
-    stream.add_argument("--start", choices=("earliest", "latest", "timestamp"), default="earliest")
-    stream.add_argument("--start-time", help="in UTC, for --start timestamp")
     stream.add_argument("--database", help="a JDBC address to write to, in place of the warehouse")
-    stream.add_argument("--properties", type=Path, help=_PROPERTIES_HELP)
+    for command in (stream, add("stream-green-results", _stream_green_results, **source, database="a JDBC address")):
+        command.add_argument("--every", help='keep polling at an interval such as "10 seconds"')
+        command.add_argument("--start", choices=("earliest", "latest", "timestamp"), default="earliest")
+        command.add_argument("--start-time", help="in UTC, for --start timestamp")
+        command.add_argument("--properties", type=Path, help=_PROPERTIES_HELP)
+        command.add_argument(
+            "--state-partitions", type=int, default=Consumer.state_partitions, help="the most that hold open windows"
+        )
+    add("fill-gap", _fill_gap, topic="a folder", stopped="the old consumer's progress", resumed="the new one's")
     add("close-windows", _close_windows)
 
 

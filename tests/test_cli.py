@@ -1,10 +1,14 @@
 """The commands, chained as a team would schedule them. The files and pages are made up."""
 
+from datetime import date
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
 from fareline.cli import main
 from fareline.plans.ingest.expected_sql import BRANDS_BY_PRICE
+from fareline.plans.ingest.raw_tables import UnreadableDelivery
 from fareline.sources.datasets import table_path
 from fareline.streaming.expected_sql import ON_TIME_WINDOWS, RIDE_EVENTS
 from tests.odd_tables import GREEN_HEADER, YELLOW_HEADER, csv_line, trip
@@ -46,6 +50,31 @@ def test_csv_files_become_a_star_schema_and_violations_set_the_exit_status(run,
     assert [run("check-freshness", "--as-of", day) for day in ("2021-01-03", "2021-01-04")] == [0, 1]
 
 
+def test_one_command_builds_the_mart_whatever_types_the_files_suggest(run, warehouse, tmp_path, payments):
+    unfit = ({"vendorid": "1.5"}, {"vendorid": "2.0", "total_amount": "1e3"}, {"pickup": "2021-01-05", "total_amount": ".5"})
+    lines = (csv_line(**changes) for changes in ({"total_amount": "7.0005"}, *unfit))
+    write_lines(tmp_path / "yellow_tripdata_2021-01.csv.gz", YELLOW_HEADER, *lines)
+    write_lines(tmp_path / "green_tripdata_2021-01.csv", "VendorID,total_amount", "1,2", "x,3")
+    zones = write_lines(tmp_path / "zones.csv", "id,borough,zone,service", "58,Fenlow,Fenlow North,Boro")
+    assert run("build-from-csv", tmp_path, tmp_path / "parquet", zones, payments) == 1
+    mart = warehouse.table("fct_monthly_zone_revenue").read()
+    assert rows_of(mart, "pickup_zone", "revenue_month", "total_monthly_trips", "revenue_monthly_total_amount") == [
+        ("Fenlow North", date(2021, 1, 1), 2, Decimal("7.001")),
+        ("Fenlow North", None, 1, Decimal("0.5")),
+        ("Unknown Zone", None, 1, Decimal(2)),
+    ]
+
+
+def test_a_reload_with_a_damaged_file_leaves_the_table(run, warehouse, tmp_path):
+    pq.write_table(arrow_table("yellow_tripdata", [trip("2022-01-10")]), tmp_path / "yellow_tripdata_2022-01.parquet")
+    assert run("reload", tmp_path, "raw") == 0
+    write_lines(tmp_path / "yellow_tripdata_2022-02.parquet", "broken on purpose")
+    with pytest.raises(UnreadableDelivery, match="2022-02"):
+        run("reload", tmp_path, "raw")
+    assert run("land", tmp_path, "2022-01", "2022-02") == 0
+    assert warehouse.table("raw").read().count() == warehouse.table("landed_trips").read().count() == 1
+
+
 def test_months_are_loaded_and_backfilled(run, warehouse, csv_folder, capsys):
     assert run("load-month", csv_folder, "yellow", 2021, 1, "--in-place") == 0
     assert run("backfill", csv_folder, "2021-01", "2021-02") == 0
@@ -72,7 +101,7 @@ def test_a_streaming_job_writes_to_a_database_unless_it_needs_a_warehouse(run, d
     assert run(*stream, "ride-events", "--database", database.url) == 0
     assert_matches_sql(database.read("ride_events").drop("delivery"), RIDE_EVENTS, odd_dir)
     with pytest.raises(SystemExit):
-        run(*stream, "zone-sessions", "--database", database.url)
+        run(*stream, "final-windows", "--database", database.url)
 
 
 def test_final_windows_are_closed_once_the_input_has_ended(run, warehouse, tmp_path, odd_dir):
