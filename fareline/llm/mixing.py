@@ -17,8 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.arrays import let
 from fareline.functions.names import column
-from fareline.llm.spans import let
 from fareline.llm.steps import saved, shuffle_partitions
 from fareline.operators.frames import literal_rows
 from fareline.operators.joins import join_lookup

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.spans import let, matches, with_slices
+from fareline.functions.arrays import let
+from fareline.llm.spans import matches, with_slices
 from fareline.llm.texts import text_or_empty
 
 CONTEXT_CHARACTERS = 40

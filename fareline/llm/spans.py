@@ -10,12 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UTF_32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
-
+from fareline.functions.arrays import let
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``use``. Inside an array function, Spark would compute it anew for each element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+_UTF_32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.spans import let
+from fareline.functions.arrays import let
 from fareline.llm.texts import text_or_empty
 
 # Kana and Chinese characters are written without spaces, so each of them counts as a word.
