@@ -8,8 +8,8 @@ Windows are matched on their min-hash, each with the first window of the corpus
 million documents makes a million matches and not their square. Where the matched windows of enough hash
 functions overlap, the passage and its counterpart are fetched and their Jaccard similarity is computed.
 
-A first window that only resembles a passage could hide two true copies from each other. So whatever a candidate
-leaves unverified is compared exactly with all other such leftovers.
+A first window that only resembles a passage could hide two true copies from each other. So a passage on which
+all hash functions agree, and which is still left unverified, is compared exactly with all other such leftovers.
 """
 
 from __future__ import annotations
@@ -29,11 +29,16 @@ from fareline.llm.postings import shared_postings
 from fareline.llm.spans import replace_spans
 from fareline.llm.steps import for_whole_documents, saved, splittable
 from fareline.llm.texts import SHINGLE_WORDS, code_points, shingles, small_batches, text_or_empty
-from fareline.operators.joins import join_lookup
+from fareline.operators.frames import MIB
+from fareline.operators.joins import broadcast_if_small
+from fareline.storage import working_folder
 
 _BYTES_PER_WORD = 5
 _LOW_32 = 0xFFFFFFFF
-_CANDIDATE_COLUMNS = "doc_id LONG, start LONG, end LONG, source_id LONG, source_start LONG, source_end LONG"
+# Lists of positions take some eight times as much room in memory as in Parquet.
+_BROADCAST_LIMIT = 4 * MIB
+_CANDIDATE_COLUMNS = """
+    doc_id LONG, start LONG, end LONG, source_id LONG, source_start LONG, source_end LONG, unanimous ARRAY<LONG>"""
 _FINDING_COLUMNS = "doc_id LONG, start LONG, end LONG, source_id LONG, leftovers ARRAY<LONG>"
 _PASSAGES = "ARRAY<STRUCT<start: LONG, end: LONG, n_words: LONG, source_id: LONG>>"
 
@@ -81,11 +86,14 @@ def remove_repeated_passages(
     texts = rows.where(F.col("doc_id").isNotNull()).withColumn("text", text_or_empty("text"))
 
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-    windows = shared_postings(texts, partial(_window_postings, search), 2 * search.hashes * n_words // search.width)
-    later = windows.where((F.col("doc_id") != F.col("first_doc")) | (F.col("detail") != F.col("first_detail")))
-    candidates = for_whole_documents(later.drop("key", "n_docs"), partial(_candidates, search), _CANDIDATE_COLUMNS)
-    findings = _with_tokens(saved(candidates, "candidates"), texts, search)
-    findings = saved(findings.mapInArrow(partial(_verify, search), _FINDING_COLUMNS), "findings")
+    with working_folder(docs.sparkSession, "windows") as folder:
+        n_windows = 2 * search.hashes * n_words // search.width
+        windows = shared_postings(texts, partial(_window_postings, search), n_windows, folder).drop("key", "n_docs")
+        later = windows.where((F.col("doc_id") != F.col("first_doc")) | (F.col("detail") != F.col("first_detail")))
+        candidates = saved(for_whole_documents(later, partial(_candidates, search), _CANDIDATE_COLUMNS), "candidates")
+    with working_folder(docs.sparkSession, "excerpts") as folder:
+        pairs = _with_tokens(candidates, texts, search, folder)
+        findings = saved(pairs.mapInArrow(partial(_verify, search), _FINDING_COLUMNS), "findings")
 
     verified = findings.where(F.col("source_id").isNotNull()).drop("leftovers")
     repeats = saved(verified.unionByName(_exact_leftovers(findings, search.width)), "repeats")
@@ -98,7 +106,7 @@ def remove_repeated_passages(
         return pa.concat_arrays([_locate(search, text[batch], repeated[batch]) for batch in small_batches(text)])
 
     affected_text = F.when(F.col("repeats").isNull(), "").otherwise(text_or_empty("text"))
-    located = join_lookup(rows, verdicts, "doc_id")
+    located = rows.join(broadcast_if_small(verdicts, _BROADCAST_LIMIT), "doc_id", "left")
     located = located.withColumn("passages", locate(affected_text, F.coalesce("repeats", F.array())))
     return located.select(
         "doc_id",
@@ -171,21 +179,35 @@ def _candidates(search: PassageSearch, windows: pa.Table) -> pa.Table:
     docs, details, sources, source_details = (windows[name].to_numpy() for name in names)
     shifts = np.where(sources == docs, 0, (source_details >> 32) - (details >> 32))
     # Documents are laid far apart on one line, so that a single sweep serves them all.
-    nodes = np.unique(docs, return_inverse=True)[1] << 32 | details >> 32
+    ids, doc_numbers = np.unique(docs, return_inverse=True)
+    nodes = doc_numbers << 32 | details >> 32
     starts, ends = nodes - (details >> 16 & 0xFFFF), nodes - (details & 0xFFFF) + 1
 
-    opened = np.sort(starts)[search.min_votes - 1 :]
-    closed = np.sort(ends)[: len(opened)]
-    agreed_starts, agreed_ends = merge_intervals(opened[opened < closed], closed[opened < closed])
+    unanimous = np.column_stack(_covered(starts, ends, search.hashes)).ravel()
+    agreed_starts, agreed_ends = _covered(starts, ends, search.min_votes)
     first, last = np.searchsorted(agreed_ends, starts, "right"), np.searchsorted(agreed_starts, ends) - 1
     rows = np.flatnonzero(first <= last)
     rows = rows[np.lexsort((starts[rows], shifts[rows], sources[rows], docs[rows]))]
     starts = np.maximum(starts[rows], agreed_starts[first[rows]]) & _LOW_32
     ends = (np.minimum(ends[rows], agreed_ends[last[rows]]) & _LOW_32) + search.width - 1
-    return _chain(docs[rows], sources[rows], shifts[rows], starts, ends)
+    chains = _chain(docs[rows], sources[rows], shifts[rows], starts, ends)
+
+    # Each candidate takes along the start and end of the intervals inside it on which all hash functions agree.
+    origins = np.searchsorted(ids, chains["doc_id"]) << 32
+    first = np.searchsorted(unanimous[1::2], origins + chains["start"], "right")
+    lengths = 2 * (np.searchsorted(unanimous[::2], origins + chains["end"]) - first)
+    bounds = pa.ListArray.from_arrays(offsets_of(lengths), unanimous[ranges(2 * first, lengths)] & _LOW_32)
+    return pa.table(chains | {"unanimous": bounds})
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """The intervals that lie in at least ``times`` of the given ones."""
+    opened = np.sort(starts)[times - 1 :]
+    closed = np.sort(ends)[: len(opened)]
+    return merge_intervals(opened[opened < closed], closed[opened < closed])
 
 
-def _chain(docs: np.ndarray, sources: np.ndarray, shifts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+def _chain(docs: np.ndarray, sources: np.ndarray, shifts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
     """Merge the ranges that overlap on both sides: first at one shift, then across insertions and deletions."""
     diagonals = runs(changes(docs, sources, shifts))
     apart = owners(diagonals) << 32
@@ -202,18 +224,18 @@ def _chain(docs: np.ndarray, sources: np.ndarray, shifts: np.ndarray, starts: np
     columns = {"doc_id": docs[rows[heads]], "source_id": sources[rows[heads]]}
     for side, (low, high) in sides.items():
         columns |= {f"{side}start": np.minimum.reduceat(low, heads), f"{side}end": np.maximum.reduceat(high, heads)}
-    return pa.table(columns)
+    return columns
 
 
-def _with_tokens(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _with_tokens(candidates: DataFrame, texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
     """Add both sides' tokens. A range is read once, however many candidates have it as their source."""
     own, source = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
     wanted = candidates.select(*own).union(candidates.select(*source)).distinct()
-    wanted = saved(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "ranges")
-    excerpts = join_lookup(texts, wanted, "doc_id", "inner").mapInArrow(
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    excerpts = texts.join(broadcast_if_small(saved(wanted, "ranges", folder), _BROADCAST_LIMIT), "doc_id").mapInArrow(
         partial(_excerpts, search.shingle_words), "doc_id LONG, start LONG, end LONG, tokens ARRAY<LONG>"
     )
-    excerpts = saved(excerpts, "excerpts")
+    excerpts = saved(excerpts, "excerpts", folder)
     return candidates.join(excerpts.toDF(*source, "source_tokens"), source).join(excerpts, own)
 
 
@@ -235,32 +257,54 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
     )
     for batch in batches:
         findings = []
-        places = batch.select(["doc_id", "start", "source_id", "source_start"]).to_pylist()
-        for place, tokens, source_tokens in zip(places, batch["tokens"], batch["source_tokens"], strict=True):
-            doc, start, source, source_start = place.values()
-            tokens, source_tokens = tokens.values.to_numpy(), source_tokens.values.to_numpy()
-            if doc != source and (match := _similar_stretch(search, tokens, source_tokens)):
-                first, last = match
-                findings.append({"doc_id": doc, "start": start + first, "end": start + last, "source_id": source})
-                left_over = [(doc, start, tokens[:first]), (doc, start + last, tokens[last:])]
-            else:
-                left_over = [(doc, start, tokens), (source, source_start, source_tokens)]
-            for holder, position, stretch in left_over:
-                if len(stretch) >= search.width:
-                    totals = offsets_of(stretch)
-                    hashes = totals[search.width :] - totals[: -search.width]
-                    findings.append({"doc_id": holder, "start": position, "leftovers": hashes})
+        places = batch.select(["doc_id", "start", "source_id", "unanimous"]).to_pylist()
+        for place, tokens, source in zip(places, batch["tokens"], batch["source_tokens"], strict=True):
+            doc, start, source_id, unanimous = place.values()
+            tokens, source = tokens.values.to_numpy(), source.values.to_numpy()
+            contents = _contents(tokens, search.width)
+            left_over = np.zeros(len(contents), bool)
+            for first, last in zip(unanimous[::2], unanimous[1::2], strict=True):
+                left_over[max(first - start, 0) : last - start] = True
+            for first, last in _repeated_stretches(search, tokens, source) if doc != source_id else ():
+                findings.append({"doc_id": doc, "start": start + first, "end": start + last, "source_id": source_id})
+                left_over[max(first - search.width + 1, 0) : last] = False
+            for first, last in _stretches(left_over, 1):
+                findings.append({"doc_id": doc, "start": start + first, "leftovers": contents[first:last].copy()})
         yield pa.RecordBatch.from_pylist(findings, schema)
 
 
-def _similar_stretch(search: PassageSearch, tokens: np.ndarray, source: np.ndarray) -> tuple[int, int] | None:
-    """The range from the first to the last token that the source has too, if it is long and similar enough."""
-    here, there = np.flatnonzero(np.isin(tokens, source)), np.flatnonzero(np.isin(source, tokens))
+def _repeated_stretches(search: PassageSearch, tokens: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
+    """All from the first to the last token that the source has too, if that is similar enough; else what is exact."""
+    if min(len(tokens), len(source)) < search.width:
+        return []
+    here = np.flatnonzero(_among(tokens, source))
     if not len(here) or here[-1] - here[0] + 1 < search.width:
-        return None
+        return []
+    there = np.flatnonzero(_among(source, tokens))
     common = changes(np.sort(tokens[here])).sum()
     union = changes(np.sort(np.append(tokens[here[0] : here[-1] + 1], source[there[0] : there[-1] + 1]))).sum()
-    return (int(here[0]), int(here[-1]) + 1) if common >= search.threshold * union else None
+    if common >= search.threshold * union:
+        return [(int(here[0]), int(here[-1]) + 1)]
+    return _stretches(_among(_contents(tokens, search.width), _contents(source, search.width)), search.width)
+
+
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
+
+def _contents(tokens: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` tokens."""
+    totals = offsets_of(tokens)
+    return totals[width:] - totals[:-width]
+
+
+def _stretches(marked: np.ndarray, width: int) -> list[tuple[int, int]]:
+    """What the runs of ``width`` cover that begin at the marked positions."""
+    if not marked.any():
+        return []
+    starts = np.flatnonzero(marked)
+    return list(zip(*(bounds.tolist() for bounds in merge_intervals(starts, starts + width)), strict=True))
 
 
 def _exact_leftovers(findings: DataFrame, width: int) -> DataFrame:

@@ -29,7 +29,7 @@ _HOT_SHARE_OF_SHARD = 1 / 64
 _SHARED_COLUMNS = "doc_id LONG, key LONG, detail LONG, n_docs LONG, first_doc LONG, first_detail LONG"
 
 
-def shared_postings(texts: DataFrame, extract: Extractor, expected: int) -> DataFrame:
+def shared_postings(texts: DataFrame, extract: Extractor, expected: int, folder: str | None = None) -> DataFrame:
     """The postings of ``texts`` (``doc_id``, ``text``; no nulls) whose key is held by two documents or more.
 
     Returns each distinct ``doc_id``, ``key`` and ``detail`` with ``n_docs``, the documents that hold the key, and
@@ -41,7 +41,8 @@ def shared_postings(texts: DataFrame, extract: Extractor, expected: int) -> Data
     shards = shard_count(texts, expected)
     hot = _hot_keys(texts, extract, _HOT_SHARE_OF_SHARD * expected / shards)
     packed = texts.mapInArrow(partial(_pack, extract, shards, hot), "shard INT, postings BINARY")
-    found = saved(for_each_shard(packed, partial(_keep_shared, hot), f"{_SHARED_COLUMNS}, hot BOOLEAN"), "postings")
+    found = for_each_shard(packed, partial(_keep_shared, hot), f"{_SHARED_COLUMNS}, hot BOOLEAN")
+    found = saved(found, "postings", folder)
 
     first = F.struct("first_doc", "first_detail")
     first_in_shard = (F.col("doc_id") == F.col("first_doc")) & (F.col("detail") == F.col("first_detail"))
@@ -79,7 +80,9 @@ def _hot_keys(texts: DataFrame, extract: Extractor, least_postings: float) -> pa
     return hot.orderBy(F.desc("seen")).limit(MAX_HOT_KEYS).toArrow()["key"].combine_chunks()
 
 
-def _pack(extract: Extractor, shards: int, hot: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    extract: Extractor, shards: int, hot: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for postings in _postings(extract, batches):
         docs, keys, _ = postings
         route, salted = keys.copy(), _among(keys, hot)

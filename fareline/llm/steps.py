@@ -15,8 +15,8 @@ SHARD_ROWS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to the shared folder and read it back.
+def saved(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Write a step's result to the shared folder, or to a working ``folder`` in it, and read it back.
 
     The step's shuffle files are of no more use then, so Spark is told to free them at once rather than at some
     later garbage collection. A job thus needs disk for its largest shuffle, not for the sum of them.
@@ -25,7 +25,7 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        return materialize(rows, label, folder)
     finally:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
