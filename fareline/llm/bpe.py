@@ -94,7 +94,8 @@ class Vocabulary:
         tokens = pa.ListArray.from_arrays(offsets, self._spellings.take(numbers[known]))
         if not self._decodes_bytes:
             return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        texts = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
         """The ``ids`` of each text, and what they are ``decoded`` to."""
@@ -180,7 +181,8 @@ def _word_rules(spec: dict) -> tuple[bool, bool]:
     normalizers, splitters = steps(spec["normalizer"], "normalizers"), steps(spec["pre_tokenizer"], "pretokenizers")
     by_pattern = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
     drops_space = splitters[:-1] == [by_pattern]
-    harmless = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+    single_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    harmless = [{"type": "NFC"}, {"type": "Lowercase"}, single_spaces]
     to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": not drops_space}
     if not (
         spec["model"]["type"] == "BPE"

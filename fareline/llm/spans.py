@@ -31,12 +31,13 @@ def matches(text: Column, pattern: str) -> Column:
     The pattern must not match the empty string.
     """
 
+    def span(value: Column, end: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
-        return F.zip_with(
-            values, ends, lambda x, end: F.struct((end - F.length(x)).alias("start"), end.alias("end"), x.alias("value"))
-        )
+        return F.zip_with(values, ends, span)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), lambda values: F.when(F.size(values) > 0, placed(values)))
 
@@ -58,10 +59,10 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
     """The text with its spans, which are ordered by start, replaced. Spans that overlap are replaced as their first."""
 
     def rewrite(cut: Callable[[Column, Column], Column], done: Column) -> Column:
-        parts = F.transform(
-            spans,
-            lambda span, at: F.when(span["start"] >= done[at], F.concat(cut(done[at], span["start"]), replacement(span))),
-        )
+        def up_to_end(span: Column, at: Column) -> Column:
+            return F.when(span["start"] >= done[at], F.concat(cut(done[at], span["start"]), replacement(span)))
+
+        parts = F.transform(spans, up_to_end)
         return F.concat(F.array_join(parts, ""), cut(F.element_at(done, -1), F.length(text)))
 
     covered = running(F.array_prepend(F.transform(spans, lambda span: span["end"]), 0), F.greatest)
@@ -76,4 +77,5 @@ def redact(text: Column, spans: Column) -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")

@@ -116,5 +116,5 @@ def _read_pieces(model_file: str) -> tuple[dict[str, float], bool]:
         or any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces)
     ):
         raise ValueError(f"{model_file} is not a plain BPE model with byte fallback that leaves its text unchanged")
-    pieces = {piece.piece.replace(_SPACE_MARK, " "): piece.score for piece in model.pieces if piece.type == piece.NORMAL}
-    return pieces, normalizer.add_dummy_prefix
+    ordinary = (piece for piece in model.pieces if piece.type == piece.NORMAL)
+    return {piece.piece.replace(_SPACE_MARK, " "): piece.score for piece in ordinary}, normalizer.add_dummy_prefix

@@ -25,7 +25,8 @@ def test_chains_stars_and_loops_get_their_least_node(spark):
 
 def test_keys_of_all_documents_and_of_two_are_counted_alike(spark, monkeypatch):
     def numbers(texts):
-        found = [(row, int(key), at) for row, text in enumerate(texts.to_pylist()) for at, key in enumerate(text.split())]
+        keys = [text.split() for text in texts.to_pylist()]
+        found = [(row, int(key), at) for row, own in enumerate(keys) for at, key in enumerate(own)]
         return np.array(found, np.int64).reshape(-1, 3).T
 
     monkeypatch.setattr(steps, "SHARD_ROWS", 400)

@@ -57,7 +57,8 @@ def test_the_order_does_not_depend_on_partitioning(spark, setting):
 
 
 def test_odd_rows_all_come_back(spark):
-    rows = [(1, None, None), (1, None, ""), (None, None, "x" * 300_000), (2, "web", "ab"), (2, "web", "ab"), (3, "spam", "c")]
+    rows = [(1, None, None), (1, None, ""), (None, None, "x" * 300_000)]
+    rows += [(2, "web", "ab"), (2, "web", "ab"), (3, "spam", "c")]
     docs = with_columns(literal_rows(spark, rows, "doc_id LONG, source STRING, text STRING"), "SLOT", "row", "units")
     mix = mix_sources(docs, {"web": 2, None: 2, "spam": 0}, block_size=1)
     assert rows_of(mix, "doc_id", "source", "text", "row", "units") == rows_of(docs.drop("SLOT"))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -11,6 +12,7 @@ from fareline.llm.steps import saved
 from fareline.operators.frames import literal_rows
 from fareline.sources.datasets import table_path
 from tests.llm.corpus import DOCUMENT_COLUMNS, edited, made_up_words, with_columns
+from tests.support import values_of
 
 
 def write_folder(spark, folder, docs, labels):
@@ -51,5 +53,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert {row.doc_id: row.token_ids for row in encoded} == {row.doc_id: library.encode(row.text).ids for row in mixed}
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows(spark, tmp_path, name, stage):
+    long = " ".join(made_up_words(random.Random(2), 50_000))
+    rows = [(1, None, None, None, None), (2, "", "en", None, 0), (3, long, "en", None, len(long))]
+    rows += [(None, "no id", None, None, 5), *[(4, "twice", "en", None, 5)] * 2]
+    folder = write_folder(spark, tmp_path, rows, [(1, None)])
+    result = stage(spark, with_columns(spark.read.parquet(table_path(folder, "documents")), "tokens", "rows"), folder)
+    assert values_of(result, "doc_id") == [1, 2, 3, *[4] * (1 if name == "ngram_jaccard_join" else 2), None]
+    if "text" in result.columns:
+        assert {tuple(row) for row in result.collect()} == {(*row, "extra", "extra") for row in rows}
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).isEmpty()

@@ -56,7 +56,8 @@ def test_odd_texts_and_labels_have_defined_scores(spark):
     good = [" ".join(chance.choices(words, k=chance.randint(30, 90))) for _ in range(60)]
     # Junk that is made up for the test: shouted words.
     rows = list(enumerate(good[:30] + ["!! ".join(text.upper().split()) for text in good[30:]]))
-    labels = [(doc, int(doc < 30)) for doc in range(2, 58)] * 2 + [(0, None), (1, 7), (None, 1), (999, 0), (58, 0), (58, 1)]
+    labels = [(doc, int(doc < 30)) for doc in range(2, 58)] * 2
+    labels += [(0, None), (1, 7), (None, 1), (999, 0), (58, 0), (58, 1)]
     rows += [*enumerate(ODD_TEXTS, 100), (200, good[0]), (201, good[0] + " JUNK!!" * 400_000), (None, "no id")]
     docs = with_columns(documents(spark, rows), "score", "label", "id")
     model = train_quality_model(docs, literal_rows(spark, labels, LABELS), max_training_rows=50)
@@ -66,7 +67,7 @@ def test_odd_texts_and_labels_have_defined_scores(spark):
     assert scored.columns == docs.columns and len(scores) == len(rows)
     assert all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == scores[200] > 0.5 > max(scores[59], scores[201]) and scores[100] == scores[101]
-    assert set(by_id(keep_good(docs, model), "score").items()) == {(doc, "extra") for doc in scores if scores[doc] >= 0.5}
+    assert by_id(keep_good(docs, model), "score") == {doc: "extra" for doc in scores if scores[doc] >= 0.5}
 
 
 def test_without_both_labels_every_text_gets_the_base_rate(spark):

@@ -2,8 +2,6 @@
 
 import random
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fareline.llm import queries
@@ -21,9 +19,7 @@ def edits(rows):
 
 
 def likeness_of(spark, folder, rows):
-    columns = {"doc_id": pa.array([doc for doc, _ in rows], pa.int64()), "text": pa.array([t for _, t in rows], "string")}
-    folder.mkdir(exist_ok=True)
-    pq.write_table(pa.table(columns), folder / "documents.parquet")
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
     return queries.fingerprint_likeness(spark, str(folder))
 
 
@@ -65,5 +61,6 @@ def test_generated_documents_are_closer_to_their_edit_than_to_the_next(spark, ge
     plan = plan_of(result, "simple")
     assert plan.count("Exchange") == 1 and "Python" not in plan
     found = result.collect()
-    assert in_order(row[:3] for row in found) == in_order(edits((r["doc_id"], r["text"]) for r in stored(generated_dir)))
+    expected = edits((row["doc_id"], row["text"]) for row in stored(generated_dir))
+    assert in_order(row[:3] for row in found) == in_order(expected)
     assert sum(row.near_edited > row.near_next + 0.2 for row in found) > 0.95 * len(found)

@@ -23,8 +23,10 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 @pytest.fixture(scope="module")
 def awkward_texts():
     chance = random.Random(1)
-    atoms = [*"aaeé's  \n\t\r.,!1İßÿЯё▁\u00a0\u2028\u0301\x1c\x00", "'ll", "the", "    ", "<|endoftext|>", "<|", "語", "😀"]
-    everything = [chr(point) for point in range(0x3100)] + [chr(chance.randrange(0xE000, sys.maxunicode)) for _ in range(500)]
+    atoms = [*"aaeé's  \n\t\r.,!1İßÿЯё▁\u00a0\u2028\u0301\x1c\x00", "'ll", "the", "    "]
+    atoms += ["<|endoftext|>", "<|", "語", "😀"]
+    everything = [chr(point) for point in range(0x3100)]
+    everything += [chr(chance.randrange(0xE000, sys.maxunicode)) for _ in range(500)]
     return [
         *(text or "" for text in ODD_TEXTS),
         *("".join(chance.choices(atoms, k=chance.randint(1, 25))) for _ in range(3000)),
@@ -58,7 +60,8 @@ def test_a_byte_vocabulary_gives_back_every_text_exactly(spark):
     found = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     assert found.columns == docs.columns
     assert rows_of(found, "doc_id", "decoded") == in_order((doc, text or "") for doc, text in rows)
-    odd_ids = literal_rows(spark, [(1, None), (2, []), (3, [64, None, -1, 10**6, 65]), (4, [127])], "doc_id INT, ids ARRAY<INT>")
+    lists = [(1, None), (2, []), (3, [64, None, -1, 10**6, 65]), (4, [127])]
+    odd_ids = literal_rows(spark, lists, "doc_id INT, ids ARRAY<INT>")
     assert by_id(bpe.decode(odd_ids, vocabulary), "decoded") == {1: "", 2: "", 3: "ab", 4: "\ufffd"}
     assert bpe.encode(documents(spark, []), vocabulary).isEmpty()
 
@@ -79,7 +82,8 @@ def test_a_vocabulary_with_other_rules_is_refused(tmp_path):
 
 
 def test_the_generated_documents_are_counted_and_encoded_as_by_the_libraries(spark, generated_dir):
-    pieces, words = SentencePieceProcessor(tokenizer_file(PIECE_MODEL)), Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
+    pieces = SentencePieceProcessor(tokenizer_file(PIECE_MODEL))
+    words = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
     counts, encodings = [], []
     for doc in stored(generated_dir):
         count, ids = len(pieces.encode(doc["text"])), words.encode(doc["text"], add_special_tokens=False).ids
