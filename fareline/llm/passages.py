@@ -27,16 +27,12 @@ from fareline.functions.names import column
 from fareline.llm.arrays import changes, merge_intervals, offsets_of, owners, ranges, runs, scramble
 from fareline.llm.postings import shared_postings
 from fareline.llm.spans import replace_spans
-from fareline.llm.steps import for_whole_documents, saved, splittable
+from fareline.llm.steps import SHARD_ROWS, for_whole_documents, saved, splittable
 from fareline.llm.texts import SHINGLE_WORDS, code_points, shingles, small_batches, text_or_empty
-from fareline.operators.frames import MIB
-from fareline.operators.joins import broadcast_if_small
 from fareline.storage import working_folder
 
 _BYTES_PER_WORD = 5
 _LOW_32 = 0xFFFFFFFF
-# Lists of positions take some eight times as much room in memory as in Parquet.
-_BROADCAST_LIMIT = 4 * MIB
 _CANDIDATE_COLUMNS = """
     doc_id LONG, start LONG, end LONG, source_id LONG, source_start LONG, source_end LONG, unanimous ARRAY<LONG>"""
 _FINDING_COLUMNS = "doc_id LONG, start LONG, end LONG, source_id LONG, leftovers ARRAY<LONG>"
@@ -99,14 +95,13 @@ def remove_repeated_passages(
     repeats = saved(verified.unionByName(_exact_leftovers(findings, search.width)), "repeats")
     cuts = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "source_id")).alias("repeats"))
     sources = repeats.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source")).distinct()
-    verdicts = saved(cuts.join(sources, "doc_id", "full"), "verdicts")
 
     @F.arrow_udf(_PASSAGES)
     def locate(text: pa.Array, repeated: pa.Array) -> pa.Array:
         return pa.concat_arrays([_locate(search, text[batch], repeated[batch]) for batch in small_batches(text)])
 
     affected_text = F.when(F.col("repeats").isNull(), "").otherwise(text_or_empty("text"))
-    located = rows.join(broadcast_if_small(verdicts, _BROADCAST_LIMIT), "doc_id", "left")
+    located = rows.join(cuts, "doc_id", "left").join(sources, "doc_id", "left")
     located = located.withColumn("passages", locate(affected_text, F.coalesce("repeats", F.array())))
     return located.select(
         "doc_id",
@@ -228,15 +223,22 @@ def _chain(docs: np.ndarray, sources: np.ndarray, shifts: np.ndarray, starts: np
 
 
 def _with_tokens(candidates: DataFrame, texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
-    """Add both sides' tokens. A range is read once, however many candidates have it as their source."""
+    """Add both sides' tokens.
+
+    A range is read once, however many candidates have it as their source. The ranges of a document that is
+    quoted in very many ways are shared between tasks.
+    """
     own, source = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
     wanted = candidates.select(*own).union(candidates.select(*source)).distinct()
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    excerpts = texts.join(broadcast_if_small(saved(wanted, "ranges", folder), _BROADCAST_LIMIT), "doc_id").mapInArrow(
-        partial(_excerpts, search.shingle_words), "doc_id LONG, start LONG, end LONG, tokens ARRAY<LONG>"
+    loads = wanted.groupBy("doc_id").agg(F.ceil(F.sum(F.col("end") - F.col("start")) / SHARD_ROWS).alias("parts"))
+    parts = splittable(wanted.join(splittable(loads), "doc_id"))
+    parts = parts.groupBy("doc_id", F.pmod(F.xxhash64("start", "end"), "parts"))
+    wanted = parts.agg(F.collect_list(F.struct("start", "end")).alias("ranges")).select("doc_id", "ranges")
+    excerpts = texts.join(saved(wanted, "ranges", folder), "doc_id").mapInArrow(
+        partial(_excerpts, search.shingle_words), "id LONG, first LONG, last LONG, excerpt ARRAY<LONG>"
     )
     excerpts = saved(excerpts, "excerpts", folder)
-    return candidates.join(excerpts.toDF(*source, "source_tokens"), source).join(excerpts, own)
+    return candidates.join(excerpts.toDF(*source, "source_tokens"), source).join(excerpts.toDF(*own, "tokens"), own)
 
 
 def _excerpts(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,8 +248,8 @@ def _excerpts(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             text_numbers, (starts, ends) = _flatten(batch["ranges"][rows])
             lengths = np.maximum(np.minimum(ends, np.diff(offsets)[text_numbers]) - starts, 0)
             excerpts = tokens[ranges(offsets[text_numbers] + starts, lengths)]
-            columns = {"doc_id": batch["doc_id"][rows].take(text_numbers), "start": starts, "end": ends}
-            yield pa.record_batch(columns | {"tokens": pa.ListArray.from_arrays(offsets_of(lengths), excerpts)})
+            columns = {"id": batch["doc_id"][rows].take(text_numbers), "first": starts, "last": ends}
+            yield pa.record_batch(columns | {"excerpt": pa.ListArray.from_arrays(offsets_of(lengths), excerpts)})
 
 
 def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
