@@ -87,7 +87,7 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[pa.T
 def codes(vectors: np.ndarray) -> pa.Array:
     """Each vector's direction in one signed byte per value, which moves a cosine by about a thousandth."""
     scaled = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
-    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(vectors.shape[1]), len(vectors), [None, pa.py_buffer(scaled)])
+    fixed = pa.Array.from_buffers(pa.binary(vectors.shape[1]), len(vectors), [None, pa.py_buffer(scaled)])
     return fixed.cast(pa.binary())
 
 

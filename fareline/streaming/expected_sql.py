@@ -85,7 +85,8 @@ GROUP BY pulocationid, session_no"""
 
 GREEN_RESULTS = f"""
 SELECT 'pu_session_trips' AS table_name, * FROM ({ZONE_SESSIONS}) WHERE pulocationid IS NOT NULL
-UNION ALL BY NAME SELECT 'pu_trips_5min' AS table_name, * FROM ({FIVE_MINUTE_ZONE_COUNTS}) WHERE pulocationid IS NOT NULL
+UNION ALL BY NAME
+SELECT 'pu_trips_5min' AS table_name, * FROM ({FIVE_MINUTE_ZONE_COUNTS}) WHERE pulocationid IS NOT NULL
 UNION ALL BY NAME SELECT 'hourly_tips' AS table_name, * FROM ({HOURLY_TIPS})"""
 
 CONSUMER_TOTALS = f"""

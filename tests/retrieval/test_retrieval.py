@@ -74,7 +74,8 @@ def test_no_short_text_has_a_zero_vector(spark):
 
 def test_executors_need_not_have_the_library_installed(tmp_path):
     task = EmbeddingModel(lambda: lambda texts: [[0, 2]], 2).embed_batches, [pa.record_batch({"text": ["a b"]})]
-    script = "import pickle, sys; run, rows = pickle.load(sys.stdin.buffer); pickle.dump([*run(rows)], sys.stdout.buffer)"
+    script = "import pickle, sys; run, rows = pickle.load(sys.stdin.buffer); "
+    script += "pickle.dump([*run(rows)], sys.stdout.buffer)"
     elsewhere = subprocess.run(
         [sys.executable, "-I", "-c", script], input=cloudpickle.dumps(task), capture_output=True, cwd=tmp_path
     )

@@ -51,7 +51,8 @@ def test_csv_files_become_a_star_schema_and_violations_set_the_exit_status(run,
 
 
 def test_one_command_builds_the_mart_whatever_types_the_files_suggest(run, warehouse, tmp_path, payments):
-    unfit = ({"vendorid": "1.5"}, {"vendorid": "2.0", "total_amount": "1e3"}, {"pickup": "2021-01-05", "total_amount": ".5"})
+    unfit = ({"vendorid": "1.5"}, {"vendorid": "2.0", "total_amount": "1e3"})
+    unfit += ({"pickup": "2021-01-05", "total_amount": ".5"},)
     lines = (csv_line(**changes) for changes in ({"total_amount": "7.0005"}, *unfit))
     write_lines(tmp_path / "yellow_tripdata_2021-01.csv.gz", YELLOW_HEADER, *lines)
     write_lines(tmp_path / "green_tripdata_2021-01.csv", "VendorID,total_amount", "1,2", "x,3")
