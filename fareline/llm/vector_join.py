@@ -67,7 +67,7 @@ def near_duplicate_vectors(
     degrees = links.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     members = usable.join(points, ["group", "vector"]).select("vec_id", "point", "copies")
     members = members.join(splittable(component_of(degrees, components, "point")), "point", "left")
-    component = F.coalesce("component", "vec_id")
+    component = F.coalesce("component", "point", "vec_id")
     return rows.join(members, "vec_id", "left").select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
