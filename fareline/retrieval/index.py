@@ -66,7 +66,7 @@ class VectorIndex:
     def search(self, questions: DataFrame, k: int, cell_share: float | None = None) -> DataFrame:
         """Like :func:`nearest`, visiting for each question the nearest ``cell_share`` of the cells.
 
-        The default share shrinks as the store grows, and finds about nine in ten of the true matches even among
+        The default share shrinks as the store grows, and finds some 85% or more of the true matches even among
         vectors without any clusters. Embeddings that do cluster need a far smaller one.
         """
         cells = self.cells.read().toArrow().sort_by("cell")
