@@ -29,6 +29,8 @@ _NOTE_PREFIX = "fareline."
 _HALF_BUILT = "half_built"
 _PENDING_COPY = "pending_copy"
 _ROOM_MADE = "room_made"
+_READY = "ready"
+_SUCCESSOR_SUFFIX = "__successor"
 
 
 @dataclass(frozen=True)
@@ -57,12 +59,12 @@ class Table:
         return self.dates.name if self.dates else self.partition_by
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.full_name)
+        """Whether the table can be read."""
+        return self._in_catalog() or self._successor._is_ready()
 
     def scan(self) -> DataFrame:
         """All rows, with the partition column."""
-        return self.spark.table(self.full_name)
+        return self.spark.table(self._holder().full_name)
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all, as they were written: without a derived date."""
@@ -86,7 +88,8 @@ class Table:
 
     def partitions(self) -> set[PartitionValue]:
         """The partitions that the catalog lists."""
-        return {partition_of_folder(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._holder().full_name}").collect()
+        return {partition_of_folder(row[0]) for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         """The partitions into which ``rows`` fall."""
@@ -95,7 +98,7 @@ class Table:
 
     def ensure(self, like: DataFrame) -> Table:
         """Make the table ready for a write: create it with the columns of ``like``, or else recover it."""
-        return self.recover() if self.exists() else self._create(self._column_list(like), {})
+        return self.recover() if self.exists() else self._create(like)
 
     def add_new_columns(self, rows: DataFrame) -> list[str]:
         """Add the columns of ``rows`` that the table lacks. No file changes; older rows read null there."""
@@ -110,15 +113,17 @@ class Table:
     def replace(self, rows: DataFrame, clustered: bool = False) -> Table:
         """Create or replace the table, columns and notes included. For ``clustered`` see :meth:`append`.
 
-        An existing table is not touched until all the new rows are written, so it outlives a failure.
+        The new rows go into a table ``<name>__successor``, which takes the name once it is complete. After a
+        failure or a stop at any point, :meth:`read` gives all the old rows or all the new ones.
         """
         if not self.exists():
             self.ensure(rows).set_notes({_HALF_BUILT: "true"})
             self._insert(self._arranged(rows, clustered), overwrite=True).set_notes({_HALF_BUILT: ""})
             return self
-        cleared_notes = dict.fromkeys(self.recover().notes(), "")
-        plan = {"columns": self._column_list(rows)}
-        return self._through_copy(self._laid_out(self._with_partition(rows), clustered), plan, cleared_notes)
+        successor = self.recover()._successor._drop()._create(rows)
+        successor._arranged(rows, clustered).write.insertInto(successor.full_name)
+        successor.set_notes({_READY: "true"})
+        return self._hand_over()
 
     def is_half_built(self) -> bool:
         """Whether the :meth:`replace` that created the table did not finish."""
@@ -166,7 +171,10 @@ class Table:
 
     def recover(self) -> Table:
         """Finish a :meth:`replace`, :meth:`rewrite` or :meth:`append_whole` that was interrupted, if there is one."""
-        copy_name = self.notes().get(_PENDING_COPY)
+        if self._successor._is_ready():
+            self._hand_over()
+            log.warning("finished an interrupted replace of %s", self.name)
+        copy_name = self._stored_notes().get(_PENDING_COPY)
         if copy_name:
             copy = f"{self._pending_folder()}/{copy_name}"
             self._apply_copy(copy)
@@ -175,7 +183,17 @@ class Table:
 
     def notes(self) -> dict[str, str]:
         """What the loads have recorded in the table's properties; nothing if the table is absent."""
-        if not self.exists():
+        return {key: text for key, text in self._stored_notes().items() if key != _READY}
+
+    def set_notes(self, notes: Mapping[str, str]) -> None:
+        """Record several notes in one step. Empty text clears a note.
+
+        Keep paths and table names out of notes: Spark masks any value that holds a word like "url" or "token".
+        """
+        self.spark.sql(f"ALTER TABLE {self.full_name} SET {_properties(notes)}")
+
+    def _stored_notes(self) -> dict[str, str]:
+        if not self._in_catalog():
             return {}
         return {
             key.removeprefix(_NOTE_PREFIX): text
@@ -183,26 +201,42 @@ class Table:
             if key.startswith(_NOTE_PREFIX) and text
         }
 
-    def set_notes(self, notes: Mapping[str, str]) -> None:
-        """Record several notes in one step. Empty text clears a note.
+    def _in_catalog(self) -> bool:
+        return self.spark.catalog.tableExists(self.full_name)
 
-        Keep paths and table names out of notes: Spark masks any value that holds a word like "url" or "token".
-        """
-        self.spark.sql(f"ALTER TABLE {self.full_name} SET {_properties(notes)}")
+    @property
+    def _successor(self) -> Table:
+        return Table(self.spark, self.namespace, self.name + _SUCCESSOR_SUFFIX, self.partition_by, self.sort_by)
+
+    def _is_ready(self) -> bool:
+        return _READY in self._stored_notes()
+
+    def _holder(self) -> Table:
+        """The table that has the rows: this one or, in the middle of a hand-over, its successor."""
+        return self if self._in_catalog() or not self._successor._is_ready() else self._successor
+
+    def _hand_over(self) -> Table:
+        self._drop()
+        self.spark.sql(f"ALTER TABLE {self._successor.full_name} RENAME TO {self.full_name}")
+        # In a rename, the in-memory catalog loses track of partitions whose paths have escaped characters.
+        if self.partition_by and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            self.spark.sql(f"REPAIR TABLE {self.full_name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.full_name)
+        return self
+
+    def _drop(self) -> Table:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        return self
 
-    def _create(self, columns: str, notes: Mapping[str, str]) -> Table:
+    def _create(self, like: DataFrame) -> Table:
+        columns = self._with_partition(like).schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({quoted(self.partition_column)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} {_properties(notes) if notes else ''}"
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
         )
         return self
 
-    def _column_list(self, rows: DataFrame) -> str:
-        """The columns of a table of these rows as the catalog lists them, with the partition column last."""
-        fields = sorted(self._with_partition(rows).schema, key=lambda field: field.name == self.partition_column)
-        return StructType(fields).toNullable().toDDL()
-
     def _through_copy(self, arranged: DataFrame, plan: Mapping[str, object], notes: Mapping[str, str]) -> Table:
         """Write a complete copy, note it in the table, make room for it as the ``plan`` says, and move it in.
 
@@ -220,21 +254,13 @@ class Table:
     def _apply_copy(self, copy: str) -> None:
         plan = json.loads(storage.read_text(self.spark, f"{copy}/plan.json"))
         # Once files are being moved in, making room again would take them away.
-        if _ROOM_MADE not in self.notes():
-            if "columns" in plan and not self._has_layout(plan["columns"]):
-                self.spark.sql(f"DROP TABLE {self.full_name}")
-                self._create(plan["columns"], {_PENDING_COPY: storage.base_name(copy), _ROOM_MADE: "true"})
-            elif "columns" in plan or plan.get("replaced") is not None:
-                stored = self.partitions() if self.partition_by else set()
-                self.empty_partitions(stored & {*plan.get("replaced", stored), *plan["filled"]})
-                self.set_notes({_ROOM_MADE: "true"})
+        if "replaced" in plan and _ROOM_MADE not in self.notes():
+            stored = self.partitions() if self.partition_by else set()
+            self.empty_partitions(stored & {*plan["replaced"], *plan["filled"]})
+            self.set_notes({_ROOM_MADE: "true"})
         self._move_in(f"{copy}/rows", plan["filled"])
         self.set_notes({_PENDING_COPY: "", _ROOM_MADE: ""})
 
-    def _has_layout(self, columns: str) -> bool:
-        partitioned_alike = self._details().get("partition_columns", [None]) == [self.partition_column]
-        return partitioned_alike and self.scan().schema.toDDL() == columns
-
     def _move_in(self, folder: str, partitions: Collection[PartitionValue]) -> None:
         storage.move_data_files(self.spark, folder, self._details()["location"])
         if partitions:
