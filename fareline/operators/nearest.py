@@ -8,20 +8,17 @@ length and finite values that are not all zero; the others are left out.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.frames import MIB, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Given unit questions as the rows of a matrix, tells for each question and cell whether to search there.
-CellChooser = Callable[[np.ndarray], np.ndarray]
-
 MATRIX_BYTES = 64 * MIB
 
 _MATCH_COLUMNS = "question_id BIGINT, vec_id BIGINT, score DOUBLE"
@@ -30,95 +27,133 @@ _ROUNDING_SLACK = 1e-9
 
 
 def nearest(
-    questions: DataFrame,
-    store: DataFrame,
-    k: int,
-    dimensions: int,
-    choose_cells: CellChooser | None = None,
-    matrix_bytes: int = MATRIX_BYTES,
+    questions: DataFrame, store: DataFrame, k: int, dimensions: int, matrix_bytes: int = MATRIX_BYTES
 ) -> DataFrame:
     """For each (question_id, embedding), the ``k`` nearest (vec_id, embedding), with ``match_rank`` and ``score``.
 
-    Ties go to the smaller id. The search is exact unless ``choose_cells`` narrows it to some values of the
-    store's ``cell`` column. Questions that fit ``matrix_bytes`` are broadcast; if there are more, both
-    sides are cut into blocks of that size, which meet by a shuffle. The store's embeddings may be :func:`codes`.
+    The search is exact, and ties go to the smaller id. Questions that fit ``matrix_bytes`` are broadcast; if there
+    are more, both sides are cut into parts of that size, which meet by a shuffle.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    questions = questions.select("question_id", "embedding").where(F.size("embedding") == dimensions)
-    store = store.select("vec_id", "embedding", *(["cell"] if choose_cells else []))
-    length = F.length if dict(store.dtypes)["embedding"] == "binary" else F.size
-    store = store.where(length("embedding") == dimensions)
-    block_rows = max(matrix_bytes // (8 * dimensions), 1)
-
-    def search(asked: pa.Table, pieces: Iterable[pa.RecordBatch]) -> pa.Table:
-        return _search(asked, pieces, k, dimensions, choose_cells)
-
-    first_questions = questions.limit(block_rows + 1).toArrow()
-    if len(first_questions) <= block_rows:
-        shared = questions.sparkSession.sparkContext.broadcast(first_questions)
-        best = store.mapInArrow(lambda pieces: iter(search(shared.value, pieces).to_batches()), _MATCH_COLUMNS)
-    else:
-        blocks = {"question_id": math.ceil(questions.count() / block_rows), "vec_id": store.count() // block_rows + 1}
-        meetings = _in_blocks(questions, blocks).cogroup(_in_blocks(store, blocks))
-        best = meetings.applyInArrow(lambda asked, held: search(asked, held.to_batches()), _MATCH_COLUMNS)
-    return ranked(best, k)
-
-
-def ranked(scored: DataFrame, k: int) -> DataFrame:
-    """Of (question_id, vec_id, score) rows, each question's best ``k`` with their ``match_rank``."""
-    rank = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.select("question_id", rank.alias("match_rank"), "vec_id", "score").where(F.col("match_rank") <= k)
+    questions, store = of_length(questions, "question_id", dimensions), of_length(store, "vec_id", dimensions)
+    part_rows = max(matrix_bytes // (8 * dimensions), 1)
+    first_questions = questions.limit(part_rows + 1).toArrow()
+    if len(first_questions) <= part_rows:
+        return search_by_broadcast(first_questions, store, k, dimensions)
+    parts = {"question_id": math.ceil(questions.count() / part_rows), "vec_id": store.count() // part_rows + 1}
+    return search_in_tiles(in_tiles(questions, parts), in_tiles(store, parts), k, dimensions)
+
+
+def of_length(rows: DataFrame, id_column: str, dimensions: int) -> DataFrame:
+    """The id and ``embedding`` of the rows whose embedding has the given length."""
+    return rows.select(id_column, "embedding").where(F.size("embedding") == dimensions)
+
+
+def search_by_broadcast(asked: pa.Table, store: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """Search the store where it lies, for questions whose size the caller has checked.
+
+    Questions that list ``cells`` are compared only with the vectors whose ``cell`` is among them.
+    """
+    shared = store.sparkSession.sparkContext.broadcast(asked)
+
+    def search(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _search(shared.value, pieces, k, dimensions).to_batches()
+
+    return _ranked(store.mapInArrow(search, _MATCH_COLUMNS), k)
+
+
+def search_in_tiles(questions: GroupedData, store: GroupedData, k: int, dimensions: int) -> DataFrame:
+    """Like :func:`search_by_broadcast` for any number of questions, with both sides grouped by :func:`in_tiles`."""
+
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return _search(asked, held.to_batches(), k, dimensions)
+
+    return _ranked(questions.cogroup(store).applyInArrow(search, _MATCH_COLUMNS), k)
+
+
+def in_tiles(rows: DataFrame, parts: Mapping[str, int | Column], *keys: str) -> GroupedData:
+    """Group one side by ``keys``, its own part and each part of the other side. Sides go by their id columns."""
+    for side, count in parts.items():
+        own_part = F.pmod(F.hash(side), F.lit(count))
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        rows = rows.withColumn(f"{side}_part", own_part if side in rows.columns else every_part)
+    return rows.groupBy(*keys, *(f"{side}_part" for side in parts))
 
 
 def unit_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[pa.Table | pa.RecordBatch, np.ndarray]:
     """Of rows whose ``embedding`` has the given length: the usable ones, and their vectors scaled to length 1."""
-    embeddings = rows["embedding"].combine_chunks() if isinstance(rows, pa.Table) else rows["embedding"]
-    if pa.types.is_nested(embeddings.type):
-        values = embeddings.flatten().to_numpy(zero_copy_only=False)
-    else:
-        values = np.frombuffer(b"".join(embeddings.to_numpy(zero_copy_only=False)), np.int8)
-    vectors = values.astype(np.float64).reshape(-1, dimensions)
+    vectors = as_matrix(rows["embedding"], dimensions).astype(np.float64)
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
     usable = np.isfinite(lengths) & (lengths > 0)
-    return rows.filter(pa.array(usable)), vectors[usable] / lengths[usable, None]
+    if not usable.all():
+        rows, vectors, lengths = rows.filter(pa.array(usable)), vectors[usable], lengths[usable]
+    vectors /= lengths[:, None]
+    return rows, vectors
 
 
-def codes(vectors: np.ndarray) -> pa.Array:
-    """Each vector's direction in one signed byte per value, which moves a cosine by about a thousandth."""
-    scaled = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
-    fixed = pa.Array.from_buffers(pa.binary(vectors.shape[1]), len(vectors), [None, pa.py_buffer(scaled)])
-    return fixed.cast(pa.binary())
+def packed(vectors: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value, which Spark copies whole where it walks an array value by value."""
+    row_type, data = pa.binary(vectors.shape[1] * vectors.itemsize), pa.py_buffer(vectors.tobytes())
+    return pa.Array.from_buffers(row_type, len(vectors), [None, data]).cast(pa.binary())
 
 
-def _in_blocks(rows: DataFrame, blocks: dict[str, int]):
-    """Group one side's rows by their own block and by each block of the other side."""
-    for side, count in blocks.items():
-        own_block = F.pmod(F.hash(side), F.lit(count))
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        rows = rows.withColumn(f"{side}_block", own_block if side in rows.columns else every_block)
-    return rows.groupBy(*(f"{side}_block" for side in blocks))
+def as_matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Embeddings of the given length, as arrays or :func:`packed`, as the rows of a matrix in their own precision."""
+    if not len(embeddings):
+        return np.empty((0, dimensions))
+    if isinstance(embeddings, pa.ChunkedArray):
+        embeddings = embeddings.combine_chunks()
+    if pa.types.is_nested(embeddings.type):
+        values = embeddings.flatten().to_numpy(zero_copy_only=False)
+        return values.astype(np.promote_types(values.dtype, np.float32), copy=False).reshape(-1, dimensions)
+    data = b"".join(embeddings.to_numpy(zero_copy_only=False))
+    return np.frombuffer(data, f"f{len(data) // len(embeddings) // dimensions}").reshape(-1, dimensions)
+
+
+def slices(rows: int, values_per_row: int) -> list[slice]:
+    """Cut ``rows`` into slices of bounded memory."""
+    step = max(_VALUES_AT_ONCE // max(values_per_row, 1), 1)
+    return [slice(start, start + step) for start in range(0, rows, step)]
 
 
-def _search(
-    asked: pa.Table, pieces: Iterable[pa.RecordBatch], k: int, dimensions: int, choose_cells: CellChooser | None
-) -> pa.Table:
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
+    """Of (question_id, vec_id, score) rows, each question's best ``k`` with their ``match_rank``."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    rank = F.row_number().over(Window.partitionBy("question_id").orderBy(F.desc("score"), "vec_id"))
+    return scored.select("question_id", rank.alias("match_rank"), "vec_id", "score").where(F.col("match_rank") <= k)
+
+
+def _search(asked: pa.Table, pieces: Iterable[pa.RecordBatch], k: int, dimensions: int) -> pa.Table:
     asked, questions = unit_vectors(asked, dimensions)
     best = _BestMatches(questions, k)
-    chosen = choose_cells(questions) if choose_cells else np.ones((len(questions), 1), bool)
+    visitors = _visitors(asked["cells"].combine_chunks()) if "cells" in asked.column_names else None
     for piece in pieces:
         piece, vectors = unit_vectors(piece, dimensions)
         ids = piece["vec_id"].to_numpy()
-        cells = piece["cell"].to_numpy() if choose_cells else np.zeros(len(ids), int)
-        order = np.argsort(cells, kind="stable")
-        for members in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1) if len(order) else ():
-            best.offer(np.flatnonzero(chosen[:, cells[members[0]]]), ids[members], vectors[members])
+        if visitors is None:
+            best.offer(np.arange(len(questions)), ids, vectors)
+            continue
+        for cell, members in _places_by_value(piece["cell"].to_numpy()):
+            if cell in visitors:
+                best.offer(visitors[cell], ids[members], vectors[members])
 
     filled = np.isfinite(best.scores)
     question_ids = np.repeat(asked["question_id"].to_numpy(), filled.sum(axis=1)).astype(np.int64)
     return pa.table({"question_id": question_ids, "vec_id": best.ids[filled], "score": best.scores[filled]})
 
 
+def _visitors(cells: pa.ListArray) -> dict[int, np.ndarray]:
+    """For each cell, the positions of the questions that list it."""
+    askers = cells.value_parent_indices().to_numpy()
+    return {cell: askers[places] for cell, places in _places_by_value(cells.flatten().to_numpy())}
+
+
+def _places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
+
+
 class _BestMatches:
     """For each question, the best ``k`` vectors offered so far, best first."""
 
@@ -129,7 +164,7 @@ class _BestMatches:
 
     def offer(self, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Offer vectors to the questions at the positions ``askers``."""
-        for part in _slices(len(askers), len(ids)):
+        for part in slices(len(askers), len(ids)):
             self._offer(askers[part], ids, vectors)
 
     def _offer(self, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -145,7 +180,7 @@ class _BestMatches:
             return
         exact = [
             (questions[owner[part]] * vectors[contender[part]]).sum(axis=1).clip(-1, 1)
-            for part in _slices(len(owner), vectors.shape[1])
+            for part in slices(len(owner), vectors.shape[1])
         ]
 
         positions = np.arange(len(askers))
@@ -155,9 +190,3 @@ class _BestMatches:
         order = np.lexsort((candidates, -scores, owners))
         kept = order[np.searchsorted(owners[order], positions)[:, None] + np.arange(self.k)]
         self.scores[askers], self.ids[askers] = scores[kept], candidates[kept]
-
-
-def _slices(rows: int, values_per_row: int) -> list[slice]:
-    """Cut ``rows`` into slices of bounded memory."""
-    step = max(_VALUES_AT_ONCE // values_per_row, 1)
-    return [slice(start, start + step) for start in range(0, rows, step)]

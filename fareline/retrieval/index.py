@@ -1,29 +1,44 @@
 """An inverted-file index: vectors are stored by their nearest centre, and a question visits only nearby cells.
 
-There it scores compact codes, a quarter of the size of the vectors. Only a shortlist is then scored exactly.
+The vectors are stored packed and without loss, so one pass over the visited cells gives true scores.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fareline.operators.frames import literal_rows, ship_with_tasks, spread
+from fareline.operators.frames import ship_with_tasks, spread
 from fareline.operators.joins import join_lookup
-from fareline.operators.nearest import CellChooser, codes, nearest, ranked, unit_vectors
+from fareline.operators.nearest import (
+    MATRIX_BYTES,
+    as_matrix,
+    in_tiles,
+    of_length,
+    packed,
+    search_by_broadcast,
+    search_in_tiles,
+    slices,
+    unit_vectors,
+)
 from fareline.retrieval.centres import nearest_cells, train_centres
 from fareline.storage import materialize
 from fareline.warehouse import Table, Warehouse
 
 ship_with_tasks(__name__)
 
-_SHORTLIST_FACTOR = 4
+_VISITS = pa.schema(
+    {"question_id": pa.int64(), "embedding": pa.binary(), "block": pa.int64(), "cells": pa.list_(pa.int32())}
+)
 
 
 @dataclass(frozen=True)
@@ -36,76 +51,109 @@ class VectorIndex:
 
     @property
     def cells(self) -> Table:
-        """The ``centre`` of each ``cell`` that holds vectors."""
+        """The ``centre`` and the ``size`` of each ``cell`` that holds vectors."""
         return self.warehouse.table(f"{self.name}_cells")
 
     @property
     def members(self) -> Table:
-        """The vectors and their codes, ordered by cell so that Parquet can skip the cells that no question visits."""
+        """The packed vectors, ordered by cell so that Parquet can skip the cells that no question visits."""
         return self.warehouse.table(f"{self.name}_members", sort_by=["cell"])
 
     def build(self, store: DataFrame) -> VectorIndex:
         """Create or replace the index of all usable (vec_id, embedding) rows. N vectors get 4 * sqrt(N) cells."""
         dimensions = self.dimensions
         size = store.count()
-        store = spread(store.select("vec_id", "embedding").where(F.size("embedding") == dimensions), "vec_id")
+        store = spread(of_length(store, "vec_id", dimensions), "vec_id")
         centres = train_centres(store, size, math.ceil(4 * math.sqrt(size)), dimensions)
 
         def assign(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces:
                 piece, vectors = unit_vectors(piece, dimensions)
-                cells = pa.array(nearest_cells(vectors, centres))
-                yield piece.append_column("cell", cells).append_column("code", codes(vectors))
+                ids, embeddings = piece["vec_id"].cast(pa.int64()), packed(as_matrix(piece["embedding"], dimensions))
+                yield pa.record_batch({"vec_id": ids, "cell": nearest_cells(vectors, centres), "embedding": embeddings})
 
-        assigned = store.mapInArrow(assign, f"{store.schema.toDDL()}, cell INT, code BINARY")
+        assigned = store.mapInArrow(assign, "vec_id BIGINT, cell INT, embedding BINARY")
         members = self.members.replace(assigned.hint("rebalance", "cell")).read()
-        cells = literal_rows(self.warehouse.spark, enumerate(centres.tolist()), "cell INT, centre ARRAY<DOUBLE>")
-        self.cells.replace(cells.join(members.select("cell").distinct(), "cell", "left_semi").coalesce(1))
+        sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+        cells = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": packed(centres)})
+        self.cells.replace(self.warehouse.spark.createDataFrame(cells).join(sizes, "cell").coalesce(1))
         return self
 
-    def search(self, questions: DataFrame, k: int, cell_share: float | None = None) -> DataFrame:
+    def search(
+        self, questions: DataFrame, k: int, cell_share: float | None = None, matrix_bytes: int = MATRIX_BYTES
+    ) -> DataFrame:
         """Like :func:`nearest`, visiting for each question the nearest ``cell_share`` of the cells.
 
         The default share shrinks as the store grows, and finds some 85% or more of the true matches even among
-        vectors without any clusters. Embeddings that do cluster need a far smaller one.
+        vectors without any clusters. Embeddings that do cluster need a far smaller one. Questions that fit
+        ``matrix_bytes`` with their lists of cells are broadcast; more are joined to the vectors by cell.
         """
-        cells = self.cells.read().toArrow().sort_by("cell")
-        numbers = cells["cell"].to_numpy()
-        centres = cells["centre"].combine_chunks().flatten().to_numpy().reshape(-1, self.dimensions)
-        cell_share = cell_share or 2 * max(len(numbers), 1) ** -0.3
+        stored = self.cells.read().toArrow().sort_by("cell")
+        centres = as_matrix(stored["centre"], self.dimensions)
+        cells = _Cells(stored["cell"].to_numpy(), centres, stored["size"].to_numpy())
+        cell_share = cell_share or 2 * max(len(stored), 1) ** -0.3
         # No cell is empty, so k cells hold at least k vectors.
-        visits = max(math.ceil(cell_share * len(numbers)), k)
+        n_visits = max(math.ceil(cell_share * len(stored)), k)
 
-        def choose_cells(asked: np.ndarray) -> np.ndarray:
-            chosen = np.zeros((len(asked), numbers.max(initial=0) + 1), bool)
-            closest = np.argsort(-(asked @ centres.T), axis=1, kind="stable")[:, :visits]
-            np.put_along_axis(chosen, numbers[closest], True, axis=1)
-            return chosen
+        questions = of_length(questions, "question_id", self.dimensions)
+        part_rows = max(matrix_bytes // (8 * (self.dimensions + n_visits)), 1)
+        first_questions = questions.limit(part_rows + 1).toArrow()
+        if len(first_questions) > part_rows:
+            return self._join_by_cell(questions, cells, n_visits, k, matrix_bytes)
 
-        visited = ", ".join(map(str, _visited(questions, choose_cells, self.dimensions)))
-        members = self.members.read().where(f"cell IN ({visited or 'NULL'})")
-        coded = members.selectExpr("vec_id", "cell", "code AS embedding")
-        shortlist = nearest(questions, coded, _SHORTLIST_FACTOR * k, self.dimensions, choose_cells)
-        asked = shortlist.join(questions.selectExpr("question_id", "embedding AS asked"), "question_id")
-        pairs = join_lookup(members, materialize(asked, "shortlist"), "vec_id", "inner")
-        return ranked(pairs.withColumn("score", _cosine(F.col("asked"), F.col("embedding"))), k)
+        one_block = np.zeros(len(stored), np.int64)
+        asked = pa.Table.from_batches(cells.visits(n_visits, one_block, first_questions.to_batches()), _VISITS)
+        members, visited = self.members.read(), pc.list_flatten(asked["cells"]).unique().to_pylist()
+        if len(visited) < len(stored):
+            members = members.where(f"cell IN ({', '.join(map(str, visited)) or 'NULL'})")
+        return search_by_broadcast(asked, members, k, self.dimensions)
 
+    def _join_by_cell(self, questions: DataFrame, cells: _Cells, n_visits: int, k: int, matrix_bytes: int) -> DataFrame:
+        """Bundle the cells into blocks, and send each question only to the blocks in which it visits a cell.
 
-def _cosine(left: Column, right: Column) -> Column:
-    def dot(one: Column, other: Column) -> Column:
-        return F.aggregate(F.zip_with(one, other, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
+        A block that nobody visits is not shuffled. One with too many vectors or visitors is cut into tiles.
+        """
+        spark, block_rows = self.warehouse.spark, max(matrix_bytes // (8 * self.dimensions), 1)
+        blocks = (cells.sizes.cumsum() - cells.sizes) // block_rows
+        route = partial(cells.visits, n_visits, blocks)
+        asked = materialize(spread(questions, "question_id").mapInArrow(route, from_arrow_schema(_VISITS)), "visits")
 
-    cosine = dot(left, right) / F.sqrt(dot(left, left) * dot(right, right))
-    return F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))
+        layout = spark.createDataFrame(pa.table({"cell": cells.numbers, "block": blocks, "size": cells.sizes}))
+        vector_parts = F.greatest(F.round(F.sum("size") / block_rows), F.lit(1))
+        question_parts = F.ceil(F.sum(8 * (self.dimensions + F.size("cells"))) / matrix_bytes)
+        supply = layout.groupBy("block").agg(vector_parts.cast("int").alias("vector_parts"))
+        demand = asked.groupBy("block").agg(question_parts.cast("int").alias("question_parts"))
+        loads = materialize(supply.join(demand, "block"), "loads")
 
+        parts = {"question_id": F.col("question_parts"), "vec_id": F.col("vector_parts")}
+        held = join_lookup(self.members.read(), layout.drop("size"), "cell", "inner")
+        # Each side names the loads anew, as Spark refuses to group together two sides that share a column.
+        sides = (join_lookup(rows, loads.toDF(*loads.columns), "block", "inner") for rows in (asked, held))
+        return search_in_tiles(*(in_tiles(rows, parts, "block") for rows in sides), k, self.dimensions)
 
-def _visited(questions: DataFrame, choose_cells: CellChooser, dimensions: int) -> list[int]:
-    """The cells that any question visits."""
 
-    def visits(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces:
-            chosen = choose_cells(unit_vectors(piece, dimensions)[1])
-            yield pa.record_batch({"cell": np.flatnonzero(chosen.any(axis=0))})
+@dataclass(frozen=True)
+class _Cells:
+    """The numbers, unit centres and sizes of an index's cells."""
 
-    asked = questions.select("embedding").where(F.size("embedding") == dimensions)
-    return [row.cell for row in asked.mapInArrow(visits, "cell BIGINT").distinct().collect()]
+    numbers: np.ndarray
+    centres: np.ndarray
+    sizes: np.ndarray
+
+    def visits(self, count: int, blocks: np.ndarray, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``count`` nearest cells of each usable question, in one row for each of their ``blocks``."""
+        dimensions = self.centres.shape[1]
+        for piece in pieces:
+            for part in slices(len(piece), len(self.numbers) + dimensions * min(count, blocks.max(initial=0) + 1)):
+                asked, vectors = unit_vectors(piece[part], dimensions)
+                closest = np.sort(np.argsort(-(vectors @ self.centres.T), axis=1)[:, :count], axis=1)
+                enters_block = np.diff(blocks[closest], axis=1, prepend=-1) != 0
+                asked = asked.take(np.nonzero(enters_block)[0])
+                offsets = np.append(np.flatnonzero(enters_block), closest.size)
+                columns = [
+                    asked["question_id"].cast(pa.int64()),
+                    packed(as_matrix(asked["embedding"], dimensions)),
+                    blocks[closest[enters_block]],
+                    pa.ListArray.from_arrays(offsets, self.numbers[closest].ravel()),
+                ]
+                yield pa.record_batch(columns, _VISITS)

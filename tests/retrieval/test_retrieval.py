@@ -11,6 +11,8 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
+from fareline.operators.frames import literal_rows
+from fareline.operators.nearest import nearest
 from fareline.retrieval import expected_sql, queries
 from fareline.retrieval.answers import NO_ANSWER
 from fareline.retrieval.embedding import EmbeddingModel, embed
@@ -41,6 +43,22 @@ def test_a_stored_index_serves_later_searches_however_it_was_partitioned(spark,
     assert_matches_sql(every_cell, expected_sql.NEAREST_VECTORS, generated_dir)
 
 
+def test_many_questions_joined_by_cell_get_the_matches_of_a_broadcast(spark, warehouse):
+    drawn = np.random.default_rng(3).normal(size=(460, 8)).tolist()
+    # A third of the vectors, and of the questions, are copies that crowd one cell.
+    store = literal_rows(spark, enumerate(drawn[60:] + [drawn[0]] * 200), "vec_id INT, embedding ARRAY<DOUBLE>")
+    asked = [*drawn[:60], *[drawn[0]] * 30, None, [0.0] * 8]
+    questions = literal_rows(spark, enumerate(asked), "question_id INT, embedding ARRAY<DOUBLE>")
+    index = VectorIndex(warehouse, "crowded", 8).build(store)
+
+    joined = index.search(questions, 3, cell_share=0.1, matrix_bytes=2048)
+    assert "CoGroups" in plan_of(joined)
+    assert rows_of(joined) == rows_of(index.search(questions, 3, cell_share=0.1))
+    every_cell = index.search(questions, 3, cell_share=1, matrix_bytes=2048)
+    assert rows_of(every_cell) == rows_of(nearest(questions, store, 3, 8))
+    assert "In(cell" in plan_of(index.search(questions.where("question_id = 1"), 3, cell_share=0.1))
+
+
 def test_every_text_with_a_letter_or_digit_gets_a_unit_vector(spark, data_dir):
     vectors = dict(rows_of(queries.embed_documents(spark, data_dir)))
     readable = sql_rows(r"SELECT doc_id, text FROM documents WHERE regexp_matches(text, '[\p{L}\p{Nd}]')", data_dir)
