@@ -6,7 +6,7 @@ Each slot takes the released block with the earliest deadline. No deadline is ev
 every source has had within less than one block of w * t. Sorting by deadline alone would let a heavy source run ahead.
 
 Weights are whole numbers of parts, so the order repeats after as many slots as there are parts. That one period is
-worked out slot by slot; every document then finds its own slot by arithmetic, in parallel.
+worked out for the distinct weights; every source and document then finds its own slots by arithmetic, in parallel.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from fareline.operators.joins import join_lookup
 
 MAX_PARTS = 100_000
 DERIVED_PARTS = 1000
+DERIVED_RATIO = 128
+_SOURCES_AT_ONCE = 1 << 16
+_RUN = "STRUCT<team: INT, served: LONG, place: LONG, length: LONG>"
 
 
 def mix_sources(
@@ -41,7 +44,8 @@ def mix_sources(
     """Give every document its place in a mix of the sources.
 
     ``parts`` states the target weights, such as ``{"web": 7, "code": 3}``. Without it a source's weight goes by its
-    size to the power ``exponent``, rounded to thousandths, which evens out large and small sources. A block has
+    size to the power ``exponent``, which evens out large and small sources. Such weights are rounded to thousandths
+    or, among very many sources, to multiples of the least weight or of 1/128 of the greatest. A block has
     ``block_size`` documents; given a ``size``, such as a token count, it has that many units instead, and a
     document belongs to the block in which it begins.
 
@@ -65,15 +69,11 @@ def mix_sources(
         draw.alias("draw"),
         F.shiftright(draw, 64 - (4 * shuffle_partitions(docs)).bit_length()).alias("stretch"),
     )
-    # A source is numbered in many stretches of its draws at once, each starting at the total of those before it.
-    stretches = rows.groupBy("source", "stretch").agg(F.sum("units").alias("units"))
-    stretches = saved(stretches.withColumn("before", _total_before(["source"], ["stretch"])), "stretches")
+    stretches = saved(_stretches(rows, "source"), "stretches")
     sources = stretches.groupBy("source").agg(F.sum("units").alias("units"))
-    turns = saved(_one_period(_with_parts(sources, parts, exponent)), "turns")
+    turns = saved(_one_period(saved(_with_parts(sources, parts, exponent), "parts")), "turns")
 
-    placed = join_lookup(rows, stretches.drop("units"), ["source", "stretch"], "inner")
-    order = ["draw", F.col("row")[id_column], "units"]
-    placed = placed.withColumn("position", F.col("before") + _total_before(["source", "stretch"], order))
+    placed = _with_position(rows, stretches, "source", ["draw", F.col("row")[id_column], "units"])
     placed = placed.withColumn("block", _quotient(F.col("position"), F.lit(block_size)))
     placed = _with_slot(placed, turns)
 
@@ -91,6 +91,18 @@ def mix_sources(
     return placed.select(*kept, *(value.alias(name) for name, value in added.items()))
 
 
+def _stretches(rows: DataFrame, group: str) -> DataFrame:
+    """The ``units`` of each ``stretch`` of a group, and the total of the stretches ``before`` it."""
+    stretches = rows.groupBy(group, "stretch").agg(F.sum("units").alias("units"))
+    return stretches.withColumn("before", _total_before([group], ["stretch"]))
+
+
+def _with_position(rows: DataFrame, stretches: DataFrame, group: str, order: list) -> DataFrame:
+    """Add ``position``, the units before each row in its group. All stretches of a group are counted at once."""
+    placed = join_lookup(rows, stretches.drop("units"), [group, "stretch"], "inner")
+    return placed.withColumn("position", F.col("before") + _total_before([group, "stretch"], order))
+
+
 def _total_before(group: list[str], order: list) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("units").over(so_far) - F.col("units")
@@ -112,7 +124,8 @@ def _with_parts(sources: DataFrame, parts: Mapping[str | None, int] | None, expo
     """The sources that have a weight, with their ``parts``. A source that is named but absent has run out at once."""
     if parts is None:
         pull = F.pow(F.greatest("units", F.lit(1)), exponent)
-        share = F.round(DERIVED_PARTS * pull / sources.agg(F.sum(pull)).scalar()).cast("long")
+        one_part = F.least(F.sum(pull) / DERIVED_PARTS, F.greatest(F.min(pull), F.max(pull) / DERIVED_RATIO))
+        share = F.round(pull / sources.agg(one_part).scalar()).cast("long")
         return sources.select("source", F.greatest(share, F.lit(1)).alias("parts"))
     if not all(isinstance(share, int) and share >= 0 for share in parts.values()) or not any(parts.values()):
         raise ValueError("parts must be whole numbers, none negative and not all 0")
@@ -129,38 +142,69 @@ def _one_period(sources: DataFrame) -> DataFrame:
     Sources with equal parts have equal deadlines, so they are scheduled as one team whose members take turns.
     """
     teams = sources.groupBy("parts").agg(F.count("*").alias("members"))
+    last = F.col("length") - 1
+    pieces = _runs(teams).withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SOURCES_AT_ONCE))))
+    steps = F.sequence("first", F.least(F.col("first") + _SOURCES_AT_ONCE - 1, last))
+    slots = pieces.repartition(shuffle_partitions(sources), "first").withColumn("step", F.explode(steps))
+    served = F.col("served") + F.col("step")
+    turns = slots.select(
+        "period",
+        "parts",
+        (F.col("place") + F.col("step")).alias("place"),
+        (served % F.col("members")).alias("position"),
+        _quotient(served, F.col("members")).alias("turn"),
+    )
+
+    # Teams differ in their parts, so there are at most MAX_PARTS of them.
+    members = sources.join(F.broadcast(teams), "parts")
+    stretch = F.pmod(F.xxhash64("source"), F.ceil(F.col("members") / _SOURCES_AT_ONCE))
+    members = members.select("source", "parts", stretch.alias("stretch"), F.lit(1).alias("units"))
+    members = _with_position(members, _stretches(members, "parts"), "parts", ["source"])
+    return turns.join(members, ["parts", "position"]).select("source", "parts", "period", "turn", "place")
+
+
+def _runs(teams: DataFrame) -> DataFrame:
+    """Earliest deadline first over one period, as runs of slots that go to one team.
+
+    A run has a first ``place``, a ``length``, and the blocks that its team was ``served`` before. It lasts until every
+    member has had its block or another team's is released, so the runs do not become more with the members.
+    """
     plan = teams.agg(
         F.sort_array(F.collect_list(F.struct("parts", "members")), asc=False).alias("teams"),
         F.sum(F.col("parts") * F.col("members")).alias("period"),
+        (2 * F.sum("parts")).alias("events"),
     )
     period = F.col("period")
 
-    def fill_slot(state: Column, slot: Column) -> Column:
+    def add_run(state: Column, _: Column) -> Column:
         def bid(team: Column, number: Column) -> Column:
             block = _quotient(state["served"][number], team["members"])
-            offer = F.struct(_deadline(block, team["parts"], period).alias("deadline"), number.alias("team"))
-            return F.when(_release(block, team["parts"], period) <= slot, offer)
+            deadline, release = (moment(block, team["parts"], period) for moment in (_deadline, _release))
+            return F.struct(deadline.alias("deadline"), number.alias("team"), release.alias("release"))
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda blocks, number: blocks + (number == winner).cast("long"))
-            return F.struct(served.alias("served"), F.array_append(state["winners"], winner).alias("winners"))
+        def choose(bids: Column) -> Column:
+            def run_of(team: Column) -> Column:
+                served, members = state["served"][team], F.col("teams")[team]["members"]
+                next_release = F.array_min(F.filter(bids["release"], lambda release: release > state["place"]))
+                length = F.least(members - served % members, next_release - state["place"])
+                return F.struct(team, served, state["place"], length).cast(_RUN)
 
-        return let(F.array_min(F.transform("teams", bid))["team"], serve)
+            return let(F.array_min(F.filter(bids, lambda offer: offer["release"] <= state["place"]))["team"], run_of)
 
-    start = F.struct(F.array_repeat(F.lit(0), F.size("teams")), F.array())
-    start = start.cast("STRUCT<served: ARRAY<LONG>, winners: ARRAY<INT>>")
-    winners = F.aggregate(F.sequence(F.lit(0), period - 1), start, fill_slot)["winners"]
-    slots = plan.select("teams", "period", F.posexplode(winners).alias("place", "team"))
-    team, served = F.col("teams")[F.col("team")], F.row_number().over(Window.partitionBy("team").orderBy("place")) - 1
-    turns = slots.select(
-        "period",
-        "place",
-        team["parts"].alias("parts"),
-        (served % team["members"]).alias("member"),
-        _quotient(served, team["members"]).alias("turn"),
-    )
-    members = sources.withColumn("member", F.row_number().over(Window.partitionBy("parts").orderBy("source")) - 1)
-    return turns.join(members, ["parts", "member"]).drop("member")
+        def serve(run: Column) -> Column:
+            def blocks(so_far: Column, team: Column) -> Column:
+                return so_far + F.when(team == run["team"], run["length"]).otherwise(0)
+
+            served, runs = F.transform(state["served"], blocks), F.array_append(state["runs"], run)
+            return F.struct(served.alias("served"), (run["place"] + run["length"]).alias("place"), runs.alias("runs"))
+
+        return F.when(state["place"] < period, let(let(F.transform("teams", bid), choose), serve)).otherwise(state)
+
+    start = F.struct(F.array_repeat(F.lit(0), F.size("teams")), F.lit(0), F.array())
+    start = start.cast(f"STRUCT<served: ARRAY<LONG>, place: LONG, runs: ARRAY<{_RUN}>>")
+    runs = F.aggregate(F.sequence(F.lit(1), F.least(period, "events")), start, add_run)["runs"]
+    runs = plan.select("teams", "period", F.inline(runs)).withColumn("team", F.col("teams")[F.col("team")])
+    return runs.select("period", "team.*", "served", "place", "length")
 
 
 def _with_slot(blocks: DataFrame, turns: DataFrame) -> DataFrame:
@@ -176,6 +220,9 @@ def _end_of_mix(sources: DataFrame, turns: DataFrame, block_size: int, tolerance
     weighted = turns.where(F.col("turn") == 0).select("source").join(sources, "source", "left")
     first_missing = F.ceil(F.coalesce("units", F.lit(0)) / block_size)
     misses = _with_slot(weighted.withColumn("block", first_missing), turns)
-    dry = F.sum("parts").over(Window.partitionBy("period").orderBy("slot")) / F.col("period")
-    end = misses.withColumn("dry", dry).where(F.col("dry") > tolerance).agg(F.min("slot")).first()[0]
+    stretch = _quotient(F.col("slot"), F.lit(_SOURCES_AT_ONCE))
+    misses = saved(misses.select("period", "slot", stretch.alias("stretch"), F.col("parts").alias("units")), "misses")
+    misses = _with_position(misses, _stretches(misses, "period"), "period", ["slot"])
+    dry = (F.col("position") + F.col("units")) / F.col("period")
+    end = misses.where(dry > tolerance).agg(F.min("slot")).first()[0]
     return math.inf if end is None else end

@@ -49,6 +49,20 @@ def test_a_heavy_source_never_runs_a_block_ahead(spark):
     assert sorted(row.position for row in rows if row.source == "web") == list(range(400))
 
 
+def test_a_large_team_is_interrupted_whenever_an_earlier_deadline_is_released(spark):
+    parts = {"web": 37, "code": 11} | {f"mid{n:02}": 3 for n in range(12)} | {f"tail{n:02}": 1 for n in range(70)}
+    mix = mix_sources(corpus(spark, {source: 2 * share for source, share in parts.items()}), parts, block_size=1)
+    assert rows_of(mix, "slot", "source", "block") == list(earliest_deadline_first(parts, 2 * sum(parts.values())))
+
+
+def test_very_many_sources_keep_their_weights_and_fill_every_slot_once(spark):
+    docs = spark.range(210_000).selectExpr("id AS doc_id", "if(id < 10000, 'hot', string(id)) AS source")
+    first_period = mix_sources(docs, block_size=1).where("slot < 200100").select("slot", "source").toPandas()
+    assert sorted(first_period.slot) == list(range(200_100))
+    hot_slots = sorted(first_period.slot[first_period.source == "hot"])
+    assert [slot // 2001 for slot in hot_slots] == list(range(100))
+
+
 def test_the_order_does_not_depend_on_partitioning(spark, setting):
     docs = corpus(spark, {"hot": 300, "cold": 40})
     few = rows_of(mix_sources(docs))
