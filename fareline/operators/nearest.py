@@ -105,8 +105,10 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.nda
     if pa.types.is_nested(embeddings.type):
         values = embeddings.flatten().to_numpy(zero_copy_only=False)
         return values.astype(np.promote_types(values.dtype, np.float32), copy=False).reshape(-1, dimensions)
-    data = b"".join(embeddings.to_numpy(zero_copy_only=False))
-    return np.frombuffer(data, f"f{len(data) // len(embeddings) // dimensions}").reshape(-1, dimensions)
+    embeddings = embeddings.cast(pa.large_binary())
+    _, offsets, data = embeddings.buffers()
+    first, end = np.frombuffer(offsets, np.int64)[[embeddings.offset, embeddings.offset + len(embeddings)]].tolist()
+    return np.frombuffer(data[first:end], f"f{(end - first) // len(embeddings) // dimensions}").reshape(-1, dimensions)
 
 
 def slices(rows: int, values_per_row: int) -> list[slice]:
@@ -173,11 +175,14 @@ class _BestMatches:
         questions = self.questions[askers]
         rough = questions @ vectors.T
         bar = self.scores[askers, -1]
-        if len(ids) > self.k and not np.isfinite(bar).all():
-            bar = np.maximum(bar, np.partition(rough, -self.k, axis=1)[:, -self.k])
-        owner, contender = np.nonzero(rough >= bar[:, None] - _ROUNDING_SLACK)
-        if not len(owner):
+        gaining = np.flatnonzero(rough.max(axis=1, initial=-np.inf) > bar - _ROUNDING_SLACK)
+        if not len(gaining):
             return
+        askers, questions, rough, bar = (values[gaining] for values in (askers, questions, rough, bar))
+        if len(ids) > self.k:
+            unfilled = np.flatnonzero(np.isinf(bar))
+            bar[unfilled] = np.partition(rough[unfilled], -self.k, axis=1)[:, -self.k]
+        owner, contender = np.nonzero(rough >= bar[:, None] - _ROUNDING_SLACK)
         exact = [
             (questions[owner[part]] * vectors[contender[part]]).sum(axis=1).clip(-1, 1)
             for part in slices(len(owner), vectors.shape[1])
