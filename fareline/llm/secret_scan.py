@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.llm.arrays import offsets_of
 from fareline.llm.automata import PIECE_LENGTH, Automaton, infer_automaton
 from fareline.llm.texts import code_points, small_batches, text_function, text_or_empty
 
@@ -78,6 +79,7 @@ def find_secrets(
     A secret has a ``kind``, a ``start`` and an ``end`` in code points, the label of its likeliest ``format``, and
     ``bits``, the log2 of that format's likelihood over that of ordinary writing. All matches of the rules are
     secrets. So is, with the kind ``inferred``, any other token of 12 characters or more that reaches ``min_bits``.
+    A token of which the rules match only a part needs that many bits more than the part has by itself.
     :func:`fareline.llm.spans.redact` removes them from the text.
 
     Without ``formats`` they are learned from what the rules catch in ``docs``. Where there are none, as in an empty
@@ -128,6 +130,20 @@ def _candidates(characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return starts[long_enough], ends[long_enough]
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, outer_starts: np.ndarray, outer_ends: np.ndarray) -> np.ndarray:
+    """Which spans lie wholly inside one of the outer spans."""
+    order = np.argsort(outer_starts)
+    reach = np.maximum.accumulate(np.append(0, outer_ends[order]))
+    return reach[np.searchsorted(outer_starts[order], starts, "right")] >= ends
+
+
+def _overlapping_total(starts: np.ndarray, ends: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """For each of some spans that are ordered by start, the whole bits of all that overlap it."""
+    whole, by_end = bits.astype(np.int64), np.argsort(ends)
+    begun = offsets_of(whole)[np.searchsorted(starts, ends)]
+    return begun - offsets_of(whole[by_end])[np.searchsorted(ends[by_end], starts, "right")]
+
+
 def _scan(formats: dict[str, Automaton], ordinary: Automaton, min_bits: float, texts: pa.Array) -> pa.Array:
     points, offsets = code_points(texts)
     characters = np.minimum(points, 127).astype(np.uint8)
@@ -140,7 +156,7 @@ def _scan(formats: dict[str, Automaton], ordinary: Automaton, min_bits: float, t
     ]
     ruled = np.array(ruled, np.int64).reshape(-1, 4).T
     starts, ends = _candidates(characters, offsets)
-    unclaimed = np.searchsorted(np.sort(ruled[1]), ends) == np.searchsorted(np.sort(ruled[3]), starts, "right")
+    unclaimed = ~_covered(starts, ends, ruled[1], ruled[3])
     spans = np.hstack([ruled, np.stack([np.full_like(starts, len(RULES)), starts, starts, ends])[:, unclaimed]])
     kind, starts, secret_starts, ends = spans.take(np.lexsort(spans[:2]), axis=1)
 
@@ -150,7 +166,8 @@ def _scan(formats: dict[str, Automaton], ordinary: Automaton, min_bits: float, t
         best = likelihoods.argmax(axis=0)
         bits = likelihoods.max(axis=0) - ordinary.log_likelihoods(characters, secret_starts, ends)
 
-    found = (kind < len(RULES)) | (bits >= min_bits)
+    by_rule = kind < len(RULES)
+    found = by_rule | (bits - _overlapping_total(starts, ends, np.fmax(bits, 0) * by_rule) >= min_bits)
     text_starts = offsets[np.searchsorted(offsets, starts[found], "right") - 1]
     fields = {
         "kind": pa.array(kinds).take(kind[found]),
