@@ -79,8 +79,24 @@ def _is_ipv6(value: Column) -> Column:
 
 _PHONE_CUES = ("phone", "telephone", "tel", "mobile", "cell", "call", "fax", "telefon", "téléphone", "teléfono")
 _NETWORK_CUES = ("ip", "ipv4", "ipv6", "address", "host", "client", "server", "login")
+_CARD_CUES = ("card", "credit", "debit", "visa", "mastercard", "cvv", "karte", "carte", "tarjeta")
 _REFERENCE_WORDS = ("order", "invoice", "tracking", "serial", "isbn", "sku", "part")
 
+# The countries whose account numbers end in a full group of four, by the groups that follow the check digits.
+# Only that count tells the end of such a number from a following word, such as BIC or EUR.
+_FULL_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_ACCOUNT_LAYOUTS = (
+    "[A-Z0-9]{11,30}",
+    *(f"(?<=(?:{countries})..)(?: [A-Z0-9]{{4}}){{{groups}}}" for groups, countries in _FULL_GROUPS.items()),
+    "(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?",
+)
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -105,7 +121,7 @@ RECOGNIZERS = (
         r"[0-9](?:[ -]?+[0-9]){11,}+",
         0.65,
         passes_luhn,
-        ("card", "credit", "debit", "visa", "mastercard", "cvv", "karte", "carte", "tarjeta"),
+        _CARD_CUES,
         _REFERENCE_WORDS,
         certain=True,
     ),
@@ -120,11 +136,20 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
+        rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(_ACCOUNT_LAYOUTS)})(?!\w)",
         0.8,
         passes_mod_97,
         ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     ),
+    # A card that runs on into its expiry date or security code fails the check as one long number.
+    Recognizer(
+        "leading_card",
+        r"[2-6](?<![0-9].|[0-9][ -].)[0-9]{3}(?:[ -]?[0-9]{4}){3}(?= [0-9])",
+        0.3,
+        passes_luhn,
+        _CARD_CUES,
+        _REFERENCE_WORDS,
+    ),
     Recognizer(
         "ssn",
         r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",

@@ -71,6 +71,22 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert dict(zip(cases, found, strict=True)) == cases
 
 
+def test_a_number_is_found_when_it_runs_on_into_what_follows(spark):
+    cases = {
+        "BE68 5390 0754 7034 EUR 20": [("iban", 0, 19)],
+        "AT61 1904 3002 3457 3201 BIC XXXXATWW": [("iban", 0, 24)],
+        "BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332 A": [("iban", 0, 19), ("iban", 20, 49)],
+        "BE69 5390 0754 7034 EUR": [],
+        "card 4111 1111 1111 1111 12/29": [("leading_card", 5, 24)],
+        "card 4111111111111111 737": [("leading_card", 5, 21)],
+        "card 4111 1111 1111 1112 12/29": [],
+        "card 7 4111 1111 1111 1111 12": [],
+        "rows 4111 1111 1111 1111 12": [],
+    }
+    for (text, expected), spans in zip(cases.items(), findings(spark, list(cases)), strict=True):
+        assert [(s["kind"], s["start"], s["end"]) for s in spans if s["kind"] not in BASE] == expected, text
+
+
 def test_long_runs_and_many_findings_take_no_deep_stack_or_square_time(spark):
     texts = ["a" * 400_000 + " @", "1" * 400_000, "1 " * 200_000, "x@" + "a." * 200_000 + "b", "é 10.0.0.1," * 20_000]
     found = findings(spark, texts)
