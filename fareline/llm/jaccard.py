@@ -29,6 +29,7 @@ from fareline.llm.components import component_of, connected_components
 from fareline.llm.postings import shared_postings
 from fareline.llm.steps import for_whole_documents, saved, shuffle_partitions, splittable
 from fareline.llm.texts import SHINGLE_WORDS, shingles, text_function, text_or_empty
+from fareline.operators.frames import spread
 from fareline.operators.joins import join_lookup
 
 CLASS_LIMITS = (32, 1024)
@@ -86,6 +87,31 @@ def similar_documents(
     )
 
 
+def without_near_copies(
+    docs: DataFrame, threshold: float = 0.75, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Of each group that :func:`similar_documents` finds, the one row with the least id, unchanged.
+
+    Of rows with one id the one whose text was compared stays, whatever the partitioning. Rows without an id are
+    in no group, and all stay.
+    """
+    rows = docs.select(column(id_column).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    texts = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
+    groups = similar_documents(spread(texts, "doc_id"), threshold).where(F.col("doc_id").isNotNull())
+    verdicts = groups.groupBy("doc_id", "component_id").agg(F.count("*").alias("rows"))
+    leads = F.col("doc_id") == F.col("component_id")
+    # Most ids lead their group and have one row, so only the others are listed.
+    exceptions = saved(verdicts.where(~leads | (F.col("rows") > 1)), "copies")
+    kept = join_lookup(rows, exceptions, "doc_id", "left_anti")
+    if not exceptions.where(leads).isEmpty():
+        text = text_or_empty("text")
+        repeated = join_lookup(rows, exceptions.where(leads), "doc_id", "left_semi")
+        rank = F.struct(~text.rlike(r"\S"), F.xxhash64(text), F.xxhash64(F.to_json("row")))
+        repeated = repeated.withColumn("text", F.col("row")[text_column]).groupBy("doc_id")
+        kept = kept.unionByName(repeated.agg(F.min_by("row", rank).alias("row")))
+    return kept.select("row.*")
+
+
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     values, offsets = shingles(texts, width)
     for first, last in pairwise(offsets.tolist()):

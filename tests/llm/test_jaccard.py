@@ -91,3 +91,15 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_generated_documents_are_grouped_as_by_brute_force(spark, generated_dir):
     expected = brute_force([(row["doc_id"], row["text"]) for row in stored(generated_dir)])
     assert rows_of(queries.near_duplicate_documents(spark, generated_dir)) == expected
+
+
+def test_of_rows_with_one_id_the_compared_one_stays_in_any_order(spark):
+    rows = [(1, "one text"), (1, "another text"), (1, None), (1, " "), (2, "one text"), (3, "another text")]
+    rows += [(None, "one text"), (None, "one text")]
+    forward, backward = (
+        jaccard.without_near_copies(with_columns(documents(spark, order), "row", "rows").coalesce(1))
+        for order in (rows, rows[::-1])
+    )
+    kept = rows_of(forward)
+    assert forward.columns == ["doc_id", "text", "row", "rows"] and kept == rows_of(backward)
+    assert sorted(text for doc, text, *_ in kept if doc) == ["another text", "one text"] and len(kept) == 4
