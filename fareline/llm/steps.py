@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.storage import materialize
+from fareline import storage
 
 SHARD_ROWS = 1_000_000
+_MADE_FROM = "_made_from"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,13 +24,35 @@ def saved(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
     The step's shuffle files are of no more use then, so Spark is told to free them at once rather than at some
     later garbage collection. A job thus needs disk for its largest shuffle, not for the sum of them.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    with _freeing_shuffle_files(rows.sparkSession):
+        return storage.materialize(rows, label, folder)
+
+
+def resumable(spark: SparkSession, step: Callable[[DataFrame], DataFrame], source: str, folder: str, label: str) -> str:
+    """Apply a step to the Parquet files at ``source`` unless an earlier run has, and return where the result is.
+
+    Each attempt writes to a new folder inside ``folder`` and marks it last, with the path of its source. So an
+    unfinished attempt is never read, and nothing is overwritten. A source must not change under its path.
+    """
+    source = storage.absolute(spark, source)
+    for mark in storage.matching_paths(spark, f"{storage.escaped(f'{folder}/{label}')}-*/{_MADE_FROM}"):
+        if storage.read_text(spark, mark) == source:
+            return mark.removesuffix(f"/{_MADE_FROM}")
+    result = storage.absolute(spark, f"{folder}/{label}-{uuid.uuid4().hex}")
+    with _freeing_shuffle_files(spark):
+        step(spark.read.parquet(source)).write.parquet(result)
+    storage.write_text(spark, f"{result}/{_MADE_FROM}", source)
+    return result
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label, folder)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def splittable(summary: DataFrame) -> DataFrame:
