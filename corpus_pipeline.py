@@ -6,19 +6,21 @@ return the columns of the documents. A null text counts as empty, and an empty t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import bpe
-from fareline.llm.jaccard import similar_documents
+from fareline.llm.jaccard import without_near_copies
 from fareline.llm.mixing import mix_sources
 from fareline.llm.quality import keep_good
 from fareline.llm.queries import WORD_VOCABULARY, quality_model, read_documents, tokenizer_file
 from fareline.llm.secret_scan import find_secrets
 from fareline.llm.spans import redact
-from fareline.llm.steps import saved
+from fareline.llm.steps import resumable, saved
 from fareline.operators.frames import spread
-from fareline.operators.joins import join_lookup
+from fareline.sources.datasets import table_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,16 +31,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep of each group of near copies one row, with the least id. Rows without an id are in no group, and stay."""
-    groups = similar_documents(spread(docs, "doc_id")).where(F.col("doc_id").isNotNull())
-    verdicts = groups.groupBy("doc_id", "component_id").agg(F.count("*").alias("rows"))
-    leads = F.col("doc_id") == F.col("component_id")
-    # Most ids lead their group and have one row, so only the others are listed.
-    exceptions = saved(verdicts.where(~leads | (F.col("rows") > 1)), "copies")
-    kept = join_lookup(docs, exceptions, "doc_id", "left_anti")
-    repeated = exceptions.where(leads)
-    if not repeated.isEmpty():
-        kept = kept.unionByName(join_lookup(docs, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.to(docs.schema)
+    return without_near_copies(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,3 +76,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but the results stay in the shared folder ``work_dir``, and finished stages are skipped.
+
+    Take a new ``work_dir`` once the tables or the stages have changed.
+    """
+    path = table_path(sf_dir, "documents")
+    for name, stage in STAGES:
+        path = resumable(spark, partial(stage, spark, sf_dir=sf_dir), path, work_dir, name)
+    return spark.read.parquet(path)
