@@ -67,3 +67,26 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, name, stage):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop")
+        return docs.where("doc_id > 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("copy")
+        return docs.where("assert_true(doc_id < 3) IS NULL") if calls.count("copy") == 1 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), ("copy", fail_once)])
+    rows, work_dir = [(doc, "text", "en", "web", 4) for doc in (1, 2, 3)], str(tmp_path / "work dir")
+    folder = write_folder(spark, tmp_path / "first", rows, [])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.resume(spark, folder, work_dir)
+    for _ in range(2):
+        assert values_of(corpus_pipeline.resume(spark, folder, work_dir), "doc_id") == [2, 3]
+        assert calls == ["drop", "copy", "copy"]
+    other = write_folder(spark, tmp_path / "second", rows[:2], [])
+    assert values_of(corpus_pipeline.resume(spark, other, work_dir), "doc_id") == [2]
