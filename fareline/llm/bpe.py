@@ -1,7 +1,7 @@
 """Encoding texts to token ids, and decoding them, with a byte-level BPE vocabulary in ``tokenizer.json`` format.
 
 A batch of texts is cut into words, each distinct word is merged once by :mod:`fareline.llm.merge_rounds`, and the
-tokens are copied back to where the word stood. Nothing is shuffled.
+tokens are copied back to where the word stood. A task remembers the words of its last batches. Nothing is shuffled.
 
 What a word is depends on Unicode tables that differ between libraries. So anything but a plain run of letters is
 normalized and split by the vocabulary's own rules, through the ``tokenizers`` library; its encoder is never used.
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fareline.functions.names import column
-from fareline.llm.arrays import offsets_of, ranges
+from fareline.llm.arrays import offsets_of
 from fareline.llm.merge_rounds import MergeTable
 from fareline.llm.texts import Parts, code_points, cut_before, text_function, text_or_empty, utf8_bytes
 
+REMEMBERED_BYTES = 12 << 20
 # The pattern of the vocabularies that drop white space and mark the ends of words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Latin and Cyrillic letters that stay one letter under composition and lower-casing.
@@ -59,30 +60,13 @@ class Vocabulary:
         spellings = {number: spell(token) for token, number in ids.items()}
         spellings |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 2)], pa.binary())
+        self._remembered = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Added tokens are recognized in it, but none is put around it."""
         chunks = self._cut(texts)
-        plain = pc.match_substring_regex(chunks.distinct, f"^ ?[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
-        words = chunks.distinct.filter(plain)
-        words = pc.utf8_lower(words) if self._lowers else words
-        words = pc.ascii_ltrim(words, " ") if self._drops_space else words
-        split = [self._split(chunk) for chunk in chunks.distinct.filter(~plain).to_pylist()]
-
-        # An added token is a word of one symbol, which no merge touches.
-        others = [word for chunk in split for word in chunk]
-        added = {len(words) + at: word for at, word in enumerate(others) if isinstance(word, int)}
-        others = pa.array([b" " if isinstance(word, int) else word for word in others], pa.binary())
-        data, offsets = utf8_bytes(pa.concat_arrays([words.cast(pa.binary()), others]))
-        symbols = self._inner_ids[data]
-        symbols[offsets[1:] - 1] = self._final_ids[data[offsets[1:] - 1]]
-        symbols[offsets[list(added)]] = list(added.values())
-        tokens, offsets = self._merges.apply(symbols, offsets)
-
-        offsets = offsets[offsets_of(np.array([1] * len(words) + [len(chunk) for chunk in split], np.int64))]
-        place = np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1
-        starts, lengths = offsets[place][chunks.codes], np.diff(offsets)[place][chunks.codes]
-        return pa.ListArray.from_arrays(offsets_of(lengths)[chunks.offsets], tokens[ranges(starts, lengths)])
+        ids = self._recall(chunks.distinct).take(chunks.codes)
+        return pa.ListArray.from_arrays(ids.offsets.take(chunks.offsets), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. A vocabulary without a decoder gives its tokens, joined by spaces."""
@@ -102,6 +86,38 @@ class Vocabulary:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, of which only the new ones are merged. A full memory starts again from these."""
+        known, known_ids = self._remembered
+        places = pc.index_in(chunks, known).fill_null(-1).to_numpy()
+        new = places < 0
+        unknown = chunks.filter(new)
+        known, known_ids = pa.concat_arrays([known, unknown]), pa.concat_arrays([known_ids, self._merge(unknown)])
+        ids = known_ids.take(np.where(new, len(known) - len(unknown) + np.cumsum(new) - 1, places))
+        self._remembered = (known, known_ids) if known.nbytes + known_ids.nbytes <= REMEMBERED_BYTES else (chunks, ids)
+        return ids
+
+    def _merge(self, chunks: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(chunks, f"^ ?[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        words = chunks.filter(plain)
+        words = pc.utf8_lower(words) if self._lowers else words
+        words = pc.ascii_ltrim(words, " ") if self._drops_space else words
+        split = [self._split(chunk) for chunk in chunks.filter(~plain).to_pylist()]
+
+        # An added token is a word of one symbol, which no merge touches.
+        others = [word for chunk in split for word in chunk]
+        added = {len(words) + at: word for at, word in enumerate(others) if isinstance(word, int)}
+        others = pa.array([b" " if isinstance(word, int) else word for word in others], pa.binary())
+        data, offsets = utf8_bytes(pa.concat_arrays([words.cast(pa.binary()), others]))
+        symbols = self._inner_ids[data]
+        symbols[offsets[1:] - 1] = self._final_ids[data[offsets[1:] - 1]]
+        symbols[offsets[list(added)]] = list(added.values())
+        tokens, offsets = self._merges.apply(symbols, offsets)
+
+        offsets = offsets[offsets_of(np.array([1] * len(words) + [len(chunk) for chunk in split], np.int64))]
+        place = np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1
+        return pa.ListArray.from_arrays(offsets, tokens).take(place)
+
     def _cut(self, texts: pa.Array) -> Parts:
         """Cut where a word is sure to end: where ASCII white space begins, and between a letter and other ASCII."""
         points, _ = code_points(texts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from fareline.llm.arrays import changes, owners, ranges, runs
 
@@ -50,8 +51,11 @@ class MergeTable:
         return tokens[places], np.searchsorted(places, offsets)
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[found] == keys, self._ranks[found], self._no_merge)
+        """The ranks of pairs. Many words have the same pairs, so each distinct one is searched for once."""
+        encoded = pa.array(keys).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
+        found = np.searchsorted(self._keys, distinct)
+        return np.where(self._keys[found] == distinct, self._ranks[found], self._no_merge).take(encoded.indices)
 
     def _due(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The pairs to merge in this round.

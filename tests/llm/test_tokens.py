@@ -53,6 +53,16 @@ def test_ids_and_decoded_texts_equal_those_of_tokenizers(awkward_texts, name):
         assert tokens == {"ids": ids, "decoded": library.decode(ids, skip_special_tokens=False)}, ascii(text[:80])
 
 
+@pytest.mark.parametrize("memory", [0, 20_000, bpe.REMEMBERED_BYTES])
+def test_ids_do_not_depend_on_what_a_task_remembers(awkward_texts, monkeypatch, memory):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", memory)
+    library = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
+    vocabulary = bpe.Vocabulary(tokenizer_file(WORD_VOCABULARY))
+    for first, last in ((0, 2), (0, 200), (0, 200), (0, 0), (100, 700), (0, 300)):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in awkward_texts[first:last]]
+        assert vocabulary.encode(pa.array(awkward_texts[first:last], pa.string())).to_pylist() == expected
+
+
 def test_a_byte_vocabulary_gives_back_every_text_exactly(spark):
     vocabulary = bpe.Vocabulary(tokenizer_file(BYTE_VOCABULARY))
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "long text " * 300_000), (51, "twice"), (51, "twice")]
