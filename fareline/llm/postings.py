@@ -16,14 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.arrays import changes, owners, runs, scramble, sums
+from fareline.llm.arrays import changes, offsets_of, owners, ranges, runs, scramble, sums
 from fareline.llm.steps import for_each_shard, saved, shard_count
-from fareline.llm.texts import small_batches
+from fareline.llm.texts import small_batches, utf8_bytes
 
 Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 """From texts to three arrays with one element per posting: the number of the text, the key and the detail."""
 
 MAX_HOT_KEYS = 1 << 18
+_POSTING_BYTES = 24
 _SAMPLED_ONE_IN = 64
 _HOT_SHARE_OF_SHARD = 1 / 64
 _SHARED_COLUMNS = "doc_id LONG, key LONG, detail LONG, n_docs LONG, first_doc LONG, first_detail LONG"
@@ -91,12 +92,37 @@ def _pack(
         order = np.argsort(shard, kind="stable")
         postings, shard = postings.take(order, axis=1), shard[order]
         bounds = runs(changes(shard))
-        packs = [postings[:, first:last].tobytes() for first, last in pairwise(bounds.tolist())]
-        yield pa.record_batch({"shard": shard[bounds[:-1]].astype(np.int32), "postings": pa.array(packs, pa.binary())})
+        yield pa.record_batch({"shard": shard[bounds[:-1]].astype(np.int32), "postings": _to_packs(postings, bounds)})
+
+
+def _to_packs(postings: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each run of postings. With very many shards a run is one posting, so there is no loop."""
+    values = np.empty(postings.size, np.int64)
+    for field, places in zip(postings, _places_in_packs(bounds), strict=True):
+        values[places] = field
+    offsets = (bounds * _POSTING_BYTES).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _from_packs(packs: pa.ChunkedArray) -> np.ndarray:
+    chunks = [utf8_bytes(chunk.cast(pa.binary())) for chunk in packs.chunks]
+    edges = offsets_of([len(data) // _POSTING_BYTES for data, _ in chunks])
+    postings = np.empty((3, edges[-1]), np.int64)
+    for (data, offsets), (first, last) in zip(chunks, pairwise(edges), strict=True):
+        for field, places in zip(postings, _places_in_packs(offsets // _POSTING_BYTES), strict=True):
+            field[first:last] = data.view(np.int64)[places]
+    return postings
+
+
+def _places_in_packs(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the documents, the keys and the details lie. A pack holds one after the other, which compresses best."""
+    lengths = np.diff(bounds)
+    return (ranges(3 * bounds[:-1] + field * lengths, lengths) for field in range(3))
 
 
 def _keep_shared(hot: pa.Array, shard: pa.Table) -> pa.Table:
-    postings = np.hstack([np.frombuffer(pack.as_buffer(), np.int64).reshape(3, -1) for pack in shard["postings"]])
+    postings = _from_packs(shard["postings"])
     ordered = np.sort(postings[1])
     repeated = pa.concat_arrays([pa.array(ordered[~changes(ordered)]), hot])
     postings = postings.compress(_among(postings[1], repeated), axis=1)

@@ -4,8 +4,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from fareline.llm import steps
+from fareline.llm import postings, steps
 from fareline.llm.components import connected_components
 from fareline.llm.postings import shared_postings
 from fareline.operators.frames import literal_rows
@@ -37,3 +38,11 @@ def test_keys_of_all_documents_and_of_two_are_counted_alike(spark, monkeypatch):
         holders[doc // 2].append((doc, 2))
     expected = [(doc, key, at, len(places), *places[0]) for key, places in holders.items() for doc, at in places]
     assert rows_of(shared_postings(documents(spark, rows + rows[:5]), numbers, 2400)) == sorted(expected)
+
+
+def test_packs_of_any_length_come_back_however_they_are_batched():
+    matrix = np.random.default_rng(1).integers(-(2**63), 2**63, (3, 50))
+    packs = postings._to_packs(matrix, np.array([0, 1, 2, 30, 31, 50]))
+    assert packs[2].as_py() == matrix[:, 2:30].tobytes()
+    assert (postings._from_packs(pa.chunked_array([packs[:3], packs[3:3], packs[3:]])) == matrix).all()
+    assert len(postings._to_packs(matrix[:, :0], np.array([0]))) == 0
