@@ -40,6 +40,7 @@ def mix_sources(
     seed: int = 0,
     id_column: str = "doc_id",
     source_column: str = "source",
+    interleaved: bool = False,
 ) -> DataFrame:
     """Give every document its place in a mix of the sources.
 
@@ -57,6 +58,8 @@ def mix_sources(
     Every row comes back. Null is a source like any other, and a null size is 0. A source without parts has weight
     0, no slot and is not in the mix. Rows with one id, or none, take consecutive positions in any order. Texts
     are not looked at, and an empty table gives an empty result.
+
+    With ``interleaved`` the result is the mix itself: only its rows, in its order from the first partition to the last.
     """
     if block_size < 1:
         raise ValueError("a block holds at least one unit")
@@ -76,6 +79,9 @@ def mix_sources(
     placed = _with_position(rows, stretches, "source", ["draw", F.col("row")[id_column], "units"])
     placed = placed.withColumn("block", _quotient(F.col("position"), F.lit(block_size)))
     placed = _with_slot(placed, turns)
+    end = _end_of_mix(sources, turns, block_size, tolerance)
+    if interleaved:
+        placed = _in_order(placed, end)
 
     block, share, period = F.col("block"), F.col("parts"), F.col("period")
     added = {
@@ -85,12 +91,19 @@ def mix_sources(
         "release": _release(block, share, period),
         "deadline": _deadline(block, share, period),
         "slot": F.col("slot"),
-        "in_mix": F.coalesce(F.col("slot") < _end_of_mix(sources, turns, block_size, tolerance), F.lit(False)),
+        "in_mix": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return placed.select(*kept, *(value.alias(name) for name, value in added.items()))
 
 
+def _in_order(placed: DataFrame, end: int) -> DataFrame:
+    """The rows of the slots before ``end``. Slots are evenly filled, so unlike a sort this needs no pass to sample."""
+    tasks = shuffle_partitions(placed)
+    task = _quotient(F.col("slot"), F.lit(end // tasks + 1)).cast("int")
+    return placed.where(F.col("slot") < end).repartitionById(tasks, task).sortWithinPartitions("slot", "position")
+
+
 def _stretches(rows: DataFrame, group: str) -> DataFrame:
     """The ``units`` of each ``stretch`` of a group, and the total of the stretches ``before`` it."""
     stretches = rows.groupBy(group, "stretch").agg(F.sum("units").alias("units"))
@@ -215,7 +228,7 @@ def _with_slot(blocks: DataFrame, turns: DataFrame) -> DataFrame:
     return blocks.withColumn("slot", _quotient(F.col("block"), F.col("parts")) * F.col("period") + F.col("place"))
 
 
-def _end_of_mix(sources: DataFrame, turns: DataFrame, block_size: int, tolerance: float) -> float:
+def _end_of_mix(sources: DataFrame, turns: DataFrame, block_size: int, tolerance: float) -> int:
     """The first slot by which sources with more than ``tolerance`` of the weight have had no block to give."""
     weighted = turns.where(F.col("turn") == 0).select("source").join(sources, "source", "left")
     first_missing = F.ceil(F.coalesce("units", F.lit(0)) / block_size)
@@ -224,5 +237,5 @@ def _end_of_mix(sources: DataFrame, turns: DataFrame, block_size: int, tolerance
     misses = saved(misses.select("period", "slot", stretch.alias("stretch"), F.col("parts").alias("units")), "misses")
     misses = _with_position(misses, _stretches(misses, "period"), "period", ["slot"])
     dry = (F.col("position") + F.col("units")) / F.col("period")
-    end = misses.where(dry > tolerance).agg(F.min("slot")).first()[0]
-    return math.inf if end is None else end
+    end = F.coalesce(F.min(F.when(dry > tolerance, F.col("slot"))), F.max("slot") + 1, F.lit(0))
+    return misses.agg(end).first()[0]

@@ -70,6 +70,15 @@ def test_the_order_does_not_depend_on_partitioning(spark, setting):
     assert rows_of(mix_sources(docs.repartition(5))) == few
 
 
+@pytest.mark.parametrize(("tolerance", "n_rows"), [(0.02, 172), (1.0, 340)])
+def test_the_interleaved_mix_comes_in_order_without_a_sampling_pass(spark, tolerance, n_rows):
+    docs, parts = corpus(spark, {"hot": 300, "cold": 40}), {"hot": 3, "cold": 1}
+    mix = mix_sources(docs, parts, tolerance=tolerance, interleaved=True)
+    expected = mix_sources(docs, parts, tolerance=tolerance).where("in_mix").orderBy("slot", "position").collect()
+    assert mix.collect() == expected and len(expected) == n_rows
+    assert "rangepartitioning" not in plan_of(mix)
+
+
 def test_odd_rows_all_come_back(spark):
     rows = [(1, None, None), (1, None, ""), (None, None, "x" * 300_000)]
     rows += [(2, "web", "ab"), (2, "web", "ab"), (3, "spam", "c")]
