@@ -45,8 +45,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in the order of the mix, and leave out what a source has beyond its weight."""
-    mix = mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source"))
-    return mix.where("in_mix").orderBy("slot", "position").select("row.*")
+    return mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source"), interleaved=True).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
