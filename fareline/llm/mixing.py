@@ -27,6 +27,7 @@ MAX_PARTS = 100_000
 DERIVED_PARTS = 1000
 DERIVED_RATIO = 128
 _SOURCES_AT_ONCE = 1 << 16
+_WHOLE_STAKE = 10**12
 _RUN = "STRUCT<team: INT, served: LONG, place: LONG, length: LONG>"
 
 
@@ -53,7 +54,8 @@ def mix_sources(
     Adds the source's ``weight``; the document's ``position`` in its source, ``block``, and that block's ``release``,
     ``deadline`` and ``slot``; and ``in_mix``. Read the mix in the order of slot and position. It ends, and
     ``in_mix`` turns false, once sources with more than ``tolerance`` of the weight have run out; until then
-    their slots stay empty, so that a stray source of a few documents does not end it.
+    their slots stay empty. Derived weights count unrounded here, and a stray source, one with under a thousandth
+    of all units, counts for no more than its share of them, so that a few stray documents do not end the mix.
 
     Every row comes back. Null is a source like any other, and a null size is 0. A source without parts has weight
     0, no slot and is not in the mix. Rows with one id, or none, take consecutive positions in any order. Texts
@@ -74,12 +76,13 @@ def mix_sources(
     )
     stretches = saved(_stretches(rows, "source"), "stretches")
     sources = stretches.groupBy("source").agg(F.sum("units").alias("units"))
-    turns = saved(_one_period(saved(_with_parts(sources, parts, exponent), "parts")), "turns")
+    weighted = saved(_with_parts(sources, parts, exponent), "parts")
+    turns = saved(_one_period(weighted), "turns")
 
     placed = _with_position(rows, stretches, "source", ["draw", F.col("row")[id_column], "units"])
     placed = placed.withColumn("block", _quotient(F.col("position"), F.lit(block_size)))
     placed = _with_slot(placed, turns)
-    end = _end_of_mix(sources, turns, block_size, tolerance)
+    end = _end_of_mix(sources, weighted, turns, block_size, tolerance)
     if interleaved:
         placed = _in_order(placed, end)
 
@@ -134,19 +137,32 @@ def _deadline(block: Column, parts: Column, period: Column) -> Column:
 
 
 def _with_parts(sources: DataFrame, parts: Mapping[str | None, int] | None, exponent: float) -> DataFrame:
-    """The sources that have a weight, with their ``parts``. A source that is named but absent has run out at once."""
+    """The sources that have a weight, with their ``parts``. A source that is named but absent has run out at once.
+
+    Once it has run out, a source counts towards the end of the mix with its ``stake`` in the ``whole``.
+    """
     if parts is None:
         pull = F.pow(F.greatest("units", F.lit(1)), exponent)
         one_part = F.least(F.sum(pull) / DERIVED_PARTS, F.greatest(F.min(pull), F.max(pull) / DERIVED_RATIO))
-        share = F.round(pull / sources.agg(one_part).scalar()).cast("long")
-        return sources.select("source", F.greatest(share, F.lit(1)).alias("parts"))
+        totals = F.struct(one_part.alias("one_part"), F.sum(pull).alias("pull"), F.sum("units").alias("units"))
+        sources = sources.withColumn("total", sources.agg(totals).scalar())
+        weight, held = pull / F.col("total.pull"), F.try_divide("units", "total.units")
+        stake = F.when(held < 1 / DERIVED_PARTS, F.least(weight, held)).otherwise(weight)
+        return sources.select(
+            "source",
+            F.greatest(F.round(pull / F.col("total.one_part")).cast("long"), F.lit(1)).alias("parts"),
+            # Whole numbers add up to the same in any order.
+            F.round(stake * _WHOLE_STAKE).cast("long").alias("stake"),
+            F.lit(_WHOLE_STAKE).alias("whole"),
+        )
     if not all(isinstance(share, int) and share >= 0 for share in parts.values()) or not any(parts.values()):
         raise ValueError("parts must be whole numbers, none negative and not all 0")
     unit = math.gcd(*parts.values())
     if sum(parts.values()) > MAX_PARTS * unit:
         raise ValueError(f"round the weights to at most {MAX_PARTS} parts in all")
     stated = [({"name": name}, share // unit) for name, share in parts.items() if share]
-    return literal_rows(sources.sparkSession, stated, "source STRUCT<name: STRING>, parts LONG")
+    weighted = literal_rows(sources.sparkSession, stated, "source STRUCT<name: STRING>, parts LONG")
+    return weighted.withColumns({"stake": F.col("parts"), "whole": F.lit(sum(parts.values()) // unit)})
 
 
 def _one_period(sources: DataFrame) -> DataFrame:
@@ -228,14 +244,14 @@ def _with_slot(blocks: DataFrame, turns: DataFrame) -> DataFrame:
     return blocks.withColumn("slot", _quotient(F.col("block"), F.col("parts")) * F.col("period") + F.col("place"))
 
 
-def _end_of_mix(sources: DataFrame, turns: DataFrame, block_size: int, tolerance: float) -> int:
-    """The first slot by which sources with more than ``tolerance`` of the weight have had no block to give."""
-    weighted = turns.where(F.col("turn") == 0).select("source").join(sources, "source", "left")
+def _end_of_mix(sources: DataFrame, weighted: DataFrame, turns: DataFrame, block_size: int, tolerance: float) -> int:
+    """The first slot by which sources with more than ``tolerance`` at stake have had no block to give."""
+    weighted = weighted.drop("parts").join(sources, "source", "left")
     first_missing = F.ceil(F.coalesce("units", F.lit(0)) / block_size)
     misses = _with_slot(weighted.withColumn("block", first_missing), turns)
     stretch = _quotient(F.col("slot"), F.lit(_SOURCES_AT_ONCE))
-    misses = saved(misses.select("period", "slot", stretch.alias("stretch"), F.col("parts").alias("units")), "misses")
-    misses = _with_position(misses, _stretches(misses, "period"), "period", ["slot"])
-    dry = (F.col("position") + F.col("units")) / F.col("period")
+    misses = saved(misses.select("whole", "slot", stretch.alias("stretch"), F.col("stake").alias("units")), "misses")
+    misses = _with_position(misses, _stretches(misses, "whole"), "whole", ["slot"])
+    dry = (F.col("position") + F.col("units")) / F.col("whole")
     end = F.coalesce(F.min(F.when(dry > tolerance, F.col("slot"))), F.max("slot") + 1, F.lit(0))
     return misses.agg(end).first()[0]

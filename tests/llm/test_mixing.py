@@ -98,6 +98,20 @@ def test_blocks_can_be_measured_in_tokens_and_a_stray_source_does_not_end_the_mi
     assert rows_of(mix.where("in_mix").groupBy("source").count())[:2] == [("long", 100), ("short", 500)]
 
 
+@pytest.mark.parametrize("n_strays", [25, 300])
+def test_one_document_sources_barely_change_how_many_documents_are_kept(spark, n_strays):
+    def kept(strays):
+        source = "CASE WHEN id >= 100000 THEN string(id) WHEN id % 3 = 0 THEN 'hot' ELSE string(id % 19) END AS source"
+        return mix_sources(spark.range(100_000 + strays).selectExpr("id AS doc_id", source)).where("in_mix").count()
+
+    assert kept(n_strays) == pytest.approx(kept(0), rel=0.02)
+
+
+def test_a_small_source_with_much_weight_ends_the_mix(spark):
+    mix = mix_sources(corpus(spark, {"large": 10_000, "small": 100}))
+    assert mix.where("in_mix").count() == pytest.approx(1100, rel=0.05)
+
+
 def test_an_empty_table_gives_no_rows_and_bad_weights_are_refused(spark):
     assert mix_sources(corpus(spark, {})).isEmpty()
     with pytest.raises(ValueError, match="whole numbers"):
