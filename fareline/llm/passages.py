@@ -33,6 +33,7 @@ from fareline.storage import working_folder
 
 _BYTES_PER_WORD = 5
 _LOW_32 = 0xFFFFFFFF
+_ROUNDING = 1e-6
 _CANDIDATE_COLUMNS = """
     doc_id LONG, start LONG, end LONG, source_id LONG, source_start LONG, source_end LONG, unanimous ARRAY<LONG>"""
 _FINDING_COLUMNS = "doc_id LONG, start LONG, end LONG, source_id LONG, leftovers ARRAY<LONG>"
@@ -276,10 +277,11 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _repeated_stretches(search: PassageSearch, tokens: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
-    """All from the first to the last token that the source has too, if that is similar enough; else what is exact."""
+    """All from the first to the last token that the source has too, if that is similar enough; else such parts."""
     if min(len(tokens), len(source)) < search.width:
         return []
-    here = np.flatnonzero(_among(tokens, source))
+    is_shared = _among(tokens, source)
+    here = np.flatnonzero(is_shared)
     if not len(here) or here[-1] - here[0] + 1 < search.width:
         return []
     there = np.flatnonzero(_among(source, tokens))
@@ -287,7 +289,90 @@ def _repeated_stretches(search: PassageSearch, tokens: np.ndarray, source: np.nd
     union = changes(np.sort(np.append(tokens[here[0] : here[-1] + 1], source[there[0] : there[-1] + 1]))).sum()
     if common >= search.threshold * union:
         return [(int(here[0]), int(here[-1]) + 1)]
-    return _stretches(_among(_contents(tokens, search.width), _contents(source, search.width)), search.width)
+    if not _in_dense_passage(search, is_shared, _fresh(tokens)).any():
+        return []
+    exact = _stretches(_among(_contents(tokens, search.width), _contents(source, search.width)), search.width)
+    return sorted({*_similar_stretches(search, tokens, source, here), *exact})
+
+
+def _similar_stretches(
+    search: PassageSearch, tokens: np.ndarray, source: np.ndarray, shared: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """From each run of ``shared`` tokens, the longest passage that is similar to its counterpart and adds something.
+
+    Lengths along the alignment tell which ends are worth trying; the Jaccard similarity of the two sets decides.
+    """
+    starts, source_starts, lengths = _aligned_runs(tokens, source, shared)
+    ends, source_ends, totals = starts + lengths, source_starts + lengths, offsets_of(lengths)
+    best_ahead = np.maximum.accumulate((totals[1:] - search.threshold * ends)[::-1])
+    reach = len(starts) - np.searchsorted(best_ahead, totals[:-1] - search.threshold * starts - _ROUNDING)
+    covered = 0
+    for run, (start, stop) in enumerate(zip(starts.tolist(), reach.tolist(), strict=True)):
+        least_end = max(start + search.width, covered + 1)
+        if stop <= run or ends[stop - 1] < least_end:
+            continue
+        low, high = np.minimum.accumulate(source_starts[run:stop]), np.maximum.accumulate(source_ends[run:stop])
+        common = totals[run + 1 : stop + 1] - totals[run]
+        promising = common >= search.threshold * (ends[run:stop] - start + high - low - common)
+        for step in np.flatnonzero(promising & (ends[run:stop] >= least_end))[::-1]:
+            end = int(ends[run + step])
+            if _jaccard(tokens[start:end], source[low[step] : high[step]]) >= search.threshold:
+                yield start, end
+                covered = end
+                break
+
+
+def _aligned_runs(tokens: np.ndarray, source: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Three rows: where each run of ``shared`` tokens starts, where it starts in the source, and its length.
+
+    Of several places in the source a run takes the one that lasts longest, and then the nearest to the run before.
+    """
+    order = np.argsort(source, kind="stable")
+    ordered, totals, source_totals = source[order], offsets_of(tokens), offsets_of(source)
+    unbroken = runs(changes(shared - np.arange(len(shared))))
+    found, shift, at = [], 0, 0
+    while at < len(shared):
+        start = shared[at]
+        places = order[ordered.searchsorted(tokens[start]) : ordered.searchsorted(tokens[start], "right")]
+        length, longest = 1, unbroken[unbroken.searchsorted(at, "right")] - at
+        tried = longest
+        while length < longest:
+            fitting = places[places + tried <= len(source)]
+            content = np.diff(totals[[start, start + tried]])
+            same = fitting[source_totals[fitting + tried] - source_totals[fitting] == content]
+            places, length, longest = (same, tried, longest) if len(same) else (places, length, tried - 1)
+            tried = (length + longest + 1) // 2
+        place = places[np.abs(places - start - shift).argmin()]
+        found.append((start, place, length))
+        shift, at = place - start, at + length
+    return np.array(found).T
+
+
+def _in_dense_passage(search: PassageSearch, marked: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """Which marked tokens lie in a passage that begins and ends with one, and has a share of ``threshold`` of them.
+
+    Similarity is that of sets, so an unmarked token counts against a passage only where it is ``fresh``, not repeated.
+    """
+    gains = np.where(marked, 1 - search.threshold, -search.threshold * fresh)
+    after = np.cumsum(gains)
+    starts = np.flatnonzero(marked)
+    best_ahead = np.maximum.accumulate(np.where(marked, after, -np.inf)[::-1])
+    ends = len(marked) - np.searchsorted(best_ahead, (after - gains)[starts] - _ROUNDING)
+    reach = np.zeros(len(marked), int)
+    reach[starts] = np.where(ends - starts >= search.width, ends, 0)
+    return marked & (np.maximum.accumulate(reach) > np.arange(len(marked)))
+
+
+def _fresh(tokens: np.ndarray) -> np.ndarray:
+    """Which tokens stand here for the first time."""
+    fresh = np.zeros(len(tokens), bool)
+    fresh[np.unique(tokens, return_index=True)[1]] = True
+    return fresh
+
+
+def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    n_left, n_right, union = (changes(np.sort(values)).sum() for values in (left, right, np.append(left, right)))
+    return (n_left + n_right - union) / union
 
 
 def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -27,6 +27,11 @@ def intact_parts(rows, passages):
         yield from ((doc, text[start:end]) for start, end in zip(bounds[::2], bounds[1::2], strict=True))
 
 
+def replaced(words, *places):
+    # The edits are made up for the tests.
+    return [f"{word}-changed" if at in places else word for at, word in enumerate(words)]
+
+
 @pytest.mark.parametrize("n_values", [2, 12, 10_000])
 @pytest.mark.parametrize("width", [1, 7])
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(n_values, width):
@@ -89,6 +94,17 @@ def test_no_run_is_left_twice_even_where_an_earlier_document_only_resembles_it(s
     assert not any(passages[family] for family in range(40))
 
 
+def test_a_similar_passage_is_cut_although_it_adjoins_a_heavily_edited_part(spark):
+    chance = random.Random(3)
+    rows = []
+    for family in range(20):
+        words = made_up_words(chance, 290)
+        rows += [(family, " ".join(words)), (100 + family, " ".join(replaced(words, 45, *range(90, 290, 20))))]
+    passages = by_id(remove_repeated_passages(documents(spark, rows)), "passages")
+    assert all(70 <= sum(cut["n_words"] for cut in passages[100 + family]) < 250 for family in range(20))
+    assert not any(passages[family] for family in range(20))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
