@@ -10,6 +10,8 @@ functions overlap, the passage and its counterpart are fetched and their Jaccard
 
 A first window that only resembles a passage could hide two true copies from each other. So a passage on which
 all hash functions agree, and which is still left unverified, is compared exactly with all other such leftovers.
+It could hide near copies too. So what is still uncut in and around the candidates is then compared with every
+distinct excerpt of an earlier document that could be similar enough, found through its rarest tokens.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ _ROUNDING = 1e-6
 _CANDIDATE_COLUMNS = """
     doc_id LONG, start LONG, end LONG, source_id LONG, source_start LONG, source_end LONG, unanimous ARRAY<LONG>"""
 _FINDING_COLUMNS = "doc_id LONG, start LONG, end LONG, source_id LONG, leftovers ARRAY<LONG>"
+_REGION_COLUMNS = "doc_id LONG, start LONG, tokens ARRAY<LONG>, uncut ARRAY<STRUCT<first: INT, length: INT>>"
+_PROBE_COLUMNS = "piece LONG, doc_id LONG, token LONG, weight LONG, needed LONG"
 _PASSAGES = "ARRAY<STRUCT<start: LONG, end: LONG, n_words: LONG, source_id: LONG>>"
 
 
@@ -94,6 +98,9 @@ def remove_repeated_passages(
 
     verified = findings.where(F.col("source_id").isNotNull()).drop("leftovers")
     repeats = saved(verified.unionByName(_exact_leftovers(findings, search.width)), "repeats")
+    with working_folder(docs.sparkSession, "regions") as folder:
+        regions = saved(_regions(candidates, repeats, texts, search), "regions", folder)
+        repeats = repeats.unionByName(saved(_similar_leftovers(regions, search, folder), "near_repeats"))
     cuts = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "source_id")).alias("repeats"))
     sources = repeats.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source")).distinct()
 
@@ -405,6 +412,128 @@ def _exact_leftovers(findings: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _regions(candidates: DataFrame, repeats: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``tokens`` in and around either side of the candidates, and their ``uncut`` pieces as long as a passage."""
+
+    def listed(spans: DataFrame, name: str) -> DataFrame:
+        longest = spans.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
+        return longest.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+
+    sides = candidates.select("doc_id", "start", "end")
+    sides = sides.union(candidates.select("source_id", "source_start", "source_end"))
+    spans = listed(sides, "ranges").join(listed(repeats, "cuts"), "doc_id", "left")
+    spans = spans.withColumn("cuts", F.coalesce("cuts", F.array()))
+    return texts.join(spans, "doc_id").mapInArrow(partial(_read_regions, search), _REGION_COLUMNS)
+
+
+def _read_regions(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(spans: pa.Array, offsets: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        numbers, (starts, ends) = _flatten(spans)
+        starts, ends = np.maximum(starts - margin, 0), np.minimum(ends + margin, np.diff(offsets)[numbers])
+        order = np.lexsort((starts, numbers))
+        order = order[starts[order] < ends[order]]
+        starts, ends = merge_intervals((numbers << 32 | starts)[order], (numbers << 32 | ends)[order])
+        return starts >> 32, starts & _LOW_32, ends - starts
+
+    for batch in batches:
+        for rows in small_batches(batch["text"]):
+            tokens, offsets = shingles(batch["text"][rows], search.shingle_words)
+            numbers, starts, lengths = merged(batch["cuts"][rows], offsets, 0)
+            intact = np.ones(len(tokens), bool)
+            intact[ranges(offsets[numbers] + starts, lengths)] = False
+
+            numbers, starts, lengths = merged(batch["ranges"][rows], offsets, search.width - 1)
+            places, bounds = ranges(offsets[numbers] + starts, lengths), offsets_of(lengths)
+            left = np.flatnonzero(intact[places])
+            regions = owners(bounds)[left]
+            edges = runs(changes(regions, left - np.arange(len(left))))
+            wide = np.diff(edges) >= search.width
+            heads, sizes = edges[:-1][wide], np.diff(edges)[wide]
+            fields = [(left[heads] - bounds[regions[heads]]).astype(np.int32), sizes.astype(np.int32)]
+            pieces = pa.StructArray.from_arrays(fields, ["first", "length"])
+            uncut = pa.ListArray.from_arrays(np.searchsorted(regions[heads], np.arange(len(bounds))), pieces)
+            columns = {"doc_id": batch["doc_id"][rows].take(numbers), "start": starts}
+            excerpts = pa.ListArray.from_arrays(bounds, tokens[places])
+            yield pa.record_batch(columns | {"tokens": excerpts, "uncut": uncut})
+
+
+def _similar_leftovers(regions: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
+    """The passages in uncut pieces that are similar to one in any region of an earlier document, cut or not.
+
+    Equal regions count once, with their least id. Tokens that the same regions hold have the same ``company``.
+    """
+    regions = regions.withColumn("region", F.xxhash64("tokens"))
+    pieces = regions.select("doc_id", "start", "region", "tokens", F.inline("uncut")).select(
+        F.xxhash64("doc_id", "start", "region", "first").alias("piece"),
+        "doc_id",
+        (F.col("start") + F.col("first")).alias("start"),
+        F.slice("tokens", F.col("first") + 1, F.col("length")).alias("tokens"),
+    )
+    firsts = saved(regions.groupBy("region").agg(F.min("doc_id").alias("doc_id")), "firsts", folder)
+    sources = regions.join(firsts, ["region", "doc_id"])
+    sources = sources.select("region", F.col("doc_id").alias("source_id"), F.col("tokens").alias("source_tokens"))
+    held = sources.select("region", "source_id", F.explode(F.array_distinct("source_tokens")).alias("token"))
+
+    counts = held.groupBy("token").agg(
+        F.count("*").alias("holders"),
+        F.min("source_id").alias("first_doc"),
+        F.xxhash64(F.sum(F.shiftright("region", 32)), F.bit_xor("region")).alias("company"),
+    )
+    counts = saved(counts.where(F.col("holders") > 1), "counts", folder)
+    known = pieces.select("piece", "doc_id", F.posexplode("tokens").alias("place", "token")).join(counts, "token")
+    known = known.where(F.col("first_doc") < F.col("doc_id")).groupBy("piece")
+    known = known.agg(F.collect_list(F.struct("place", "holders", "company")).alias("known"))
+    probes = saved(pieces.join(known, "piece").mapInArrow(partial(_probes, search), _PROBE_COLUMNS), "probes", folder)
+
+    pairs = probes.join(held, "token").where(F.col("source_id") < F.col("doc_id")).groupBy("piece", "region")
+    pairs = pairs.agg((F.sum("weight") >= F.min("needed")).alias("enough")).where("enough").drop("enough")
+    pairs = saved(pairs, "pairs", folder).join(sources, "region").join(pieces, "piece")
+    found = pairs.mapInArrow(partial(_verify_pieces, search), "doc_id LONG, start LONG, end LONG, source_id LONG")
+    return found.groupBy("doc_id", "start", "end").agg(F.min("source_id").alias("source_id"))
+
+
+def _probes(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens by which each piece looks for its sources: one for each company, with the ``weight`` of them all.
+
+    Tokens are graded by how many regions hold them. If the rarest token that a passage shares with its source has
+    some grade, then most of the passage has that grade or a higher one; so tokens that lie in no such passage need
+    not be looked up. A source must hold the ``needed`` weight to make up a passage with those other tokens.
+    """
+    for batch in batches:
+        found = []
+        names = zip(batch["piece"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)
+        for (piece, doc), tokens, known in zip(names, batch["tokens"], batch["known"], strict=True):
+            tokens = tokens.values.to_numpy()
+            places, holders, companies = (field.to_numpy() for field in known.values.flatten())
+            grades, fresh, chosen = np.zeros(len(tokens), int), _fresh(tokens), np.zeros(len(tokens), bool)
+            grades[places] = np.log2(holders)
+            least_common = int(np.ceil(search.threshold * _contents(fresh, search.width).min() - _ROUNDING))
+            for grade in np.unique(grades[places]) if len(places) >= least_common else ():
+                possible = _in_dense_passage(search, grades >= grade, fresh)
+                if not possible.any():
+                    break
+                chosen |= possible & (grades == grade)
+            if chosen.any():
+                looked_up = _among(companies, companies[chosen[places]])
+                _, heads, weights = np.unique(companies[looked_up], return_index=True, return_counts=True)
+                others = _in_dense_passage(search, grades > 0, fresh)[places[~looked_up]].sum()
+                columns = piece, doc, tokens[places[looked_up][heads]], weights, least_common - others
+                found.append(np.stack(np.broadcast_arrays(*columns)))
+        if found:
+            yield pa.record_batch(list(np.hstack(found)), ["piece", "doc_id", "token", "weight", "needed"])
+
+
+def _verify_pieces(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "end", "source_id")])
+    for batch in batches:
+        findings = []
+        places = batch.select(["doc_id", "start", "source_id"]).to_pylist()
+        for place, tokens, source in zip(places, batch["tokens"], batch["source_tokens"], strict=True):
+            for first, last in _repeated_stretches(search, tokens.values.to_numpy(), source.values.to_numpy()):
+                findings.append(place | {"start": place["start"] + first, "end": place["start"] + last})
+        yield pa.RecordBatch.from_pylist(findings, schema)
+
+
 def _locate(search: PassageSearch, texts: pa.Array, repeats: pa.Array) -> pa.Array:
     """Merge each text's repeated token ranges, and find their first and last character."""
     word_starts, word_ends, offsets = _word_bounds(texts.cast(pa.string()))

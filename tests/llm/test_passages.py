@@ -105,6 +105,25 @@ def test_a_similar_passage_is_cut_although_it_adjoins_a_heavily_edited_part(spar
     assert not any(passages[family] for family in range(20))
 
 
+def test_near_copies_are_found_behind_a_first_document_that_only_resembles_them(spark):
+    chance = random.Random(4)
+    rows, expected = [], set()
+    for family in range(60):
+        passage = made_up_words(chance, 60)
+        variants = [replaced(passage, 20), passage, replaced(passage, 40)]
+        for _ in range(5):
+            variants.append(replaced(chance.choice(variants), chance.randrange(10, 50)))
+        sets = [{tuple(words[at : at + 5]) for at in range(56)} for words in variants]
+        for number, (words, own) in enumerate(zip(variants, sets, strict=True)):
+            rows.append((number * 100 + family, " ".join(made_up_words(chance, 9) + words + made_up_words(chance, 9))))
+            if any(len(own & other) >= 0.75 * len(own | other) for other in sets[:number]):
+                expected.add(number * 100 + family)
+    passages = by_id(remove_repeated_passages(documents(spark, rows)), "passages")
+    cut = {doc for doc, found in passages.items() if found}
+    assert cut <= expected
+    assert len(cut) >= 0.97 * len(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
