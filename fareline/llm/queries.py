@@ -71,6 +71,9 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = syncmers.add_fingerprints(texts, text_column=f"{prefix}text", name=f"{prefix}anchors")
         return texts.withColumn(f"{prefix}marks", syncmers.marks(F.col(f"{prefix}anchors")))
 
+    def likeness_to(prefix: str) -> Column:
+        return syncmers.text_likeness(F.col("text"), F.col("marks"), F.col(f"{prefix}text"), F.col(f"{prefix}marks"))
+
     docs = read_documents(spark, data_dir).select("doc_id", text_or_empty("text").alias("text"))
     docs = with_next(docs, fingerprinted, ["text", "marks"]).withColumn("n_chars", F.length("text"))
     third = F.floor(F.col("n_chars") / 3)
@@ -81,8 +84,8 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("edited_text", 256).alias("edited_sha256"),
         syncmers.as_text(F.col("anchors")).alias("fingerprint"),
         syncmers.as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
-        syncmers.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
-        syncmers.likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+        likeness_to("edited_").alias("near_edited"),
+        likeness_to("next_").alias("near_next"),
     )
 
 

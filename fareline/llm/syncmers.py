@@ -26,20 +26,30 @@ def add_fingerprints(
     Positions count words from 0. A text of fewer than 3k words, which would have next to no anchors, is read
     character by character instead; if it has none even so, all of it is one anchor. A null or empty text has no
     anchors. Each row is read on its own, so equal texts have equal anchors whatever the other columns hold.
+
+    Anchors of words never match those of characters; :func:`text_likeness` compares texts of any two lengths.
     """
     if not 1 <= s <= k - 3:
         raise ValueError("s must lie between 1 and k - 3")
 
     def anchors(text: Column) -> Column:
         words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-        units = let(words, lambda found: F.when(F.size(found) >= 3 * k, found).otherwise(F.split(text, "")))
-        whole = F.filter(F.array(F.struct(F.lit(0), F.hash(text))).cast(_ANCHORS), lambda _: text != "")
-        found = let(units, lambda bound: _closed_syncmers(bound, k, s))
-        return let(found, lambda bound: F.when(F.size(bound) > 0, bound).otherwise(whole))
+        return _anchors(text, F.when(_read_by_words(text, k), words).otherwise(F.split(text, "")), k, s)
 
     return docs.withColumn(name, let(text_or_empty(text_column), anchors))
 
 
+def _read_by_words(text: Column, k: int) -> Column:
+    """Whether a text has 3k words. It is read no further than that."""
+    return text.rlike(rf"^(?>\s*+(?:{_WORD})){{{3 * k}}}")
+
+
+def _anchors(text: Column, units: Column, k: int, s: int) -> Column:
+    whole = F.filter(F.array(F.struct(F.lit(0), F.hash(text))).cast(_ANCHORS), lambda _: text != "")
+    found = let(units, lambda bound: _closed_syncmers(bound, k, s))
+    return let(found, lambda bound: F.when(F.size(bound) > 0, bound).otherwise(whole))
+
+
 def _closed_syncmers(units: Column, k: int, s: int) -> Column:
     def window(array: Column, position: Column, steps: range | list[int]) -> list[Column]:
         return [F.get(array, position + step if step else position) for step in steps]
@@ -81,6 +91,22 @@ def likeness(left_marks: Column, right_marks: Column) -> Column:
     return let(common, lambda shared: F.coalesce(F.try_divide(shared, both - shared), F.lit(1.0)))
 
 
+def text_likeness(
+    left: Column, left_marks: Column, right: Column, right_marks: Column, k: int = 8, s: int = 2
+) -> Column:
+    """The :func:`likeness` of two texts, not null, given the marks of their fingerprints for ``k`` and ``s``.
+
+    Both are compared in one unit: where only one is short enough to be read by characters, the other is read so too.
+    """
+
+    def by_characters(text: Column) -> Column:
+        return let(_anchors(text, F.split(text, ""), k, s), marks)
+
+    reread = let(by_characters(left), lambda ours: let(by_characters(right), lambda theirs: likeness(ours, theirs)))
+    same_unit = _read_by_words(left, k) == _read_by_words(right, k)
+    return F.when(same_unit, likeness(left_marks, right_marks)).otherwise(reread)
+
+
 def as_text(anchors: Column) -> Column:
     """A fingerprint as text: ``position:hash`` for each anchor, the hash in hexadecimal, joined by spaces."""
     spelled = F.transform(

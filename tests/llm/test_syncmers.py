@@ -51,6 +51,16 @@ def test_odd_rows_are_edited_with_their_next_document(spark, tmp_path):
     assert 0.6 < found[-(2**63)].near_edited < 0.7
 
 
+def test_a_text_read_by_characters_is_like_a_longer_one_read_by_words(spark, tmp_path):
+    words = made_up_words(random.Random(3), 60)
+    rows = [(4, " ".join(words[:24])), (3, " ".join(words[:23])), (2, " ".join("abcdefghijklmnopqrstuvwxyz" * 3))]
+    rows += [(6, " ".join(words)), (5, " ".join(words[:23]))]
+    found = {row.doc_id: row for row in likeness_of(spark, tmp_path, rows).collect()}
+    assert found[4].near_next == found[5].near_next > 0.85
+    assert found[3].near_edited > 0.4 and found[3].near_next == 0
+    assert 0.25 < found[6].near_next < 0.5
+
+
 def test_one_document_follows_itself_and_none_gives_no_rows(spark, tmp_path):
     assert rows_of(likeness_of(spark, tmp_path / "one", [(1, "abcdef")]), "edited_sha256") == [(sha256("abcdab"),)]
     assert likeness_of(spark, tmp_path / "none", []).isEmpty()
