@@ -23,6 +23,7 @@ MATRIX_BYTES = 64 * MIB
 
 _MATCH_COLUMNS = "question_id BIGINT, vec_id BIGINT, score DOUBLE"
 _VALUES_AT_ONCE = 1 << 22
+_VECTOR_VALUES_AT_ONCE = 1 << 20
 _ROUNDING_SLACK = 1e-9
 
 
@@ -111,9 +112,9 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.nda
     return np.frombuffer(data[first:end], f"f{(end - first) // len(embeddings) // dimensions}").reshape(-1, dimensions)
 
 
-def slices(rows: int, values_per_row: int) -> list[slice]:
+def slices(rows: int, values_per_row: int, values_at_once: int = _VALUES_AT_ONCE) -> list[slice]:
     """Cut ``rows`` into slices of bounded memory."""
-    step = max(_VALUES_AT_ONCE // max(values_per_row, 1), 1)
+    step = max(values_at_once // max(values_per_row, 1), 1)
     return [slice(start, start + step) for start in range(0, rows, step)]
 
 
@@ -129,7 +130,7 @@ def _search(asked: pa.Table, pieces: Iterable[pa.RecordBatch], k: int, dimension
     asked, questions = unit_vectors(asked, dimensions)
     best = _BestMatches(questions, k)
     visitors = _visitors(asked["cells"].combine_chunks()) if "cells" in asked.column_names else None
-    for piece in pieces:
+    for piece in _small_pieces(pieces, dimensions):
         piece, vectors = unit_vectors(piece, dimensions)
         ids = piece["vec_id"].to_numpy()
         if visitors is None:
@@ -144,6 +145,13 @@ def _search(asked: pa.Table, pieces: Iterable[pa.RecordBatch], k: int, dimension
     return pa.table({"question_id": question_ids, "vec_id": best.ids[filled], "score": best.scores[filled]})
 
 
+def _small_pieces(pieces: Iterable[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+    """Spark fills a batch by its rows, however long the vectors are, and scoring takes several copies of it."""
+    for piece in pieces:
+        for part in slices(len(piece), dimensions, _VECTOR_VALUES_AT_ONCE):
+            yield piece[part]
+
+
 def _visitors(cells: pa.ListArray) -> dict[int, np.ndarray]:
     """For each cell, the positions of the questions that list it."""
     askers = cells.value_parent_indices().to_numpy()
@@ -185,7 +193,7 @@ class _BestMatches:
         owner, contender = np.nonzero(rough >= bar[:, None] - _ROUNDING_SLACK)
         exact = [
             (questions[owner[part]] * vectors[contender[part]]).sum(axis=1).clip(-1, 1)
-            for part in slices(len(owner), vectors.shape[1])
+            for part in slices(len(owner), vectors.shape[1], _VECTOR_VALUES_AT_ONCE)
         ]
 
         positions = np.arange(len(askers))

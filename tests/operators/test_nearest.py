@@ -1,12 +1,14 @@
 """Exact vector search, against comparing every pair."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fareline.operators.frames import literal_rows
-from fareline.operators.nearest import MATRIX_BYTES, nearest
+from fareline.operators.nearest import MATRIX_BYTES, _search, nearest, packed
 from tests.support import assert_same_rows, plan_of
 
 DIMENSIONS = 8
@@ -34,6 +36,24 @@ def test_matches_are_exact_and_ties_go_to_the_smaller_id(spark, matrix_bytes):
     assert "Join" not in plan_of(found)
 
 
+@pytest.mark.parametrize("distinct", [2000, 2], ids=["varied", "tied"])
+def test_a_larger_batch_of_long_vectors_takes_no_more_working_memory(distinct):
+    drawn = np.random.default_rng(1).normal(size=(distinct, 1024)).astype(np.float32)
+    asked = pa.table({"question_id": [0, 1], "embedding": packed(drawn[:2])})
+
+    def peak_bytes(rows):
+        ids = np.arange(rows)[::-1]
+        batch = pa.record_batch({"vec_id": ids, "embedding": packed(drawn[ids % distinct])})
+        tracemalloc.start()
+        try:
+            assert _search(asked, [batch], 2, 1024)["vec_id"].to_pylist() == [0, distinct, 1, distinct + 1]
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.25 * peak_bytes(2500) > peak_bytes(10_000)
+
+
 def test_a_small_store_gives_fewer_matches(spark):
     one = [[1.0] * DIMENSIONS]
     found = nearest(vectors(spark, "question_id", one), vectors(spark, "vec_id", one), 5, DIMENSIONS)
