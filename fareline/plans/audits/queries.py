@@ -12,9 +12,8 @@ from fareline.operators.dedup import repeated_keys
 from fareline.operators.unions import union_all
 from fareline.plans.audits import findings
 from fareline.plans.star import trips
-from fareline.plans.star.build import load_fact
 from fareline.plans.star.declared_checks import fact_checks, zone_relationships
-from fareline.plans.star.queries import build_from_folder, compute_fact, read_zones
+from fareline.plans.star.queries import build_from_folder, compute_fact, load_fact_from_folder, read_zones
 from fareline.quality import checks
 from fareline.quality.runs import record_run
 from fareline.sources.datasets import read_table
@@ -24,7 +23,7 @@ from fareline.warehouse import Warehouse
 def run_fact_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trip fact and count the violations of each of its declared checks."""
     warehouse = Warehouse.scratch(spark)
-    fact = load_fact(warehouse, compute_fact(spark, data_dir))
+    fact = load_fact_from_folder(warehouse, data_dir)
     results = checks.run_checks("fct_trips", fact, fact_checks(read_zones(spark, data_dir)))
     run = record_run(warehouse, "fact_tests", results)
     return run.results.selectExpr("check_name AS test_name", "column_name", "violations", "passed")

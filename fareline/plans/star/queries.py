@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.times import Moment, as_datetime
+from fareline.operators.frames import estimated_bytes
+from fareline.operators.joins import BROADCAST_LIMIT_BYTES
 from fareline.plans.star import marts, staging, trips
 from fareline.plans.star.build import build_models, fact_table, load_fact
 from fareline.quality.runs import CheckedRun
@@ -47,7 +49,7 @@ def dedup_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trip fact."""
-    return load_fact(Warehouse.scratch(spark), compute_fact(spark, data_dir))
+    return load_fact_from_folder(Warehouse.scratch(spark), data_dir)
 
 
 def fct_trips_incremental(spark: SparkSession, data_dir: str, first_run: Moment = "2020-01-01") -> DataFrame:
@@ -66,7 +68,7 @@ def fct_trips_full_refresh(spark: SparkSession, data_dir: str, first_run: Moment
 
     _load_in_two_runs(warehouse, data_dir, first_run)
     before = warehouse.store("trips_before_refresh", stored_trips("trips_before"))
-    load_fact(warehouse, compute_fact(spark, data_dir), full_refresh=True)
+    load_fact_from_folder(warehouse, data_dir, full_refresh=True)
     both = before.unionByName(stored_trips("trips_after"), allowMissingColumns=True).fillna(0)
     counts = both.groupBy(group).agg(*(F.sum(name).alias(name) for name in ("trips_before", "trips_after")))
     return counts.withColumn("trips_recovered", F.col("trips_after") - F.col("trips_before"))
@@ -116,19 +118,41 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.zone_dimension(read_table(spark, data_dir, "taxi_zones"))
 
 
-def compute_fact(spark: SparkSession, data_dir: str, files_before: Moment | None = None) -> DataFrame:
-    """The trip fact of a data folder, not yet stored, from all monthly files or those before a date."""
+def compute_fact(
+    spark: SparkSession, data_dir: str, files_before: Moment | None = None, by_month: bool = False
+) -> DataFrame:
+    """The trip fact of a data folder, not yet stored, from all monthly files or those before a date.
+
+    With ``by_month`` the trips of a pickup month are brought together before they get their ids and names.
+    """
     raw = trips.read_raw_trips(spark, data_dir)
     if files_before is not None:
         delivered = F.col("file_month") < as_datetime(files_before).date()
         raw = {service: rows.where(delivered) for service, rows in raw.items()}
-    enriched = trips.enrich_trips(trips.unique_trips(raw), read_table(spark, data_dir, "payment_lookup"))
+    unique = trips.unique_trips(raw)
+    if by_month:
+        unique = trips.gathered_by_month(unique)
+    enriched = trips.enrich_trips(unique, read_table(spark, data_dir, "payment_lookup"))
     return trips.trip_fact(enriched, read_zones(spark, data_dir))
 
 
+def load_fact_from_folder(
+    warehouse: Warehouse, data_dir: str, files_before: Moment | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Compute the trip fact of a data folder and pass it to :func:`load_fact`.
+
+    Ids and names double a row's size in a shuffle, so trips are gathered for the write before they get them.
+    A lookup too large to broadcast would scatter them again; then the table gathers the finished rows.
+    """
+    lookups = (read_table(warehouse.spark, data_dir, name) for name in ("taxi_zones", "payment_lookup"))
+    by_month = all(estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES for lookup in lookups)
+    fact = compute_fact(warehouse.spark, data_dir, files_before, by_month)
+    return load_fact(warehouse, fact, full_refresh, clustered=by_month)
+
+
 def _load_in_two_runs(warehouse: Warehouse, data_dir: str, first_run: Moment) -> DataFrame:
-    load_fact(warehouse, compute_fact(warehouse.spark, data_dir, files_before=first_run))
-    return load_fact(warehouse, compute_fact(warehouse.spark, data_dir))
+    load_fact_from_folder(warehouse, data_dir, files_before=first_run)
+    return load_fact_from_folder(warehouse, data_dir)
 
 
 def _staging_view(spark: SparkSession, data_dir: str, model: staging.StagingModel, strict: bool = False) -> DataFrame:
