@@ -23,6 +23,9 @@ from fareline.llm.texts import small_batches, utf8_bytes
 Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 """From texts to three arrays with one element per posting: the number of the text, the key and the detail."""
 
+Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+"""From a task's rows to matrices of bounded size, whose three rows are the documents, keys and details."""
+
 MAX_HOT_KEYS = 1 << 18
 _POSTING_BYTES = 24
 _SAMPLED_ONE_IN = 64
@@ -39,9 +42,14 @@ def shared_postings(texts: DataFrame, extract: Extractor, expected: int, folder:
     A key that would crowd its shard is spread over all shards by document, and its partial counts are added up
     afterwards. Such keys are picked from a sample, which decides where postings go but never what is returned.
     """
-    shards = shard_count(texts, expected)
-    hot = _hot_keys(texts, extract, _HOT_SHARE_OF_SHARD * expected / shards)
-    packed = texts.mapInArrow(partial(_pack, extract, shards, hot), "shard INT, postings BINARY")
+    return shared_postings_of_rows(texts, partial(_postings, extract), expected, folder)
+
+
+def shared_postings_of_rows(rows: DataFrame, read: Reader, expected: int, folder: str | None = None) -> DataFrame:
+    """Like :func:`shared_postings`, for any ``rows`` from which ``read`` takes postings."""
+    shards = shard_count(rows, expected)
+    hot = _hot_keys(rows, read, _HOT_SHARE_OF_SHARD * expected / shards)
+    packed = rows.mapInArrow(partial(_pack, read, shards, hot), "shard INT, postings BINARY")
     found = for_each_shard(packed, partial(_keep_shared, hot), f"{_SHARED_COLUMNS}, hot BOOLEAN")
     found = saved(found, "postings", folder)
 
@@ -68,23 +76,21 @@ def _postings(extract: Extractor, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield np.stack([batch["doc_id"][rows].to_numpy()[text_numbers], keys, details])
 
 
-def _hot_keys(texts: DataFrame, extract: Extractor, least_postings: float) -> pa.Array:
+def _hot_keys(rows: DataFrame, read: Reader, least_postings: float) -> pa.Array:
     """The keys that seem to have ``least_postings``. Each is sure to be held by two documents."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, keys, _ in _postings(extract, batches):
+        for docs, keys, _ in read(batches):
             yield pa.record_batch({"doc_id": docs, "key": keys})
 
-    sample = texts.sample(1 / _SAMPLED_ONE_IN, seed=0).mapInArrow(listed, "doc_id LONG, key LONG")
+    sample = rows.sample(1 / _SAMPLED_ONE_IN, seed=0).mapInArrow(listed, "doc_id LONG, key LONG")
     counts = sample.groupBy("key").agg(F.count("*").alias("seen"), (F.min("doc_id") < F.max("doc_id")).alias("shared"))
     hot = counts.where(F.col("shared") & (F.col("seen") >= least_postings / _SAMPLED_ONE_IN))
     return hot.orderBy(F.desc("seen")).limit(MAX_HOT_KEYS).toArrow()["key"].combine_chunks()
 
 
-def _pack(
-    extract: Extractor, shards: int, hot: pa.Array, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for postings in _postings(extract, batches):
+def _pack(read: Reader, shards: int, hot: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for postings in read(batches):
         docs, keys, _ = postings
         route, salted = keys.copy(), _among(keys, hot)
         route[salted] = scramble(keys[salted] + docs[salted])

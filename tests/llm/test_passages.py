@@ -4,10 +4,17 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fareline.llm import queries
-from fareline.llm.passages import PassageSearch, compact_windows, remove_repeated_passages
+from fareline.llm.passages import (
+    PassageSearch,
+    _compare_tile,
+    _repeated_stretches,
+    compact_windows,
+    remove_repeated_passages,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, made_up_words, stored, with_columns, words_of
 from tests.support import in_order, rows_of
 
@@ -124,6 +131,49 @@ def test_near_copies_are_found_behind_a_first_document_that_only_resembles_them(
     assert len(cut) >= 0.97 * len(expected)
 
 
+def tile_of(excerpts):
+    """Each list of tokens as a source, and as a piece that looks up all its tokens."""
+    sources = [{"family": 0, "doc_id": doc, "tokens": tokens} for doc, tokens in enumerate(excerpts)]
+    pieces = [row | {"start": 0, "probes": row["tokens"], "families": [0] * len(row["tokens"])} for row in sources]
+    return pa.Table.from_pylist(pieces + sources)
+
+
+@pytest.mark.parametrize("n_values", [6, 40, 5000])
+def test_a_tile_finds_what_comparing_every_pair_finds(n_values):
+    chance, search = random.Random(n_values), PassageSearch(min_words=16)
+    values = [chance.getrandbits(63) for _ in range(n_values)]
+    excerpts, expected = [chance.choices(values, k=40)], {}
+    for doc in range(1, 70):
+        tokens = list(chance.choice(excerpts))
+        for at in chance.choices(range(len(tokens)), k=6):
+            tokens[at : at + chance.randrange(4)] = [chance.choice(values)] * chance.randrange(5)
+        turn = chance.choice([0, 0, 9])
+        excerpts.append(tokens[turn:] + tokens[:turn])
+        for source in range(doc):
+            for stretch in _repeated_stretches(search, np.array(excerpts[doc]), np.array(excerpts[source])):
+                expected.setdefault((doc, *stretch), source)
+    found = [tuple(row.values()) for row in _compare_tile(search, tile_of(excerpts)).to_pylist()]
+    assert sorted(found) == sorted((*place, source) for place, source in expected.items()) != []
+
+
+def test_a_family_of_near_misses_is_not_verified_pair_by_pair(monkeypatch):
+    chance, verified = random.Random(5), []
+    base = [chance.getrandbits(63) for _ in range(120)]
+    family = [[chance.getrandbits(63) if at % 5 == 0 else token for at, token in enumerate(base)] for _ in range(200)]
+    monkeypatch.setattr("fareline.llm.passages._repeated_stretches", lambda *pair: verified.append(pair) or [])
+    _compare_tile(PassageSearch(), tile_of([*family, family[0]]))
+    assert len(verified) == 1
+
+
+def test_a_family_that_fills_many_tiles_loses_the_same_passages(spark, monkeypatch):
+    chance = random.Random(6)
+    words = made_up_words(chance, 90)
+    docs = documents(spark, [(doc, " ".join(replaced(words, *chance.sample(range(90), 4)))) for doc in range(80)])
+    whole = by_id(remove_repeated_passages(docs), "passages")
+    monkeypatch.setattr("fareline.llm.passages.TILE_TOKENS", 200)
+    assert by_id(remove_repeated_passages(docs), "passages") == whole
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
